@@ -135,12 +135,12 @@ def in_list_order(hits: str = "hits") -> Column:
     return F.sort_array(ranked)["hit"]
 
 
-def masked(text: str, hits: str = "hits") -> Column:
-    """The text with every occurrence of its hits replaced by `MASK`.
+def masked(text: str, hits: str = "hits", mask: str = MASK) -> Column:
+    """The text with every occurrence of its hits replaced by `mask`.
 
     Longer terms go first, so that masking a nested term doesn't leave the rest of its host visible.
     """
     ranked = F.transform(hit_terms(hits), lambda t: F.struct(-F.length(t), t.alias("term")))
     return F.aggregate(
-        F.sort_array(ranked)["term"], text, lambda rest, term: F.replace(rest, term, F.lit(MASK))
+        F.sort_array(ranked)["term"], text, lambda rest, term: F.replace(rest, term, F.lit(mask))
     )

@@ -47,4 +47,4 @@ def worst_level() -> Column:
     """Aggregate: the worst known `violation_level`, null if there is none."""
     levels = F.lit(list(LEVELS))
     rank = F.nullif(F.array_position(levels, F.col("violation_level")), F.lit(0))
-    return F.element_at(levels, F.min(rank).cast("int"))
+    return F.try_element_at(levels, F.min(rank).cast("int"))

@@ -67,11 +67,11 @@ def start_archive(
     return start(files, warehouse.checkpoint(f"archive-{topic}"), every)
 
 
-def read_archive(warehouse: Warehouse, topic: str, by_day: bool = False) -> DataFrame:
-    """The `raw_line`s, and `day`s, of finished files; Spark goes by the archive's commit log."""
-    schema = "value string, day string" if by_day else "value string"
-    lines = warehouse.spark.read.schema(schema).text(warehouse.archive(topic))
-    return lines.withColumnRenamed("value", "raw_line")
+def read_archive(warehouse: Warehouse, topic: str) -> DataFrame:
+    """Each `day`, if there are day folders, and `raw_line` of the archive's finished files."""
+    lines = warehouse.spark.read.text(warehouse.archive(topic))
+    day = F.col("day") if "day" in lines.columns else F.lit(None)
+    return lines.select(day.cast("string").alias("day"), F.col("value").alias("raw_line"))
 
 
 def start_relay(
