@@ -8,12 +8,12 @@ datasets as tables of the same names, and includes another file by writing `{{na
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def definition(name: str) -> str:
     """The complete statement in the file `<name>.sql`."""
-    return expand(_FILES[name].read_text(encoding="utf-8"))
+    return expand(DEFINED[name].read_text(encoding="utf-8"))
 
 
 def expand(statement: str) -> str:

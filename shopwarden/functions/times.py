@@ -24,11 +24,15 @@ def from_seconds(value: Column) -> Column:
     return F.when((value >= 0) & (value <= LAST_READABLE_MS // SECOND_MS), value * SECOND_MS)
 
 
+def is_readable(value: Column) -> Column:
+    """Whether `from_either_unit` can read a number, as a filter that reaches the scan."""
+    return (value > -1) & (value < LAST_READABLE_MS + 1)
+
+
 def from_either_unit(value: Column) -> Column:
     """Epoch milliseconds from a number whose size tells its unit. A fraction is dropped."""
-    whole = value.cast("bigint")
-    in_seconds = whole < FIRST_MILLISECOND_VALUE
-    return F.when(in_seconds, from_seconds(whole)).otherwise(from_millis(whole))
+    unit = F.when(value < FIRST_MILLISECOND_VALUE, SECOND_MS).otherwise(1)
+    return F.when(is_readable(value), value.cast("bigint")) * unit
 
 
 def utc_day(millis: Column) -> Column:

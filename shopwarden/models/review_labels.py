@@ -1,20 +1,19 @@
 """Sentiment and abuse, learned from the reviews that people have labelled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarden.functions.text import grams, or_empty
+from shopwarden.functions.text import or_empty
+from shopwarden.operators.parsing import with_column_once
 from shopwarden.sources.datasets import read_dataset
 
 # One review in this many is kept out of training, to measure the models on.
 HOLD_OUT_EVERY = 5
-FEATURE_BUCKETS = 2**16
-SMOOTHING = 0.1
+FEATURE_BITS = 18
 
 
 class TextClassifier:
@@ -27,31 +26,46 @@ class TextClassifier:
     """
 
     def __init__(self, examples: DataFrame, text: str, label: str, classes: Sequence):
-        self.text = text
-        self._classes = F.lit(list(classes))
-        labelled = examples.select(
-            text, (F.array_position(self._classes, F.col(label)) - 1).alias("label")
-        ).where(F.col("label") >= 0)
-        # An empty text in every class keeps the model whole if a class has no example.
-        seeds = examples.sparkSession.range(0, len(classes), numPartitions=1).toDF("label")
-        training = labelled.unionByName(seeds, allowMissingColumns=True).distinct()
-        self._model = NaiveBayes(smoothing=SMOOTHING).fit(self._with_features(training))
-
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the `predicted` class, and `log_scores` with one entry per class."""
-        return self._model.transform(self._with_features(rows)).select(
-            *rows.columns,
-            self._classes[F.col("prediction").cast("int")].alias("predicted"),
-            vector_to_array(F.col("rawPrediction")).alias("log_scores"),
+        self.classes = list(classes)
+        self._features_of = features_of = _feature_hasher(FEATURE_BITS)
+
+        @F.arrow_udf("array<int>")
+        def features(texts: pa.Array) -> pa.Array:
+            rows, found = features_of(texts)
+            starts = np.searchsorted(rows, np.arange(len(texts) + 1))
+            return pa.ListArray.from_arrays(starts.astype(np.int32), found.astype(np.int32))
+
+        labelled = examples.where(F.col(label).isin(self.classes)).select(text, label).distinct()
+        per_class = [F.count_if(F.col(label) == value) for value in self.classes]
+        seen, *counts = (
+            labelled.select(label, F.explode(features(_folded(text))).alias("feature"))
+            .groupBy("feature")
+            .agg(*per_class)
+            .toArrow()
+            .columns
         )
+        smoothed = np.array([column.to_numpy() for column in counts]) + 1.0
+        # A feature that no example has speaks for no class.
+        self._weights = np.zeros((len(self.classes), 2**FEATURE_BITS), np.float32)
+        self._weights[:, seen.to_numpy()] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        folded = rows.withColumn("_folded", F.lower(or_empty(self.text)))
-        tokens = folded.withColumn("_tokens", F.concat(grams("_folded", 1), grams("_folded", 2)))
-        hashing = HashingTF(
-            inputCol="_tokens", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True
-        )
-        return hashing.transform(tokens)
+    def log_scores(self, text: str) -> Column:
+        """The text's log-likelihood under each class, in the order of `classes`."""
+        features_of, weights = self._features_of, self._weights
+
+        @F.arrow_udf("array<double>")
+        def scores(texts: pa.Array) -> pa.Array:
+            rows, found = features_of(texts)
+            sums = np.array([np.bincount(rows, w[found], len(texts)) for w in weights], np.float64)
+            starts = np.arange(len(texts) + 1, dtype=np.int32) * len(weights)
+            return pa.ListArray.from_arrays(starts, sums.T.ravel())
+
+        return scores(_folded(text))
+
+    def likeliest(self, log_scores: str) -> Column:
+        """The class with the best of the scores; the first one if several tie."""
+        position = F.array_position(log_scores, F.array_max(log_scores))
+        return F.try_element_at(F.lit(self.classes), position.cast("int"))
 
 
 def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +89,30 @@ def review_abuse_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _classified(spark: SparkSession, data_dir: str, label: str, classes: Sequence) -> DataFrame:
     held_out = F.col("review_id") % HOLD_OUT_EVERY == 0
     reviews = read_dataset(spark, data_dir, "order_reviews").withColumn("held_out", held_out)
-    return TextClassifier(reviews.where(~held_out), "ai_review", label, classes).classify(reviews)
+    model = TextClassifier(reviews.where(~held_out), "ai_review", label, classes)
+    scored = with_column_once(reviews, "log_scores", model.log_scores("ai_review"))
+    return scored.withColumn("predicted", model.likeliest("log_scores"))
+
+
+def _folded(text: str) -> Column:
+    return F.lower(or_empty(text))
+
+
+def _feature_hasher(bits: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from a batch of texts to their distinct (row, feature) pairs, ordered by row.
+
+    It is a closure so that it travels with a task, whether or not executors can import this module.
+    """
+
+    def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.to_numpy(zero_copy_only=False)
+        letters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4").astype(np.uint64)
+        rows = np.repeat(np.arange(len(strings)), [len(string) for string in strings])
+        in_one_text = rows[:-1] == rows[1:]
+        pairs = ((letters[:-1] + 1) << 32 | letters[1:])[in_one_text]
+        # Fibonacci hashing: multiply by 2**64 over the golden ratio and keep the top bits.
+        hashes = np.concatenate([letters, pairs]) * np.uint64(0x9E3779B97F4A7C15) >> (64 - bits)
+        keys = np.sort(np.concatenate([rows, rows[1:][in_one_text]]) << bits | hashes.astype(int))
+        return np.divmod(keys[np.diff(keys, prepend=-1) > 0], 2**bits)
+
+    return features_of

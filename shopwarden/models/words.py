@@ -60,13 +60,14 @@ def propose_terms(reviews: DataFrame, lists: WordLists, min_confidence: float =
         )
     )
     evidence = ["text_id", "abusive", "caught"]
-    words = with_words(judged, "rest", set_phrases=True)
+    # Single letters would hit far too much, and are often just the parts of a disguise.
+    words = with_words(judged, "rest", set_phrases=True).where(F.col("word").rlike(r"\S\S"))
     phrases = words.select(*evidence, F.col("word").alias("candidate"))
     sightings = _disguises(judged, known).select(*evidence, "candidate", "resembles")
     abusive, fine = F.col("abusive_reviews"), F.col("fine_reviews")
     is_disguise = F.col("resembles").isNotNull()
     return (
-        sightings.unionByName(phrases.where(F.length("candidate") > 1), allowMissingColumns=True)
+        sightings.unionByName(phrases, allowMissingColumns=True)
         .groupBy(*evidence, "candidate")
         .agg(F.min("resembles").alias("resembles"))
         .groupBy("candidate")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from shopwarden.functions.identifiers import is_real_user
 from shopwarden.functions.payloads import opens_object
 from shopwarden.functions.text import fold
-from shopwarden.functions.times import from_either_unit, utc_day
+from shopwarden.functions.times import from_either_unit, is_readable, utc_day
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_column_once, with_json
 from shopwarden.sources.datasets import SCHEMAS
 
@@ -17,13 +17,13 @@ PAGE_TYPES = ("login", "home", "product_list", "product_detail", "search", "paym
 
 def with_time(rows: DataFrame) -> DataFrame:
     """Add `at_ms`, the epoch milliseconds of `ts`; null where that is missing or unreadable."""
-    return with_column_once(rows, "at_ms", from_either_unit(F.col("ts")))
+    return rows.withColumn("at_ms", from_either_unit(F.col("ts")))
 
 
 def timed(rows: DataFrame) -> DataFrame:
     """The rows that have a time, with `at_ms` and its UTC `day`."""
-    at_ms = F.col("at_ms")
-    return with_time(rows).where(at_ms.isNotNull()).withColumn("day", utc_day(at_ms))
+    readable = rows.where(is_readable(F.col("ts")))
+    return with_time(readable).withColumn("day", utc_day(F.col("at_ms")))
 
 
 def of_real_users(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def search_keywords() -> Column:
 
 def with_message_time(messages: DataFrame) -> DataFrame:
     """Parse raw messages and add `at_ms` from their `ts`; null where there is no readable one."""
-    return with_time(with_json(messages).withColumn("ts", DOCUMENT["ts"].epoch()))
+    return with_time(with_column_once(with_json(messages), "ts", DOCUMENT["ts"].epoch()))
 
 
 def log_fields() -> list[StructField]:

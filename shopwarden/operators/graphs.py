@@ -1,10 +1,10 @@
 """Graph algorithms as repeated joins.
 
-Every iteration is written to shared storage, which keeps plans short and means that a lost
-executor costs one step at most. Hubs are reduced by aggregation or split by `skew_join`; no
-node's neighbours are ever gathered in one place.
+Progress is written to shared storage as they go, which keeps plans short and means that a lost
+executor costs a few steps at most. Hubs are reduced by aggregation or split by `skew_join`.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.numbers import or_zero
 from shopwarden.operators.joins import skew_join
-from shopwarden.sources.folders import materialize, materialize_measuring
+from shopwarden.sources.folders import materialize, scratch_table
+
+_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,16 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     moves = []
     for step in count():
-        move = materialize(_contraction(edges, step))
+        move, _ = scratch_table(_contraction(edges, step))
         moves.append(move)
         for end in ("a", "b"):
             edges = skew_join(edges, move.toDF(end, "_moved"), end)
             edges = edges.withColumn(end, F.col("_moved")).drop("_moved")
-        crossing = edges.where(F.col("a") != F.col("b"))
-        edges, measured = materialize_measuring(
-            crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
-        if measured["rows"] == 0:
+        crossing = edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
+        edges, remaining = scratch_table(crossing.toDF("a", "b").distinct())
+        if not remaining:
             break
 
     components = moves.pop()
@@ -84,62 +84,136 @@ def _contraction(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    memberships: DataFrame,
+    sources: DataFrame,
+    steps_per_split: int = 10,
+    max_piece_size: int = 100_000,
+) -> DataFrame:
     """Breadth-first search from all `sources` (`node`) at once.
 
     Nodes are one hop apart if `memberships` (`node`, `hub`) has them on the same hub. The search
     goes through the hub, so a hub's members are never paired. Each reachable `node` gets its
     `hops` and the least `source` at that distance.
+
+    Each hop is a pair of joins, which would make a long chain very slow. So every `steps_per_split`
+    hops, the unvisited rest is split into connected pieces, and those of up to `max_piece_size`
+    memberships are searched to their end, each in one task.
     """
-    frontier, measured = materialize_measuring(
-        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    )
-    levels = [frontier]
-    while measured["rows"]:
+    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    frontier, waiting = scratch_table(start.distinct())
+    levels, finished = [frontier], []
+    while waiting:
+        if len(levels) % (steps_per_split + 1) == 0:
+            visited = _union(levels[:-1]).select("node")
+            rest = skew_join(memberships, visited, "node", how="left_anti")
+            found, memberships = _search_small_pieces(rest, frontier, max_piece_size)
+            finished.append(found)
         hubs = skew_join(memberships, frontier, "node").groupBy("hub")
         reached = skew_join(memberships, hubs.agg(F.min("source").alias("source")), "hub")
         candidates = reached.select("node", F.lit(len(levels)).alias("hops"), "source")
         # A neighbour of the frontier is new unless it is in one of the last two levels.
         nearest = (
-            reduce(DataFrame.unionByName, levels[-2:], candidates)
+            _union([*levels[-2:], candidates])
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
-        frontier, measured = materialize_measuring(nearest.where(F.col("hops") == len(levels)))
+        frontier, waiting = scratch_table(nearest.where(F.col("hops") == len(levels)))
         levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
-
-
-def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Score `nodes` (`node`) by the distinct `links` (`node`, `target`) among them.
-
-    A node without links shares its score among all. Returns `node`, `links_out`, `links_in` and
-    `score`.
+    return _union(levels + finished)
+
+
+def _search_small_pieces(
+    memberships: DataFrame, frontier: DataFrame, max_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """What lies beyond the frontier in small pieces, and the memberships of the large pieces."""
+
+    def search(piece: pa.Table) -> pa.Table:
+        hubs_of, nodes_of, level = defaultdict(list), defaultdict(list), {}
+        for row in piece.to_pylist():
+            hubs_of[row["node"]].append(row["hub"])
+            nodes_of[row["hub"]].append(row["node"])
+            if row["hops"] is not None:
+                level[row["node"]] = row
+        # Starting from the least source keeps every later level in that order too.
+        queue, seen = sorted(level.values(), key=lambda row: row["source"]), set(level)
+        for row in queue:
+            for hub in hubs_of[row["node"]]:
+                new = set(nodes_of.pop(hub, ())) - seen
+                seen |= new
+                queue += [{**row, "node": node, "hops": row["hops"] + 1} for node in new]
+        found = pa.Table.from_pylist(queue[len(level) :], piece.schema)
+        return found.select(["node", "hops", "source"])
+
+    leaders = memberships.groupBy("hub").agg(F.min("node").alias("leader"))
+    memberships, _ = scratch_table(skew_join(memberships, leaders, "hub"))
+    components = connected_components(memberships.select("node", "leader").toDF("a", "b"))
+    nodes = components.join(frontier, "node", "left")
+    labelled = materialize(skew_join(memberships.drop("leader"), nodes, "node"))
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("hops").alias("n"))
+    pieces = skew_join(labelled, sizes.where("n > 0"), "component")
+    small = pieces.where(F.col("size") <= max_size).groupBy("component")
+    large, _ = scratch_table(pieces.where(F.col("size") > max_size).select("node", "hub"))
+    return small.applyInArrow(search, frontier.schema), large
+
+
+def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Score each `node` by the links to it. Its own links are the other nodes among its `targets`.
+
+    Returns `node`, `links_out`, `links_in` and `score`. A node without links shares its score among
+    all, so each iteration hands the same base amount to every node. Waiting for that total would
+    cost an action per iteration. Instead each node records what reaches it over 1, 2, 3... links
+    from a base of 1. Scores are linear in the bases, which then follow from one row of totals.
     """
-    ends = links.select(F.inline(F.expr("array((node, 1 as out), (target as node, 0 as out))")))
-    degrees, measured = materialize_measuring(
-        nodes.unionByName(ends, allowMissingColumns=True)
+    listed = nodes.select("node", F.explode(F.array_distinct("targets")).alias("target"))
+    links = skew_join(listed.where("target != node"), nodes.select("node").toDF("target"), "target")
+    ends = F.array(
+        F.struct("node", "target", F.lit(0).alias("incoming")),
+        F.struct(F.col("target").alias("node"), F.lit(None).alias("target"), F.lit(1).alias("incoming")),
+    )
+    graph = (
+        links.select(F.inline(ends))
+        .unionByName(nodes.select("node"), allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            F.count_if(F.col("out") == 1).cast("int").alias("links_out"),
-            F.count_if(F.col("out") == 0).alias("links_in"),
-        ),
-        linking=F.count_if(F.col("links_out") > 0),
+            F.collect_list("target").alias("targets"),
+            F.count_if(F.col("incoming") == 1).alias("links_in"),
+        )
+        .withColumn("reach", F.array(F.lit(1.0)))
     )
-    total = max(measured["rows"], 1)
-    links = materialize(skew_join(links, degrees.select("node", "links_out"), "node"))
-
-    # A score is `base`, which is the same for all nodes, plus what the node has `received`.
-    base = 1 / total
-    received = degrees.select("node", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations):
-        share = damping * (base + or_zero("received")) / F.col("links_out")
-        received, measured = materialize_measuring(
-            skew_join(links, received, "node", how="left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(share).alias("received")),
-            passed_on=or_zero(F.sum("received")),
+    for step in range(1, iterations + 1):
+        graph = _follow_links(graph, damping)
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            graph = materialize(graph)
+
+    reach = [F.col("reach")[length] for length in range(iterations + 1)]
+    node_count, *totals = graph.agg(*(or_zero(F.sum(amount)) for amount in reach)).first()
+    bases = []
+    for _ in reach:
+        passed_on = sum(base * total for base, total in zip(bases, totals))
+        bases.insert(0, (1 - passed_on) / max(node_count, 1))
+    score = sum(base * amount for base, amount in zip(bases, reach))
+    return graph.select("node", F.size("targets").alias("links_out"), "links_in", score.alias("score"))
+
+
+def _follow_links(graph: DataFrame, damping: float) -> DataFrame:
+    """Extend `reach` by one link. A node's own row travels with the shares, which saves a join."""
+    is_own = F.col("position") == 0
+    share = damping * F.element_at("reach", -1) / F.size("targets")
+    return (
+        graph.select(
+            F.posexplode(F.array_prepend("targets", F.col("node"))).alias("position", "receiver"), "*"
+        )
+        .groupBy(F.col("receiver").alias("node"))
+        .agg(
+            F.first(F.when(is_own, F.struct("targets", "links_in", "reach")), True).alias("own"),
+            F.sum(F.when(is_own, 0.0).otherwise(share)).alias("received"),
         )
-        base = (1 - measured["passed_on"]) / total
-    score = base + or_zero("received")
-    return degrees.join(received, "node", "left").withColumn("score", score).drop("received")
+        .select("node", "own.*", "received")
+        .withColumn("reach", F.array_append("reach", F.col("received")))
+        .drop("received")
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), parts)

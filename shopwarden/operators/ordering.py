@@ -62,33 +62,34 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Running
 ) -> DataFrame:
     """Add one column per fold, taken in `order` within each key, or over all rows without keys."""
-    inputs = rows.withColumns({f"_in_{name}": fold.value for name, fold in folds.items()})
-    sliced = _slice(inputs, [*keys, *order])
-
+    sliced = _slice(rows, [*keys, *order])
     summaries = sliced.groupBy("_slice", *keys).agg(
-        *(fold.over_slice(F.col(f"_in_{name}")).alias(name) for name, fold in folds.items())
+        *(fold.over_slice(fold.value).alias(name) for name, fold in folds.items())
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    key = F.struct(F.lit(True), *keys)
+    so_far = [fold.over_window(F.col(name)).over(earlier).alias(name) for name, fold in folds.items()]
     # At most one key runs across each cut, so there are fewer carries than slices.
     carries = summaries.select(
-        F.col("_slice"),
-        F.struct(F.lit(True), *keys).alias("_carried_key"),
-        F.struct(
-            *(fold.over_window(F.col(n)).over(earlier).alias(n) for n, fold in folds.items())
-        ).alias("_carried"),
+        "_slice",
+        key.alias("_carried_key"),
+        F.struct(*so_far).alias("_carried"),
         F.row_number().over(slices).alias("_part"),
     ).where(F.col("_part") > 1)
 
     within = Window.partitionBy("_slice", *keys).orderBy("_row")
-    carried = F.when(F.struct(F.lit(True), *keys) == F.col("_carried_key"), F.col("_carried"))
 
-    def result(name: str, fold: Running) -> Column:
+    def in_slice(fold: Running) -> Column:
         frame = within.rowsBetween(Window.unboundedPreceding, 0 if fold.includes_row else -1)
-        return fold.combine(carried[name], fold.over_window(F.col(f"_in_{name}")).over(frame))
-
-    return sliced.join(F.broadcast(carries), "_slice", "left").select(
-        *rows.columns, *(result(name, fold).alias(name) for name, fold in folds.items())
+        return fold.over_window(fold.value).over(frame)
+
+    carried = F.when(key == F.col("_carried_key"), F.col("_carried"))
+    totals = [fold.combine(carried[name], F.col(name)).alias(name) for name, fold in folds.items()]
+    return (
+        sliced.withColumns({name: in_slice(fold) for name, fold in folds.items()})
+        .join(F.broadcast(carries), "_slice", "left")
+        .select(*rows.columns, *totals)
     )
 
 

@@ -11,6 +11,7 @@ BRAND_MARK = "丨"
 COMMON_IDEOGRAPHS = r"\u4e00-\u9fa5"
 ALL_IDEOGRAPHS = r"\u4e00-\u9fff"
 TITLE_PARTS = ("brand", "english_name", "chinese_name")
+_LATIN = f"[^{COMMON_IDEOGRAPHS}]*+"
 
 
 def with_repaired_text(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -37,38 +38,31 @@ def with_title_parts(rows: DataFrame, column: str = "product_name") -> DataFrame
     cut before its first ideograph, which may be the mark.
     """
     blank = or_empty(strip(column)) == ""
-    text = F.col("_title")
-    brand, rest = _cut_at_mark(text)
-    latin, description = _cut_before(COMMON_IDEOGRAPHS, rest)
-    head, tail = _cut_before(COMMON_IDEOGRAPHS, text)
-    usual = (brand != "") & description.rlike(r"\A[^\n]+\n?\z")
-    parts = (
-        F.when(usual, F.array(strip(brand), strip(latin), strip(description)))
-        .when(tail != "", F.array(F.lit(""), strip(head), strip(tail)))
-        .otherwise(F.array(F.lit(""), text, F.lit("")))
-    )
-    repaired = with_repaired_text(rows, column, "full_text").drop("read_as")
-    titled = repaired.withColumns(
+    repaired = with_repaired_text(rows, column, "full_text").withColumns(
         {
             "_title": F.when(blank, "").otherwise(F.col("full_text")),
             "full_text": F.when(blank, F.col(column)).otherwise(F.col("full_text")),
         }
     )
-    return _with_parts(titled, parts)
+    brand = rf"[^{BRAND_MARK}]++{BRAND_MARK}(?={_LATIN}[^\n]++\n?\z)"
+    pieces = _in_three(repaired.drop("read_as"), brand, _leading("_rest", _LATIN))
+    latin = F.when(F.col("chinese_name") != "", strip("english_name"))
+    return pieces.withColumns(
+        {"english_name": F.coalesce(latin, "english_name"), "chinese_name": strip("chinese_name")}
+    )
 
 
 def with_lenient_title_parts(rows: DataFrame, column: str = "product_name") -> DataFrame:
-    """Add `TITLE_PARTS` without any repair, taking whatever precedes the mark as the brand."""
-    text, empty = F.col("_title"), F.lit("")
-    brand, rest = map(strip, _cut_at_mark(text))
-    latin, description = _cut_before(COMMON_IDEOGRAPHS, rest)
-    head, tail = _cut_before(ALL_IDEOGRAPHS, text)
-    parts = (
-        F.when(~text.contains(BRAND_MARK), F.array(empty, strip(head), tail))
-        .when(description.contains("\n"), F.array(brand, rest, empty))
-        .otherwise(F.array(brand, strip(latin), description))
+    """Add `TITLE_PARTS` without any repair, taking whatever precedes the mark as the brand.
+
+    After a mark, a description of several lines isn't told apart from the Latin name.
+    """
+    latin = F.when(F.col("_brand") == "", _leading("_rest", f"[^{ALL_IDEOGRAPHS}]*")).otherwise(
+        _leading("_rest", rf"{_LATIN}(?:[^\n]*+\n.*)?")
     )
-    return _with_parts(rows.withColumn("_title", or_empty(strip(column))), parts)
+    titled = rows.withColumn("_title", or_empty(strip(column)))
+    pieces = _in_three(titled, f"[^{BRAND_MARK}]*+{BRAND_MARK}", latin)
+    return pieces.withColumn("english_name", strip("english_name"))
 
 
 def brand_key(title: str = "product_name") -> Column:
@@ -77,16 +71,17 @@ def brand_key(title: str = "product_name") -> Column:
     return F.when(F.col(title).contains(BRAND_MARK), brand).otherwise("")
 
 
-def _cut_at_mark(text: Column) -> tuple[Column, Column]:
-    sides = F.split(text, BRAND_MARK, 2)
-    return F.get(sides, 0), F.get(sides, 1)
+def _leading(text: str, pattern: str) -> Column:
+    return F.regexp_extract(text, rf"(?s)\A{pattern}", 0)
 
 
-def _cut_before(characters: str, text: Column) -> tuple[Column, Column]:
-    head = rf"\A[^{characters}]*"
-    return F.regexp_extract(text, head, 0), F.regexp_replace(text, head, "")
-
-
-def _with_parts(rows: DataFrame, parts: Column) -> DataFrame:
-    columns = {name: F.col("_parts")[index] for index, name in enumerate(TITLE_PARTS)}
-    return rows.withColumn("_parts", parts).withColumns(columns).drop("_parts", "_title")
+def _in_three(rows: DataFrame, brand_pattern: str, latin: Column) -> DataFrame:
+    """Cut `_title` into `_brand`, which ends in the mark, the `latin` start of `_rest`, and more."""
+    return (
+        rows.withColumn("_brand", _leading("_title", brand_pattern))
+        .withColumn("_rest", F.substr("_title", F.length("_brand") + 1))
+        .withColumn("brand", strip(F.substring_index("_brand", BRAND_MARK, 1)))
+        .withColumn("english_name", latin)
+        .withColumn("chinese_name", F.substr("_rest", F.length("english_name") + 1))
+        .drop("_title", "_brand", "_rest")
+    )

@@ -10,7 +10,7 @@ from shopwarden.operators.joins import last_per_key, skew_join
 from shopwarden.operators.sampling import sample_with_replacement
 from shopwarden.plans.orders import CONTACT_COLUMNS
 from shopwarden.sources.datasets import dataset_path, read_dataset
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.folders import materialize, scratch_table
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.warehouse import Warehouse
 
@@ -48,13 +48,14 @@ def merge_contacts(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
 def shared_device_use(logs: DataFrame) -> DataFrame:
     """Each `user_id` and `userkey` of a device with several users, and its least, `first_user`."""
     userkey = F.col("device.userkey")
-    use = of_real_users(logs).where(is_real_device(userkey)).select("user_id", userkey).distinct()
+    known = of_real_users(logs).where(is_real_device(userkey))
+    use = materialize(known.select("user_id", userkey).distinct())
     shared = (
         use.groupBy("userkey")
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    return materialize(skew_join(use, shared.drop("users"), "userkey"))
+    return scratch_table(skew_join(use, shared.drop("users"), "userkey"))[0]
 
 
 def user_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.operators.graphs import page_rank
-from shopwarden.operators.joins import last_per_key, skew_join
+from shopwarden.operators.joins import last_per_key
 from shopwarden.operators.sampling import sample_rows
 from shopwarden.operators.titles import with_repaired_text
 from shopwarden.sources.datasets import read_dataset
@@ -41,7 +41,4 @@ def recommendation_rank(
     """Products scored by how much the shop's recommendation links lead to them."""
     catalog = read_dataset(spark, data_dir, "product_catalog")
     products = latest_crawls(catalog, "recommendations_product_id").toDF("node", "targets")
-    listed = products.select("node", F.explode(F.array_distinct("targets")).alias("target"))
-    nodes = products.select("node")
-    links = skew_join(listed.where("target != node"), nodes.toDF("target"), "target")
-    return page_rank(nodes, links, iterations, damping).withColumnRenamed("node", "product_id")
+    return page_rank(products, iterations, damping).withColumnRenamed("node", "product_id")

@@ -29,14 +29,15 @@ def page_funnel(
         visits = events.where(F.col("log_type") == page)
         if arrivals:
             visits = skew_join(visits, arrivals[-1], "user_id", "day").where("at_ms > reached_ms")
-        arrivals.append(visits.groupBy("user_id", "day").agg(F.min("at_ms").alias("reached_ms")))
+        earliest = visits.groupBy("user_id", "day").agg(F.min("at_ms").alias("reached_ms"))
+        arrivals.append(materialize(earliest))
 
     numbered = [rows.withColumn("step", F.lit(n)) for n, rows in enumerate(arrivals, start=1)]
     counts = [
         F.struct(
             F.lit(n).alias("step"),
             F.lit(page).alias("log_type"),
-            F.count(F.when(F.col("step") == n, F.col("reached_ms"))).alias("users"),
+            F.count_if(F.col("step") == n).alias("users"),
         )
         for n, page in enumerate(steps, start=1)
     ]
@@ -49,12 +50,14 @@ def page_transitions(
 ) -> DataFrame:
     """Which page users go to next from each page type, how often and how fast."""
     page = F.coalesce("log_type", F.lit(UNKNOWN)).alias("page")
-    events = without_copies(_user_events(spark, data_dir), "log_id", "user_id", "at_ms", page)
-    previous = running_last(F.struct("page", "at_ms")).before()
+    events = _user_events(spark, data_dir).select("log_id", "user_id", "at_ms", page)
+    previous = running_last(F.struct("log_id", "page", "at_ms")).before()
+    # Copies of an event end up next to each other, so dropping them needs no shuffle of its own.
+    is_copy = F.col("log_id") == F.col("previous.log_id")
     pairs = materialize(
         with_running(events, ["user_id"], ["at_ms", "log_id"], previous=previous)
         .withColumn("pause_ms", F.col("at_ms") - F.col("previous.at_ms"))
-        .where(F.col("pause_ms") <= max_pause_ms)
+        .where(~is_copy & (F.col("pause_ms") <= max_pause_ms))
         .groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page"))
         .agg(F.count("*").alias("transitions"), F.sum("pause_ms").alias("pause_ms"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopwarden.functions.times import SECOND_MS
 from shopwarden.operators.events import LOG_TOPIC, with_message_time
 from shopwarden.operators.ordering import running_max, with_running
+from shopwarden.sources.folders import materialize
 from shopwarden.sources.topics import dataset_broker
 
 ALLOWANCES_SECONDS = (5, 60, 600, 3600, 259_200)
@@ -23,7 +24,8 @@ def late_event_audit(
 
     A message's lag is how far it is behind the newest event that arrived before it.
     """
-    messages = _timed_messages(spark, data_dir)
+    # Ordering reads its input twice, and parsing is the costly part.
+    messages = materialize(_timed_messages(spark, data_dir))
     newest = running_max(F.col("at_ms")).before()
     lag_ms = F.greatest(F.col("newest_ms") - F.col("at_ms"), F.lit(0))
     per_allowance = [

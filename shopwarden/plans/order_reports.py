@@ -1,6 +1,6 @@
 """Reports on orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions.numbers import or_zero
@@ -15,6 +15,7 @@ from shopwarden.operators.titles import (
     with_title_parts,
 )
 from shopwarden.sources.datasets import read_dataset
+from shopwarden.sources.folders import materialize, scratch_table
 
 # The columns that enrichment reads.
 ORDER_SUMMARY = (
@@ -27,8 +28,9 @@ ORDER_SUMMARY = (
     "ds",
 )
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one in this many orders.
-AMOUNT_ACCURACY = 1000
+# A sketch of this size has a rank error below 0.1%, and none on days with fewer orders.
+AMOUNT_SKETCH_SIZE = 4096
+ROWS_PER_SALT = 20_000
 
 
 def commonest_order_times(orders: DataFrame, limit: int = 5) -> DataFrame:
@@ -64,15 +66,28 @@ def split_titles_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that each order reaches in a self-join by user, and the joined rows behind each.
 
-    The pairs are counted by multiplication. None is ever formed.
+    The pairs are counted by multiplication; none is ever formed. A shared account with many orders
+    and many names still has a large result, so it is salted by that size rather than by its input.
     """
     orders = _orders(spark, data_dir)
     copies = orders.groupBy("order_id", "user_id").agg(F.count("*").alias("copies"))
-    names = orders.groupBy("user_id", "user_name").agg(F.count("*").alias("partners"))
-    joined_rows = F.col("copies") * F.coalesce("partners", F.lit(1))
-    return skew_join(copies, names, "user_id", how="left").select(
-        "order_id", "user_name", "user_id", joined_rows.alias("joined_rows")
+    names = materialize(orders.groupBy("user_id", "user_name").agg(F.count("*").alias("partners")))
+    needed = F.ceil(F.sum("partners") * F.least(F.count("*") / ROWS_PER_SALT, F.lit(1)))
+    crowded, _ = scratch_table(names.groupBy("user_id").agg(needed.alias("salts")).where("salts > 1"))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return skew_join(rows, crowded, "user_id", how="left").withColumn("salt", salt).drop("salts")
+
+    pairs = skew_join(
+        salted(copies, F.pmod(F.xxhash64("order_id"), salts)),
+        salted(names, F.explode(F.sequence(F.lit(0), salts - 1))),
+        "user_id",
+        "salt",
+        how="left",
     )
+    joined_rows = F.col("copies") * F.coalesce("partners", F.lit(1))
+    return pairs.select("order_id", "user_name", "user_id", joined_rows.alias("joined_rows"))
 
 
 def order_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +142,16 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     """The median and upper quantiles of order value per day, from mergeable summaries."""
     priced = _orders(spark, data_dir).where("ds is not null and total_amount is not null")
     orders = without_copies(priced, "order_id", F.to_date("ds").alias("day"), "total_amount")
-    amounts = F.percentile_approx("total_amount", list(AMOUNT_QUANTILES.values()), AMOUNT_ACCURACY)
-    named = [F.col("amounts")[index].alias(name) for index, name in enumerate(AMOUNT_QUANTILES)]
-    return (
-        orders.groupBy("day")
-        .agg(F.count("*").alias("order_count"), amounts.alias("amounts"))
-        .select("day", "order_count", *named)
-    )
+    # Whole cents, because `percentile_approx` works in doubles and would alter large amounts.
+    sketch = F.kll_sketch_agg_bigint((F.col("total_amount") * 100).cast("bigint"), AMOUNT_SKETCH_SIZE)
+
+    def amount_at(share: float) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        return (cents.cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+
+    quantiles = [amount_at(share).alias(name) for name, share in AMOUNT_QUANTILES.items()]
+    days = orders.groupBy("day").agg(F.count("*").alias("order_count"), sketch.alias("sketch"))
+    return days.select("day", "order_count", *quantiles)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

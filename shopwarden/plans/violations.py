@@ -19,6 +19,7 @@ from shopwarden.operators.ordering import (
 from shopwarden.operators.violations import TIER_COUNTS, is_pending, violation_records, worst_level
 from shopwarden.plans.reviews import reviews_with_hits
 from shopwarden.sources.datasets import dataset_path, read_dataset
+from shopwarden.sources.folders import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, Field, TableSpec
 from shopwarden.sources.topics import dataset_broker
 from shopwarden.sources.warehouse import Warehouse
@@ -139,16 +140,16 @@ def orders_after_blacklisting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of users who were already blacklisted, with the entries that applied."""
     matcher = WordLists.from_dataset(spark, data_dir).plain_matcher()
     comments = moderate_comments(dataset_broker(spark, data_dir).read(COMMENT_TOPIC), matcher)
-    entries = flagged_by_user(comments).withColumn("at", F.col("arrived_at"))
+    entries = flagged_by_user(comments).select("user_id", "msg_id", F.col("arrived_at").alias("at"))
     orders = timed(read_dataset(spark, data_dir, "order_details"))
     listed = as_of(
         without_copies(orders, "order_id", "user_id", F.timestamp_millis("at_ms").alias("at")),
-        entries,
+        materialize(entries),
         key="user_id",
         time="at",
         tiebreak="msg_id",
         entries=running_count(),
-        first_listed_at=running_min(F.col("arrived_at")),
+        first_listed_at=running_min(F.col("at")),
         last_msg_id=running_last(F.col("msg_id")),
     )
     return listed.where(F.col("entries") > 0).drop("at")

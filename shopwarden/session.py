@@ -14,11 +14,21 @@ REQUIRED_SETTINGS = {
     # Adaptive execution splits the hot keys of joins and sizes the partitions of cached batches.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Defaults that can only be chosen when a session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A stream that runs for weeks would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -32,8 +42,7 @@ def build_session(
     name: str = "shopwarden", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master and resources come from `settings` or spark-submit."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

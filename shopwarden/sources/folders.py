@@ -87,16 +87,18 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the cluster names in `spark.checkpoint.dir`.
+    """The folder that the cluster names in `spark.checkpoint.dir`, ready to take checkpoints.
 
     Only a session whose executors all run on this machine may do without the setting.
     """
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         path = Folder(spark, f"file://{tempfile.gettempdir()}").temporary("shopwarden").path
-        spark.conf.set(SHARED_FOLDER_SETTING, path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return Folder(spark, path)
 
 
@@ -109,22 +111,35 @@ def write_parquet(
     rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column
 ) -> dict:
     """Write to a new path and return aggregates taken on the way; `rows` is always the count."""
-    observation = Observation()
-    aggregates = {"rows": F.count("*"), **measures}
-    writer = rows.observe(observation, *(c.alias(name) for name, c in aggregates.items())).write
-    writer.parquet(path, partitionBy=partition_by)
+    observed, observation = _observed(rows, measures)
+    observed.write.parquet(path, partitionBy=partition_by)
     return observation.get
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared folder, where losing an executor can't change them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, together with the aggregates that `write_parquet` returns."""
+    """`materialize`, together with aggregates taken on the way; `rows` is always the count."""
+    observed, observation = _observed(rows, measures)
+    return materialize(observed), observation.get
+
+
+def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, but as Parquet, together with the number of rows.
+
+    It is slower to write, but Spark then knows the true size and can broadcast it if it is small.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage').path}/rows"
-    measured = write_parquet(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    path = f"{scratch_folder(spark, 'table').path}/rows"
+    count = write_parquet(rows, path)["rows"]
+    return spark.read.schema(rows.schema).parquet(path), count
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage: compute the rows once into shared storage, where executor loss can't
-    change or lose them, and read them from there."""
-    return materialize_measuring(rows)[0]
+def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
+    return rows.observe(observation, *aggregates), observation

@@ -169,11 +169,14 @@ def store_alerts(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> No
     _append(warehouse, "alerts", rows, batch)
 
 
+STANDARD_OUTPUTS = (publish_records, log_records, blacklist_users)
+
+
 def start_moderation(
     source: Broker,
     lists: WordLists,
     warehouse: Warehouse,
-    outputs: Sequence[Output] = (publish_records, log_records, blacklist_users),
+    outputs: Sequence[Output] = STANDARD_OUTPUTS,
     topic: str = COMMENT_TOPIC,
     field: str = COMMENT_FIELD,
     clock: Column | None = None,

@@ -13,8 +13,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwarden.sources.datasets import SCHEMAS
-
 # Small inputs would otherwise end up in one partition, or be broadcast.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -48,10 +46,9 @@ def records(data_dir: str, dataset: str) -> list[dict]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
@@ -77,8 +74,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows.collect()
+        return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _comparable(value):
