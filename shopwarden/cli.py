@@ -104,7 +104,8 @@ class Jobs:
     def sync(self, polls: int | None = None):
         """Publish newly inserted enriched orders, poll after poll."""
         spec = enriched_table.ENRICHED_ORDERS
-        return sync.TableSync(lambda: self._warehouse.table(spec).read(), self._warehouse).run(polls)
+        job = sync.TableSync(lambda: self._warehouse.table(spec).read(), self._warehouse)
+        return job.run(polls)
 
     def moderate(
         self,
@@ -130,7 +131,8 @@ class Jobs:
     def archive(self, topic: str, time_field: str | None = None, once: bool = False):
         """Archive a topic as text files, in a folder per day if given a time field."""
         every = None if once else archives.ROLL_INTERVAL
-        finish(archives.start_archive(self._source, topic, self._warehouse, time_field, every=every))
+        inputs = self._source, topic, self._warehouse
+        finish(archives.start_archive(*inputs, time_field, every=every))
 
     def relay(self, topics: str, since: str | None = None, every: str | None = None):
         """Republish comma-separated topics, from their start or from a UTC time."""
@@ -206,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shopwarden").setLevel(logging.INFO)
     spark = build_session(f"shopwarden {options.command}")
     if options.command == "report":
         result = reports()[options.name](spark, options.data)
@@ -233,7 +236,8 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     if parameter.default is parameter.empty:
         return {"required": True}
-    return {"default": parameter.default, "type": int if parameter.annotation == int | None else str}
+    is_number = parameter.annotation == int | None
+    return {"default": parameter.default, "type": int if is_number else str}
 
 
 def _dashed(name: str) -> str:

@@ -18,7 +18,7 @@ from shopwarden.operators.events import of_real_users, with_time, without_copies
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import running_count, with_running
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.folders import materialize, materialize_measuring
+from shopwarden.sources.scratch import materialize, materialize_measuring
 
 # What everybody buys counts as much as this many purchases of the user's own.
 POPULARITY_WEIGHT = 2.0
@@ -63,7 +63,8 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
         .join(owned, ["user_id", "product_id"], "left_anti")
     )
     # Spark cuts each user down to `count` rows per task before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    place = F.row_number().over(best_first)
     ranked = candidates.select("user_id", place.alias("place"), "product_id", "score")
     return ranked.where(F.col("place") <= count)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.operators.events import PAGE_TYPES, of_real_users, without_copies
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.folders import materialize_measuring
+from shopwarden.sources.scratch import materialize_measuring
 
 
 def segment_users(logs: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:

@@ -8,7 +8,7 @@ from shopwarden.operators.joins import skew_join
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import Matcher, any_hit, masked
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize
 
 # Two neighbours belong together if either is predicted at least this often.
 MIN_BOND = 0.25

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopwarden.functions.identifiers import ipv4_number
 from shopwarden.functions.text import or_unknown
 from shopwarden.operators.joins import skew_join
-from shopwarden.sources.folders import scratch_folder
+from shopwarden.sources.scratch import scratch_folder
 
 LAST_ADDRESS = 2**32 - 1
 # Ranges are cut into aligned blocks of 2**bits addresses: /32, /24, /16 and /8 networks.

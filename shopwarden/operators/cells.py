@@ -16,7 +16,7 @@ from shopwarden.functions.payloads import members_as_written
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import top_rows
 from shopwarden.operators.parsing import with_column_once
-from shopwarden.sources.folders import materialize_measuring
+from shopwarden.sources.scratch import materialize_measuring
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch, FolderTable
 

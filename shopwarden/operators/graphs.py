@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.numbers import or_zero
 from shopwarden.operators.joins import skew_join
-from shopwarden.sources.folders import materialize, scratch_table
-
-_STEPS_PER_CHECKPOINT = 5
+from shopwarden.sources.scratch import cached, materialize, materialize_measuring, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     moves = []
     for step in count():
-        move, _ = scratch_table(_contraction(edges, step))
+        move = scratch_table(_contraction(edges, step)).rows
         moves.append(move)
         for end in ("a", "b"):
             edges = skew_join(edges, move.toDF(end, "_moved"), end)
@@ -146,14 +144,18 @@ def _search_small_pieces(
         return found.select(["node", "hops", "source"])
 
     leaders = memberships.groupBy("hub").agg(F.min("node").alias("leader"))
-    memberships, _ = scratch_table(skew_join(memberships, leaders, "hub"))
+    memberships = scratch_table(skew_join(memberships, leaders, "hub")).rows
     components = connected_components(memberships.select("node", "leader").toDF("a", "b"))
     nodes = components.join(frontier, "node", "left")
     labelled = materialize(skew_join(memberships.drop("leader"), nodes, "node"))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("hops").alias("n"))
-    pieces = skew_join(labelled, sizes.where("n > 0"), "component")
+    reachable = (
+        labelled.groupBy("component")
+        .agg(F.count("*").alias("size"), F.count("hops").alias("starts"))
+        .where("starts > 0")
+    )
+    pieces = skew_join(labelled, reachable, "component")
     small = pieces.where(F.col("size") <= max_size).groupBy("component")
-    large, _ = scratch_table(pieces.where(F.col("size") > max_size).select("node", "hub"))
+    large = scratch_table(pieces.where(F.col("size") > max_size).select("node", "hub")).rows
     return small.applyInArrow(search, frontier.schema), large
 
 
@@ -161,58 +163,39 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Score each `node` by the links to it. Its own links are the other nodes among its `targets`.
 
     Returns `node`, `links_out`, `links_in` and `score`. A node without links shares its score among
-    all, so each iteration hands the same base amount to every node. Waiting for that total would
-    cost an action per iteration. Instead each node records what reaches it over 1, 2, 3... links
-    from a base of 1. Scores are linear in the bases, which then follow from one row of totals.
+    all. A score is therefore a base, which is the same for every node, plus what the node received
+    over links. The links are partitioned once and stay put; an iteration moves only their sums.
     """
     listed = nodes.select("node", F.explode(F.array_distinct("targets")).alias("target"))
     links = skew_join(listed.where("target != node"), nodes.select("node").toDF("target"), "target")
-    ends = F.array(
-        F.struct("node", "target", F.lit(0).alias("incoming")),
-        F.struct(F.col("target").alias("node"), F.lit(None).alias("target"), F.lit(1).alias("incoming")),
-    )
-    graph = (
-        links.select(F.inline(ends))
-        .unionByName(nodes.select("node"), allowMissingColumns=True)
+    ends = links.select("target", F.posexplode(F.array("node", "target")).alias("incoming", "node"))
+    graph, measured = materialize_measuring(
+        ends.unionByName(nodes.select("node"), allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            F.collect_list("target").alias("targets"),
+            F.collect_list(F.when(F.col("incoming") == 0, F.col("target"))).alias("targets"),
             F.count_if(F.col("incoming") == 1).alias("links_in"),
         )
-        .withColumn("reach", F.array(F.lit(1.0)))
-    )
-    for step in range(1, iterations + 1):
-        graph = _follow_links(graph, damping)
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
-            graph = materialize(graph)
-
-    reach = [F.col("reach")[length] for length in range(iterations + 1)]
-    node_count, *totals = graph.agg(*(or_zero(F.sum(amount)) for amount in reach)).first()
-    bases = []
-    for _ in reach:
-        passed_on = sum(base * total for base, total in zip(bases, totals))
-        bases.insert(0, (1 - passed_on) / max(node_count, 1))
-    score = sum(base * amount for base, amount in zip(bases, reach))
-    return graph.select("node", F.size("targets").alias("links_out"), "links_in", score.alias("score"))
-
-
-def _follow_links(graph: DataFrame, damping: float) -> DataFrame:
-    """Extend `reach` by one link. A node's own row travels with the shares, which saves a join."""
-    is_own = F.col("position") == 0
-    share = damping * F.element_at("reach", -1) / F.size("targets")
-    return (
-        graph.select(
-            F.posexplode(F.array_prepend("targets", F.col("node"))).alias("position", "receiver"), "*"
-        )
-        .groupBy(F.col("receiver").alias("node"))
-        .agg(
-            F.first(F.when(is_own, F.struct("targets", "links_in", "reach")), True).alias("own"),
-            F.sum(F.when(is_own, 0.0).otherwise(share)).alias("received"),
-        )
-        .select("node", "own.*", "received")
-        .withColumn("reach", F.array_append("reach", F.col("received")))
-        .drop("received")
+        .withColumn("links_out", F.size("targets"))
     )
+    node_count = max(measured["rows"], 1)
+
+    base = 1 / node_count
+    received = graph.select("node", F.lit(0.0).alias("received")).limit(0)
+    partitions = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(graph.where("links_out > 0").repartition(partitions, "node")) as senders:
+        for _ in range(iterations):
+            share = damping * (base + or_zero("received")) / F.col("links_out")
+            received, measured = materialize_measuring(
+                senders.join(received, "node", "left")
+                .select(F.explode("targets").alias("node"), share.alias("share"))
+                .groupBy("node")
+                .agg(F.sum("share").alias("received")),
+                passed_on=or_zero(F.sum("received")),
+            )
+            base = (1 - measured["passed_on"]) / node_count
+    score = (base + or_zero("received")).alias("score")
+    return graph.join(received, "node", "left").select("node", "links_out", "links_in", score)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from shopwarden.operators.parsing import with_column_once
 
 MASK = "***"
 # Up to this many terms, one substring search per term beats a trip to Python.
-MAX_SEARCHED_TERMS = 32
+MAX_SEARCHED_TERMS = 12
 # A word list is sent to every executor only within both of these bounds.
 MAX_SHIPPED_TERMS = 100_000
 MAX_SHIPPED_TERM_BYTES = 1024

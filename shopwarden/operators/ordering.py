@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -69,7 +69,7 @@ def with_running(
     slices = Window.partitionBy(*keys).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     key = F.struct(F.lit(True), *keys)
-    so_far = [fold.over_window(F.col(name)).over(earlier).alias(name) for name, fold in folds.items()]
+    so_far = [fold.over_window(F.col(n)).over(earlier).alias(n) for n, fold in folds.items()]
     # At most one key runs across each cut, so there are fewer carries than slices.
     carries = summaries.select(
         "_slice",

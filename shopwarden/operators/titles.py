@@ -76,7 +76,7 @@ def _leading(text: str, pattern: str) -> Column:
 
 
 def _in_three(rows: DataFrame, brand_pattern: str, latin: Column) -> DataFrame:
-    """Cut `_title` into `_brand`, which ends in the mark, the `latin` start of `_rest`, and more."""
+    """Cut `_title` into a `_brand` that ends in the mark and a `_rest` that starts with `latin`."""
     return (
         rows.withColumn("_brand", _leading("_title", brand_pattern))
         .withColumn("_rest", F.substr("_title", F.length("_brand") + 1))

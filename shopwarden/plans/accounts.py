@@ -10,7 +10,7 @@ from shopwarden.operators.joins import last_per_key, skew_join
 from shopwarden.operators.sampling import sample_with_replacement
 from shopwarden.plans.orders import CONTACT_COLUMNS
 from shopwarden.sources.datasets import dataset_path, read_dataset
-from shopwarden.sources.folders import materialize, scratch_table
+from shopwarden.sources.scratch import materialize, scratch_table
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def shared_device_use(logs: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    return scratch_table(skew_join(use, shared.drop("users"), "userkey"))[0]
+    return scratch_table(skew_join(use, shared.drop("users"), "userkey")).rows
 
 
 def user_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:

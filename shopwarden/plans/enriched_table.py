@@ -9,7 +9,7 @@ from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import Matcher, any_hit, hit_terms, joined_terms
 from shopwarden.sources.databases import SparkTables
 from shopwarden.sources.datasets import dataset_path, read_dataset
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, TableSpec
 from shopwarden.sources.warehouse import Warehouse
 
@@ -106,10 +106,10 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the enriched history as a table, and read the result as `ORDER_RECORD`."""
     history = read_dataset(spark, data_dir, "enriched_history")
-    history.createOrReplaceTempView("enriched_history")
     columns = ("ai_review AS review_text" if n == "ai_review" else n for n in history.columns)
-    query = f"SELECT {', '.join(columns)} FROM enriched_history"
-    return SparkTables(spark).query_as(query, ORDER_RECORD, camel_case=True, split_by="id")
+    query = f"SELECT {', '.join(columns)} FROM {{history}}"
+    source = SparkTables(spark, history=history)
+    return source.query_as(query, ORDER_RECORD, camel_case=True, split_by="id")
 
 
 def _with_history(spark: SparkSession, data_dir: str) -> Warehouse:

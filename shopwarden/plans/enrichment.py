@@ -19,7 +19,7 @@ from shopwarden.plans.order_reports import ORDER_SUMMARY, commonest_order_times
 from shopwarden.plans.violations import VIOLATIONS, handle_pending, with_first_user_name
 from shopwarden.session import concurrently
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, TableSpec
 from shopwarden.sources.warehouse import Warehouse
 

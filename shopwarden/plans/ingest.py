@@ -12,9 +12,10 @@ from shopwarden.operators.events import LOG_TOPIC
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_json, with_members_as_text
 from shopwarden.session import concurrently
 from shopwarden.sources.datasets import SCHEMAS, read_dataset
+from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.text_files import read_lines
-from shopwarden.sources.warehouse import Warehouse, cached
+from shopwarden.sources.warehouse import Warehouse
 
 # The keys that a device record must have.
 DEVICE_KEYS = (

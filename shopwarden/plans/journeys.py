@@ -14,7 +14,7 @@ from shopwarden.operators.events import of_real_users, search_keywords, timed, w
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import running_count, running_last, with_running
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize, scratch_table
 
 PURCHASE_FUNNEL = ("home", "product_list", "product_detail", "payment")
 
@@ -30,7 +30,7 @@ def page_funnel(
         if arrivals:
             visits = skew_join(visits, arrivals[-1], "user_id", "day").where("at_ms > reached_ms")
         earliest = visits.groupBy("user_id", "day").agg(F.min("at_ms").alias("reached_ms"))
-        arrivals.append(materialize(earliest))
+        arrivals.append(scratch_table(earliest).rows)
 
     numbered = [rows.withColumn("step", F.lit(n)) for n, rows in enumerate(arrivals, start=1)]
     counts = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopwarden.functions.times import SECOND_MS
 from shopwarden.operators.events import LOG_TOPIC, with_message_time
 from shopwarden.operators.ordering import running_max, with_running
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.topics import dataset_broker
 
 ALLOWANCES_SECONDS = (5, 60, 600, 3600, 259_200)

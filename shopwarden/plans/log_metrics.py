@@ -11,7 +11,7 @@ from shopwarden.operators.events import search_keywords, timed, without_copies
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import running_count, with_running
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.warehouse import Warehouse
 

@@ -15,7 +15,7 @@ from shopwarden.operators.titles import (
     with_title_parts,
 )
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.folders import materialize, scratch_table
+from shopwarden.sources.scratch import materialize, scratch_table
 
 # The columns that enrichment reads.
 ORDER_SUMMARY = (
@@ -73,11 +73,13 @@ def orders_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = orders.groupBy("order_id", "user_id").agg(F.count("*").alias("copies"))
     names = materialize(orders.groupBy("user_id", "user_name").agg(F.count("*").alias("partners")))
     needed = F.ceil(F.sum("partners") * F.least(F.count("*") / ROWS_PER_SALT, F.lit(1)))
-    crowded, _ = scratch_table(names.groupBy("user_id").agg(needed.alias("salts")).where("salts > 1"))
+    per_user = names.groupBy("user_id").agg(needed.alias("salts"))
+    crowded = scratch_table(per_user.where("salts > 1")).rows
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return skew_join(rows, crowded, "user_id", how="left").withColumn("salt", salt).drop("salts")
+        with_salts = skew_join(rows, crowded, "user_id", how="left")
+        return with_salts.withColumn("salt", salt).drop("salts")
 
     pairs = skew_join(
         salted(copies, F.pmod(F.xxhash64("order_id"), salts)),
@@ -143,7 +145,8 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     priced = _orders(spark, data_dir).where("ds is not null and total_amount is not null")
     orders = without_copies(priced, "order_id", F.to_date("ds").alias("day"), "total_amount")
     # Whole cents, because `percentile_approx` works in doubles and would alter large amounts.
-    sketch = F.kll_sketch_agg_bigint((F.col("total_amount") * 100).cast("bigint"), AMOUNT_SKETCH_SIZE)
+    whole_cents = (F.col("total_amount") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(whole_cents, AMOUNT_SKETCH_SIZE)
 
     def amount_at(share: float) -> Column:
         cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))

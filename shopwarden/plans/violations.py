@@ -19,7 +19,7 @@ from shopwarden.operators.ordering import (
 from shopwarden.operators.violations import TIER_COUNTS, is_pending, violation_records, worst_level
 from shopwarden.plans.reviews import reviews_with_hits
 from shopwarden.sources.datasets import dataset_path, read_dataset
-from shopwarden.sources.folders import materialize
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, Field, TableSpec
 from shopwarden.sources.topics import dataset_broker
 from shopwarden.sources.warehouse import Warehouse

@@ -6,14 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results depend on these.
 REQUIRED_SETTINGS = {
     # Days and hours are UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
     # In a JSON object, the last of a repeated key counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+# Only speed depends on these, so a value that the session already has is left alone.
+TUNING_SETTINGS = {
     # Adaptive execution splits the hot keys of joins and sizes the partitions of cached batches.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -26,14 +28,19 @@ START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A stream that runs for weeks would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more classes than the default cache holds. Without a class loader
+    # per session, streams also share what has been compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a running session."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Prepare a running session. Every source and sink does this for the session it is given."""
+    unset = {n: value for n, value in TUNING_SETTINGS.items() if spark.conf.get(n, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

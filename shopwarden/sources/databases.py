@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shopwarden.functions.text import lower_camel, quoted
 from shopwarden.session import configure
-from shopwarden.sources.folders import materialize_measuring
+from shopwarden.sources.scratch import materialize_measuring
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch, Table
 
@@ -51,13 +51,15 @@ class RelationalSource(ABC):
 
 
 class SparkTables(RelationalSource):
-    """The tables and views of a Spark session, which divides the read by itself."""
+    """The tables of Spark's own catalog, and DataFrames that a query can name as `{name}`."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, **frames: DataFrame):
         self.spark = configure(spark)
+        self.frames = frames
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
-        return self.spark.sql(sql)
+        """The query's result. Spark divides the read by itself."""
+        return self.spark.sql(sql, **self.frames)
 
 
 class Database(RelationalSource):

@@ -1,6 +1,5 @@
-"""Folders on any Hadoop file system, and scratch space that every executor can reach."""
+"""Folders on any Hadoop file system."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,8 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 
 class Folder:
     """A path on HDFS, an object store or the local disk, for listings and small control files."""
@@ -86,60 +83,17 @@ class Folder:
         return self._files.globStatus(self._at(pattern)) or []
 
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the cluster names in `spark.checkpoint.dir`, ready to take checkpoints.
-
-    Only a session whose executors all run on this machine may do without the setting.
-    """
-    context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if path is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = Folder(spark, f"file://{tempfile.gettempdir()}").temporary("shopwarden").path
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return Folder(spark, path)
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new shared folder that lasts as long as the application."""
-    return shared_folder(spark).temporary(purpose)
+def measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows take aggregates on its way; `rows` is always the count."""
+    observation = Observation()
+    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
+    return rows.observe(observation, *aggregates), observation
 
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column
 ) -> dict:
     """Write to a new path and return aggregates taken on the way; `rows` is always the count."""
-    observed, observation = _observed(rows, measures)
+    observed, observation = measuring(rows, **measures)
     observed.write.parquet(path, partitionBy=partition_by)
     return observation.get
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder, where losing an executor can't change them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, together with aggregates taken on the way; `rows` is always the count."""
-    observed, observation = _observed(rows, measures)
-    return materialize(observed), observation.get
-
-
-def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, but as Parquet, together with the number of rows.
-
-    It is slower to write, but Spark then knows the true size and can broadcast it if it is small.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table').path}/rows"
-    count = write_parquet(rows, path)["rows"]
-    return spark.read.schema(rows.schema).parquet(path), count
-
-
-def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-    return rows.observe(observation, *aggregates), observation

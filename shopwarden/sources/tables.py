@@ -1,8 +1,9 @@
 """Stored tables whose writes are all or nothing and can be retried."""
 
 import json
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
@@ -12,12 +13,18 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.text import quoted
 from shopwarden.operators.ordering import with_row_numbers
-from shopwarden.sources.folders import Folder, materialize_measuring, write_parquet
+from shopwarden.sources.folders import Folder, write_parquet
+from shopwarden.sources.scratch import scratch_table
 from shopwarden.sources.specs import Field, TableSpec
 
 Days = Collection[date | None]
+# A table's parts are the folders `write=<id>` or, in a daily table, `write=<id>/day=<date>`.
+_WRITE = "write"
+_ADOPTED = f"{_WRITE}=adopted"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """Names one write of a job that may repeat it. A writer's numbers only ever grow."""
@@ -132,7 +139,7 @@ class FolderTable(Table):
 
     def is_blank(self) -> bool:
         """Whether the table is known to have no rows without reading anything."""
-        return not self._version.parts and self._version.adopted is None
+        return not self._version.parts
 
     def ensure(self, spec: TableSpec) -> "FolderTable":
         if self._known is None:
@@ -145,23 +152,13 @@ class FolderTable(Table):
         """Create the table with the rows of an existing Parquet dataset, left where it is."""
         if spec.daily:
             raise ValueError("a daily table can't adopt a dataset")
-        self._publish(_Version(0, spec, adopted=path))
+        self._publish(_Version(0, spec, [_ADOPTED], adopted=path))
         return self
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows; of a daily table, optionally only those of `days`."""
-        spark, version = self.folder.spark, self._version
-        columns = [quoted(name) for name in version.spec.fields]
-        parts = [part for part in version.parts if days is None or _day_of(part) in days]
-        reader = spark.read.schema(version.spec.ddl)
-        if parts:
-            reader = reader.option("basePath", self._data.path)
-            rows = reader.parquet(*(f"{self._data.path}/{part}" for part in parts)).select(columns)
-        else:
-            rows = version.spec.conform(spark.range(0).select())
-        if version.adopted:
-            rows = rows.unionByName(spark.read.schema(version.spec.ddl).parquet(version.adopted))
-        return rows
+        parts = [part for part in self._version.parts if days is None or _day_of(part) in days]
+        return self._read_parts(parts).drop(_WRITE)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self._version.batches.get(batch.writer, -1) >= batch.number
@@ -184,26 +181,33 @@ class FolderTable(Table):
             parts, count = self._write(self._with_ids(rows, id_order, last_id))
             last_id += count
         if count or batch:
-            self._commit_parts(parts, batch, drop=lambda part: False, last_id=last_id)
+            self._swap_parts([], parts, batch, last_id=last_id)
         return count
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> int:
         if self.holds(batch):
             return 0
         parts, count = self._write(rows)
-        self._commit_parts(parts, batch, drop=lambda part: True, adopted=None, last_id=None)
+        self._swap_parts(self._version.parts, parts, batch, last_id=None)
         return count
 
     def update(self, changes: DataFrame, key: str) -> int:
+        """Only the folders that hold a changed row are rewritten."""
         self.spec.check_columns(changes)
-        changes, measured = materialize_measuring(changes)
-        if measured["rows"]:
-            columns = [name for name in changes.columns if name != key]
-            new = F.col("_new")
-            packed = changes.select(key, F.struct(*columns).alias("_new"))
-            values = {n: F.when(new.isNull(), F.col(n)).otherwise(new[n]) for n in columns}
-            self.overwrite(self.read().join(packed, key, "left").withColumns(values).drop("_new"))
-        return measured["rows"]
+        changes, count = scratch_table(changes)
+        if not count:
+            return 0
+        parts = self._version.parts
+        if len(parts) > 1:
+            hit = self._read_parts(parts).join(changes, key).select(_WRITE).distinct().collect()
+            writes = {f"{_WRITE}={name}" for (name,) in hit}
+            parts = [part for part in parts if _write_of(part) in writes]
+        columns, new = [name for name in changes.columns if name != key], F.col("_new")
+        packed = changes.select(key, F.struct(*columns).alias("_new"))
+        values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
+        updated = self._read_parts(parts).join(packed, key, "left").withColumns(values)
+        self._swap_parts(parts, self._write(updated.drop("_new", _WRITE))[0])
+        return count
 
     def replace_days(
         self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None
@@ -212,8 +216,8 @@ class FolderTable(Table):
         if self.holds(batch):
             return 0
         parts, count = self._write(rows)
-        dropped = {_day_of(part) for part in parts} if days is None else days
-        self._commit_parts(parts, batch, drop=lambda part: _day_of(part) in dropped)
+        days = {_day_of(part) for part in parts} if days is None else days
+        self._swap_parts([p for p in self._version.parts if _day_of(p) in days], parts, batch)
         return count
 
     def note(self, **values) -> None:
@@ -226,8 +230,8 @@ class FolderTable(Table):
 
     def unused_paths(self) -> list[str]:
         """The folders that only older versions read, for a retention policy to act on."""
-        used = {part.partition("/")[0] for part in self._version.parts}
-        return [f"{self._data.path}/{n}" for n in self._data.names("write=*") if n not in used]
+        used = set(map(_write_of, self._version.parts))
+        return [f"{self._data.path}/{name}" for name in self._data.names("*") if name not in used]
 
     @property
     def _version(self) -> _Version:
@@ -235,24 +239,40 @@ class FolderTable(Table):
             raise TableNotFoundError(f"there is no table at {self.folder.path}")
         return self._known
 
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        spark, spec = self.folder.spark, self.spec
+        paths = [f"{self._data.path}/{part}" for part in parts if part != _ADOPTED]
+        if paths:
+            reader = spark.read.schema(f"{spec.ddl}, {_WRITE} string")
+            rows = reader.option("basePath", self._data.path).parquet(*paths)
+        else:
+            rows = spec.with_fields({_WRITE: "string"}).conform(spark.range(0).select())
+        if _ADOPTED in parts:
+            adopted = spark.read.schema(spec.ddl).parquet(self._version.adopted)
+            rows = rows.unionByName(adopted.withColumn(_WRITE, F.lit("adopted")))
+        return rows.select(*map(quoted, spec.fields), _WRITE)
+
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         rows = self.spec.conform(rows)
-        with self._data.draft("write=") as name:
+        with self._data.draft(f"{_WRITE}=") as name:
             target = self._data / name
-            if not self.spec.daily:
+            if self.spec.daily:
+                # Rebalancing gives a small day one file and splits a large day over many tasks.
+                count = write_parquet(rows.hint("rebalance", "day"), target.path, "day")["rows"]
+                parts = [f"{name}/{day}" for day in target.names("day=*")]
+            else:
                 count = write_parquet(rows, target.path)["rows"]
-                return [name] if count else [], count
-            # Rebalancing gives a small day one file and splits a large day over many tasks.
-            count = write_parquet(rows.hint("rebalance", "day"), target.path, "day")["rows"]
-            return [f"{name}/{day}" for day in target.names("day=*")], count
+                parts = [name] if count else []
+        logger.info("wrote %d rows for %s", count, self.spec.name)
+        return parts, count
 
-    def _commit_parts(
-        self, added: list[str], batch: Batch | None, drop: Callable[[str], bool], **changes
+    def _swap_parts(
+        self, dropped: list[str], added: list[str], batch: Batch | None = None, **changes
     ) -> None:
         stored = self._version
         self._commit(
-            parts=[part for part in stored.parts if not drop(part)] + added,
-            changed_parts=[part for part in stored.parts if drop(part)] + added,
+            parts=sorted(set(stored.parts) - set(dropped)) + added,
+            changed_parts=dropped + added,
             batches={**stored.batches, batch.writer: batch.number} if batch else stored.batches,
             **changes,
         )
@@ -270,6 +290,10 @@ def days_of(rows: DataFrame) -> set[date | None]:
     return {row.day for row in rows.select("day").distinct().collect()}
 
 
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def _day_of(part: str) -> date | None:
     value = part.rpartition("day=")[2]
     return None if value == _NULL_DAY else date.fromisoformat(value)

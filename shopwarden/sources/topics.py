@@ -8,12 +8,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.session import configure
 from shopwarden.sources.datasets import dataset_path, stream_parquet
-from shopwarden.sources.folders import Folder, write_parquet
+from shopwarden.sources.folders import Folder, measuring, write_parquet
 from shopwarden.sources.tables import Batch
 
 MESSAGE_SCHEMA = "msg_id bigint, topic string, arrived_at timestamp, key string, payload string"
@@ -116,8 +116,7 @@ class KafkaBroker(Broker):
         return self.decode(self.spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
-        sent = Observation()
-        records = self.encode(messages).observe(sent, F.count("*").alias("rows"))
+        records, sent = measuring(self.encode(messages))
         options = {"kafka.acks": "all", **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
         return sent.get["rows"]

@@ -1,7 +1,5 @@
 """The place where jobs keep their tables, topics, exports and progress."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopwarden.session import concurrently, configure
 from shopwarden.sources.databases import Database
-from shopwarden.sources.folders import Folder, scratch_folder
+from shopwarden.sources.folders import Folder
+from shopwarden.sources.scratch import scratch_folder
 from shopwarden.sources.specs import WRITE_TIME, TableSpec
 from shopwarden.sources.tables import Batch, FolderTable, Table
 from shopwarden.sources.text_files import CsvBackup
@@ -93,12 +92,3 @@ class Warehouse:
             ),
         )
         return AppendReport(*counts)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes read them. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

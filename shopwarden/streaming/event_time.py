@@ -14,10 +14,11 @@ from shopwarden.functions.times import from_millis, from_seconds
 from shopwarden.operators.events import LOG_TOPIC
 from shopwarden.operators.parsing import DOCUMENT, with_column_once, with_json
 from shopwarden.sources.datasets import stream_dataset
+from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import dataset_broker, with_payload
-from shopwarden.sources.warehouse import Warehouse, cached
+from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
 
 WARNING_TOPIC = "warnings"

@@ -7,8 +7,9 @@ from shopwarden.operators.cells import KeyedTable, decode_writes, entries_of, is
 from shopwarden.plans.keyed import USER_CELLS
 from shopwarden.session import concurrently
 from shopwarden.sources.datasets import stream_dataset
+from shopwarden.sources.scratch import cached
 from shopwarden.sources.tables import Batch
-from shopwarden.sources.warehouse import Warehouse, cached
+from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
 
 

@@ -11,10 +11,11 @@ from shopwarden.operators.addresses import AddressBook
 from shopwarden.operators.events import LOG_TOPIC, decode_logs, log_fields, search_keywords
 from shopwarden.session import concurrently
 from shopwarden.sources.datasets import read_dataset
+from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import Broker, dataset_broker, payload_digest
-from shopwarden.sources.warehouse import Warehouse, cached
+from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
 from shopwarden.streaming.state import add_counts, keep_first, unseen
 
@@ -41,7 +42,8 @@ def start_log_cleaning(
 ) -> StreamingQuery:
     """Keep a daily table with one typed row per `log_id`, from its earliest valid message."""
     declared = {field.name: field.dataType.simpleString() for field in log_fields()}
-    columns = {**declared, "msg_id": "bigint", "event_time": "timestamp", "day": "date"}
+    times = {"ts": "bigint", "event_time": "timestamp", "day": "date"}
+    columns = {"msg_id": "bigint", **declared, **times}
     spec = TableSpec(EVENT_TABLE, columns, daily=True)
 
     def handle(decoded: DataFrame, batch: Batch) -> None:

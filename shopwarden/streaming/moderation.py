@@ -27,10 +27,11 @@ from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import any_hit, joined_terms
 from shopwarden.operators.parsing import DOCUMENT
 from shopwarden.session import concurrently
+from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import WRITE_TIME, Field, TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import Broker, dataset_broker
-from shopwarden.sources.warehouse import Warehouse, cached
+from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
 
 BLACKLISTED_COMMENT_LENGTH = 1000

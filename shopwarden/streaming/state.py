@@ -13,9 +13,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwarden.sources.scratch import cached, materialize, scratch_table
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch, Days, FolderTable, days_of
-from shopwarden.sources.warehouse import Warehouse, cached
+from shopwarden.sources.warehouse import Warehouse
 
 
 @contextmanager
@@ -67,12 +68,15 @@ def keep_first(
     if table.is_blank():
         table.append(firsts, batch)
         return
-    held = table.read().select(key, rank.alias("held_rank"), F.col("day").alias("held_day"))
-    is_new = F.col("held_rank").isNull()
-    with cached(firsts.join(held, key, "left").where(is_new | (rank < F.col("held_rank")))) as won:
-        days = days_of(won.where(~is_new).select(F.col("held_day").alias("day")))
-        survivors = table.read(days).join(won.where(~is_new), key, "left_anti")
-        table.replace_days(survivors.unionByName(won.select(rows.columns)), days, batch)
+    # Only the stored keys that the batch has too are kept, so a small batch shuffles no history.
+    firsts = scratch_table(firsts).rows
+    stored = table.read().select(key, rank.alias("held_rank"), "day")
+    contested = materialize(stored.join(firsts.select(key, rank.alias("new_rank")), key))
+    displaced = contested.where("new_rank < held_rank")
+    winners = firsts.join(contested.where("new_rank >= held_rank"), key, "left_anti")
+    days = days_of(displaced)
+    survivors = table.read(days).join(displaced, key, "left_anti")
+    table.replace_days(survivors.unionByName(winners), days, batch)
 
 
 def with_neighbours(days: Days, offset: int) -> set[date | None]:

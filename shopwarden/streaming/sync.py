@@ -77,14 +77,19 @@ class TableSync:
         return sent
 
     def run(self, polls: int | None = None, pause_seconds: float = POLL_PAUSE_SECONDS) -> int:
-        """Poll `polls` times, or for ever, and count the rows published. Failures are retried."""
+        """Poll `polls` times, or for ever, and count the rows published.
+
+        A failed poll is logged and left to the next one. Only a failure of the last is raised.
+        """
         sent = 0
-        for number in itertools.count() if polls is None else range(polls):
-            if number:
+        for number in itertools.islice(itertools.count(1), polls):
+            if number > 1:
                 time.sleep(pause_seconds)
             try:
                 sent += self.poll()
             except Exception:
+                if number == polls:
+                    raise
                 logger.exception("polling for %s failed after id %d", self.topic, self.cursor)
         return sent
 

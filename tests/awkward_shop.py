@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shopwarden.operators.events import PAGE_TYPES
 from shopwarden.plans.ingest import DEVICE_KEYS
+from shopwarden.plans.orders import CONTACT_COLUMNS
 from shopwarden.sources.datasets import SCHEMAS
 
 FILES_PER_DATASET = 3
@@ -24,11 +25,17 @@ MIDNIGHT = datetime(2024, 2, 29, tzinfo=UTC)
 ABSENT = object()
 
 WORD_LISTS = {
-    "plain": ["Blorp\r", "blorp", "x", f"{WIDE_SPACE}坏蛋{HARD_SPACE}", "", "#tag", "a.c", "🦠", "🦠🦠", "ｚｚ"],
-    "delimited": ["ab|abc| bcd ||", " # note|blorp", "坏|坏蛋|a.c|%_\\", "**|Zonkers|🦠🦠🦠🦠|ｚｚｚｚ", "ab|quux|wibble|wobble|x,y"],
-    "graded": ["wobble,P2", "ab,P0", " abc , P1 ", "ab,P1", "no comma", ",P0", "quux,", "坏蛋,p0", "a.c,P0,x", "Zonkers,P0", "wibble,P9"],
-    "p0_keywords": ["onk", " ", f"蛋{WIDE_SPACE}"],
-    "p1_keywords": ["uu", "", "onk"],
+    "plain": f"Blorp\r\nblorp\nx\n{WIDE_SPACE}坏蛋{HARD_SPACE}\n\n#tag\na.c\n🦠\n🦠🦠\nｚｚ",
+    "delimited": (
+        "ab|abc| bcd ||\n # note|blorp\n坏|坏蛋|a.c|%_\\\n**|Zonkers|🦠🦠🦠🦠|ｚｚｚｚ\n"
+        "ab|quux|wibble|wobble|x,y"
+    ),
+    "graded": (
+        "wobble,P2\nab,P0\n abc , P1 \nab,P1\nno comma\n,P0\nquux,\n坏蛋,p0\na.c,P0,x\n"
+        "Zonkers,P0\nwibble,P9"
+    ),
+    "p0_keywords": f"onk\n \n蛋{WIDE_SPACE}",
+    "p1_keywords": "uu\n\nonk",
 }
 PHRASES = [
     *("abcd ab", "BLORP", "坏蛋", "a.c", "axc", "%_\\", "**", "Zonkers", "🦠🦠🦠🦠", "ｚｚｚｚ", "quux"),
@@ -40,17 +47,20 @@ TITLES = [
     *("新丨Tent 帐篷".encode(codec).decode("latin-1") for codec in ("utf-8", "gbk")),
     *("b" * 120 + "丨" + "e" * 210 + "夹" * 310, HARD_SPACE * 2, "", None),
 ]
-USERS = [*["busy"] * 12, *(f"u{n}" for n in range(16)), "U1", "u1 ", "😀", "ｚ", "u" * 256, "", "default_user", None]
+USERS = ["busy"] * 12 + [f"u{n}" for n in range(16)]
+USERS += ["U1", "u1 ", "😀", "ｚ", "u" * 256, "", "default_user", None]
 PRODUCTS = [*(f"p{n}" for n in range(14)), "", "p" * 256]
 PAGES = [*PAGE_TYPES, *PAGE_TYPES, "payment", "search", "Home", "unknown", "", None]
 ADDRESSES = [
-    *("10.0.0.1", "10.0.0.255", "10.0.1.0", " 10.0.2.7\t", "010.001.000.009", "10.200.0.1", "11.0.0.0"),
-    *("0.0.0.0", "255.255.255.255", "10.0.0.256", "10.0.0", "10.0.0.1.2", "1０.0.0.1", "::1", "", None),
+    *("10.0.0.1", "10.0.0.255", "10.0.1.0", " 10.0.2.7\t", "010.001.000.009", "10.200.0.1"),
+    *("11.0.0.0", "0.0.0.0", "255.255.255.255"),
+    *("10.0.0.256", "10.0.0", "10.0.0.1.2", "1０.0.0.1", "::1", "", None),
 ]
 KEYWORDS = ["帐篷", "Tent", " tent ", "two words", WIDE_SPACE, "", None]
 AMOUNTS = [*map(Decimal, ("0.00", "-5.50", "19.90", "100.00", "9999999999999999.99")), None]
 NAMES = ["Ann", "Ann ", "名字", "#hash", "n" * 256, "", None]
 LEVELS = ["CRITICAL", "HIGH", "MEDIUM", "LOW", "LOW", "low", None]
+INSULTS = ["scummy", "loser", "moron", "clown", "trash", "pathetic", "IDIOT", "kind"]
 FLAGS = [True, False, False, None]
 NETWORK = 10 << 24
 RANGES = [
@@ -80,13 +90,15 @@ class _Shop(random.Random):
     def epoch(self) -> Decimal:
         seconds = Decimal(str(self.moment().timestamp()))
         odd = ["0", "-0.5", "-1", "9999999999", "10000000000", "253402300799999", "253402300800000"]
-        value = Decimal(self.choice(odd)) if self.random() < 0.05 else seconds * self.choice([1, 1000])
+        is_odd = self.random() < 0.05
+        value = Decimal(self.choice(odd)) if is_odd else seconds * self.choice([1, 1000])
         return value.quantize(Decimal("0.001"))
 
     def json_epoch(self):
         value = self.epoch()
         odd = [ABSENT, None, "", "soon", "12.5", " 12", "-3", True, [1], {"ts": 1}, 10**30]
-        return self.choice([int(value), int(value), float(value), str(int(value)), self.choice(odd)])
+        usual = [int(value), int(value), float(value), str(int(value))]
+        return self.choice([*usual, self.choice(odd)])
 
     def text(self) -> str | None:
         padding = "好" * self.choice([0, 0, 0, 0, 95, 96, 1100])
@@ -95,9 +107,12 @@ class _Shop(random.Random):
     def payload(self, value) -> str | None:
         if isinstance(value, dict):
             value = {key: item for key, item in value.items() if item is not ABSENT}
-        text = json.dumps(value, ensure_ascii=self.random() < 0.3, indent=self.choice([None, None, 1]))
-        broken = [None, "", " ", "null", "5", '"ping"', f"[{text}]", text[:-2], f"{text} #end", text * 2]
-        return self.choice(broken) if self.random() < 0.12 else self.choice([text, text, f" {text}\r\n"])
+        style = {"ensure_ascii": self.random() < 0.3, "indent": self.choice([None, None, 1])}
+        text = json.dumps(value, **style)
+        if self.random() < 0.12:
+            garbled = [f"[{text}]", text[:-2], f"{text} #end", text * 2]
+            return self.choice([None, "", " ", "null", "5", '"ping"', *garbled])
+        return self.choice([text, text, f" {text}\r\n"])
 
     def with_copies(self, rows: list) -> list:
         return rows + self.choices(rows, k=len(rows) // 8) + rows[:1] * (len(rows) // 8)
@@ -228,7 +243,7 @@ class _Shop(random.Random):
 
     def datasets(self) -> dict[str, list[dict]]:
         messages = self.with_copies([self.message() for _ in range(900)]) + [("silent", None)]
-        lines = [(name, line) for name, lines in WORD_LISTS.items() for line in lines]
+        lines = [(name, line) for name, text in WORD_LISTS.items() for line in text.split("\n")]
         known_users = sorted(set(USERS[:-1]) - {"u3", "u4", "busy"}) + ["idle"]
         return {
             "behavior_logs": self.with_copies([self.event(n) for n in range(1200)]),
@@ -251,7 +266,7 @@ class _Shop(random.Random):
             ],
             "product_catalog": [{"id": n, **self.crawl()} for n in range(130)],
             "user_profiles": [
-                {"user_id": user, **{n: self.choice(NAMES) for n in ("uname", "phone_num", "address")}}
+                {"user_id": user, **{name: self.choice(NAMES) for name in CONTACT_COLUMNS}}
                 for user in known_users
             ],
             "device_lines": [
@@ -270,14 +285,12 @@ class _Shop(random.Random):
                 for n, (low, high, province) in enumerate(RANGES)
             ],
             "documents": [
-                {"doc_id": n, "text": self.maybe(" ".join(self.some(_INSULTS, 4)))} for n in range(80)
+                {"doc_id": n, "text": self.maybe(" ".join(self.some(INSULTS, 4)))}
+                for n in range(80)
             ],
         }
 
 
-_INSULTS = ["scummy", "loser", "moron", "clown", "trash", "pathetic", "IDIOT", "kind"]
-
-
 def write_awkward_shop(folder: Path, seed: int = 1) -> str:
     """Write every dataset as several files, with its rows in random order."""
     shop = _Shop(seed)

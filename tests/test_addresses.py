@@ -11,17 +11,19 @@ def test_the_narrowest_range_wins_at_every_edge(spark, as_if_large):
     draw = random.Random(1)
     ranges = [(0, 0, LAST_ADDRESS, "everywhere")]
     for number in range(1, 120):
-        low = draw.getrandbits(draw.choice([12, 20, 28])) >> draw.choice([0, 8]) << draw.choice([0, 4])
+        low = draw.getrandbits(draw.choice([4, 12, 20, 28])) << draw.choice([0, 4])
         ranges.append((number, low, low + draw.getrandbits(draw.randint(1, 27)) - 1, f"r{number}"))
-    edges = {edge + step for _, *ends, _ in ranges for edge in ends for step in (-256, -1, 0, 1, 256)}
-    numbers = [n for n in edges | {draw.getrandbits(28) for _ in range(300)} if 0 <= n <= LAST_ADDRESS]
-    expected = [
-        (str(IPv4Address(n)), min((hi - lo, i, name) for i, lo, hi, name in ranges if lo <= n <= hi)[2])
-        for n in numbers
-    ]
+    ends = [end for _, low, high, _ in ranges for end in (low, high)]
+    numbers = {end + step for end in ends for step in (-256, -1, 0, 1, 256)}
+    numbers |= {draw.getrandbits(28) for _ in range(300)}
+
+    def narrowest(address):
+        return min((hi - lo, i, name) for i, lo, hi, name in ranges if lo <= address <= hi)[2]
+
+    expected = [(str(IPv4Address(n)), narrowest(n)) for n in numbers if 0 <= n <= LAST_ADDRESS]
     schema = "range_id bigint, ip_from bigint, ip_to bigint, province string"
     addresses = spark.createDataFrame([row[:1] for row in expected], "ip string")
 
-    located = AddressBook(spark.createDataFrame(ranges, schema)).with_province(addresses, F.col("ip"))
+    book = AddressBook(spark.createDataFrame(ranges, schema))
 
-    assert_same_rows(located, expected)
+    assert_same_rows(book.with_province(addresses, F.col("ip")), expected)

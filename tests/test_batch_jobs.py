@@ -14,8 +14,8 @@ from shopwarden.plans.accounts import USERS, merge_contacts
 from shopwarden.plans.enriched_table import ENRICHED_ORDERS, rescan_reviews
 from shopwarden.plans.enrichment import enrich_orders, run_enrichment, run_graded_enrichment
 from shopwarden.plans.ingest import (
-    DEVICE_KEYS,
     DEVICES,
+    DEVICE_KEYS,
     LOGS,
     ingest_devices,
     log_publish,
@@ -129,8 +129,8 @@ def test_updating_jobs_change_nothing_the_second_time(spark, awkward_shop, wareh
     history = read_dataset(spark, awkward_shop, "enriched_history")
     assert_same_rows(rescanned.drop(*verdict), history.drop(*verdict))
 
-    outcomes = [{row.outcome for row in merge_contacts(orders, warehouse).collect()} for _ in range(2)]
-    assert outcomes == [{"inserted", "updated", "unchanged"}, {"unchanged"}]
+    for outcomes in ({"inserted", "updated", "unchanged"}, {"unchanged"}):
+        assert {row.outcome for row in merge_contacts(orders, warehouse).collect()} == outcomes
 
 
 def test_device_ingest_reads_every_file_and_explains_skipped_lines(tmp_path, warehouse):
@@ -186,7 +186,8 @@ def test_publishing_checks_first_and_sends_what_it_stores(spark, awkward_shop, w
 
 def test_recomputing_one_day_keeps_the_other_days(spark, warehouse):
     schema = "log_id string, user_id string, log_type string, ts bigint"
-    for rows in ([("a", "u", "home", 0), ("b", "u", "home", 86_400)], [("c", "u", "login", 86_400)]):
+    two_days = [("a", "u", "home", 0), ("b", "u", "home", 86_400)]
+    for rows in (two_days, [("c", "u", "login", 86_400)]):
         store_days(warehouse, "pages", daily_pages(spark.createDataFrame(rows, schema)))
     stored = warehouse.folder_table("pages").read()
     assert_same_rows(stored.select(F.dayofmonth("day"), "log_type"), [(1, "home"), (2, "login")])

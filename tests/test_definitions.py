@@ -16,7 +16,8 @@ def results(spark, shop, awkward_shop, request):
     """The selected reports, computed a few at a time, as each alone leaves most cores idle."""
     tests = [test for test in request.session.items if test.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with settings(spark, AS_IF_LARGE if shop == awkward_shop else {}), ThreadPoolExecutor(4) as pool:
+    planning = AS_IF_LARGE if shop == awkward_shop else {}
+    with settings(spark, planning), ThreadPoolExecutor(4) as pool:
         return {n: pool.submit(lambda n=n: REPORTS[n](spark, shop).toArrow()) for n in names}
 
 

@@ -28,11 +28,13 @@ def check_visitors(spark, shop):
     expected = exact(
         """WITH visits AS (SELECT DISTINCT day, user_id FROM {{page_events}} WHERE user_id NOT NULL)
            SELECT today, count(*) FILTER (day = today) AS own, count(DISTINCT user_id) AS recent
-           FROM (SELECT DISTINCT day AS today FROM visits) JOIN visits ON today - day BETWEEN 0 AND 6
+           FROM (SELECT DISTINCT day AS today FROM visits)
+           JOIN visits ON today - day BETWEEN 0 AND 6
            GROUP BY today ORDER BY today""",
         shop,
     )
-    for row, (day, *counts) in zip(sorted(approx_visitors(spark, shop).collect()), expected, strict=True):
+    estimates = sorted(approx_visitors(spark, shop).collect())
+    for row, (day, *counts) in zip(estimates, expected, strict=True):
         assert row.day == day
         assert all(abs(got - count) <= max(0.05 * count, 2) for got, count in zip(row[1:], counts))
 

@@ -47,7 +47,8 @@ def test_the_size_of_an_epoch_tells_its_unit(spark):
 
 
 def test_percent_goes_half_up_and_survives_zero(spark):
-    cases = {16: Decimal("6.3"), 3: Decimal("33.3"), 1: Decimal(100), 2001: Decimal(0), 0: Decimal(0)}
+    shares = {16: "6.3", 3: "33.3", 1: "100", 2001: "0", 0: "0"}
+    cases = {whole: Decimal(share) for whole, share in shares.items()}
     assert_maps(spark, percent(F.lit(1), F.col("x")), cases, "bigint")
 
 
@@ -58,4 +59,5 @@ def test_only_dotted_quads_are_addresses(spark):
 
 
 def test_lower_camel():
-    assert [lower_camel(n) for n in ("id", "ORDER_ID", "p0_hit_count")] == ["id", "orderId", "p0HitCount"]
+    cases = {"id": "id", "ORDER_ID": "orderId", "p0_hit_count": "p0HitCount"}
+    assert {name: lower_camel(name) for name in cases} == cases

@@ -33,7 +33,8 @@ def test_components_of_a_long_chain_and_a_hub_when_tasks_see_few_edges(spark, as
     random.Random(2).shuffle(edges)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         components = connected_components(spark.createDataFrame(edges, "a int, b int"))
-    members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    sorted_nodes = F.sort_array(F.collect_list("node"))
+    members = components.groupBy("component").agg(sorted_nodes.alias("nodes"))
     assert_same_rows(members.select("nodes"), zip([sorted(nodes), list(range(2000, 2100)), [3000]]))
 
 
@@ -41,7 +42,8 @@ def test_components_of_a_long_chain_and_a_hub_when_tasks_see_few_edges(spark, as
 def test_nearest_sources_in_small_and_large_pieces(spark, steps_per_split, max_piece_size):
     draw = random.Random(1)
     tangle = {(draw.randrange(60), f"hub {draw.randrange(40)}") for _ in range(110)}
-    memberships = [*tangle, *chain(range(100, 118)), *chain(range(200, 211)), *chain(range(300, 304))]
+    chains = chain(range(100, 118)) + chain(range(200, 211)) + chain(range(300, 304))
+    memberships = sorted(tangle) + chains
     sources = [3, 40, 100, 200, 210, 999]
     found = nearest_sources(
         spark.createDataFrame(memberships, "node int, hub string"),
@@ -76,4 +78,5 @@ def test_recommendation_rank_equals_plain_power_iteration(spark, shop):
     ranked = recommendation_rank(spark, shop).collect()
 
     assert {row.product_id: row.score for row in ranked} == pytest.approx(scores, rel=1e-11)
-    assert sorted(row[:3] for row in ranked) == sorted((p, len(links[p]), links_in[p]) for p in links)
+    degrees = [(product, len(links[product]), links_in[product]) for product in links]
+    assert sorted(row[:3] for row in ranked) == sorted(degrees)

@@ -4,7 +4,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shopwarden.operators.lexicons import WordLists, terms_by_tier
-from shopwarden.operators.matching import MAX_SHIPPED_TERM_BYTES, Matcher, hit_terms, masked
+from shopwarden.operators.matching import (
+    MAX_SEARCHED_TERMS,
+    MAX_SHIPPED_TERM_BYTES,
+    Matcher,
+    hit_terms,
+    masked,
+)
 from shopwarden.operators.violations import with_grade
 from shopwarden.plans.lexicons import TERMS, load_terms
 from tests.support import assert_same_rows, executed_plan
@@ -14,11 +20,17 @@ LETTERS = "ab*.\\\n好😀ｚ"
 
 @pytest.mark.parametrize(
     ("term_count", "max_shipped", "operator"),
-    [(0, 10, "Project"), (20, 1000, "Contains"), (200, 1000, "ArrowEvalPython"), (200, 10, "Join")],
+    [
+        (0, 10, "Project"),
+        (MAX_SEARCHED_TERMS, 1000, "Contains"),
+        (200, 1000, "ArrowEvalPython"),
+        (200, 10, "Join"),
+    ],
 )
 def test_every_strategy_finds_and_masks_all_substrings(spark, term_count, max_shipped, operator):
     draw = random.Random(term_count)
-    terms = sorted({"".join(draw.choices(LETTERS, k=draw.randint(1, 4))) for _ in range(term_count)})
+    drawn = ("".join(draw.choices(LETTERS, k=draw.randint(1, 4))) for _ in range(term_count))
+    terms = sorted(set(drawn))
     texts = ["".join(draw.choices(LETTERS, k=draw.randint(0, 40))) for _ in range(150)] * 2 + [None]
     listed = spark.createDataFrame([(t, len(t)) for t in terms], "term string, size int")
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
@@ -44,8 +56,9 @@ def test_a_term_too_long_to_ship_is_joined_rather_than_lost(spark):
 
 def test_levels_follow_the_counts_per_tier(spark):
     matcher = Matcher(terms_by_tier(spark, {"p0": "a", "p1": "abc", "p2": "def"}))
-    levels = {"a": "CRITICAL", "bc": "HIGH", "bb": "MEDIUM", "def": "MEDIUM", "dde": "LOW", "z": None}
-    graded = with_grade(matcher.with_hits(spark.createDataFrame(zip(levels), "text string"), "text"))
+    levels = dict(a="CRITICAL", bc="HIGH", bb="MEDIUM", fed="MEDIUM", dde="LOW", z=None)
+    texts = spark.createDataFrame(zip(levels), "text string")
+    graded = with_grade(matcher.with_hits(texts, "text"))
     assert dict(graded.select("text", "violation_level").collect()) == levels
 
 

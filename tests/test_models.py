@@ -24,7 +24,8 @@ def held_out_results(model, spark, shop, label):
     by_text, pairs = {}, []
     for review, row in zip(reviews, sorted(model(spark, shop).collect()), strict=True):
         assert row[:2] == (review["review_id"], review["review_id"] % 5 == 0)
-        assert row[2] is not None and by_text.setdefault(review["ai_review"] or "", row[2]) == row[2]
+        assert row[2] is not None
+        assert by_text.setdefault(review["ai_review"] or "", row[2]) == row[2]
         if row.held_out and review[label] is not None:
             pairs.append((row[2], review[label]))
     return pairs
@@ -62,7 +63,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, shop, sampl
             entry = (-1 if time is None else time, order["order_id"], order["product_id"])
             histories[order["user_id"]].add(entry)
     held_out = {user: max(orders)[2] for user, orders in histories.items() if len(orders) > 1}
-    owned = {user: {o[2] for o in sorted(orders)[:-1] or orders} for user, orders in histories.items()}
+    training = {user: sorted(orders)[:-1] or orders for user, orders in histories.items()}
+    owned = {user: {item for *_, item in orders} for user, orders in training.items()}
     buyers = Counter(item for items in owned.values() for item in items)
     popular = sorted(buyers, key=lambda item: (-buyers[item], item))
     lists = defaultdict(list)
@@ -84,7 +86,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, shop, sampl
 
 
 def test_a_user_who_owns_all_the_best_sellers_is_offered_the_rest(spark):
-    bought = [(user, f"common {n}", None) for user in "ab" for n in range(2500)] + [("b", "rare", "")]
+    bought = [(user, f"common {n}", None) for user in "ab" for n in range(2500)]
+    bought.append(("b", "rare", ""))
     orders = spark.createDataFrame(bought, "user_id string, product_id string, product_name string")
     assert_same_rows(recommend(orders).drop("score"), [("a", 1, "rare")])
 
@@ -103,7 +106,8 @@ def test_segments_are_tight(spark, shop, sample_shop):
         means = np.array([points[segments == number].mean(axis=0) for number in range(5)])
         nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
         assert np.mean(nearest == segments) >= 0.95
-        assert ((points - means[segments]) ** 2).sum() <= 0.45 * len(points) * points.var(axis=0).sum()
+        spread = ((points - points.mean(axis=0)) ** 2).sum()
+        assert ((points - means[segments]) ** 2).sum() <= 0.45 * spread
 
 
 def test_words_are_learned_from_the_reviews(spark, tmp_path):
@@ -133,7 +137,10 @@ def test_unlisted_insults_and_disguises_are_proposed(spark, tmp_path):
     texts += [("只说一遍", True)] * 30
     shop = write_shop(
         tmp_path,
-        order_reviews=[{"review_id": n, "ai_review": t, "abusive": a} for n, (t, a) in enumerate(texts)],
+        order_reviews=[
+            {"review_id": n, "ai_review": text, "abusive": abusive}
+            for n, (text, abusive) in enumerate(texts)
+        ],
         lexicon_lines=[{"line_id": 1, "file_name": "plain", "raw_line": "Blorp"}],
     )
     proposed = new_term_discovery(spark, shop)

@@ -50,7 +50,7 @@ def test_running_values_equal_a_plain_window(readings, keys):
 
 
 def test_one_key_with_one_time_is_still_spread_over_tasks(spark):
-    crowd = spark.range(0, 8000, numPartitions=16).select(F.lit("hot").alias("key"), F.lit(0).alias("time"))
+    crowd = spark.range(0, 8000, numPartitions=16).selectExpr("'hot' as key", "0 as time")
     counted = with_running(crowd, ["key"], ["time"], n=running_count())
     assert_same_rows(counted.select("n"), zip(range(1, 8001)))
     assert largest_task_share(counted.where("n > 0")) <= 0.5

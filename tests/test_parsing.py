@@ -18,9 +18,10 @@ def assert_reads(spark, reader, cases: dict):
 
 
 def test_exactly_one_strict_value_is_json(spark):
-    tokens = [*'{}[],:" \n\t1-.e', '"a"', '"a":', "null", "true", "NaN", "'a'", "01", "//", "\xa0", "{}"]
+    tokens = [*'{}[],:" \n\t1-.e\xa0', '"a"', '"a":', "{}", "null", "true"]
+    tokens += ["NaN", "'a'", "01", "//"]
     draw = random.Random(1)
-    payloads = {"".join(draw.choices(tokens, k=draw.randint(0, 6))) for _ in range(6000)}
+    payloads = {"".join(draw.choices(tokens, k=draw.randint(0, 6))) for _ in range(15_000)}
     payloads |= {'{"a":1,}', "1,2", "1] x", '{"a":1}]', '{"a":1},{"a":2}', '{"a":Infinity}', None}
     expected = {payload: by_hand.parse(payload) is not by_hand.NOT_JSON for payload in payloads}
     assert sum(expected.values()) > 50
@@ -53,7 +54,8 @@ def test_empty_values_of_every_type(spark):
 
 
 def test_members_keep_their_spelling(spark):
-    payload = '{"n": 1.50, "e": -1E+3, "o": {"z": [2.0, null], "a": "😀\\n"}, "s": "x", "s": "y", "v": null}'
+    payload = """{"n": 1.50, "e": -1E+3, "o": {"z": [2.0, null], "a": "😀\\n"},
+                  "s": "x", "s": "y", "v": null}"""
     members = {"n": "1.50", "e": "-1E+3", "o": '{"z":[2.0,null],"a":"😀\\n"}', "s": "y", "v": None}
     others = dict.fromkeys(["[1]", '{"a":NaN}', "{} x", "", None])
     assert_reads(spark, members_as_written(F.col("payload")), {payload: members, **others})

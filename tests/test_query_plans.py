@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shopwarden.models.recommender import product_recommender
 from shopwarden.operators.comments import moderate_comments
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import any_hit
-from shopwarden.plans.journeys import page_funnel
+from shopwarden.plans import journeys
 from shopwarden.plans.log_metrics import daily_devices
 from shopwarden.plans.order_reports import orders_self_join
 from shopwarden.plans.reviews import mask_terms
 from shopwarden.sources.datasets import read_dataset
+from shopwarden.sources.scratch import scratch_table
 from shopwarden.sources.topics import dataset_broker
 from tests.awkward_shop import write_shop
 from tests.support import executed_plan, settings
@@ -34,20 +36,35 @@ def test_moderation_parses_and_searches_once_without_a_shuffle(spark, sample_sho
 
 
 def test_scans_read_only_the_columns_that_are_used(spark, sample_shop):
-    assert "struct<review_id:bigint,ai_review:string>" in executed_plan(mask_terms(spark, sample_shop))
+    plan = executed_plan(mask_terms(spark, sample_shop))
+    assert "struct<review_id:bigint,ai_review:string>" in plan
     plan = executed_plan(daily_devices(read_dataset(spark, sample_shop, "behavior_logs")))
     assert "device:struct<brand:string,plat:string>,ts" in plan
 
 
-def test_the_funnel_scans_each_page_type_once(spark, sample_shop, as_if_large):
-    pushed = re.findall(r"FileScan.*\(log_type#\d+ = (\w+)\)", executed_plan(page_funnel(spark, sample_shop)))
-    assert sorted(pushed) == ["home", "payment", "product_detail", "product_list"]
+def test_the_funnel_scans_each_page_type_once(spark, sample_shop, as_if_large, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(executed_plan(rows))
+        return scratch_table(rows)
+
+    monkeypatch.setattr(journeys, "scratch_table", recording)
+    plans.append(executed_plan(journeys.page_funnel(spark, sample_shop)))
+    pushed = re.findall(r"EqualTo\(log_type,(\w+)\)", "".join(plans))
+    assert tuple(pushed) == journeys.PURCHASE_FUNNEL
+
+
+def test_recommendations_are_cut_down_before_they_are_shuffled(spark, awkward_shop, as_if_large):
+    plan = executed_plan(product_recommender(spark, awkward_shop))
+    assert "row_number(), 10, Partial" in plan and "NestedLoop" not in plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, as_if_large, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 1, F.col("id") % 500)
-    rows = spark.range(0, 60_000, numPartitions=12).select(key.alias("key"), F.md5(F.bin("id")).alias("x"))
+    columns = key.alias("key"), F.md5(F.bin("id")).alias("filling")
+    rows = spark.range(0, 60_000, numPartitions=12).select(*columns)
     sizes = rows.groupBy("key").count()
     with settings(spark, SMALL_PARTITIONS):
         joined = skew_join(rows, sizes, "key", how=how).groupBy("key").agg(F.max(F.struct("*")))
@@ -55,7 +72,7 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, as_if_large, ho
 
 
 def test_an_account_with_many_names_is_salted_in_the_self_join(spark, tmp_path, as_if_large):
-    orders = [{"order_id": str(n), "user_id": "shared", "user_name": str(n % 400)} for n in range(1600)]
+    orders = [{"order_id": str(n), "user_id": "u", "user_name": str(n % 400)} for n in range(1600)]
     pairs = orders_self_join(spark, write_shop(tmp_path, order_details=orders))
     tasks = pairs.groupBy(F.spark_partition_id()).agg(F.sum("joined_rows").alias("pairs")).collect()
     assert sum(task.pairs for task in tasks) == 1600**2

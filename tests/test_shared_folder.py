@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shopwarden.sources.folders import (
+from shopwarden.sources.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
     scratch_folder,
@@ -14,7 +14,9 @@ from shopwarden.sources.folders import (
 def session_without_the_setting(spark, master: str):
     chosen = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master=master,
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
     )
     return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 

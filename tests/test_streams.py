@@ -52,13 +52,13 @@ class Feed:
             if number < FILES_PER_DATASET - 1:
                 finish(start())
         with self.monkeypatch.context() as patch:
-            commit = FolderTable._commit_parts
+            commit = FolderTable._swap_parts
 
             def commit_then_fail(*arguments, **keywords):
                 commit(*arguments, **keywords)
                 raise RuntimeError(CRASH)
 
-            patch.setattr(FolderTable, "_commit_parts", commit_then_fail)
+            patch.setattr(FolderTable, "_swap_parts", commit_then_fail)
             for crashes in range(10):
                 try:
                     finish(start())
@@ -87,7 +87,8 @@ def test_moderation(feed, store):
     alerts = [("SENSITIVE_COMMENT", "HIGH", m["preview"]) for m in messages if m["blocked"]]
     assert_same_rows(store.broker.read("comment_alerts").select(alert), alerts)
 
-    blacklist, entries = store.table(moderation.BLACKLIST).read(), feed.expected("blacklist_entries")
+    blacklist = store.table(moderation.BLACKLIST).read()
+    entries = feed.expected("blacklist_entries")
     assert_same_rows(blacklist.select(entries.column_names), entries)
     assert_same_rows(blacklist.select("id"), zip(range(1, len(entries) + 1)))
     assert blacklist.where("created_time is null or detected_time is null").isEmpty()
@@ -180,8 +181,8 @@ def test_hourly_counts_take_in_stragglers_and_set_untimed_messages_aside(feed, w
         return event_time.time_from_either_field(feed.broker.stream("warnings"))
 
     measures = {"messages": F.count("*"), "from_fallback": F.count_if("from_fallback")}
-    allowance = timedelta(seconds=5)
-    feed.run(lambda: event_time.start_hourly_counts(timed(), measures, allowance, warehouse, "hours"))
+    options = measures, timedelta(seconds=5), warehouse, "hours"
+    feed.run(lambda: event_time.start_hourly_counts(timed(), *options))
     finish(event_time.start_untimed_rejects(timed(), warehouse, "hours"))
 
     hours = warehouse.folder_table("hours").read()
@@ -204,8 +205,8 @@ def test_archive_by_day_rolls_files_and_stores_each_line_once(feed, warehouse):
 
 def test_relay_starts_where_asked_and_republishes_once(feed, warehouse):
     feed.run(lambda: archives.start_relay(feed.broker, warehouse, ["warnings"], since=MIDNIGHT))
-    messages = records(feed.shop, "topic_messages")
-    due = [m["payload"] for m in messages if m["topic"] == "warnings" and m["arrived_at"] >= MIDNIGHT]
+    messages = [m for m in records(feed.shop, "topic_messages") if m["topic"] == "warnings"]
+    due = [m["payload"] for m in messages if m["arrived_at"] >= MIDNIGHT]
     sent = [(None, payload) for payload in due if payload is not None]
     assert_same_rows(warehouse.broker.read().select("key", "payload"), sent)
     counts = warehouse.table(archives.RELAY_COUNTS).read()

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.definitions import definition
@@ -7,7 +8,7 @@ from shopwarden.streaming.sync import TableSync
 from tests.support import assert_same_rows, run_sql
 
 
-def test_each_row_is_published_once_across_restarts_and_failures(spark, awkward_shop, store, caplog):
+def test_rows_are_published_once_across_restarts_and_failures(spark, awkward_shop, store, caplog):
     history = read_dataset(spark, awkward_shop, "enriched_history")
 
     def insert(low, high):
@@ -27,7 +28,8 @@ def test_each_row_is_published_once_across_restarts_and_failures(spark, awkward_
     insert(31, 60)
     failing = restart()
     failing.broker.publish = deliver_then_fail
-    assert failing.run(polls=1) == 0
+    with pytest.raises(ConnectionError):
+        failing.run(polls=2, pause_seconds=0)
     assert restart().cursor == 30 and "failed after id 30" in caplog.text
 
     insert(61, 1000)

@@ -67,6 +67,22 @@ def test_update_and_overwrite_may_read_the_table_itself(store, texts):
     assert_same_rows(store.table(NOTES).read(), [(1, "a"), (2, "B")])
 
 
+def test_an_update_rewrites_only_the_folders_that_it_changes(spark, warehouse, texts, tmp_path):
+    history = str(tmp_path / "history")
+    spark.createDataFrame([(1, "a")], NOTES.ddl).write.parquet(history)
+    table = warehouse.adopt(NOTES, history).table(NOTES)
+    table.append(texts("b"))
+    untouched = set(table.read().inputFiles())
+    table.append(texts("c"))
+
+    table.update(spark.createDataFrame([(3, "C")], NOTES.ddl), "id")
+    assert untouched < set(table.read().inputFiles())
+
+    table.update(spark.createDataFrame([(1, "A")], NOTES.ddl), "id")
+    assert_same_rows(table.read(), [(1, "A"), (2, "b"), (3, "C")])
+    assert_same_rows(spark.read.parquet(history), [(1, "a")])
+
+
 def test_refused_rows_are_set_aside_with_their_column(store, texts):
     assert store.append_accepted(NOTES, texts("😀😀😀", "abc ", None)) == (2, 1)
     assert_same_rows(store.rejects("notes").drop("rejected_at"), [("abc ", "text")])

@@ -12,7 +12,8 @@ NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
 
 def test_a_folder_broker_delivers_a_batch_once_with_distinct_ids(spark, warehouse):
-    messages = spark.createDataFrame([("a", "好"), ("a", None), ("b", "")], "topic string, payload string")
+    rows = [("a", "好"), ("a", None), ("b", "")]
+    messages = spark.createDataFrame(rows, "topic string, payload string")
     batches = [Batch("job", 1), Batch("job", 1), Batch("job", 11), None]
     assert [warehouse.broker.publish(messages, batch) for batch in batches] == [3, 0, 3, 3]
     assert warehouse.broker.read().select("msg_id").distinct().count() == 9
