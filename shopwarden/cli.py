@@ -28,6 +28,7 @@ from shopwarden.plans import (
 from shopwarden.session import build_session
 from shopwarden.sources.databases import Database
 from shopwarden.sources.datasets import read_dataset, stream_dataset
+from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import KafkaBroker, dataset_broker
 from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming import archives, keyed, logs, moderation, monitoring, sync, visits
@@ -40,6 +41,7 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self._spark = spark
         self._data = options.data
+        self._batch = None if options.run is None else Batch(options.command, options.run)
         database = None
         if options.jdbc_url:
             login = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
@@ -61,21 +63,25 @@ class Jobs:
 
     def load_orders(self):
         """Fit the orders to the order table and append them."""
-        return orders.load_orders(self._read("order_details"), self._warehouse)
+        return orders.load_orders(self._read("order_details"), self._warehouse, self._batch)
 
     def ingest_devices(self, folder: str):
         """Append a folder tree of JSON lines to the device table."""
-        return ingest.ingest_devices(folder, self._warehouse)
+        return ingest.ingest_devices(folder, self._warehouse, self._batch)
 
     def publish_logs(self):
         """Store the page events as JSON and publish them."""
-        return ingest.publish_logs(self._read("behavior_logs"), self._warehouse)
+        return ingest.publish_logs(self._read("behavior_logs"), self._warehouse, batch=self._batch)
 
-    def enrich(self, graded: bool = False):
-        """Enrich the orders with title parts and a moderated review, and record violations."""
-        run = enrichment.run_graded_enrichment if graded else enrichment.run_enrichment
-        inputs = self._read("order_details"), self._read("order_reviews")
-        return run(*inputs, self._lists, self._warehouse)
+    def enrich(self):
+        """Add title parts and a masked review to the orders; record and handle violations."""
+        inputs = self._read("order_details"), self._read("order_reviews"), self._lists
+        return enrichment.run_enrichment(*inputs, self._warehouse, self._batch)
+
+    def enrich_graded(self):
+        """Enrich the orders by the hand-graded word list, leaving reviews unmasked."""
+        inputs = self._read("order_details"), self._read("order_reviews"), self._lists
+        return enrichment.run_graded_enrichment(*inputs, self._warehouse, self._batch)
 
     def handle_violations(self):
         """Mark the open violations of users who have a serious one."""
@@ -97,7 +103,7 @@ class Jobs:
 
     def compact(self, table: str):
         """Merge a table's small files, and list the folders that it no longer reads."""
-        stored = self._warehouse.folder_table(table)
+        stored = self._warehouse.stored(table)
         stored.compact()
         return stored.unused_paths()
 
@@ -185,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", default=".", help="folder of the input datasets")
     shared = argparse.ArgumentParser(add_help=False, parents=[inputs])
     shared.add_argument("--warehouse", required=True, help="shared folder for tables and progress")
+    shared.add_argument("--run", type=int, help="growing number that makes a load safe to repeat")
     shared.add_argument("--word-lists", help="folder of word-list files, in place of the dataset")
     shared.add_argument("--consume-from", help="Kafka servers to read, in place of the dataset")
     shared.add_argument("--publish-to", help="Kafka servers to write, in place of the warehouse")

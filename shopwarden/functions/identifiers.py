@@ -25,10 +25,5 @@ def is_real_device(userkey: Column) -> Column:
 
 def ipv4_number(address: Column) -> Column:
     """A dotted IPv4 address, padded or not, as a number; null for anything else."""
-    text = strip(address)
-    number = F.aggregate(
-        F.split(text, r"\."),
-        F.lit(0).cast("bigint"),
-        lambda high, octet: high * 256 + octet.cast("bigint"),
-    )
-    return F.when(text.rlike(_DOTTED_QUAD), number)
+    octets = F.split(F.regexp_substr(strip(address), F.lit(_DOTTED_QUAD)), r"\.")
+    return sum(octets[place].cast("bigint") * 256 ** (3 - place) for place in range(4))

@@ -11,9 +11,16 @@ WHITE_SPACE = (
 UNKNOWN = "unknown"
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space at both ends; Spark's `trim` removes only ASCII spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # `btrim` compares with each character in turn. Most text isn't padded and can be spared that.
+    first, last = (F.ascii(F.substring(text, end, 1)) for end in (1, -1))
+    padded = _may_be_space(first) | _may_be_space(last)
+    return F.when(padded, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(as_column(text))
 
 
 def fold(text: Column | str) -> Column:
@@ -38,7 +45,7 @@ def or_empty(text: Column | str) -> Column:
 
 def or_unknown(text: Column) -> Column:
     """The text, with null and the empty string as `unknown`."""
-    return F.when(text != "", text).otherwise(UNKNOWN)
+    return F.coalesce(F.nullif(text, F.lit("")), F.lit(UNKNOWN))
 
 
 def comma_joined(items: Column | str) -> Column:
@@ -61,3 +68,7 @@ def lower_camel(name: str) -> str:
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, dots and spaces included."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def _may_be_space(code: Column) -> Column:
+    return (code <= ord(" ")) | ((code > 0x7F) & (code <= ord(max(WHITE_SPACE))))

@@ -6,26 +6,12 @@ or cells is spread like any other data. An entry is `row_key`, `qualifier`, `cel
 which arrives after it stays deleted.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions.payloads import members_as_written
 from shopwarden.operators.joins import skew_join
-from shopwarden.operators.ordering import top_rows
 from shopwarden.operators.parsing import with_column_once
-from shopwarden.sources.scratch import materialize_measuring
-from shopwarden.sources.specs import TableSpec
-from shopwarden.sources.tables import Batch, FolderTable
-
-ENTRY_FIELDS = {"row_key": "string", "qualifier": "string", "cell_value": "string", "seq": "bigint"}
-
-
-class DeleteReport(NamedTuple):
-    rows_before: int
-    rows_after: int
 
 
 def decode_writes(writes: DataFrame) -> DataFrame:
@@ -49,72 +35,15 @@ def entries_of(decoded: DataFrame) -> DataFrame:
     return _newest(puts.unionByName(deletes, allowMissingColumns=True))
 
 
-class KeyedTable:
-    """A stored keyed table.
-
-    Writes are appended as entries, at a cost that follows the batch and not the table. Superseded
-    entries are cleared out whenever the table has doubled since that was last done.
-    """
-
-    def __init__(self, table: FolderTable):
-        self.table = table
-
-    @staticmethod
-    def spec(name: str) -> TableSpec:
-        return TableSpec(name, ENTRY_FIELDS)
-
-    def merge(self, entries: DataFrame, batch: Batch | None = None) -> None:
-        """Apply entries in any order; the greatest `seq` wins each cell."""
-        added = self.table.append(entries, batch)
-        merged = self.table.notes.get("merged_entries", 0)
-        appended = self.table.notes.get("appended_entries", 0) + added
-        if merged == 0:
-            merged, appended = appended, 0
-        elif appended >= merged:
-            merged, appended = self.table.overwrite(self._current_entries()), 0
-        self.table.note(merged_entries=merged, appended_entries=appended)
-
-    def cells(self) -> DataFrame:
-        """Every cell that exists now."""
-        return self._current_entries().where(F.col("qualifier").isNotNull())
-
-    def row_count(self) -> int:
-        return self.cells().select("row_key").distinct().count()
-
-    def get(self, keys: DataFrame) -> DataFrame:
-        """The cells of the rows whose key is in the one-column table `keys`."""
-        return skew_join(self.cells(), keys.toDF("row_key").distinct(), "row_key", how="left_semi")
-
-    def scan(self, limit: int, qualifiers: Sequence[str]) -> DataFrame:
-        """The first rows in byte order of their key, with the named cells as columns."""
-        named = [
-            F.max(F.when(F.col("qualifier") == name, F.col("cell_value"))).alias(name)
-            for name in qualifiers
-        ]
-        cell_count = F.count("*").cast("int").alias("cell_count")
-        rows = self.cells().groupBy("row_key").agg(cell_count, *named)
-        return top_rows(rows, "scan_position", ["row_key"], limit)
-
-    def delete(self, keys: DataFrame) -> DeleteReport:
-        """Delete what is stored under the keys; writes newer than that start a row afresh."""
-        listed = keys.toDF("row_key").distinct().withColumn("listed", F.lit(True))
-        rows = self.cells().groupBy("row_key").agg(F.max("seq").alias("seq"))
-        rows, counted = materialize_measuring(
-            rows.join(listed, "row_key", "left"), deleted=F.count("listed")
-        )
-        if counted["deleted"]:
-            self.merge(rows.where("listed").drop("listed"))
-        return DeleteReport(counted["rows"], counted["rows"] - counted["deleted"])
-
-    def _current_entries(self) -> DataFrame:
-        entries = self.table.read()
-        is_delete, deleted_at = F.col("qualifier").isNull(), F.col("deleted_at")
-        deletes = entries.where(is_delete).groupBy("row_key").agg(F.max("seq").alias("deleted_at"))
-        return (
-            skew_join(_newest(entries), deletes, "row_key", how="left")
-            .where(is_delete | deleted_at.isNull() | (F.col("seq") > deleted_at))
-            .drop("deleted_at")
-        )
+def current_entries(entries: DataFrame) -> DataFrame:
+    """The entries that still matter: each row's last delete, and the newest cells after it."""
+    is_delete, deleted_at = F.col("qualifier").isNull(), F.col("deleted_at")
+    deletes = entries.where(is_delete).groupBy("row_key").agg(F.max("seq").alias("deleted_at"))
+    return (
+        skew_join(_newest(entries), deletes, "row_key", how="left")
+        .where(is_delete | deleted_at.isNull() | (F.col("seq") > deleted_at))
+        .drop("deleted_at")
+    )
 
 
 def _newest(entries: DataFrame) -> DataFrame:

@@ -59,9 +59,11 @@ def _contraction(edges: DataFrame, step: int) -> DataFrame:
             nodes, indexes = ends.dictionary, ends.indices.to_numpy()
             priority = np.empty(len(nodes), np.int64)
             priority[indexes] = np.concatenate([batch["a_priority"], batch["b_priority"]])
+            # Nodes are renumbered by priority, so that the lesser number is the one to move to.
             by_priority = np.argsort(priority)
             a, b = np.argsort(by_priority)[indexes].reshape(2, -1)
             root = np.arange(len(nodes))
+            # Hang the greater root of each edge under the lesser one, then flatten the trees.
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root != root[root]).any():
@@ -182,8 +184,8 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     base = 1 / node_count
     received = graph.select("node", F.lit(0.0).alias("received")).limit(0)
-    partitions = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(graph.where("links_out > 0").repartition(partitions, "node")) as senders:
+    senders = graph.where("links_out > 0").repartition(graph.rdd.getNumPartitions() or 1, "node")
+    with cached(senders):
         for _ in range(iterations):
             share = damping * (base + or_zero("received")) / F.col("links_out")
             received, measured = materialize_measuring(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shopwarden.functions.text import comma_joined, grams
+from shopwarden.functions.text import as_column, comma_joined, grams
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.parsing import with_column_once
 
@@ -43,8 +43,7 @@ class Matcher:
 
     def with_hits(self, rows: DataFrame, text: Column | str, name: str = "hits") -> DataFrame:
         """Add the rows of `terms` that hit, as an array in term order; empty for null text."""
-        text = F.col(text) if isinstance(text, str) else text
-        searched = rows.withColumn("_text", F.lower(text) if self.ignore_case else text)
+        searched = rows.withColumn("_text", F.lower(text) if self.ignore_case else as_column(text))
         if self._shipped is None:
             found = self._join(searched, name)
         elif len(self._shipped) <= MAX_SEARCHED_TERMS:

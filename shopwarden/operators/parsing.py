@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions.payloads import JsonValue, members_as_written
+from shopwarden.functions.text import as_column
 
 # The payload that `with_json` parsed.
 DOCUMENT = JsonValue("_json")[0]
@@ -47,9 +48,8 @@ def with_members_as_text(
     Only the rare rows where one of them is a fraction or a container are read in Python.
     """
     respelled = F.array_contains(F.array(*(DOCUMENT[n].loses_spelling() for n in names)), True)
-    source = F.col(payload) if isinstance(payload, str) else payload
     return (
-        parsed.withColumn("_written", members_as_written(F.when(respelled, source)))
+        parsed.withColumn("_written", members_as_written(F.when(respelled, as_column(payload))))
         .withColumns({n: F.coalesce(F.col("_written")[n], DOCUMENT[n].text()) for n in names})
         .drop("_written")
     )

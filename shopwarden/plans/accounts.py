@@ -14,7 +14,7 @@ from shopwarden.sources.scratch import materialize, scratch_table
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.warehouse import Warehouse
 
-USERS = TableSpec("users", dict.fromkeys(("user_id", *CONTACT_COLUMNS), "string"), relational=True)
+USERS = TableSpec("users", dict.fromkeys(("user_id", *CONTACT_COLUMNS), "string"))
 
 
 def merge_contacts(orders: DataFrame, warehouse: Warehouse) -> DataFrame:

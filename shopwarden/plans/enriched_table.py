@@ -34,7 +34,6 @@ ENRICHED_ORDERS = TableSpec(
         "created_time": WRITE_TIME,
     },
     identity="id",
-    relational=True,
 )
 # What the table fills in by itself, and a backup therefore leaves out.
 BOOKKEEPING_COLUMNS = ("id", "violation_handled", "created_time")

@@ -21,6 +21,7 @@ from shopwarden.session import concurrently
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, TableSpec
+from shopwarden.sources.tables import Batch
 from shopwarden.sources.warehouse import Warehouse
 
 GRADED_ORDERS = TableSpec(
@@ -38,7 +39,6 @@ GRADED_ORDERS = TableSpec(
         "created_time": WRITE_TIME,
     },
     identity="id",
-    relational=True,
 )
 # Column widths in characters. Descriptive text is cut to fit. Cutting an identifier would point
 # it at something else, so a row with an over-long one is set aside instead.
@@ -70,7 +70,11 @@ class EnrichmentReport:
 
 
 def run_enrichment(
-    orders: DataFrame, reviews: DataFrame, lists: WordLists, warehouse: Warehouse
+    orders: DataFrame,
+    reviews: DataFrame,
+    lists: WordLists,
+    warehouse: Warehouse,
+    batch: Batch | None = None,
 ) -> EnrichmentReport:
     """Split titles, mask reviews, store and back up the orders, record and handle violations."""
     terms = lists.tiered()
@@ -80,7 +84,8 @@ def run_enrichment(
         {"ai_review": masked("ai_review"), "sensitive_words": joined_terms()}
     )
     violations = violation_records(moderated, "user_id", "order_id")
-    report = _store(warehouse, ENRICHED_ORDERS, _cut(enriched, TEXT_WIDTHS), violations, terms)
+    rows = _cut(enriched, TEXT_WIDTHS)
+    report = _store(warehouse, ENRICHED_ORDERS, rows, violations, terms, batch)
     times, handled = concurrently(
         warehouse.spark,
         commonest_order_times(orders).select("ds", "order_rows").collect,
@@ -90,7 +95,11 @@ def run_enrichment(
 
 
 def run_graded_enrichment(
-    orders: DataFrame, reviews: DataFrame, lists: WordLists, warehouse: Warehouse
+    orders: DataFrame,
+    reviews: DataFrame,
+    lists: WordLists,
+    warehouse: Warehouse,
+    batch: Batch | None = None,
 ) -> EnrichmentReport:
     """Enrich orders for moderators: graded by hand-given levels, named, and left unmasked."""
     named = with_first_user_name(orders.select(*ORDER_SUMMARY).drop("user_name"), orders)
@@ -101,7 +110,7 @@ def run_graded_enrichment(
     )
     violations = violation_records(moderated, "user_id", "user_name", "order_id")
     rows = _cut(enriched, GRADED_TEXT_WIDTHS)
-    return _store(warehouse, GRADED_ORDERS, rows, violations, lists.graded_lines())
+    return _store(warehouse, GRADED_ORDERS, rows, violations, lists.graded_lines(), batch)
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,12 +147,13 @@ def _store(
     enriched: DataFrame,
     violations: DataFrame,
     terms: DataFrame,
+    batch: Batch | None,
 ) -> EnrichmentReport:
     rows = enriched.select([name for name in spec.fields if name not in BOOKKEEPING_COLUMNS])
     appended, recorded, term_counts, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.append_accepted(spec.with_widths(IDENTIFIER_WIDTHS), rows),
-        lambda: warehouse.table(VIOLATIONS).append(violations),
+        lambda: warehouse.append_accepted(spec.with_widths(IDENTIFIER_WIDTHS), rows, batch),
+        lambda: warehouse.table(VIOLATIONS).append(violations, batch),
         lambda: tier_counts(terms).first().asDict(),
         lambda: warehouse.backup(spec.name).overwrite(rows),
     )

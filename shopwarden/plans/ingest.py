@@ -10,10 +10,11 @@ from shopwarden.functions.payloads import json_object, opens_object
 from shopwarden.functions.text import strip
 from shopwarden.operators.events import LOG_TOPIC
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_json, with_members_as_text
-from shopwarden.session import concurrently
+from shopwarden.operators.rejects import accepted, as_reject, rejected
 from shopwarden.sources.datasets import SCHEMAS, read_dataset
 from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import TableSpec
+from shopwarden.sources.tables import Batch
 from shopwarden.sources.text_files import read_lines
 from shopwarden.sources.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ DEVICE_KEYS = (
     "net",
     "opa",
 )
-DEVICES = TableSpec("devices", dict.fromkeys(DEVICE_KEYS, "string"), relational=True)
+DEVICES = TableSpec("devices", dict.fromkeys(DEVICE_KEYS, "string"))
 # The keys that every log message has.
 LOG_KEYS = (
     "log_id",
@@ -45,7 +46,7 @@ LOG_KEYS = (
     "order_id",
     "user_id",
 )
-LOGS = TableSpec("logs", {"log_id": "string", "log": "string"}, relational=True)
+LOGS = TableSpec("logs", {"log_id": "string", "log": "string"})
 
 
 class IngestReport(NamedTuple):
@@ -60,7 +61,7 @@ class PublishReport(NamedTuple):
     failed: int
 
 
-def ingest_devices(folder: str, warehouse: Warehouse) -> IngestReport:
+def ingest_devices(folder: str, warehouse: Warehouse, batch: Batch | None = None) -> IngestReport:
     """Append the JSON lines of a folder tree to the device table.
 
     A line that is malformed or lacks a key is set aside with its file and the reason.
@@ -73,17 +74,11 @@ def ingest_devices(folder: str, warehouse: Warehouse) -> IngestReport:
         .when(~opens_object(F.col("payload")), "not_object")
         .when(F.size(missing) > 0, "missing_key")
     )
-    reject = F.when(F.col("reason").isNotNull(), F.struct("file", "reason", "raw_line"))
     records = with_members_as_text(parsed, DEVICE_KEYS).withColumn("reason", reason)
-    with cached(records.select(*DEVICE_KEYS, reject.alias("reject"))) as checked:
-        kept = checked.where(F.col("reject").isNull()).drop("reject")
-        skipped = checked.where(F.col("reject").isNotNull()).select("reject.*")
-        counts = concurrently(
-            warehouse.spark,
-            lambda: warehouse.table(DEVICES).append(kept),
-            lambda: warehouse.set_aside(DEVICES.name, skipped),
-        )
-    return IngestReport(len(lines.inputFiles()), *counts)
+    with cached(records.select(*DEVICE_KEYS, as_reject("file", "raw_line"))) as checked:
+        skipped = warehouse.set_aside(DEVICES.name, rejected(checked), batch)
+        inserted = warehouse.table(DEVICES).append(accepted(checked), batch)
+    return IngestReport(len(lines.inputFiles()), inserted, skipped)
 
 
 def log_json() -> Column:
@@ -95,8 +90,10 @@ def log_json() -> Column:
 def publish_logs(
     logs: DataFrame,
     warehouse: Warehouse,
+    *,
     topic: str = LOG_TOPIC,
     fields: Sequence[str] = tuple(LOGS.fields),
+    batch: Batch | None = None,
 ) -> PublishReport:
     """Append the events' `fields` to the log table, then publish each event.
 
@@ -105,11 +102,11 @@ def publish_logs(
     if logs.isEmpty():
         raise ValueError("there are no events to publish")
     wrapped = logs.withColumn("log", log_json())
-    stored = warehouse.table(LOGS).append(wrapped.select(*fields))
+    stored = warehouse.table(LOGS).append(wrapped.select(*fields), batch)
     broker = warehouse.broker
     messages = wrapped.select(F.lit(topic).alias("topic"), F.col("log").alias("payload"))
-    sent = broker.publish(messages.where(broker.accepts(F.col("payload"))))
-    return PublishReport(stored, sent, failed=stored - sent)
+    sent = broker.publish(messages.where(broker.accepts(F.col("payload"))), batch)
+    return PublishReport(stored, sent, failed=max(stored - sent, 0))
 
 
 def log_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarden.operators.cells import KeyedTable, decode_writes, entries_of
+from shopwarden.operators.cells import decode_writes, entries_of
 from shopwarden.sources.datasets import read_dataset
+from shopwarden.sources.keyed_tables import KeyedTable
 from shopwarden.sources.warehouse import Warehouse
 
 USER_CELLS = KeyedTable.spec("user_cells")
@@ -42,6 +43,6 @@ def keyed_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    table = KeyedTable(Warehouse.scratch(spark).table(USER_CELLS))
+    table = KeyedTable(Warehouse.scratch(spark).folder_table(USER_CELLS))
     table.merge(entries_of(decode_writes(read_dataset(spark, data_dir, "keyed_writes"))))
     return table

@@ -26,7 +26,7 @@ def load_terms(lists: WordLists, warehouse: Warehouse) -> int:
     """Replace the term table with the distinct terms of all three lists, and count them."""
     graded = with_row_numbers(lists.graded(), "list_position", ["position"]).drop("position")
     terms = _by_list(plain=lists.plain(), delimited=lists.tiered(), graded=graded)
-    return warehouse.table(TERMS).overwrite(terms)
+    return warehouse.folder_table(TERMS).overwrite(terms)
 
 
 def lexicon_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.text import fold, or_unknown
 from shopwarden.operators.addresses import AddressBook
-from shopwarden.operators.events import search_keywords, timed, without_copies
+from shopwarden.operators.events import search_keywords, timed
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import running_count, with_running
 from shopwarden.sources.datasets import read_dataset
@@ -55,7 +55,7 @@ def daily_pages(logs: DataFrame) -> DataFrame:
 
 def store_days(warehouse: Warehouse, name: str, metrics: DataFrame) -> int:
     """Put recomputed days into a daily table, leaving its other days alone."""
-    return warehouse.table(TableSpec.like(name, metrics, daily=True)).replace_days(metrics)
+    return warehouse.folder_table(TableSpec.like(name, metrics, daily=True)).replace_days(metrics)
 
 
 def refresh_daily_metrics(
@@ -131,11 +131,11 @@ def approx_frequent_keywords(
 
 
 def _events(logs: DataFrame, *columns: Column | str) -> DataFrame:
-    return without_copies(timed(logs), "log_id", "day", "user_id", *columns)
+    return timed(logs).select("log_id", "day", "user_id", *columns)
 
 
 def _traffic(name: str) -> tuple[Column, Column]:
-    return F.count("*").alias(name), F.count_distinct("user_id").alias("users")
+    return F.count_distinct("log_id").alias(name), F.count_distinct("user_id").alias("users")
 
 
 def _stored(
@@ -143,4 +143,4 @@ def _stored(
 ) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     store_days(warehouse, "metrics", metrics_of(read_dataset(spark, data_dir, "behavior_logs")))
-    return warehouse.folder_table("metrics").read()
+    return warehouse.stored("metrics").read()

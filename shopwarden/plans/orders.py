@@ -11,6 +11,7 @@ from shopwarden.operators.joins import skew_join
 from shopwarden.plans.catalog import latest_crawls
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.specs import Field, TableSpec
+from shopwarden.sources.tables import Batch
 from shopwarden.sources.warehouse import AppendReport, Warehouse
 
 ORDERS = TableSpec(
@@ -36,7 +37,6 @@ ORDERS = TableSpec(
         "ds": "timestamp",
         "ts": "bigint",
     },
-    relational=True,
 )
 ORDER_SUMMARIES = TableSpec(
     "order_summaries",
@@ -46,7 +46,6 @@ ORDER_SUMMARIES = TableSpec(
         "total_amount": "decimal(18,2)",
         "ds": "timestamp",
     },
-    relational=True,
 )
 # What an order shows for a buyer without a profile ("anonymous user", "unknown address"), and
 # for a product that comes in no colours or no sizes ("one size").
@@ -62,7 +61,9 @@ ONE_SIZE = "均码"
 CONTACT_COLUMNS = {"uname": "user_name", "phone_num": "phone_number", "address": "shipping_address"}
 
 
-def load_orders(orders: DataFrame, warehouse: Warehouse) -> AppendReport:
+def load_orders(
+    orders: DataFrame, warehouse: Warehouse, batch: Batch | None = None
+) -> AppendReport:
     """Fit orders to the order table and append them. Those without amounts are set aside."""
     flattened = orders.fillna("", ["item_id", "material"]).withColumns(
         {
@@ -71,7 +72,7 @@ def load_orders(orders: DataFrame, warehouse: Warehouse) -> AppendReport:
         }
     )
     fitted = {name: cut(name, field.width) for name, field in ORDERS.fields.items() if field.width}
-    return warehouse.append_accepted(ORDERS, flattened.withColumns(fitted))
+    return warehouse.append_accepted(ORDERS, flattened.withColumns(fitted), batch)
 
 
 def assemble_orders(lines: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:

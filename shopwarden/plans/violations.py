@@ -40,7 +40,6 @@ VIOLATIONS = TableSpec(
         "user_name": "string",
     },
     identity="id",
-    relational=True,
 )
 
 

@@ -28,10 +28,8 @@ START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A stream that runs for weeks would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One micro-batch generates more classes than the default cache holds. Without a class loader
-    # per session, streams also share what has been compiled.
+    # One micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

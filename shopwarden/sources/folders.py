@@ -3,11 +3,19 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+@dataclass
+class Draft:
+    name: str
+    path: str
+    keep: bool = False
+
+
 class Folder:
     """A path on HDFS, an object store or the local disk, for listings and small control files."""
 
@@ -61,14 +69,15 @@ class Folder:
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
     @contextmanager
-    def draft(self, prefix: str) -> Iterator[str]:
-        """Yield the name of a new subfolder to write to. It is removed if the block fails."""
+    def draft(self, prefix: str) -> Iterator[Draft]:
+        """Name a new subfolder to write to. It is removed afterwards unless kept or renamed."""
         name = prefix + uuid.uuid4().hex
+        draft = Draft(name, f"{self.path}/{name}")
         try:
-            yield name
-        except Exception:
-            self._files.delete(self._at(name), True)
-            raise
+            yield draft
+        finally:
+            if not draft.keep:
+                self._files.delete(self._at(name), True)
 
     def temporary(self, prefix: str) -> "Folder":
         """Make a new subfolder that is removed when the application ends."""

@@ -31,15 +31,13 @@ class TableSpec:
     """A table. A plain type name in `fields` stands for a `Field` of that type.
 
     `identity` names a column that appends fill with consecutive ids. A `daily` table is
-    partitioned by its date column `day`. A `relational` one is kept in the warehouse's database,
-    if it has one.
+    partitioned by its date column `day`.
     """
 
     name: str
     fields: Mapping[str, Field | str]
     identity: str | None = None
     daily: bool = False
-    relational: bool = False
 
     def __post_init__(self):
         fields = {n: Field(f) if isinstance(f, str) else f for n, f in self.fields.items()}

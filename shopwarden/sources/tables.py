@@ -229,9 +229,9 @@ class FolderTable(Table):
         self.overwrite(self.read().hint("rebalance"))
 
     def unused_paths(self) -> list[str]:
-        """The folders that only older versions read, for a retention policy to act on."""
-        used = set(map(_write_of, self._version.parts))
-        return [f"{self._data.path}/{name}" for name in self._data.names("*") if name not in used]
+        """The folders that this version doesn't read, which include any write still under way."""
+        present = {part for write in self._data.names("*") for part in self._parts_of(write)}
+        return [f"{self._data.path}/{part}" for part in sorted(present - set(self._version.parts))]
 
     @property
     def _version(self) -> _Version:
@@ -254,17 +254,20 @@ class FolderTable(Table):
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         rows = self.spec.conform(rows)
-        with self._data.draft(f"{_WRITE}=") as name:
-            target = self._data / name
+        with self._data.draft(f"{_WRITE}=") as draft:
             if self.spec.daily:
                 # Rebalancing gives a small day one file and splits a large day over many tasks.
-                count = write_parquet(rows.hint("rebalance", "day"), target.path, "day")["rows"]
-                parts = [f"{name}/{day}" for day in target.names("day=*")]
+                count = write_parquet(rows.hint("rebalance", "day"), draft.path, "day")["rows"]
             else:
-                count = write_parquet(rows, target.path)["rows"]
-                parts = [name] if count else []
+                count = write_parquet(rows, draft.path)["rows"]
+            draft.keep = count > 0
         logger.info("wrote %d rows for %s", count, self.spec.name)
-        return parts, count
+        return self._parts_of(draft.name) if count else [], count
+
+    def _parts_of(self, write: str) -> list[str]:
+        if not self.spec.daily:
+            return [write]
+        return [f"{write}/{day}" for day in self._data.names(f"{write}/day=*")]
 
     def _swap_parts(
         self, dropped: list[str], added: list[str], batch: Batch | None = None, **changes

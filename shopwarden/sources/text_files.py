@@ -63,8 +63,8 @@ class CsvBackup:
         current = self._current()
         number = int(current.removeprefix("export-")) + 1 if current else 1
         with self.folder.draft("_") as draft:
-            marked.write.options(**_CSV_OPTIONS, emptyValue="").csv(f"{self.folder.path}/{draft}")
-            self.folder.rename(draft, f"export-{number:06d}")
+            marked.write.options(**_CSV_OPTIONS, emptyValue="").csv(draft.path)
+            self.folder.rename(draft.name, f"export-{number:06d}")
         return self
 
     def read(self) -> DataFrame:

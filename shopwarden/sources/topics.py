@@ -73,9 +73,9 @@ class FolderBroker(Broker):
         rows = messages.withColumns({n: c for n, c in filled.items() if n not in messages.columns})
         # Readers pass over names that start with an underscore.
         with self.folder.draft("_") as draft:
-            sent = write_parquet(rows, f"{self.folder.path}/{draft}", last_id=F.max("msg_id"))
+            sent = write_parquet(rows, draft.path, last_id=F.max("msg_id"))
             last_id = max(sent["last_id"] or 0, next_id - 1)
-            self.folder.rename(draft, f"{last_id:019d}@{label or draft}")
+            self.folder.rename(draft.name, f"{last_id:019d}@{label or draft.name}")
         return sent["rows"]
 
 

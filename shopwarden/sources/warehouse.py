@@ -3,9 +3,8 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopwarden.session import concurrently, configure
+from shopwarden.session import configure
 from shopwarden.sources.databases import Database
 from shopwarden.sources.folders import Folder
 from shopwarden.sources.scratch import scratch_folder
@@ -21,7 +20,7 @@ class AppendReport(NamedTuple):
 
 
 class Warehouse:
-    """A shared folder, with an optional database for relational tables and broker for topics."""
+    """A shared folder, with optionally a database for the business tables and a broker."""
 
     def __init__(
         self,
@@ -46,18 +45,20 @@ class Warehouse:
         return self._broker or FolderBroker(self.spark, (self.folder / "topics").create().path)
 
     def table(self, spec: TableSpec) -> Table:
-        """The table as it is now, created or upgraded to `spec`."""
-        if spec.relational and self.database is not None:
-            return self.database.table(spec)
-        return self.folder_table(spec.name).ensure(spec)
+        """The table, created or upgraded to `spec`: in the database, if there is one."""
+        return self.database.table(spec) if self.database else self.folder_table(spec)
 
-    def folder_table(self, name: str) -> FolderTable:
-        """The table of that name in the warehouse's folder, without creating it."""
+    def folder_table(self, spec: TableSpec) -> FolderTable:
+        """The table, created or upgraded to `spec`: always in the warehouse's folder."""
+        return self.stored(spec.name).ensure(spec)
+
+    def stored(self, name: str) -> FolderTable:
+        """A table in the warehouse's folder. Using it fails unless it has been created."""
         return FolderTable(self.folder / f"tables/{name}")
 
     def adopt(self, spec: TableSpec, path: str) -> "Warehouse":
         """Start a table from an existing Parquet dataset, which is neither copied nor changed."""
-        self.folder_table(spec.name).adopt(spec, path)
+        self.stored(spec.name).adopt(spec, path)
         return self
 
     def backup(self, name: str) -> CsvBackup:
@@ -72,23 +73,20 @@ class Warehouse:
     def set_aside(self, name: str, rows: DataFrame, batch: Batch | None = None) -> int:
         """Append rows that a job can't use to the table `<name>_rejects`, and count them."""
         spec = TableSpec.like(f"{name}_rejects", rows).with_fields({"rejected_at": WRITE_TIME})
-        return self.table(spec).append(rows, batch)
+        return self.folder_table(spec).append(rows, batch)
 
     def rejects(self, name: str) -> DataFrame:
         """The rows that were set aside under `name`."""
-        return self.folder_table(f"{name}_rejects").read()
+        return self.stored(f"{name}_rejects").read()
 
     def append_accepted(
         self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None
     ) -> AppendReport:
-        """Append the rows that the table accepts; set the others aside with `refused_column`."""
+        """Append the rows that the table accepts; set the others aside with `refused_column`.
+
+        The append comes last, so that the table is unchanged if anything fails.
+        """
         refused = spec.refused_column(rows)
-        rejects = rows.withColumn("refused_column", refused)
-        counts = concurrently(
-            self.spark,
-            lambda: self.table(spec).append(rows.where(refused.isNull()), batch),
-            lambda: self.set_aside(
-                spec.name, rejects.where(F.col("refused_column").isNotNull()), batch
-            ),
-        )
-        return AppendReport(*counts)
+        rejects = rows.where(refused.isNotNull()).withColumn("refused_column", refused)
+        skipped = self.set_aside(spec.name, rejects, batch)
+        return AppendReport(self.table(spec).append(rows.where(refused.isNull()), batch), skipped)

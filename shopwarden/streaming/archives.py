@@ -90,7 +90,7 @@ def start_relay(
         concurrently(
             warehouse.spark,
             lambda: warehouse.broker.publish(with_payload(messages), batch),
-            lambda: add_counts(warehouse.table(RELAY_COUNTS), counts, ["topic"], batch),
+            lambda: add_counts(warehouse.folder_table(RELAY_COUNTS), counts, ["topic"], batch),
         )
 
     stream = source.stream(*topics, since=since).select("topic", "payload")
@@ -116,7 +116,7 @@ def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     target = warehouse.broker.read().groupBy("topic")
     return (
-        warehouse.table(RELAY_COUNTS)
+        warehouse.folder_table(RELAY_COUNTS)
         .read()
         .join(target.agg(*(value.alias(name) for name, value in measures.items())), "topic", "left")
         .withColumns({name: or_zero(name) for name in measures})

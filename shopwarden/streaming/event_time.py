@@ -19,10 +19,12 @@ from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import dataset_broker, with_payload
 from shopwarden.sources.warehouse import Warehouse
-from shopwarden.streaming.runner import finish, start_batches
+from shopwarden.streaming.runner import finish, start_batches, state_partitions
 
 WARNING_TOPIC = "warnings"
 WINDOW_TOPIC = "windows"
+# Tasks send one partial count per hour, so a few state stores serve a cluster of any size.
+_HOUR_STORES = 4
 _MILLISECOND = timedelta(milliseconds=1)
 
 
@@ -90,10 +92,11 @@ def start_hourly_counts(
         with cached(counts):
             newest_ms = counts.agg(F.max("newest_ms")).first()[0] or 0
             rows = stored(counts, newest_ms - allowance // _MILLISECOND)
-            warehouse.folder_table(table).overwrite(rows, batch)
+            warehouse.stored(table).overwrite(rows, batch)
 
-    warehouse.table(TableSpec.like(table, stored(hours, 0)))
-    return start_batches(hours, handle, warehouse.checkpoint(table), every, "complete")
+    warehouse.folder_table(TableSpec.like(table, stored(hours, 0)))
+    with state_partitions(timed.sparkSession, _HOUR_STORES):
+        return start_batches(hours, handle, warehouse.checkpoint(table), every, "complete")
 
 
 def start_untimed_rejects(
@@ -160,4 +163,4 @@ def _count_all(
     if rejects:
         streams.append(start_untimed_rejects(timed, warehouse, "hourly_counts"))
     finish(*streams)
-    return warehouse.folder_table("hourly_counts").read().drop("settled")
+    return warehouse.stored("hourly_counts").read().drop("settled")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwarden.operators.cells import KeyedTable, decode_writes, entries_of, is_usable
+from shopwarden.operators.cells import decode_writes, entries_of, is_usable
 from shopwarden.plans.keyed import USER_CELLS
 from shopwarden.session import concurrently
 from shopwarden.sources.datasets import stream_dataset
+from shopwarden.sources.keyed_tables import KeyedTable
 from shopwarden.sources.scratch import cached
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.warehouse import Warehouse
@@ -19,11 +20,12 @@ def start_keyed_upserts(
     """Merge writes into the keyed table by their `seq`, and set the unusable ones aside."""
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
+        table = KeyedTable(warehouse.folder_table(USER_CELLS))
         with cached(decode_writes(arrived)) as decoded:
             unusable = decoded.where(~is_usable()).drop("cells")
             concurrently(
                 warehouse.spark,
-                lambda: KeyedTable(warehouse.table(USER_CELLS)).merge(entries_of(decoded), batch),
+                lambda: table.merge(entries_of(decoded), batch),
                 lambda: warehouse.set_aside(USER_CELLS.name, unusable, batch),
             )
 
@@ -33,11 +35,11 @@ def start_keyed_upserts(
 def apply_keyed_writes(writes: DataFrame, warehouse: Warehouse, every: str | None = None) -> int:
     """Run the stream to its end, then count the rows of the keyed table."""
     finish(start_keyed_upserts(writes, warehouse, every))
-    return KeyedTable(warehouse.table(USER_CELLS)).row_count()
+    return KeyedTable(warehouse.folder_table(USER_CELLS)).row_count()
 
 
 def keyed_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that survive all keyed writes."""
     warehouse = Warehouse.scratch(spark)
     apply_keyed_writes(stream_dataset(spark, data_dir, "keyed_writes"), warehouse)
-    return KeyedTable(warehouse.table(USER_CELLS)).cells()
+    return KeyedTable(warehouse.folder_table(USER_CELLS)).cells()

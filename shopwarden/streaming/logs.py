@@ -2,13 +2,14 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwarden.functions.text import fold, or_empty, or_unknown
 from shopwarden.operators.addresses import AddressBook
 from shopwarden.operators.events import LOG_TOPIC, decode_logs, log_fields, search_keywords
+from shopwarden.operators.rejects import accepted, as_reject, rejected
 from shopwarden.session import concurrently
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import cached
@@ -47,21 +48,22 @@ def start_log_cleaning(
     spec = TableSpec(EVENT_TABLE, columns, daily=True)
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
+        table = warehouse.folder_table(spec)
         with cached(decoded):
-            events = _valid(decoded)
             concurrently(
                 warehouse.spark,
-                lambda: keep_first(warehouse.table(spec), events, "log_id", ["msg_id"], batch),
-                lambda: warehouse.set_aside(EVENT_TABLE, _invalid(decoded), batch),
+                lambda: keep_first(table, accepted(decoded), "log_id", ["msg_id"], batch),
+                lambda: warehouse.set_aside(EVENT_TABLE, rejected(decoded), batch),
             )
 
     reason = F.coalesce("reason", F.when(or_empty("log_id") == "", "no_log_id"))
     stream = decode_logs(source.stream(topic)).withColumns(
         {"reason": reason, "event_time": F.timestamp_millis("at_ms")}
     )
-    warehouse.table(spec)
+    warehouse.folder_table(spec)
     checkpoint = warehouse.checkpoint(f"log_cleaning-{topic}")
-    return start_batches(stream.select(*columns, _reject()), handle, checkpoint, every)
+    checked = stream.select(*columns, as_reject("msg_id", "payload"))
+    return start_batches(checked, handle, checkpoint, every)
 
 
 def start_log_metrics(
@@ -77,12 +79,12 @@ def start_log_metrics(
     def count(metric: str, events: DataFrame, batch: Batch) -> None:
         keys = ["day", *METRIC_KEYS[metric]]
         counts = events.groupBy(keys).agg(F.count("*").alias("events"))
-        add_counts(warehouse.table(METRIC_TABLES[metric]), counts, keys, batch)
+        add_counts(warehouse.folder_table(METRIC_TABLES[metric]), counts, keys, batch)
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
         with (
             cached(decoded),
-            unseen(warehouse, "counted_logs", _valid(decoded), "digest", batch) as events,
+            unseen(warehouse, "counted_logs", accepted(decoded), "digest", batch) as events,
         ):
             counted = {
                 "device": events,
@@ -93,7 +95,7 @@ def start_log_metrics(
             concurrently(
                 warehouse.spark,
                 *(partial(count, metric, rows, batch) for metric, rows in counted.items()),
-                lambda: warehouse.set_aside("log_metrics", _invalid(decoded), batch),
+                lambda: warehouse.set_aside("log_metrics", rejected(decoded), batch),
             )
 
     stream = decode_logs(source.stream(topic)).select(
@@ -103,7 +105,7 @@ def start_log_metrics(
         "gis.ip",
         search_keywords().alias("keywords"),
         or_unknown(F.col("log_type")).alias("log_type"),
-        _reject(),
+        as_reject("msg_id", "payload"),
     )
     return start_batches(stream, handle, warehouse.checkpoint(f"log_metrics-{topic}"), every)
 
@@ -111,7 +113,7 @@ def start_log_metrics(
 def read_log_metrics(warehouse: Warehouse) -> DataFrame:
     """The four `METRIC_TABLES` as one, with their keys as `name` and `detail`."""
     parts = [
-        warehouse.table(METRIC_TABLES[metric])
+        warehouse.folder_table(METRIC_TABLES[metric])
         .read()
         .select(
             F.lit(metric).alias("metric"),
@@ -127,7 +129,7 @@ def read_log_metrics(warehouse: Warehouse) -> DataFrame:
 
 def event_summaries(warehouse: Warehouse) -> DataFrame:
     """The typed event table, flattened to its identifying columns."""
-    events = warehouse.folder_table(EVENT_TABLE).read()
+    events = warehouse.stored(EVENT_TABLE).read()
     return events.select(
         "log_id",
         "msg_id",
@@ -154,17 +156,3 @@ def log_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, ip_ranges = Warehouse.scratch(spark), read_dataset(spark, data_dir, "ip_ranges")
     finish(start_log_metrics(dataset_broker(spark, data_dir), ip_ranges, warehouse))
     return read_log_metrics(warehouse)
-
-
-def _reject() -> Column:
-    """What is kept of an invalid message; null for a valid one, whose payload can be let go."""
-    reject = F.struct("msg_id", "reason", "payload")
-    return F.when(F.col("reason").isNotNull(), reject).alias("reject")
-
-
-def _valid(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reject").isNull()).drop("reject")
-
-
-def _invalid(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reject").isNotNull()).select("reject.*")

@@ -52,7 +52,6 @@ BLACKLIST = TableSpec(
         "status": Field(default="'ACTIVE'"),
     },
     identity="id",
-    relational=True,
 )
 REVIEW_BLACKLIST = replace(BLACKLIST, name="review_blacklist")
 DEAD_LETTERS = TableSpec(
@@ -209,7 +208,7 @@ def start_dead_letters(
     decoded = decode_comments(source.stream(topic)).where(F.col("error").isNotNull())
     return start_batches(
         decoded.select("msg_id", "error", F.col("payload").alias("raw_data")),
-        lambda letters, batch: warehouse.table(DEAD_LETTERS).append(letters, batch),
+        lambda letters, batch: warehouse.folder_table(DEAD_LETTERS).append(letters, batch),
         warehouse.checkpoint(f"dead_letters-{topic}"),
         every,
     )
@@ -217,19 +216,19 @@ def start_dead_letters(
 
 def annotate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment with the verdict added to its own keys, as of its time of arrival."""
-    return _replay(spark, data_dir, store_annotated).folder_table("annotated_comments").read()
+    return _replay(spark, data_dir, store_annotated).stored("annotated_comments").read()
 
 
 def comment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per blocked comment, with a preview of its text, as of its time of arrival."""
-    return _replay(spark, data_dir, store_alerts).folder_table("alerts").read()
+    return _replay(spark, data_dir, store_alerts).stored("alerts").read()
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment messages that can't be moderated, each with the reason."""
     warehouse = Warehouse.scratch(spark)
     finish(start_dead_letters(dataset_broker(spark, data_dir), warehouse))
-    return warehouse.table(DEAD_LETTERS).read().drop("processed_at")
+    return warehouse.folder_table(DEAD_LETTERS).read().drop("processed_at")
 
 
 def _replay(spark: SparkSession, data_dir: str, output: Output) -> Warehouse:
@@ -240,4 +239,4 @@ def _replay(spark: SparkSession, data_dir: str, output: Output) -> Warehouse:
 
 
 def _append(warehouse: Warehouse, name: str, rows: DataFrame, batch: Batch) -> None:
-    warehouse.table(TableSpec.like(name, rows)).append(rows, batch)
+    warehouse.folder_table(TableSpec.like(name, rows)).append(rows, batch)

@@ -55,13 +55,13 @@ def start_escalations(
     def handle(messages: DataFrame, batch: Batch) -> None:
         flagged = flagged_by_user(moderate_comments(messages, matcher))
         new = flagged.select(*_STRIKE, payload_digest(), F.to_date("arrived_at").alias("day"))
-        strikes = warehouse.table(STRIKES)
+        strikes = warehouse.folder_table(STRIKES)
         keep_first(strikes, new, "digest", ["arrived_at", "msg_id"], batch)
         # A strike bears on its own day and the next.
         days = with_neighbours(strikes.changed_days, 1)
         counted = with_recent_strikes(strikes.read(with_neighbours(days, -1)).drop("digest"))
         due = counted.where(F.col("day").isin(list(days)) & (F.col("strikes") >= min_strikes))
-        warehouse.table(ESCALATIONS).replace_days(due, days, batch)
+        warehouse.folder_table(ESCALATIONS).replace_days(due, days, batch)
 
     checkpoint = warehouse.checkpoint("escalations")
     return start_batches(source.stream(COMMENT_TOPIC), handle, checkpoint, every)
@@ -89,7 +89,7 @@ def start_comment_rates(
                 F.count("error").alias("errors"),
             )
         )
-        add_counts(warehouse.table(COMMENT_WINDOWS), counts, ["window_start"], batch)
+        add_counts(warehouse.folder_table(COMMENT_WINDOWS), counts, ["window_start"], batch)
 
     checkpoint = warehouse.checkpoint("comment_rates")
     return start_batches(source.stream(COMMENT_TOPIC), handle, checkpoint, every)
@@ -100,7 +100,7 @@ def repeat_offender_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source, lists = dataset_broker(spark, data_dir), WordLists.from_dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     finish(start_escalations(source, lists, warehouse))
-    return warehouse.table(ESCALATIONS).read().drop("day")
+    return warehouse.folder_table(ESCALATIONS).read().drop("day")
 
 
 def sensitive_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +109,4 @@ def sensitive_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     finish(start_comment_rates(source, lists, warehouse))
     share = or_zero(F.try_divide("blocked", "comments"))
-    return warehouse.table(COMMENT_WINDOWS).read().withColumn("blocked_share", share)
+    return warehouse.folder_table(COMMENT_WINDOWS).read().withColumn("blocked_share", share)

@@ -4,13 +4,18 @@ Every `start_*` function takes `every`, a trigger interval such as `"30 seconds"
 stream works off what has arrived and ends. Either way, the next start carries on from there.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopwarden.sources.tables import Batch
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_PARTITIONS = threading.Lock()
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -38,6 +43,21 @@ def start_batches(
     return start(writer, checkpoint, every)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that are first started in this block their own number of state stores.
+
+    Spark otherwise opens and commits one per shuffle partition in every batch, even if it is empty.
+    """
+    with _CHANGING_PARTITIONS:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, stop the others and raise its error."""
     try:

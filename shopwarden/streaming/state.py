@@ -28,7 +28,7 @@ def unseen(
     The keys are remembered by `day` in the table `name`, but only once the block has succeeded, so
     a batch that is repeated after a failure gets the same rows again.
     """
-    seen = warehouse.table(TableSpec.like(name, rows.select(key, "day"), daily=True))
+    seen = warehouse.folder_table(TableSpec.like(name, rows.select(key, "day"), daily=True))
     fresh = rows.distinct()
     if not seen.is_blank():
         fresh = fresh.join(seen.read(days_of(rows)), key, "left_anti")

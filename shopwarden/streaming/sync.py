@@ -54,7 +54,7 @@ class TableSync:
         self.broker = warehouse.broker
         self.topic = topic
         self.id_column = id_column
-        self._progress = warehouse.table(TableSpec(f"sync_cursor_{topic}", {}))
+        self._progress = warehouse.folder_table(TableSpec(f"sync_cursor_{topic}", {}))
 
     @property
     def cursor(self) -> int:

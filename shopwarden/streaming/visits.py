@@ -1,11 +1,11 @@
 """Following users through the event stream: their sessions, and the payments for their orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwarden.functions.numbers import or_zero
-from shopwarden.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, utc_day
+from shopwarden.functions.times import DAY_MS, HOUR_MS, LAST_READABLE_MS, MINUTE_MS, utc_day
 from shopwarden.operators.events import of_real_users, timed, with_time
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.sessions import merge_sessions, session_pieces
@@ -16,7 +16,8 @@ from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
 from shopwarden.streaming.state import unseen, with_neighbours
 
-# A session is stored under the day on which it ends.
+# A session is stored under the day on which it starts, or under no day if it lasts longer than a
+# day. The sessions that an event can touch are then all under a few known days.
 SESSIONS = TableSpec(
     "sessions",
     {
@@ -54,12 +55,12 @@ def start_sessions(
     """Keep the session table current. A late event extends or bridges the sessions around it."""
 
     def handle(events: DataFrame, batch: Batch) -> None:
-        table = warehouse.table(SESSIONS)
+        table = warehouse.folder_table(SESSIONS)
         with unseen(warehouse, "session_events", events, "log_id", batch) as fresh:
-            pieces = session_pieces(fresh, gap_ms)
-            days = set() if table.is_blank() else _days_within_reach(table.read(), fresh, gap_ms)
-            merged = merge_sessions(table.read(days).drop("day").unionByName(pieces), gap_ms)
-            table.replace_days(merged.withColumn("day", F.to_date("session_end")), days, batch)
+            days = set() if table.is_blank() else _days_within_reach(fresh, gap_ms)
+            spans = table.read(days).drop("day").unionByName(session_pieces(fresh, gap_ms))
+            merged = merge_sessions(spans, gap_ms).withColumn("day", _session_day())
+            table.replace_days(merged, days, batch)
 
     is_payment = (F.col("log_type") == "payment").alias("is_payment")
     stream = timed(of_real_users(logs)).select("log_id", "user_id", "at_ms", "day", is_payment)
@@ -98,7 +99,7 @@ def start_payment_matching(
         raise ValueError("a payment can precede its order by one day at most")
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        events = warehouse.table(ORDER_EVENTS)
+        events = warehouse.folder_table(ORDER_EVENTS)
         events.append(arrived.distinct(), batch)
         # A payment can belong to an order of the next day.
         days = with_neighbours(events.changed_days, 1)
@@ -106,7 +107,7 @@ def start_payment_matching(
         is_order = F.col("log_id").isNull()
         due = nearby.where(is_order & (F.col("day").isin(list(days)) | F.col("day").isNull()))
         statuses = payment_status(due, nearby.where(~is_order), within_ms)
-        warehouse.table(ORDER_PAYMENTS).replace_days(statuses, days, batch)
+        warehouse.folder_table(ORDER_PAYMENTS).replace_days(statuses, days, batch)
 
     pays = (F.col("log_type") == "payment") & F.col("order_id").isNotNull()
     payments = timed(logs.where(pays)).select(*ORDER_EVENTS.fields)
@@ -119,7 +120,7 @@ def session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, those that are still open included."""
     warehouse = Warehouse.scratch(spark)
     finish(start_sessions(stream_dataset(spark, data_dir, "behavior_logs"), warehouse))
-    return warehouse.table(SESSIONS).read().drop("day")
+    return warehouse.folder_table(SESSIONS).read().drop("day")
 
 
 def order_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,15 +128,16 @@ def order_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     orders, logs = (stream_dataset(spark, data_dir, n) for n in ("order_details", "behavior_logs"))
     finish(start_payment_matching(orders, logs, warehouse))
-    return warehouse.table(ORDER_PAYMENTS).read().drop("day")
+    return warehouse.folder_table(ORDER_PAYMENTS).read().drop("day")
 
 
-def _days_within_reach(sessions: DataFrame, events: DataFrame, gap_ms: int) -> Days:
-    """The days under which sessions are stored that the events might extend."""
-    reach = events.groupBy("user_id").agg(
-        F.timestamp_millis(F.min("at_ms") - gap_ms).alias("earliest"),
-        F.timestamp_millis(F.max("at_ms") + gap_ms).alias("latest"),
-    )
-    first_day = events.agg(F.date_sub(F.min("day"), gap_ms // DAY_MS + 1)).first()[0]
-    candidates = skew_join(sessions.where(F.col("day") >= F.lit(first_day)), reach, "user_id")
-    return days_of(candidates.where("session_end >= earliest and session_start <= latest"))
+def _session_day() -> Column:
+    length_ms = F.unix_millis("session_end") - F.unix_millis("session_start")
+    return F.when(length_ms <= DAY_MS, F.to_date("session_start"))
+
+
+def _days_within_reach(events: DataFrame, gap_ms: int) -> Days:
+    """The days under which the sessions are stored that the events might extend."""
+    earliest = utc_day(F.greatest(F.col("at_ms") - gap_ms - DAY_MS, F.lit(0)))
+    latest = utc_day(F.least(F.col("at_ms") + gap_ms, F.lit(LAST_READABLE_MS)))
+    return days_of(events.select(F.explode(F.sequence(earliest, latest)).alias("day"))) | {None}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.definitions import definition, expand
-from shopwarden.operators.cells import KeyedTable, decode_writes, entries_of
+from shopwarden.operators.cells import decode_writes, entries_of
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.plans.accounts import USERS, merge_contacts
 from shopwarden.plans.enriched_table import ENRICHED_ORDERS, rescan_reviews
@@ -25,6 +25,7 @@ from shopwarden.plans.keyed import USER_CELLS
 from shopwarden.plans.log_metrics import daily_pages, store_days
 from shopwarden.plans.violations import VIOLATIONS, handle_pending
 from shopwarden.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from shopwarden.sources.keyed_tables import KeyedTable
 from shopwarden.sources.tables import TableNotFoundError
 from tests import by_hand
 from tests.awkward_shop import MIDNIGHT, write_shop
@@ -189,7 +190,7 @@ def test_recomputing_one_day_keeps_the_other_days(spark, warehouse):
     two_days = [("a", "u", "home", 0), ("b", "u", "home", 86_400)]
     for rows in (two_days, [("c", "u", "login", 86_400)]):
         store_days(warehouse, "pages", daily_pages(spark.createDataFrame(rows, schema)))
-    stored = warehouse.folder_table("pages").read()
+    stored = warehouse.stored("pages").read()
     assert_same_rows(stored.select(F.dayofmonth("day"), "log_type"), [(1, "home"), (2, "login")])
 
 
@@ -199,8 +200,8 @@ def test_bulk_deletes_report_counts_and_hold_against_older_writes(spark, warehou
         table.merge(entries_of(decode_writes(write)))
 
     with pytest.raises(TableNotFoundError):
-        KeyedTable(warehouse.folder_table(USER_CELLS.name)).scan(1, [])
-    table = KeyedTable(warehouse.table(USER_CELLS))
+        KeyedTable(warehouse.stored(USER_CELLS.name)).scan(1, [])
+    table = KeyedTable(warehouse.folder_table(USER_CELLS))
     put(5, "a", '{"x": 1}')
     put(6, "b", '{"x": null}')
     keys = spark.createDataFrame([("a",), ("a",), ("nobody",), (None,)], "key string")

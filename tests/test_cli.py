@@ -10,7 +10,7 @@ COMMANDS = {
     "load-orders": "orders",
     "publish-logs": "logs",
     "enrich": "enriched_orders",
-    "enrich --graded": "graded_orders",
+    "enrich-graded": "graded_orders",
     "handle-violations": "violations",
     "rescan": "enriched_orders",
     "compact --table violations": "violations",
@@ -39,12 +39,17 @@ def run(spark, tmp_path_factory):
 
 def test_jobs_fill_their_tables(run):
     for command, table in COMMANDS.items():
-        assert not run(command).folder_table(table).is_blank(), command
+        assert not run(command).stored(table).is_blank(), command
     warehouse = run("sync --polls 1")
-    stored = warehouse.folder_table("enriched_orders").read().count()
+    stored = warehouse.stored("enriched_orders").read().count()
     assert warehouse.broker.read("enriched_orders").count() == stored
 
 
+def test_a_numbered_run_can_be_repeated(run):
+    sizes = [run(f"load-orders --run {n}").stored("orders").read().count() for n in (7, 7, 8)]
+    assert sizes[0] == sizes[1] < sizes[2]
+
+
 def test_moderation_can_show_its_records(run, capsys):
     run("moderate --show")
     assert '"action_taken":"blocked"' in capsys.readouterr().out

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.identifiers import ipv4_number
 from shopwarden.functions.numbers import percent
-from shopwarden.functions.text import fold, grams, lower_camel, preview
+from shopwarden.functions.text import WHITE_SPACE, fold, grams, lower_camel, preview, strip
 from shopwarden.functions.times import from_either_unit, utc_day
 
 
@@ -25,6 +25,11 @@ def test_fold_strips_and_lowercases_all_of_unicode(spark):
     assert_maps(spark, fold("x"), cases)
 
 
+def test_every_white_space_character_is_stripped_at_either_end(spark):
+    padded = [text for space in WHITE_SPACE for text in (f"{space}好a", f"好a{space}")]
+    assert_maps(spark, strip("x"), dict.fromkeys(padded, "好a") | {"": "", "\x1fé": "\x1fé"})
+
+
 def test_preview_and_grams_count_code_points(spark):
     assert_maps(spark, preview("x", 2), {"😀😀": "😀😀", "😀😀a": "😀😀...", "": ""})
     assert_maps(spark, grams("x", 2), {"a😀\n好": ["a😀", "😀\n", "\n好"], "😀": [], "": []})

@@ -84,7 +84,7 @@ def test_word_lists_are_read_from_text_files_in_line_order(spark, tmp_path, ware
         ("graded", "quux", "p1", "P1", 1),
         ("graded", "ab", "p2", "p0", 2),
     ]
-    assert_same_rows(warehouse.table(TERMS).read(), expected)
+    assert_same_rows(warehouse.folder_table(TERMS).read(), expected)
 
 
 def test_a_missing_word_list_is_an_error(spark, tmp_path):

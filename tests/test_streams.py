@@ -6,7 +6,8 @@ each. During the last one, the job is brought down after every single write that
 
 import json
 import shutil
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -14,10 +15,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopwarden.definitions import definition, expand
-from shopwarden.operators.cells import KeyedTable
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.plans.keyed import USER_CELLS
-from shopwarden.sources.datasets import read_dataset, stream_dataset
+from shopwarden.sources.datasets import read_dataset, stream_dataset, stream_parquet
+from shopwarden.sources.keyed_tables import KeyedTable
 from shopwarden.sources.tables import FolderTable
 from shopwarden.sources.topics import dataset_broker
 from shopwarden.streaming import archives, event_time, keyed, logs, moderation, monitoring, visits
@@ -79,7 +80,7 @@ def test_moderation(feed, store):
     messages = feed.query("FROM {{moderated_comments}}").to_pylist()
     kinds = [(m["msg_id"], "error" if m["error"] else "comment") for m in messages]
     kinds += [(m["msg_id"], "alert") for m in messages if m["blocked"]]
-    logged = store.folder_table(moderation.MODERATION_LOG).read()
+    logged = store.stored(moderation.MODERATION_LOG).read()
     assert_same_rows(logged.select("msg_id", "kind"), kinds)
     topics = [(moderation.OUTPUT_TOPICS[kind],) for _, kind in kinds]
     assert_same_rows(store.broker.read().select("topic"), topics)
@@ -116,20 +117,21 @@ def test_annotated_comments_keep_all_other_keys(spark, shop):
 
 def test_dead_letters(feed, warehouse):
     assert feed.run(lambda: moderation.start_dead_letters(feed.broker, warehouse))
-    letters = warehouse.table(moderation.DEAD_LETTERS).read().where("processed_at is not null")
+    letters = warehouse.folder_table(moderation.DEAD_LETTERS).read()
+    assert letters.where("processed_at is null").isEmpty()
     assert_same_rows(letters.drop("processed_at"), feed.expected("dead_letters"))
 
 
 def test_escalations(feed, warehouse):
     assert feed.run(lambda: monitoring.start_escalations(feed.broker, feed.lists, warehouse))
-    escalations = warehouse.table(monitoring.ESCALATIONS).read().drop("day")
+    escalations = warehouse.folder_table(monitoring.ESCALATIONS).read().drop("day")
     assert_same_rows(escalations, feed.expected("repeat_offender_stream"))
 
 
 def test_comment_rates(feed, warehouse):
     assert feed.run(lambda: monitoring.start_comment_rates(feed.broker, feed.lists, warehouse))
     expected = feed.expected("sensitive_rate_stream").drop("blocked_share")
-    assert_same_rows(warehouse.table(monitoring.COMMENT_WINDOWS).read(), expected)
+    assert_same_rows(warehouse.folder_table(monitoring.COMMENT_WINDOWS).read(), expected)
 
 
 def test_log_cleaning(feed, warehouse):
@@ -152,23 +154,40 @@ def test_log_metrics(spark, feed, warehouse):
 
 def test_sessions(feed, warehouse):
     assert feed.run(lambda: visits.start_sessions(feed.stream("behavior_logs"), warehouse))
-    sessions = warehouse.table(visits.SESSIONS).read().drop("day")
+    sessions = warehouse.folder_table(visits.SESSIONS).read().drop("day")
     assert_same_rows(sessions, feed.expected("session_stream"))
 
 
+def test_late_events_bridge_long_sessions_and_leave_far_days_alone(spark, tmp_path, warehouse):
+    def arrive(*half_hours):
+        events = [(str(n), "ann", "home", Decimal(1800 * n)) for n in half_hours]
+        schema = "log_id string, user_id string, log_type string, ts decimal(20,3)"
+        folder = str(tmp_path / "events")
+        spark.createDataFrame(events, schema).write.mode("append").parquet(folder)
+        finish(visits.start_sessions(stream_parquet(spark, folder, schema), warehouse))
+        return warehouse.folder_table(visits.SESSIONS)
+
+    arrive(*range(0, 150), *range(151, 200), *range(201, 210), 1000)
+    table = arrive(200, 2000)
+    assert_same_rows(table.read().select("events"), zip([150, 59, 1, 1]))
+    assert date(1970, 1, 21) not in table.changed_days
+    assert_same_rows(arrive(150, 200).read().select("events"), zip([210, 1, 1]))
+
+
 def test_payment_matching(feed, warehouse):
     def start():
         orders, events = feed.stream("order_details"), feed.stream("behavior_logs")
         return visits.start_payment_matching(orders, events, warehouse)
 
     assert feed.run(start)
-    statuses = warehouse.table(visits.ORDER_PAYMENTS).read().drop("day")
+    statuses = warehouse.folder_table(visits.ORDER_PAYMENTS).read().drop("day")
     assert_same_rows(statuses, feed.expected("order_payment_stream"))
 
 
 def test_keyed_upserts(feed, warehouse):
     assert feed.run(lambda: keyed.start_keyed_upserts(feed.stream("keyed_writes"), warehouse))
-    assert_same_rows(KeyedTable(warehouse.table(USER_CELLS)).cells(), feed.expected("live_cells"))
+    table = KeyedTable(warehouse.folder_table(USER_CELLS))
+    assert_same_rows(table.cells(), feed.expected("live_cells"))
     unusable = feed.query(
         "SELECT seq FROM keyed_writes WHERE op <> 'delete'"
         " AND (op <> 'put' OR try(json_type(payload)) IS DISTINCT FROM 'OBJECT')"
@@ -185,7 +204,7 @@ def test_hourly_counts_take_in_stragglers_and_set_untimed_messages_aside(feed, w
     feed.run(lambda: event_time.start_hourly_counts(timed(), *options))
     finish(event_time.start_untimed_rejects(timed(), warehouse, "hours"))
 
-    hours = warehouse.folder_table("hours").read()
+    hours = warehouse.stored("hours").read()
     assert_same_rows(hours.drop("settled"), feed.expected("event_time_fallback_field"))
     assert hours.where("not settled").count() == 1
     counted = hours.agg(F.sum("messages")).first()[0] + warehouse.rejects("hours").count()
@@ -209,5 +228,5 @@ def test_relay_starts_where_asked_and_republishes_once(feed, warehouse):
     due = [m["payload"] for m in messages if m["arrived_at"] >= MIDNIGHT]
     sent = [(None, payload) for payload in due if payload is not None]
     assert_same_rows(warehouse.broker.read().select("key", "payload"), sent)
-    counts = warehouse.table(archives.RELAY_COUNTS).read()
+    counts = warehouse.folder_table(archives.RELAY_COUNTS).read()
     assert_same_rows(counts, [("warnings", len(due), len(due) - len(sent))])

@@ -10,7 +10,7 @@ from shopwarden.sources.specs import UNSET_FLAG, Field, TableSpec
 from shopwarden.sources.tables import Batch, TableNotFoundError
 from tests.support import assert_same_rows
 
-NOTES = TableSpec("notes", {"id": "bigint", "text": Field(width=3)}, identity="id", relational=True)
+NOTES = TableSpec("notes", {"id": "bigint", "text": Field(width=3)}, identity="id")
 DAILY = TableSpec("daily", {"day": "date", "n": "int"}, daily=True)
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -89,14 +89,14 @@ def test_refused_rows_are_set_aside_with_their_column(store, texts):
 
 
 def test_replacing_days_leaves_the_others(spark, warehouse):
-    table = warehouse.table(DAILY)
+    table = warehouse.folder_table(DAILY)
     table.append(spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2), (None, 3)], DAILY.ddl))
     table.replace_days(spark.createDataFrame([(TUESDAY, 4)], DAILY.ddl))
     assert table.changed_days == {TUESDAY}
     assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 4), (None, 3)])
     assert_same_rows(table.read({None}), [(None, 3)])
     table.replace_days(table.read(set()), days={MONDAY, None})
-    assert_same_rows(warehouse.table(DAILY).read(), [(TUESDAY, 4)])
+    assert_same_rows(warehouse.folder_table(DAILY).read(), [(TUESDAY, 4)])
 
 
 def test_compaction_keeps_rows_and_progress_and_names_the_old_folders(warehouse, texts):
@@ -119,7 +119,7 @@ def test_a_second_writer_is_noticed(warehouse, texts):
 
 def test_a_missing_table_says_so(warehouse):
     with pytest.raises(TableNotFoundError, match="tables/nowhere"):
-        warehouse.folder_table("nowhere").read()
+        warehouse.stored("nowhere").read()
 
 
 def test_a_split_query_reads_each_row_once_into_the_record_type(database):
