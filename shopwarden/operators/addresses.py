@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions.identifiers import ipv4_number
+from shopwarden.functions.numbers import or_zero
 from shopwarden.functions.text import or_unknown
 from shopwarden.operators.joins import skew_join
+from shopwarden.sources.folders import write_parquet
 from shopwarden.sources.scratch import scratch_folder
 
 LAST_ADDRESS = 2**32 - 1
 # Ranges are cut into aligned blocks of 2**bits addresses: /32, /24, /16 and /8 networks.
 BLOCK_BITS = (0, 8, 16, 24)
 _SIBLINGS = 256
+MAX_BROADCAST_BYTES = 64 << 20
+# The size of a block in memory, without its province.
+_BLOCK_BYTES = 96
 
 
 class AddressBook:
@@ -19,11 +24,11 @@ class AddressBook:
 
     Each range is stored as the few aligned blocks that tile it, and each block keeps only its best
     range. An address lies in exactly one block of each size, so a lookup is four equi-joins on
-    unique keys. They can't multiply rows, however the ranges overlap, and Spark broadcasts each
-    size's blocks only while their files are small.
+    unique keys. They can't multiply rows, however the ranges overlap. The blocks of a size are
+    broadcast if they are measured to fit `MAX_BROADCAST_BYTES`, and shuffled otherwise.
     """
 
-    def __init__(self, ranges: DataFrame):
+    def __init__(self, ranges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         spark = ranges.sparkSession
         rank = F.struct(
             (F.col("ip_to").cast("decimal(20,0)") - F.col("ip_from")).alias("width"),
@@ -41,20 +46,22 @@ class AddressBook:
             .agg(F.min("rank").alias("rank"))
         )
         path = f"{scratch_folder(spark, 'addresses').path}/blocks"
-        blocks.write.parquet(path, partitionBy="bits")
-        self._blocks = spark.read.schema(blocks.schema).parquet(path)
+        size = or_zero(F.octet_length("rank.province")) + _BLOCK_BYTES
+        totals = {str(bits): F.sum(F.when(F.col("bits") == bits, size)) for bits in BLOCK_BITS}
+        sizes = write_parquet(blocks, path, "bits", **totals)
+        stored = spark.read.schema(blocks.schema).parquet(path)
+        self._blocks = {}
+        for bits in BLOCK_BITS:
+            of_size = stored.where(F.col("bits") == bits).select("block", "rank")
+            fits = (sizes[str(bits)] or 0) <= max_broadcast_bytes
+            self._blocks[bits] = F.broadcast(of_size) if fits else of_size
 
     def with_province(self, rows: DataFrame, address: Column) -> DataFrame:
         """Add the `province` of a dotted address, or `unknown`."""
         located = rows.withColumn("_address", ipv4_number(address))
-        for bits in BLOCK_BITS:
-            blocks = self._blocks.where(F.col("bits") == bits)
-            located = skew_join(
-                located.withColumn("_block", F.shiftright("_address", bits)),
-                blocks.select(F.col("block").alias("_block"), F.col("rank").alias(f"_rank{bits}")),
-                "_block",
-                how="left",
-            )
+        for bits, blocks in self._blocks.items():
+            probes = located.withColumn("_block", F.shiftright("_address", bits))
+            located = skew_join(probes, blocks.toDF("_block", f"_rank{bits}"), "_block", how="left")
         best = F.least(*(f"_rank{bits}" for bits in BLOCK_BITS))
         return located.select(*rows.columns, or_unknown(best["province"]).alias("province"))
 

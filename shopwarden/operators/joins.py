@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is salted if it holds more than one row in this many.
+MAX_SALTED_KEYS = 200
+
 
 def skew_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which adaptive execution can split the hot keys of `rows`.
@@ -22,6 +25,23 @@ def skew_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner")
     return rows.join(rekeyed, condition, how).drop(*copies.values())
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `skew_join` for rows that may hold crowds of copies, at the cost of a pass over their keys.
+
+    Adaptive execution goes by compressed size, and copies compress so well that it underrates them.
+    Here the commonest keys are found with a sketch. Their rows stay as spread out as they come, and
+    their partners in `other` are repeated to meet them.
+    """
+    sketch = F.call_function("approx_top_k", F.xxhash64(key), F.lit(MAX_SALTED_KEYS))
+    commonest, total = rows.agg(sketch, F.count("*")).first()
+    hot = F.xxhash64(key).isin([k for k, count in commonest if count * MAX_SALTED_KEYS > total])
+    salts = rows.sparkSession.sparkContext.defaultParallelism
+    own_salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
+    return skew_join(*salted, key, "_salt", how=how).drop("_salt")
+
+
 def last_per_key(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[Column | str]
 ) -> DataFrame:

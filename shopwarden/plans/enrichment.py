@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions.text import comma_joined, cut
-from shopwarden.operators.joins import skew_join
+from shopwarden.operators.joins import salted_join
 from shopwarden.operators.lexicons import WordLists, tier_counts
 from shopwarden.operators.matching import Matcher, any_hit, in_list_order, joined_terms, masked
 from shopwarden.operators.titles import TITLE_PARTS, with_lenient_title_parts, with_title_parts
@@ -132,7 +132,7 @@ def _run_once(spark: SparkSession, data_dir: str, job: Callable, spec: TableSpec
 
 def _with_moderated_review(orders: DataFrame, reviews: DataFrame, terms: DataFrame) -> DataFrame:
     latest = reviews.groupBy("order_id").agg(F.max_by("ai_review", "review_id").alias("ai_review"))
-    reviewed = skew_join(orders, latest, "order_id", how="left")
+    reviewed = salted_join(orders, latest, "order_id", how="left")
     moderated = Matcher(terms).with_hits(reviewed, "ai_review")
     return moderated.withColumn("has_sensitive_content", any_hit())
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopwarden.functions.numbers import or_zero
 from shopwarden.operators.comments import COMMENT_TOPIC, flagged_by_user, moderate_comments
 from shopwarden.operators.events import timed, without_copies
-from shopwarden.operators.joins import skew_join
+from shopwarden.operators.joins import salted_join, skew_join
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import Matcher, any_hit
 from shopwarden.operators.ordering import (
@@ -46,7 +46,7 @@ VIOLATIONS = TableSpec(
 def with_first_user_name(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the `user_name` of each user's least order id, or the empty text. No row multiplies."""
     names = orders.groupBy("user_id").agg(F.min_by("user_name", "order_id").alias("user_name"))
-    return skew_join(rows, names, "user_id", how="left").fillna({"user_name": ""})
+    return salted_join(rows, names, "user_id", how="left").fillna({"user_name": ""})
 
 
 def handle_pending(warehouse: Warehouse) -> int:

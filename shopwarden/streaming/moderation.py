@@ -1,6 +1,7 @@
 """Moderating the comment topic as it comes in."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -139,7 +140,8 @@ def print_records(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> N
 
 def blacklist_users(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Output: the blacklist. Entries with a null or over-long id are set aside."""
-    warehouse.append_accepted(BLACKLIST, blacklist_entries(moderated), batch)
+    with cached(blacklist_entries(moderated)) as entries:
+        warehouse.append_accepted(BLACKLIST, entries, batch)
 
 
 def blacklist_reviews(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
@@ -193,7 +195,7 @@ def start_moderation(
         moderated = moderate_comments(messages, matcher, field)
         moderated = with_text_fields(moderated, ("user_id", "order_id", "ds"))
         writes = [partial(output, moderated, warehouse, batch) for output in outputs]
-        with cached(moderated):
+        with cached(moderated) if len(writes) > 1 else nullcontext():
             concurrently(warehouse.spark, *writes)
 
     processed_at = F.current_timestamp() if clock is None else clock

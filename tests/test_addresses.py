@@ -1,13 +1,15 @@
 import random
 from ipaddress import IPv4Address
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.operators.addresses import LAST_ADDRESS, AddressBook
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
-def test_the_narrowest_range_wins_at_every_edge(spark, as_if_large):
+@pytest.mark.parametrize(("room", "join"), [(1 << 30, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_the_narrowest_range_wins_at_every_edge(spark, as_if_large, room, join):
     draw = random.Random(1)
     ranges = [(0, 0, LAST_ADDRESS, "everywhere")]
     for number in range(1, 120):
@@ -24,6 +26,9 @@ def test_the_narrowest_range_wins_at_every_edge(spark, as_if_large):
     schema = "range_id bigint, ip_from bigint, ip_to bigint, province string"
     addresses = spark.createDataFrame([row[:1] for row in expected], "ip string")
 
-    book = AddressBook(spark.createDataFrame(ranges, schema))
+    book = AddressBook(spark.createDataFrame(ranges, schema), max_broadcast_bytes=room)
 
-    assert_same_rows(book.with_province(addresses, F.col("ip")), expected)
+    located = book.with_province(addresses, F.col("ip"))
+
+    assert_same_rows(located, expected)
+    assert executed_plan(located).count(join) == 4

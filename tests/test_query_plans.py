@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.models.recommender import product_recommender
 from shopwarden.operators.comments import moderate_comments
-from shopwarden.operators.joins import skew_join
+from shopwarden.operators.joins import salted_join, skew_join
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import any_hit
 from shopwarden.plans import journeys
@@ -18,7 +18,7 @@ from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import scratch_table
 from shopwarden.sources.topics import dataset_broker
 from tests.awkward_shop import write_shop
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, settings
 
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -71,6 +71,15 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, as_if_large, ho
         assert "skew=true" in executed_plan(joined)
 
 
+def test_a_crowd_of_copies_is_spread_by_a_salted_join(spark, as_if_large):
+    key = F.when(F.col("id") % 10 > 0, "copy").when(F.col("id") > 0, F.bin("id"))
+    rows = spark.range(0, 8000, numPartitions=16).select(key.alias("key"))
+    joined = salted_join(rows, rows.groupBy("key").count(), "key", how="left")
+    assert_same_rows(joined, rows.join(rows.groupBy("key").count(), "key", "left"))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.key == "copy"}) > 1
+
+
 def test_an_account_with_many_names_is_salted_in_the_self_join(spark, tmp_path, as_if_large):
     orders = [{"order_id": str(n), "user_id": "u", "user_name": str(n % 400)} for n in range(1600)]
     pairs = orders_self_join(spark, write_shop(tmp_path, order_details=orders))
