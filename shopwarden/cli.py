@@ -225,7 +225,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show()
         return
     own = {p.name: getattr(options, p.name) for p in _own_options(options.job)}
-    outcome = options.job(Jobs(spark, options), **own)
+    try:
+        outcome = options.job(Jobs(spark, options), **own)
+    except KeyboardInterrupt:
+        raise SystemExit(f"{options.command}: stopped") from None
     if outcome is not None:
         print(f"{options.command}: {outcome}")
 

@@ -14,6 +14,7 @@ from shopwarden.sources.datasets import read_dataset
 # One review in this many is kept out of training, to measure the models on.
 HOLD_OUT_EVERY = 5
 FEATURE_BITS = 18
+_LETTERS_AT_ONCE = 100_000
 
 
 class TextClassifier:
@@ -104,15 +105,22 @@ def _feature_hasher(bits: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndar
     It is a closure so that it travels with a task, whether or not executors can import this module.
     """
 
-    def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.to_numpy(zero_copy_only=False)
+    def distinct_keys(strings: np.ndarray, rows: np.ndarray) -> np.ndarray:
         letters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4").astype(np.uint64)
-        rows = np.repeat(np.arange(len(strings)), [len(string) for string in strings])
+        rows = np.repeat(rows, [len(string) for string in strings])
         in_one_text = rows[:-1] == rows[1:]
         pairs = ((letters[:-1] + 1) << 32 | letters[1:])[in_one_text]
         # Fibonacci hashing: multiply by 2**64 over the golden ratio and keep the top bits.
         hashes = np.concatenate([letters, pairs]) * np.uint64(0x9E3779B97F4A7C15) >> (64 - bits)
         keys = np.sort(np.concatenate([rows, rows[1:][in_one_text]]) << bits | hashes.astype(int))
-        return np.divmod(keys[np.diff(keys, prepend=-1) > 0], 2**bits)
+        return keys[np.diff(keys, prepend=-1) > 0]
+
+    def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.to_numpy(zero_copy_only=False)
+        # Whole texts are taken a few at a time, to keep the arrays per letter small.
+        group = np.cumsum([len(string) for string in strings]) // _LETTERS_AT_ONCE
+        groups = np.split(np.arange(len(strings)), np.flatnonzero(np.diff(group)) + 1)
+        keys = np.concatenate([distinct_keys(strings[rows], rows) for rows in groups])
+        return np.divmod(keys, 2**bits)
 
     return features_of

@@ -26,27 +26,28 @@ def is_usable() -> Column:
 
 
 def entries_of(decoded: DataFrame) -> DataFrame:
-    """The newest entries that decoded writes make. A JSON null is stored as the text `null`."""
+    """The entries that decoded writes make. A JSON null is stored as the text `null`."""
     entries = decoded.where(F.col("cells").isNotNull()).select(
         "row_key", F.explode("cells").alias("qualifier", "cell_value"), "seq"
     )
     deletes = decoded.where(F.col("op") == "delete").select("row_key", "seq")
     puts = entries.fillna({"cell_value": "null"})
-    return _newest(puts.unionByName(deletes, allowMissingColumns=True))
+    return puts.unionByName(deletes, allowMissingColumns=True)
 
 
-def current_entries(entries: DataFrame) -> DataFrame:
-    """The entries that still matter: each row's last delete, and the newest cells after it."""
+def without_deleted(entries: DataFrame) -> DataFrame:
+    """Leave out the cells that are no newer than their row's last delete."""
     is_delete, deleted_at = F.col("qualifier").isNull(), F.col("deleted_at")
     deletes = entries.where(is_delete).groupBy("row_key").agg(F.max("seq").alias("deleted_at"))
     return (
-        skew_join(_newest(entries), deletes, "row_key", how="left")
+        skew_join(entries, deletes, "row_key", how="left")
         .where(is_delete | deleted_at.isNull() | (F.col("seq") > deleted_at))
         .drop("deleted_at")
     )
 
 
-def _newest(entries: DataFrame) -> DataFrame:
+def newest_entries(entries: DataFrame) -> DataFrame:
+    """The last write of each cell, and the last delete of each row."""
     return entries.groupBy("row_key", "qualifier").agg(
         F.max_by("cell_value", "seq").alias("cell_value"), F.max("seq").alias("seq")
     )

@@ -17,7 +17,7 @@ from shopwarden.operators.violations import violation_records, with_grade
 from shopwarden.plans.enriched_table import BOOKKEEPING_COLUMNS, ENRICHED_ORDERS, flagged_share
 from shopwarden.plans.order_reports import ORDER_SUMMARY, commonest_order_times
 from shopwarden.plans.violations import VIOLATIONS, handle_pending, with_first_user_name
-from shopwarden.session import concurrently
+from shopwarden.running import concurrently, reported
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, TableSpec
@@ -69,6 +69,7 @@ class EnrichmentReport:
     handled_violations: int | None = None
 
 
+@reported
 def run_enrichment(
     orders: DataFrame,
     reviews: DataFrame,
@@ -94,6 +95,7 @@ def run_enrichment(
     return replace(report, commonest_times=list(map(tuple, times)), handled_violations=handled)
 
 
+@reported
 def run_graded_enrichment(
     orders: DataFrame,
     reviews: DataFrame,

@@ -11,6 +11,7 @@ from shopwarden.functions.text import strip
 from shopwarden.operators.events import LOG_TOPIC
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_json, with_members_as_text
 from shopwarden.operators.rejects import accepted, as_reject, rejected
+from shopwarden.running import reported
 from shopwarden.sources.datasets import SCHEMAS, read_dataset
 from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import TableSpec
@@ -61,6 +62,7 @@ class PublishReport(NamedTuple):
     failed: int
 
 
+@reported
 def ingest_devices(folder: str, warehouse: Warehouse, batch: Batch | None = None) -> IngestReport:
     """Append the JSON lines of a folder tree to the device table.
 
@@ -87,6 +89,7 @@ def log_json() -> Column:
     return F.when(is_search, json_object(*LOG_KEYS, "keywords")).otherwise(json_object(*LOG_KEYS))
 
 
+@reported
 def publish_logs(
     logs: DataFrame,
     warehouse: Warehouse,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.operators.lexicons import WordLists, tier_counts
 from shopwarden.operators.ordering import with_row_numbers
+from shopwarden.running import reported
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.warehouse import Warehouse
 
@@ -22,6 +23,7 @@ TERMS = TableSpec(
 )
 
 
+@reported
 def load_terms(lists: WordLists, warehouse: Warehouse) -> int:
     """Replace the term table with the distinct terms of all three lists, and count them."""
     graded = with_row_numbers(lists.graded(), "list_position", ["position"]).drop("position")

@@ -10,6 +10,7 @@ from shopwarden.operators.addresses import AddressBook
 from shopwarden.operators.events import search_keywords, timed
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import running_count, with_running
+from shopwarden.running import reported
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import TableSpec
@@ -58,6 +59,7 @@ def store_days(warehouse: Warehouse, name: str, metrics: DataFrame) -> int:
     return warehouse.folder_table(TableSpec.like(name, metrics, daily=True)).replace_days(metrics)
 
 
+@reported
 def refresh_daily_metrics(
     logs: DataFrame, ip_ranges: DataFrame, warehouse: Warehouse
 ) -> dict[str, int]:

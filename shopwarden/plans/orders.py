@@ -9,6 +9,7 @@ from shopwarden.functions.text import comma_joined, cut
 from shopwarden.operators.events import without_copies
 from shopwarden.operators.joins import skew_join
 from shopwarden.plans.catalog import latest_crawls
+from shopwarden.running import reported
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.specs import Field, TableSpec
 from shopwarden.sources.tables import Batch
@@ -61,6 +62,7 @@ ONE_SIZE = "均码"
 CONTACT_COLUMNS = {"uname": "user_name", "phone_num": "phone_number", "address": "shipping_address"}
 
 
+@reported
 def load_orders(
     orders: DataFrame, warehouse: Warehouse, batch: Batch | None = None
 ) -> AppendReport:

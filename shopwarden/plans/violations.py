@@ -18,6 +18,7 @@ from shopwarden.operators.ordering import (
 )
 from shopwarden.operators.violations import TIER_COUNTS, is_pending, violation_records, worst_level
 from shopwarden.plans.reviews import reviews_with_hits
+from shopwarden.running import reported
 from shopwarden.sources.datasets import dataset_path, read_dataset
 from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, Field, TableSpec
@@ -49,6 +50,7 @@ def with_first_user_name(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return salted_join(rows, names, "user_id", how="left").fillna({"user_name": ""})
 
 
+@reported
 def handle_pending(warehouse: Warehouse) -> int:
     """Mark all open violations of users who have a pending one, and count the pending ones."""
     table = warehouse.table(VIOLATIONS)

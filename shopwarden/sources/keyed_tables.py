@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.operators.cells import current_entries
+from shopwarden.operators.cells import newest_entries, without_deleted
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.ordering import top_rows
+from shopwarden.running import reported
 from shopwarden.sources.scratch import materialize_measuring
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch, FolderTable
@@ -37,18 +38,18 @@ class KeyedTable:
 
     def merge(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Apply entries in any order; the greatest `seq` wins each cell."""
-        added = self.table.append(entries, batch)
+        added = self.table.append(newest_entries(entries), batch)
         merged = self.table.notes.get("merged_entries", 0)
         appended = self.table.notes.get("appended_entries", 0) + added
         if merged == 0:
             merged, appended = appended, 0
         elif appended >= merged:
-            merged, appended = self.table.overwrite(current_entries(self.table.read())), 0
+            merged, appended = self.table.overwrite(self._current_entries()), 0
         self.table.note(merged_entries=merged, appended_entries=appended)
 
     def cells(self) -> DataFrame:
         """Every cell that exists now."""
-        return current_entries(self.table.read()).where(F.col("qualifier").isNotNull())
+        return self._current_entries().where(F.col("qualifier").isNotNull())
 
     def row_count(self) -> int:
         return self.cells().select("row_key").distinct().count()
@@ -67,6 +68,7 @@ class KeyedTable:
         rows = self.cells().groupBy("row_key").agg(cell_count, *named)
         return top_rows(rows, "scan_position", ["row_key"], limit)
 
+    @reported
     def delete(self, keys: DataFrame) -> DeleteReport:
         """Delete what is stored under the keys; writes newer than that start a row afresh."""
         listed = keys.toDF("row_key").distinct().withColumn("listed", F.lit(True))
@@ -75,5 +77,10 @@ class KeyedTable:
             rows.join(listed, "row_key", "left"), deleted=F.count("listed")
         )
         if counted["deleted"]:
-            self.merge(rows.where("listed").drop("listed"))
+            self.merge(self.table.spec.conform(rows.where("listed").drop("listed")))
         return DeleteReport(counted["rows"], counted["rows"] - counted["deleted"])
+
+    def _current_entries(self) -> DataFrame:
+        entries = self.table.read()
+        # One write never has two entries for a cell.
+        return without_deleted(entries if self.table.part_count <= 1 else newest_entries(entries))

@@ -137,9 +137,14 @@ class FolderTable(Table):
         """The days of a daily table that the last write touched."""
         return {_day_of(part) for part in self._version.changed_parts}
 
+    @property
+    def part_count(self) -> int:
+        """The number of folders that a read has to open."""
+        return len(self._version.parts)
+
     def is_blank(self) -> bool:
         """Whether the table is known to have no rows without reading anything."""
-        return not self._version.parts
+        return self.part_count == 0
 
     def ensure(self, spec: TableSpec) -> "FolderTable":
         if self._known is None:

@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(
         file,
         F.struct(file, split, F.monotonically_increasing_id().alias("row")).alias("line_id"),
-        F.col("value").alias("raw_line"),
+        F.make_valid_utf8("value").alias("raw_line"),
     )
 
 

@@ -126,13 +126,13 @@ class KafkaBroker(Broker):
 
     @classmethod
     def decode(cls, records: DataFrame) -> DataFrame:
-        """Kafka records as messages."""
+        """Kafka records as messages. Bytes that aren't UTF-8 become replacement characters."""
         return records.select(
             (F.shiftleft("offset", cls.PARTITION_BITS) + F.col("partition")).alias("msg_id"),
             "topic",
             F.col("timestamp").alias("arrived_at"),
             F.col("key").cast("string"),
-            F.col("value").cast("string").alias("payload"),
+            F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         )
 
     @staticmethod

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwarden.running import reported
 from shopwarden.session import configure
 from shopwarden.sources.databases import Database
 from shopwarden.sources.folders import Folder
@@ -79,6 +80,7 @@ class Warehouse:
         """The rows that were set aside under `name`."""
         return self.stored(f"{name}_rejects").read()
 
+    @reported
     def append_accepted(
         self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None
     ) -> AppendReport:

@@ -12,7 +12,7 @@ from shopwarden.functions.payloads import opens_object
 from shopwarden.functions.times import from_either_unit, utc_day
 from shopwarden.operators.comments import COMMENT_TOPIC
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_json
-from shopwarden.session import concurrently
+from shopwarden.running import concurrently
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import Broker, dataset_broker, payload_digest, with_payload

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopwarden.operators.cells import decode_writes, entries_of, is_usable
 from shopwarden.plans.keyed import USER_CELLS
-from shopwarden.session import concurrently
+from shopwarden.running import concurrently, reported
 from shopwarden.sources.datasets import stream_dataset
 from shopwarden.sources.keyed_tables import KeyedTable
 from shopwarden.sources.scratch import cached
@@ -32,6 +32,7 @@ def start_keyed_upserts(
     return start_batches(writes, handle, warehouse.checkpoint(USER_CELLS.name), every)
 
 
+@reported
 def apply_keyed_writes(writes: DataFrame, warehouse: Warehouse, every: str | None = None) -> int:
     """Run the stream to its end, then count the rows of the keyed table."""
     finish(start_keyed_upserts(writes, warehouse, every))

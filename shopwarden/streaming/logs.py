@@ -10,7 +10,7 @@ from shopwarden.functions.text import fold, or_empty, or_unknown
 from shopwarden.operators.addresses import AddressBook
 from shopwarden.operators.events import LOG_TOPIC, decode_logs, log_fields, search_keywords
 from shopwarden.operators.rejects import accepted, as_reject, rejected
-from shopwarden.session import concurrently
+from shopwarden.running import concurrently
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import TableSpec

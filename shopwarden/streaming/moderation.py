@@ -27,7 +27,7 @@ from shopwarden.operators.comments import (
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import any_hit, joined_terms
 from shopwarden.operators.parsing import DOCUMENT
-from shopwarden.session import concurrently
+from shopwarden.running import concurrently
 from shopwarden.sources.scratch import cached
 from shopwarden.sources.specs import WRITE_TIME, Field, TableSpec
 from shopwarden.sources.tables import Batch

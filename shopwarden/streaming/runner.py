@@ -5,6 +5,7 @@ stream works off what has arrived and ends. Either way, the next start carries o
 """
 
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -62,8 +63,9 @@ def finish(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, stop the others and raise its error."""
     try:
         running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        # Waiting in Python rather than in the JVM lets Ctrl-C stop the streams in good order.
+        while running := [query for query in running if not query.awaitTermination(0.001)]:
+            time.sleep(0.05)
     finally:
         for query in queries:
             if query.isActive:

@@ -95,12 +95,15 @@ class TableSync:
 
 
 def moderate_synced_reviews(
-    read_orders: Callable[[], DataFrame], lists: WordLists, warehouse: Warehouse
+    read_orders: Callable[[], DataFrame],
+    lists: WordLists,
+    warehouse: Warehouse,
+    topic: str = ORDER_TOPIC,
+    field: str = "ai_review",
 ) -> None:
     """Publish the new enriched orders, then blacklist the abusive reviews among them."""
-    TableSync(read_orders, warehouse).poll()
-    outputs = [blacklist_reviews]
-    finish(start_moderation(warehouse.broker, lists, warehouse, outputs, ORDER_TOPIC, "ai_review"))
+    TableSync(read_orders, warehouse, topic).poll()
+    finish(start_moderation(warehouse.broker, lists, warehouse, [blacklist_reviews], topic, field))
 
 
 def synced_review_moderation(spark: SparkSession, data_dir: str) -> DataFrame:

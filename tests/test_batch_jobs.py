@@ -152,6 +152,13 @@ def test_device_ingest_reads_every_file_and_explains_skipped_lines(tmp_path, war
     assert_same_rows(skipped, reasons + [("web.log", "missing_key")] * 2)
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_the_ingest(tmp_path, warehouse):
+    line = json.dumps({**dict.fromkeys(DEVICE_KEYS, 1.5), "brand": "é"}, ensure_ascii=False)
+    (tmp_path / "devices.json").write_bytes(line.encode("latin-1"))
+    assert ingest_devices(str(tmp_path / "devices.json"), warehouse) == (1, 1, 0)
+    assert warehouse.table(DEVICES).read().first().brand == "\N{REPLACEMENT CHARACTER}"
+
+
 def test_published_logs_read_back_as_the_events(spark, shop):
     events = records(shop, "behavior_logs")
     by_id = {event["log_id"]: event for event in events}
