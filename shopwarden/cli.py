@@ -27,7 +27,7 @@ from shopwarden.plans import (
 )
 from shopwarden.session import build_session
 from shopwarden.sources.databases import Database
-from shopwarden.sources.datasets import read_dataset, stream_dataset
+from shopwarden.sources.datasets import dataset_path, read_dataset, stream_dataset
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import KafkaBroker, dataset_broker
 from shopwarden.sources.warehouse import Warehouse
@@ -42,14 +42,15 @@ class Jobs:
         self._spark = spark
         self._data = options.data
         self._batch = None if options.run is None else Batch(options.command, options.run)
-        database = None
+        database = target = None
         if options.jdbc_url:
-            login = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
-            database = Database(spark, options.jdbc_url, login, assigns_ids=options.jdbc_identity)
-        target = KafkaBroker(spark, options.publish_to) if options.publish_to else None
+            login, assigns_ids = options.jdbc_options, options.jdbc_identity
+            database = Database(spark, options.jdbc_url, login, assigns_ids=assigns_ids)
+        if options.publish_to:
+            target = KafkaBroker(spark, options.publish_to, options.kafka_options)
         self._warehouse = Warehouse(spark, options.warehouse, database, target)
         if options.consume_from:
-            self._source = KafkaBroker(spark, options.consume_from)
+            self._source = KafkaBroker(spark, options.consume_from, options.kafka_options)
         else:
             self._source = dataset_broker(spark, options.data)
         if options.word_lists:
@@ -57,6 +58,16 @@ class Jobs:
         else:
             self._lists = WordLists.from_dataset(spark, options.data)
 
+    def adopt_history(self):
+        """Start the enriched, violation and user tables from the existing datasets."""
+        histories = {
+            "enriched_history": enriched_table.ENRICHED_ORDERS,
+            "violation_history": violations.VIOLATIONS,
+            "user_profiles": accounts.USERS,
+        }
+        for dataset, spec in histories.items():
+            self._warehouse.adopt(spec, dataset_path(self._data, dataset))
+
     def load_terms(self):
         """Read the word lists into the term table."""
         return lexicons.load_terms(self._lists, self._warehouse)
@@ -195,8 +206,9 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--word-lists", help="folder of word-list files, in place of the dataset")
     shared.add_argument("--consume-from", help="Kafka servers to read, in place of the dataset")
     shared.add_argument("--publish-to", help="Kafka servers to write, in place of the warehouse")
+    shared.add_argument("--kafka-options", type=_json_file, help="JSON file of connector options")
     shared.add_argument("--jdbc-url", help="database for the relational tables")
-    shared.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
+    shared.add_argument("--jdbc-options", type=_json_file, help="JSON file of user, password, ...")
     shared.add_argument("--jdbc-identity", action="store_true", help="the database assigns the ids")
 
     parser = argparse.ArgumentParser(prog="shopwarden", description=__doc__)
@@ -250,5 +262,9 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return {"default": parameter.default, "type": int if is_number else str}
 
 
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

@@ -28,6 +28,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

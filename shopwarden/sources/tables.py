@@ -157,7 +157,7 @@ class FolderTable(Table):
         """Create the table with the rows of an existing Parquet dataset, left where it is."""
         if spec.daily:
             raise ValueError("a daily table can't adopt a dataset")
-        self._publish(_Version(0, spec, [_ADOPTED], adopted=path))
+        self._publish(_Version(0, spec, [_ADOPTED], adopted=Folder(self.folder.spark, path).uri))
         return self
 
     def read(self, days: Days | None = None) -> DataFrame:

@@ -2,10 +2,12 @@ import pytest
 
 from shopwarden.cli import main
 from shopwarden.sources.warehouse import Warehouse
+from shopwarden.streaming.archives import read_archive
 from tests.support import sample_dir
 
 # Commands in an order in which each has something to do, with a table that it fills.
 COMMANDS = {
+    "adopt-history": "users",
     "load-terms": "terms",
     "load-orders": "orders",
     "publish-logs": "logs",
@@ -55,6 +57,13 @@ def test_moderation_can_show_its_records(run, capsys):
     assert '"action_taken":"blocked"' in capsys.readouterr().out
 
 
+def test_files_go_out_and_come_in(run):
+    archive = run("archive --topic logs --time-field ts --once").archive("logs")
+    warehouse = run(f"ingest-devices --folder {archive}/day=error_bucket")
+    unreadable = read_archive(warehouse, "logs").where("day = 'error_bucket'")
+    assert warehouse.rejects("devices").count() == unreadable.count() > 0
+
+
 def test_a_report_is_shown_or_written(spark, tmp_path, capsys):
     report = ["report", "top_ds_counts", "--data", sample_dir("sf0.001")]
     main(report)

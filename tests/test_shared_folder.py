@@ -1,40 +1,33 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from shopwarden.sources.scratch import (
-    SHARED_FOLDER_SETTING,
-    materialize,
-    scratch_folder,
-    scratch_table,
-    shared_folder,
-)
+from shopwarden.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 
 
-def session_without_the_setting(spark, master: str):
+def stand_in_session(spark, master: str, conf: dict[str, str]):
     chosen = []
     context = SimpleNamespace(
         master=master,
         getCheckpointDir=lambda: next(iter(chosen), None),
         setCheckpointDir=chosen.append,
     )
-    return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_all_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING)
-    assert scratch_folder(spark, "work").path.startswith(shared)
-    assert all(shared in file for file in scratch_table(spark.range(3))[0].inputFiles())
-    assert materialize(spark.range(3)).count() == 3
-    assert shared in spark.sparkContext.getCheckpointDir()
+def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path):
+    session = stand_in_session(spark, "yarn", {SHARED_FOLDER_SETTING: str(tmp_path)})
+    assert Path(scratch_folder(session, "work").path).parent == tmp_path
+    assert session.sparkContext.getCheckpointDir() == str(tmp_path)
 
 
-def test_a_local_session_gets_one_folder_of_its_own(spark):
-    session = session_without_the_setting(spark, "local[2]")
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(spark):
+    session = stand_in_session(spark, "local[2]", {})
     first = shared_folder(session)
     assert first.exists() and shared_folder(session).path == first.path
 
 
 def test_a_cluster_must_name_the_folder(spark):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(session_without_the_setting(spark, "yarn"))
+        shared_folder(stand_in_session(spark, "yarn", {}))

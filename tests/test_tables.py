@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriterV2
 from pyspark.sql import functions as F
 
 from shopwarden.sources.specs import UNSET_FLAG, Field, TableSpec
@@ -137,6 +138,22 @@ def test_a_split_query_reads_each_row_once_into_the_record_type(database):
     assert_same_rows(rows, [(-4, 1.5, "a", None), (900, None, None, None), (None, 2.0, "c", None)])
 
 
+def test_rows_that_a_retried_task_repeats_never_reach_the_table(database, texts, monkeypatch):
+    create = DataFrameWriterV2.create
+
+    def write_twice_this_once(writer):
+        monkeypatch.undo()
+        create(writer)
+        writer.append()
+
+    table = database.table(NOTES)
+    monkeypatch.setattr(DataFrameWriterV2, "create", write_twice_this_once)
+    assert table.append(texts("a")) == 1
+    assert_same_rows(table.read(), [(1, "a")])
+    tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_same_rows(tables, [("notes",)])
+
+
 def test_a_database_can_assign_the_ids_and_refuse_a_whole_append(database, texts):
     database.assigns_ids = True
     database.execute(
