@@ -76,12 +76,19 @@ def verdict(clock: Column) -> dict[str, Column]:
     }
 
 
-def annotated_members(clock: Column) -> Column:
-    """All keys of a moderated comment with the `verdict` over them, as a map of variants."""
+def annotated_json(clock: Column) -> Column:
+    """A moderated comment's JSON object with the `verdict` added, in place of any preset one.
+
+    The verdict is spliced into the text, so other keys pass through just as they were written. Only
+    an object that has keys to lose is written out anew.
+    """
     added = verdict(clock)
-    kept = F.map_filter(DOCUMENT.members(), lambda key, _: ~key.isin(*added))
-    values = F.array(*(value.cast("variant") for value in added.values()))
-    return F.map_concat(kept, F.map_from_arrays(F.lit(list(added)), values))
+    is_preset = F.array_contains(F.array(*(DOCUMENT[key].exists() for key in added)), True)
+    cleared = F.to_json(F.map_filter(DOCUMENT.members(), lambda key, _: ~key.isin(*added)))
+    own = F.when(is_preset, cleared).otherwise(F.col("payload"))
+    own_members = F.regexp_replace(own, r"\A\s*\{\s*", "")
+    opening = F.rtrim(json_object(*(value.alias(key) for key, value in added.items())), F.lit("}"))
+    return F.concat(opening, F.when(own_members.startswith("}"), "").otherwise(","), own_members)
 
 
 def alert_fields(clock: Column) -> list[Column]:

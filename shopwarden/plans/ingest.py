@@ -13,7 +13,7 @@ from shopwarden.operators.parsing import DOCUMENT, is_json, with_json, with_memb
 from shopwarden.operators.rejects import accepted, as_reject, rejected
 from shopwarden.running import reported
 from shopwarden.sources.datasets import SCHEMAS, read_dataset
-from shopwarden.sources.scratch import cached
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.text_files import read_lines
@@ -77,9 +77,9 @@ def ingest_devices(folder: str, warehouse: Warehouse, batch: Batch | None = None
         .when(F.size(missing) > 0, "missing_key")
     )
     records = with_members_as_text(parsed, DEVICE_KEYS).withColumn("reason", reason)
-    with cached(records.select(*DEVICE_KEYS, as_reject("file", "raw_line"))) as checked:
-        skipped = warehouse.set_aside(DEVICES.name, rejected(checked), batch)
-        inserted = warehouse.table(DEVICES).append(accepted(checked), batch)
+    checked = materialize(records.select(*DEVICE_KEYS, as_reject("file", "raw_line")))
+    skipped = warehouse.set_aside(DEVICES.name, rejected(checked), batch)
+    inserted = warehouse.table(DEVICES).append(accepted(checked), batch)
     return IngestReport(len(lines.inputFiles()), inserted, skipped)
 
 

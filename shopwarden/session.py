@@ -13,10 +13,9 @@ REQUIRED_SETTINGS = {
 }
 # Only speed depends on these, so a value that the session already has is left alone.
 TUNING_SETTINGS = {
-    # Adaptive execution splits the hot keys of joins and sizes the partitions of cached batches.
+    # Adaptive execution splits the hot keys of joins, even where that takes another shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -61,9 +61,18 @@ def scratch_table(rows: DataFrame) -> CountedRows:
     return CountedRows(spark.read.schema(rows.schema).parquet(path), count)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `scratch_table` that is removed after the block, for streams that never end."""
+    spark = rows.sparkSession
+    with shared_folder(spark).draft("table-") as draft:
+        rows.write.parquet(draft.path)
+        yield spark.read.schema(rows.schema).parquet(draft.path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes read them. Lost blocks are recomputed."""
+    """Keep rows on the executors while several actions read them. Lost blocks are recomputed."""
     try:
         yield rows.persist()
     finally:

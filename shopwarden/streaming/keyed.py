@@ -8,7 +8,7 @@ from shopwarden.plans.keyed import USER_CELLS
 from shopwarden.running import concurrently, reported
 from shopwarden.sources.datasets import stream_dataset
 from shopwarden.sources.keyed_tables import KeyedTable
-from shopwarden.sources.scratch import cached
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
@@ -21,13 +21,13 @@ def start_keyed_upserts(
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
         table = KeyedTable(warehouse.folder_table(USER_CELLS))
-        with cached(decode_writes(arrived)) as decoded:
-            unusable = decoded.where(~is_usable()).drop("cells")
-            concurrently(
-                warehouse.spark,
-                lambda: table.merge(entries_of(decoded), batch),
-                lambda: warehouse.set_aside(USER_CELLS.name, unusable, batch),
-            )
+        decoded = materialize(decode_writes(arrived))
+        unusable = decoded.where(~is_usable()).drop("cells")
+        concurrently(
+            warehouse.spark,
+            lambda: table.merge(entries_of(decoded), batch),
+            lambda: warehouse.set_aside(USER_CELLS.name, unusable, batch),
+        )
 
     return start_batches(writes, handle, warehouse.checkpoint(USER_CELLS.name), every)
 

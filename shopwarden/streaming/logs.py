@@ -12,7 +12,7 @@ from shopwarden.operators.events import LOG_TOPIC, decode_logs, log_fields, sear
 from shopwarden.operators.rejects import accepted, as_reject, rejected
 from shopwarden.running import concurrently
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.scratch import cached
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import Broker, dataset_broker, payload_digest
@@ -48,13 +48,12 @@ def start_log_cleaning(
     spec = TableSpec(EVENT_TABLE, columns, daily=True)
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
-        table = warehouse.folder_table(spec)
-        with cached(decoded):
-            concurrently(
-                warehouse.spark,
-                lambda: keep_first(table, accepted(decoded), "log_id", ["msg_id"], batch),
-                lambda: warehouse.set_aside(EVENT_TABLE, rejected(decoded), batch),
-            )
+        table, decoded = warehouse.folder_table(spec), materialize(decoded)
+        concurrently(
+            warehouse.spark,
+            lambda: keep_first(table, accepted(decoded), "log_id", ["msg_id"], batch),
+            lambda: warehouse.set_aside(EVENT_TABLE, rejected(decoded), batch),
+        )
 
     reason = F.coalesce("reason", F.when(or_empty("log_id") == "", "no_log_id"))
     stream = decode_logs(source.stream(topic)).withColumns(
@@ -82,10 +81,8 @@ def start_log_metrics(
         add_counts(warehouse.folder_table(METRIC_TABLES[metric]), counts, keys, batch)
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
-        with (
-            cached(decoded),
-            unseen(warehouse, "counted_logs", accepted(decoded), "digest", batch) as events,
-        ):
+        decoded = materialize(decoded)
+        with unseen(warehouse, "counted_logs", accepted(decoded), "digest", batch) as events:
             counted = {
                 "device": events,
                 "region": addresses.with_province(events, F.col("ip")),

@@ -1,7 +1,6 @@
 """Moderating the comment topic as it comes in."""
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -17,7 +16,7 @@ from shopwarden.operators.comments import (
     PREVIEW_LENGTH,
     action_taken,
     alert_fields,
-    annotated_members,
+    annotated_json,
     decode_comments,
     error_json,
     moderate_comments,
@@ -28,7 +27,7 @@ from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import any_hit, joined_terms
 from shopwarden.operators.parsing import DOCUMENT
 from shopwarden.running import concurrently
-from shopwarden.sources.scratch import cached
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import WRITE_TIME, Field, TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import Broker, dataset_broker
@@ -94,7 +93,7 @@ def moderation_records(moderated: DataFrame) -> DataFrame:
     payload = (
         F.when(kind == "error", error_json(clock))
         .when(kind == "alert", json_object(*alert_fields(clock)))
-        .otherwise(F.to_json(annotated_members(clock)))
+        .otherwise(annotated_json(clock))
     )
     return moderated.withColumn("kind", F.explode(kinds)).select(
         "msg_id",
@@ -140,8 +139,7 @@ def print_records(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> N
 
 def blacklist_users(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Output: the blacklist. Entries with a null or over-long id are set aside."""
-    with cached(blacklist_entries(moderated)) as entries:
-        warehouse.append_accepted(BLACKLIST, entries, batch)
+    warehouse.append_accepted(BLACKLIST, materialize(blacklist_entries(moderated)), batch)
 
 
 def blacklist_reviews(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
@@ -154,11 +152,11 @@ def store_annotated(moderated: DataFrame, warehouse: Warehouse, batch: Batch) ->
     """Output: a table of the annotated comments, with their keys and verdicts as columns."""
     clock = F.col("processed_at")
     columns = {**verdict(clock), "sensitive_words": joined_terms()}
-    comments = moderated.where(F.col("error").isNull())
-    rows = comments.withColumn("members", annotated_members(clock)).select(
+    keys = F.array_union(F.map_keys(DOCUMENT.members()), F.lit(list(columns)))
+    rows = moderated.where(F.col("error").isNull()).select(
         "msg_id",
-        F.to_json("members").alias("record"),
-        comma_joined(F.sort_array(F.map_keys("members"))).alias("field_names"),
+        annotated_json(clock).alias("record"),
+        comma_joined(F.sort_array(keys)).alias("field_names"),
         *(value.alias(name) for name, value in columns.items()),
     )
     _append(warehouse, "annotated_comments", rows, batch)
@@ -194,9 +192,10 @@ def start_moderation(
     def handle(messages: DataFrame, batch: Batch) -> None:
         moderated = moderate_comments(messages, matcher, field)
         moderated = with_text_fields(moderated, ("user_id", "order_id", "ds"))
+        if len(outputs) > 1:
+            moderated = materialize(moderated)
         writes = [partial(output, moderated, warehouse, batch) for output in outputs]
-        with cached(moderated) if len(writes) > 1 else nullcontext():
-            concurrently(warehouse.spark, *writes)
+        concurrently(warehouse.spark, *writes)
 
     processed_at = F.current_timestamp() if clock is None else clock
     stream = source.stream(topic).withColumn("processed_at", processed_at)

@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.sources.scratch import cached, materialize, scratch_table
+from shopwarden.sources.scratch import materialize, temporary_table
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch, Days, FolderTable, days_of
 from shopwarden.sources.warehouse import Warehouse
@@ -32,9 +32,9 @@ def unseen(
     fresh = rows.distinct()
     if not seen.is_blank():
         fresh = fresh.join(seen.read(days_of(rows)), key, "left_anti")
-    with cached(fresh):
-        yield fresh
-        seen.append(fresh.select(key, "day"), batch)
+    fresh = materialize(fresh)
+    yield fresh
+    seen.append(fresh.select(key, "day"), batch)
 
 
 def add_counts(table: FolderTable, counts: DataFrame, keys: Sequence[str], batch: Batch) -> None:
@@ -68,15 +68,15 @@ def keep_first(
     if table.is_blank():
         table.append(firsts, batch)
         return
-    # Only the stored keys that the batch has too are kept, so a small batch shuffles no history.
-    firsts = scratch_table(firsts).rows
     stored = table.read().select(key, rank.alias("held_rank"), "day")
-    contested = materialize(stored.join(firsts.select(key, rank.alias("new_rank")), key))
-    displaced = contested.where("new_rank < held_rank")
-    winners = firsts.join(contested.where("new_rank >= held_rank"), key, "left_anti")
-    days = days_of(displaced)
-    survivors = table.read(days).join(displaced, key, "left_anti")
-    table.replace_days(survivors.unionByName(winners), days, batch)
+    # Knowing the batch's true size, Spark broadcasts a small one and shuffles no history.
+    with temporary_table(firsts) as new:
+        contested = materialize(stored.join(new.select(key, rank.alias("new_rank")), key))
+        displaced = contested.where("new_rank < held_rank")
+        winners = new.join(contested.where("new_rank >= held_rank"), key, "left_anti")
+        days = days_of(displaced)
+        survivors = table.read(days).join(displaced, key, "left_anti")
+        table.replace_days(survivors.unionByName(winners), days, batch)
 
 
 def with_neighbours(days: Days, offset: int) -> set[date | None]:

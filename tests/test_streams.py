@@ -23,7 +23,7 @@ from shopwarden.sources.tables import FolderTable
 from shopwarden.sources.topics import dataset_broker
 from shopwarden.streaming import archives, event_time, keyed, logs, moderation, monitoring, visits
 from shopwarden.streaming.runner import finish
-from tests.awkward_shop import FILES_PER_DATASET, MIDNIGHT
+from tests.awkward_shop import FILES_PER_DATASET, MIDNIGHT, write_shop
 from tests.support import assert_same_rows, records, run_sql
 
 CRASH = "the job is brought down on purpose"
@@ -115,6 +115,18 @@ def test_annotated_comments_keep_all_other_keys(spark, shop):
         assert row[3:] == tuple({**verdict, "sensitive_words": ",".join(terms)}.values())
 
 
+def test_annotating_keeps_numbers_of_any_size(spark, tmp_path):
+    payloads = [" { } ", '{"is_sensitive": 1}', f'{{"big": {"7" * 50}, "far": 0, "far": 1e999}}']
+    messages = [
+        {"msg_id": n, "topic": "comments", "arrived_at": MIDNIGHT, "payload": payload}
+        for n, payload in enumerate(payloads)
+    ]
+    annotated = moderation.annotate_comments(spark, write_shop(tmp_path, topic_messages=messages))
+    empty, preset, numbers = (json.loads(row.record) for row in sorted(annotated.collect()))
+    assert len(empty) == 5 and preset == empty and empty["is_sensitive"] is False
+    assert numbers == empty | json.loads(payloads[2])
+
+
 def test_dead_letters(feed, warehouse):
     assert feed.run(lambda: moderation.start_dead_letters(feed.broker, warehouse))
     letters = warehouse.folder_table(moderation.DEAD_LETTERS).read()
