@@ -49,7 +49,8 @@ class InvertedLists:
         candidates = np.array(list(merged), np.int64).reshape(-1, 2)
         sets, shared = candidates[self._sizes[candidates[:, 0]] >= needed].T
         probes = lists[long, None] + sets
-        shared = shared + (self._postings[self._postings.searchsorted(probes)] == probes).sum(axis=0)
+        listed = self._postings[self._postings.searchsorted(probes)] == probes
+        shared = shared + listed.sum(axis=0)
         return sets[shared >= needed], shared[shared >= needed]
 
     def _merge_skip(self, starts: list[int], needed: int, stop: int) -> Iterator[tuple[int, int]]:
@@ -68,4 +69,5 @@ class InvertedLists:
             behind = [heapq.heappop(heap) & _PLACE for _ in range(needed - 1)]
             target = heap[0] & ~_PLACE
             for place in behind:
-                heapq.heappush(heap, entries[bisect_left(entries, target, place, self._ends[place])])
+                ahead = bisect_left(entries, target, place, self._ends[place])
+                heapq.heappush(heap, entries[ahead])

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopwarden.functions.numbers import or_zero
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -47,7 +49,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_from(totals: Column, step: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(totals, lambda x, n: x + F.coalesce(F.get(totals, n - distance), F.lit(0)))
+        return F.transform(totals, lambda x, n: x + or_zero(F.get(totals, n - distance)))
 
     def scan(bound: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))

@@ -25,7 +25,9 @@ SUBSET_SIZES, SUBSETS_PER_SIZE = 12, 6
 _CODE_BITS = 31
 
 
-def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> CountedRows:
+def build_lexicon(
+    docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF
+) -> CountedRows:
     """The terms for which ln(rows / rows with the term) lies in the band, over all of `docs`.
 
     A term is a lowercased run of letters and digits. It is stored as a hash, `key`, and a random
@@ -81,7 +83,9 @@ def _subset_signatures(codes: Column) -> Column:
         def signatures(sized: Column) -> Column:
             subsets = F.transform(
                 F.lit(list(range(SUBSETS_PER_SIZE))),
-                lambda remainder: F.filter(sized, lambda code: code % SUBSETS_PER_SIZE == remainder),
+                lambda remainder: F.filter(
+                    sized, lambda code: code % SUBSETS_PER_SIZE == remainder
+                ),
             )
             filled = F.filter(subsets, lambda subset: F.size(subset) > 0)
             return F.transform(filled, lambda subset: F.xxhash64(zeros, subset))

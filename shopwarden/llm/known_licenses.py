@@ -43,10 +43,14 @@ LICENSES = {
     "BSD-2-Clause": ("permissive", ["2-Clause BSD", "Simplified BSD"]),
     "BSD-3-Clause": ("permissive", ["3-Clause BSD", "New BSD"]),
     "CC-BY-4.0": ("permissive", ["Creative Commons Attribution 4.0 International"]),
-    "CC-BY-NC-4.0": ("restricted", ["Creative Commons Attribution-NonCommercial 4.0 International"]),
+    "CC-BY-NC-4.0": (
+        "restricted", ["Creative Commons Attribution-NonCommercial 4.0 International"]
+    ),
     "CC-BY-NC-ND-4.0": ("restricted", []),
     "CC-BY-NC-SA-4.0": ("restricted", []),
-    "CC-BY-ND-4.0": ("restricted", ["Creative Commons Attribution-NoDerivatives 4.0 International"]),
+    "CC-BY-ND-4.0": (
+        "restricted", ["Creative Commons Attribution-NoDerivatives 4.0 International"]
+    ),
     "CC-BY-SA-4.0": ("copyleft", ["Creative Commons Attribution-ShareAlike 4.0 International"]),
     "CC0-1.0": ("permissive", ["CC0", "CC0 1.0 Universal"]),
     "GPL-2.0": ("copyleft", ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"]),

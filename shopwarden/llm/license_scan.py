@@ -50,7 +50,9 @@ def scan_licenses(docs: DataFrame, more_licenses: DataFrame | None = None) -> Da
     whole = F.explode(F.lit([True, False])).alias("whole")
     digests = catalog.select("license", _unbroken(canonical("text")).alias("text"), whole)
     digests = digests.where("text != ''").select(
-        _key(F.col("text"), F.col("whole")).alias("key"), F.struct("license", "whole").alias("value")
+        _key(
+            F.col("text"), F.col("whole")
+        ).alias("key"), F.struct("license", "whole").alias("value")
     )
 
     def keys(text: Column) -> Column:
@@ -63,11 +65,13 @@ def scan_licenses(docs: DataFrame, more_licenses: DataFrame | None = None) -> Da
         keyed_texts(docs), F.col("document"), bind(canonical("text"), keys), stored(digests)
     )
     kinds = _literal_map({name: KINDS.index(kind) for name, (kind, _) in known.LICENSES.items()})
-    strictness = F.transform("found.license", lambda n: F.nvl(kinds[n], F.lit(KINDS.index("other"))))
+    other = F.lit(KINDS.index("other"))
+    strictness = F.transform("found.license", lambda name: F.coalesce(kinds[name], other))
+    of_whole_text = F.filter("found", lambda hit: hit["whole"])["license"]
     return found.select(
         "identity.doc_id",
         F.array_distinct("found.license").alias("licenses"),
-        F.get(F.filter("found", lambda hit: hit["whole"]), 0)["license"].alias("whole_text_license"),
+        F.get(of_whole_text, 0).alias("whole_text_license"),
         F.get(F.lit(KINDS), F.array_max(strictness)).alias("license_kind"),
     )
 

@@ -12,7 +12,7 @@ from shopwarden.llm.arrays import lists, offsets_of
 
 
 class Vocabulary:
-    """Tokens by rank. Two neighbours merge if their bytes together are a token, least rank first."""
+    """Tokens by rank. Neighbours merge if together they are a token, least rank first."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         # Stands for no token: it separates words and is the rank of a pair that doesn't merge.

@@ -7,7 +7,6 @@ Each piece then finds its place from its rank among the pieces of its length.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopwarden.functions.numbers import quotient
 from shopwarden.llm.arrays import offsets_of, ranges, slice_bounds, sliced
 from shopwarden.llm.bin_plans import Bins, plan_bins
 from shopwarden.llm.corpus import read_corpus
@@ -40,7 +40,7 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each `text`, append `end_id`, and cut what exceeds `capacity` into pieces.
 
-    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, which holds little-endian 32-bit
+    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian 32-bit
     numbers. All pieces of a document but the first are full. A null or empty text is one piece that
     holds `end_id`. Null ids and repeated rows are kept as they come, other columns are ignored, and
     an empty table gives no rows.
@@ -94,7 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # The plan has a few kinds of bin per length, and so a size that depends on the capacity alone.
     return ranked.join(F.broadcast(slots), in_slot, "left").select(
         "piece.*",
-        (F.col("first_sequence") + F.call_function("div", place, F.col("each"))).alias("sequence_id"),
+        (F.col("first_sequence") + quotient(place, F.col("each"))).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("each") * F.col("size")).alias("offset"),
     )
 
@@ -148,7 +148,7 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) ->
 def _slots(plan: list[Bins], counts: dict[int, int]) -> pa.Table:
     """Which pieces, ranked by length, go to which run of sequences, and at what offset."""
     sizes = sorted(counts)
-    next_rank = Counter(dict(zip(sizes, offsets_of([counts[size] for size in sizes]).tolist())))
+    next_rank = dict(zip(sizes, offsets_of([counts[size] for size in sizes]).tolist()))
     slots, sequence = [], 0
     for contents, count in plan:
         offset = 0

@@ -80,7 +80,9 @@ def train_quality_model(
     rows = stored(rows.orderBy("draw", "label").limit(max_training_rows)).rows
     table = rows.mapInArrow(featurise, schema).toArrow().sort_by([("draw", "ascending")])
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    features = Features(*(part.to_numpy() for part in (columns.offsets, columns.values, values.values)))
+    features = Features(
+        *(part.to_numpy() for part in (columns.offsets, columns.values, values.values))
+    )
     held_out = table["draw"].to_numpy() % CALIBRATION_FOLDS == 0
     return _fit(features, table["label"].to_numpy(), held_out)
 
@@ -147,7 +149,7 @@ def _fit(features: Features, labels: np.ndarray, held_out: np.ndarray) -> Qualit
 
 
 def _platt_scaling(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and shift that make log odds of scores (Platt, 1999), held near 1 and 0 by a prior."""
+    """The slope and shift that turn scores into log odds (Platt, 1999), with a weak prior."""
     good, bad = labels.sum(), (1 - labels).sum()
     targets = labels * (good + 1) / (good + 2) + (1 - labels) / (bad + 2)
     inputs, prior = np.column_stack([scores, np.ones(len(scores))]), np.array([1.0, 0.0])

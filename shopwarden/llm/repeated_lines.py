@@ -56,7 +56,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
         occurrences = store(hashed).rows
         earliest = F.min("place").alias("place"), F.any_value("halves").alias("halves")
         distinct = store(occurrences.groupBy("high", "low").agg(*earliest, F.count("*").alias("n")))
-        originals = distinct.rows.where("n > 1").select("high", "low", F.col("place").alias("first"))
+        originals = distinct.rows.where("n > 1").select(
+            "high", "low", F.col("place").alias("first")
+        )
         copies = skew_join(occurrences, originals, "high", "low").where("place != first")
         suspects = store(_sharing_a_half(texts, distinct.rows)).rows
         near_copies = _near_an_earlier_line(_narrow_gaps(suspects, store))

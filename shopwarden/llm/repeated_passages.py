@@ -137,12 +137,16 @@ def _reference_entries(
     wanted = (
         skew_join(distinct, crowded.where("crowded"), "anchor", how="left")
         .groupBy(F.col("at.document").alias("document"))
-        .agg(F.collect_list(F.struct("anchor", "digest", "copies", "crowded", "at")).alias("wanted"))
+        .agg(
+            F.collect_list(F.struct("anchor", "digest", "copies", "crowded", "at")).alias("wanted")
+        )
     )
 
     def cut_out(words: Column) -> Column:
         def with_words(passage: Column) -> Column:
-            return passage.withField("words", F.slice(words, passage.at.start + 1, passage.at.length))
+            return passage.withField(
+                "words", F.slice(words, passage.at.start + 1, passage.at.length)
+            )
 
         return F.transform("wanted", with_words)
 

@@ -39,7 +39,8 @@ class Kind(NamedTuple):
 BASE_KINDS = [
     Kind(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         value_group=2,
         min_length=12,
     ),
@@ -48,7 +49,9 @@ BASE_KINDS = [
 ]
 # Reported only if live: tokens with a well-known prefix, and long mixes of capitals and digits.
 LOOSE_KINDS = [
-    Kind("vendor", r"(?<![\w-])(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_)[\w-]{16,}"),
+    Kind(
+        "vendor", r"(?<![\w-])(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_)[\w-]{16,}"
+    ),
     Kind(
         "random",
         r"(?<![A-Za-z0-9+])(?=[A-Za-z0-9+]{24})(?=[a-z0-9+]*+[A-Z])(?=[A-Za-z+]*+[0-9])"
@@ -121,7 +124,9 @@ def _judged_secrets(
     docs: DataFrame, owner: str, repository: str, example_owners: int, example_repositories: int
 ) -> DataFrame:
     texts = keyed_texts(docs, F.col(owner).alias("owner"), F.col(repository).alias("repository"))
-    proposed = F.concat(*(_candidates(k, order) for order, k in enumerate(BASE_KINDS + LOOSE_KINDS)))
+    proposed = F.concat(
+        *(_candidates(k, order) for order, k in enumerate(BASE_KINDS + LOOSE_KINDS))
+    )
     varied = F.size(F.array_distinct(F.split("value", ""))) >= MIN_LIVE_CHARACTERS
     candidates = texts.select("document", "owner", "repository", F.inline(proposed)).withColumns(
         {"digest": F.sha2("value", 256), "looks_live": varied & ~F.col("value").rlike(NOT_LIVE)}
@@ -155,7 +160,8 @@ def _candidates(kind: Kind, order: int) -> Column:
     """A kind's leftmost, non-overlapping matches in `text`, less those whose value is too short."""
 
     def describe(match: Column, end: Column) -> Column:
-        value = F.regexp_extract(match, kind.pattern, kind.value_group) if kind.value_group else match
+        group = kind.value_group
+        value = F.regexp_extract(match, kind.pattern, group) if group else match
         return F.struct(
             (end - F.length(match)).alias("start"),
             end.alias("end"),

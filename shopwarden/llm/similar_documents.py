@@ -6,7 +6,7 @@ over inverted lists. Spark shards the lists and sends each search to the shards
 1. Documents with equal shingle sets form a class, which is searched once.
 2. A class with too many shingles that no other class has is out.
 3. Linked sets share one of their rarest shingles, their *prefix*. Each class is indexed in the home
-   group of classes it shares a prefix shingle with, and searches the groups that list one of its own.
+   group of those it shares a prefix shingle with, and searches all groups that list one.
 4. A large group is cut into slices, and each pair of slices is one task's tile. A tile reports link
    counts and a spanning forest, never its pairs.
 
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwarden.functions.numbers import or_zero
+from shopwarden.functions.numbers import or_zero, quotient
 from shopwarden.llm.arrays import RunHashes, Words, lists, offsets_of, ranges, sliced
 from shopwarden.llm.corpus import DOCUMENT_KEY, document_key, keyed_texts, read_corpus
 from shopwarden.llm.divide_skip import InvertedLists
@@ -113,7 +113,7 @@ def drop_near_duplicates(
 def _needed(size: Column, share: Fraction) -> Column:
     """The fewest shingles that a set of this size shares with any set it links to."""
     scaled = size.cast("bigint") * share.numerator + share.denominator - 1
-    return F.call_function("div", scaled, F.lit(share.denominator))
+    return quotient(scaled, share.denominator)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -174,9 +174,8 @@ def _classes(summaries: DataFrame, share: Fraction) -> DataFrame:
     # Witnesses carry half of the digest. Should two classes agree in it, both are searched.
     ambiguous = F.count("*").over(Window.partitionBy("high")) > 1
     enough = F.col("n_shingles") - or_zero("unshared") >= _needed(F.col("n_shingles"), share)
-    return classes.join(unshared, "high", "left").withColumns(
-        {"may_link": ambiguous | enough}
-    ).withColumn("node", F.monotonically_increasing_id())
+    judged = classes.join(unshared, "high", "left").withColumn("may_link", ambiguous | enough)
+    return judged.withColumn("node", F.monotonically_increasing_id())
 
 
 def _with_shingles(chosen: DataFrame, width: int) -> DataFrame:
@@ -190,7 +189,8 @@ def _with_shingles(chosen: DataFrame, width: int) -> DataFrame:
 
 def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     """Each set's rarest shingles, so many that a linked set has one of them among its own."""
-    postings = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").alias("size")
+    postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where("count > 1")
     shared = skew_join(postings, frequencies, "shingle").groupBy("node", "size")
     shared = shared.agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
@@ -242,7 +242,8 @@ def _search(tiles: DataFrame, share: Fraction) -> DataFrame:
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("indexed", "descending"), ("slice", "ascending")])
-        node, copies, part, other = (tile[c].to_numpy() for c in ("node", "copies", "slice", "other"))
+        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        part, other = tile["slice"].to_numpy(), tile["other"].to_numpy()
         shingles = tile["shingles"].combine_chunks()
         values, offsets = shingles.values.to_numpy(), shingles.offsets.to_numpy()
         sizes = np.diff(offsets).astype(np.int64)
@@ -252,7 +253,7 @@ def _search(tiles: DataFrame, share: Fraction) -> DataFrame:
 
         root, linked_rows = np.arange(len(tile)), np.zeros(len(tile), np.int64)
         for query, size in enumerate(sizes.tolist()):
-            # Each pair is searched once: by its later set, and across the two slices if they differ.
+            # Each pair is searched once: by its later set, and across the slices if there are two.
             start = n_left if part[query] < other[query] else 0
             stop = n_left if part[query] > other[query] else min(query, n_indexed)
             if start >= stop:

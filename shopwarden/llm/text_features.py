@@ -38,7 +38,8 @@ def text_counts(texts: pa.Array, words: Words, hashes: RunHashes) -> dict[str, n
     split = pc.split_pattern(texts, "\n")
     worded = pc.match_substring_regex(split.flatten(), WORD).to_numpy(zero_copy_only=False)
     line_text = pc.list_parent_indices(split).to_numpy()
-    lines = np.sort((line_text << 32 | split.flatten().dictionary_encode().indices.to_numpy())[worded])
+    line_ids = split.flatten().dictionary_encode().indices.to_numpy()
+    lines = np.sort((line_text << 32 | line_ids)[worded])
     repeats = lines[1:][lines[1:] == lines[:-1]]
 
     starts = words.window_starts(REPEAT_WORDS)
@@ -72,7 +73,8 @@ def hashed_grams(texts: pa.Array, words: Words, hashes: RunHashes) -> Features:
     for width in WORD_GRAMS:
         starts = words.window_starts(width)
         columns = hashes.at(starts, width).view(np.uint64) >> (64 - FEATURE_BITS)
-        keys.append((words.text_of[starts] << FEATURE_BITS).astype(np.uint32) | columns.astype(np.uint32))
+        rows = words.text_of[starts].astype(np.uint32) << FEATURE_BITS
+        keys.append(rows | columns.astype(np.uint32))
 
     keys = np.sort(np.concatenate(keys))
     firsts = np.flatnonzero(np.append(keys[:1] >= 0, keys[1:] != keys[:-1]))

@@ -144,8 +144,10 @@ def _rules_by_host(rows: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
     name = F.concat("host", "path")
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
-    hosts = rows.select("host").distinct().withColumn("domain", F.explode(F.array_distinct(domains)))
-    fitting = skew_join(hosts, rules.select(F.col("host").alias("domain"), rule.alias("rule")), "domain")
+    domain = F.explode(F.array_distinct(domains)).alias("domain")
+    hosts = rows.select("host").distinct().select("host", domain)
+    by_domain = rules.select(F.col("host").alias("domain"), rule.alias("rule"))
+    fitting = skew_join(hosts, by_domain, "domain")
     return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))
 
 
@@ -185,7 +187,9 @@ def entropy(text: Column | str) -> Column:
         size = F.size(characters)
         numbers = F.sequence(F.lit(0), size)
         # In sorted order, the run of each character lies between two changes.
-        changes = F.filter(numbers, lambda n: ~F.get(characters, n).eqNullSafe(F.get(characters, n - 1)))
+        changes = F.filter(
+            numbers, lambda n: ~F.get(characters, n).eqNullSafe(F.get(characters, n - 1))
+        )
 
         def total(edges: Column) -> Column:
             shares = F.transform(edges, lambda edge, n: (F.get(edges, n + 1) - edge) / size)

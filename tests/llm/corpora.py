@@ -8,7 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 DOCUMENTS = pa.schema(
-    [("doc_id", "int64"), ("text", "string"), ("lang", "string"), ("source", "string"), ("n_chars", "int64")]
+    [
+        ("doc_id", "int64"),
+        ("text", "string"),
+        ("lang", "string"),
+        ("source", "string"),
+        ("n_chars", "int64"),
+    ]
 )
 LABELS = pa.schema([("doc_id", "int64"), ("quality", "int32"), ("toxic", "int32")])
 PAGES = pa.schema([("page_id", "int64"), ("url", "string"), ("html", "string")])
@@ -81,15 +87,21 @@ def write_odd_corpus(folder: Path) -> str:
     texts += [(doc_id, " ".join(prose(rng, 70))) for doc_id in (None, None, 3, 40, -7, 2**62)]
     texts += [texts[-1], texts[-6], texts[0], texts[1], (None, texts[45][1]), (None, None)]
     sources = ["north", "south", "east", None]
-    documents = [(n, text, None, rng.choice(sources), text and len(text) or None) for n, text in texts]
-    labels = [(n, int("|" not in (text or "")), None) for n, text in texts] + [(9, None, 1), (-1, 1, 0)]
+    documents = [
+        (n, text, None, rng.choice(sources), text and len(text) or None) for n, text in texts
+    ]
+    labels = [(n, int("|" not in (text or "")), None) for n, text in texts] + [
+        (9, None, 1), (-1, 1, 0)
+    ]
     pages = [(n or None, url, None) for n, url in enumerate(ODD_URLS)] * 2
     pages += [(50 + n, f"http://my-casino-{n}.example.org/en/", "") for n in range(3)]
     return write_corpus(folder, documents, labels, pages)
 
 
 def write_corpus(folder: Path, documents=(), labels=(), pages=()) -> str:
-    tables = {"documents": (documents, DOCUMENTS), "labels": (labels, LABELS), "pages": (pages, PAGES)}
+    tables = {
+        "documents": (documents, DOCUMENTS), "labels": (labels, LABELS), "pages": (pages, PAGES)
+    }
     for name, (rows, schema) in tables.items():
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         (folder / f"{name}.parquet").mkdir()
@@ -101,5 +113,7 @@ def write_corpus(folder: Path, documents=(), labels=(), pages=()) -> str:
 
 def documents(spark, texts, **columns):
     """The texts as documents numbered from 0."""
-    table = {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
+    table = {
+        "doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())
+    }
     return spark.createDataFrame(pa.table(table | columns)).repartition(3)

@@ -37,7 +37,9 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, corpus, texts, vocabu
     encode, expected = library_encoding(vocabulary).encode_ordinary, []
     for doc_id, text in texts:
         ids = encode(text or "")
-        digests = (hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), text or ""))
+        digests = (
+            hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), text or "")
+        )
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(byte_pair_round_trip(spark, corpus), expected)
 
@@ -73,7 +75,9 @@ def test_the_replay_equals_tiktoken_for_any_order_of_ranks(tokens, words):
     tokens = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
     replayed = MergeReplay(pa.array(words, pa.binary()), vocabulary).run()
-    assert replayed.to_pylist() == list(map(library_encoding(vocabulary, ".+").encode_ordinary, words))
+    assert replayed.to_pylist() == list(
+        map(library_encoding(vocabulary, ".+").encode_ordinary, words)
+    )
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):

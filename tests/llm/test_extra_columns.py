@@ -58,7 +58,9 @@ def test_columns_with_clashing_names(spark, operator):
     texts = [text, f"{text}\n0123456789abcdef", "Released under the MIT License."]
     docs = documents(spark, texts, source=["s"] * 3, url=["http://example.net/"] * 3)
     plain = operator(docs).toArrow()
-    extra = [name for name in dict.fromkeys(CLASHING + plain.column_names) if name not in docs.columns]
+    extra = [
+        name for name in dict.fromkeys(CLASHING + plain.column_names) if name not in docs.columns
+    ]
     extra.append("with.dot")
     result = operator(docs.withColumns({name: F.lit(name) for name in extra})).toArrow()
 

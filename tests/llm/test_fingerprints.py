@@ -22,7 +22,9 @@ def test_first_signatures_are_equal_exactly_when_lexicon_terms_are(spark, corpus
     rows = fingerprint_documents(docs, lexicon, ["doc_id", "text"]).collect()
     assert lexicon.size == len(band)
     assert bag(row[:2] for row in rows) == bag(texts)
-    pairs = {(frozenset(terms[row.text] & band) or row.text or "", row.fingerprint[0]) for row in rows}
+    pairs = {
+        (frozenset(terms[row.text] & band) or row.text or "", row.fingerprint[0]) for row in rows
+    }
     assert len(pairs) == len({held for held, _ in pairs}) == len({first for _, first in pairs})
 
 
@@ -30,18 +32,26 @@ def test_likeness_falls_as_edits_grow(spark):
     rng = random.Random(2)
     originals = [prose(rng, size) for size in [100, 400, 3000] * 10]
     shares = [0, 0.01, 0.1, 0.5]
-    versions = [[with_edits(rng, words, int(len(words) * s)) for s in shares] for words in originals]
+    versions = [
+        [with_edits(rng, words, int(len(words) * s)) for s in shares] for words in originals
+    ]
     docs = documents(spark, [" ".join(words) for own in versions for words in own])
     rows = fingerprint_documents(docs, build_lexicon(docs, 1, 9)).orderBy("doc_id").collect()
 
     steps = range(len(shares) + 1)
-    pairs = [(n, rows[at].fingerprint, rows[at + n].fingerprint) for at in range(0, 116, 4) for n in steps]
+    pairs = [
+        (n, rows[at].fingerprint, rows[at + n].fingerprint)
+        for at in range(0, 116, 4)
+        for n in steps
+    ]
     compared = spark.createDataFrame(pairs, "step int, one array<bigint>, other array<bigint>")
     means = dict(compared.groupBy("step").agg(F.avg(likeness("one", "other"))).collect())
     assert means[0] == 1 > means[1] > 0.8 > means[2] > means[3] > 0.1 > 0.03 > means[4]
 
 
-def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, odd_corpus, as_if_large, monkeypatch):
+def test_a_lexicon_too_large_to_broadcast_gives_the_same(
+    spark, odd_corpus, as_if_large, monkeypatch
+):
     docs = read_corpus(spark, odd_corpus)
     lexicon = build_lexicon(docs)
     sent = fingerprint_documents(docs, lexicon)

@@ -17,14 +17,17 @@ NOTICES = {
 
 
 def scanned(spark, texts, more=None):
-    return [tuple(row)[1:] for row in scan_licenses(documents(spark, texts), more).sort("doc_id").collect()]
+    return [
+        tuple(row)[1:]
+        for row in scan_licenses(documents(spark, texts), more).sort("doc_id").collect()
+    ]
 
 
 def test_every_notice_in_the_corpus_is_found_and_nothing_else(spark, corpus, texts):
-    expected = [
-        (doc_id, ",".join(sorted({NOTICES[line] for line in (text or "").split("\n") if line in NOTICES})))
-        for doc_id, text in texts
-    ]
+    expected = []
+    for doc_id, text in texts:
+        stated = {NOTICES[line] for line in (text or "").split("\n") if line in NOTICES}
+        expected.append((doc_id, ",".join(sorted(stated))))
     assert_same_rows(license_scan(spark, corpus).select("doc_id", "licenses"), expected)
 
 
@@ -33,7 +36,7 @@ def test_case_layout_copyright_lines_and_spelling_make_no_difference(spark):
     # The copyright holders are made up.
     variants = [
         MIT.upper(),
-        f"MIT Licence\r\n\r\nCopyright (c) 2031 Quill & Daughters\r\nAll rights reserved.\r\n{body}",
+        f"MIT Licence\r\n\r\nCopyright (c) 2031 Quill Ltd\r\nAll rights reserved.\r\n{body}",
         "© Someone Else\n" + textwrap.indent(textwrap.fill(body, 30), " * "),
         body.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace('"', "”"),
         body.replace(" and ", " & "),
@@ -42,7 +45,12 @@ def test_case_layout_copyright_lines_and_spelling_make_no_difference(spark):
 
 
 def test_a_changed_or_negated_text_is_not_the_licence(spark):
-    changed = [MIT.replace("free of charge", "for a fee"), "Not released under the MIT License.", "...", None]
+    changed = [
+        MIT.replace("free of charge", "for a fee"),
+        "Not released under the MIT License.",
+        "...",
+        None,
+    ]
     assert scanned(spark, changed) == [([], None, None)] * len(changed)
 
 

@@ -30,7 +30,9 @@ def fewest_bins(sizes, capacity):
     def best(left, loads):
         if not left:
             return len(loads)
-        options = {(*loads[:n], load + left[0], *loads[n + 1 :]) for n, load in enumerate((*loads, 0))}
+        options = {
+            (*loads[:n], load + left[0], *loads[n + 1 :]) for n, load in enumerate((*loads, 0))
+        }
         return min(best(left[1:], tuple(sorted(o))) for o in options if max(o) <= capacity)
 
     return best(tuple(sorted(sizes, reverse=True)), ())
@@ -61,7 +63,9 @@ def test_sequences_hold_the_ids_of_any_kind_of_tokenizer(spark, tmp_path):
     path = tmp_path / "tokenizer.json"
     path.write_text(json.dumps(definition))
     texts = ["one,two;three four.five " * n for n in range(8)]
-    pieces = [ids for text in texts for _, ids in pieces_of(Tokenizer.from_file(str(path)), text, 16)]
+    pieces = [
+        ids for text in texts for _, ids in pieces_of(Tokenizer.from_file(str(path)), text, 16)
+    ]
 
     found = []
     packed = pack_pieces(cut_pieces(documents(spark, texts), str(path), 16), 16)

@@ -15,10 +15,13 @@ def base_result(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)})
+    repeated = len(
+        {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
+    copied_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, copied_lines, repeated, failed
 
 
 def test_counts_equal_plain_counting_and_both_verdicts_decide(spark, corpus, texts):
@@ -30,7 +33,9 @@ def test_counts_equal_plain_counting_and_both_verdicts_decide(spark, corpus, tex
 
 
 def test_held_out_documents_are_judged_well_with_calibrated_probabilities(spark):
-    docs, labels = (read_corpus(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_corpus(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels")
+    )
     is_tested = F.xxhash64(F.lit("split"), "text") % 3 == 0
     model = train_quality_model(docs.where(~is_tested), labels)
     judged = judge_quality(docs.where(is_tested).join(labels, "doc_id"), model)

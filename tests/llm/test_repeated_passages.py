@@ -55,7 +55,10 @@ def test_the_layout_of_what_stays_is_kept(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.dictionaries(st.text("abc", min_size=1, max_size=25), st.booleans(), min_size=1), st.integers(2, 7))
+@given(
+    st.dictionaries(st.text("abc", min_size=1, max_size=25), st.booleans(), min_size=1),
+    st.integers(2, 7),
+)
 def test_factors_cover_exactly_the_repeated_windows(passages, width):
     texts = [" ".join(letters) for letters in passages]
     block = ReferenceBlock(Words(pa.array(texts)), np.array(list(passages.values())))

@@ -8,8 +8,12 @@ from shopwarden.llm.secret_scan import find_secrets, redact_secrets, secret_scan
 from tests.llm.corpora import documents, write_corpus
 from tests.support import assert_same_rows
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PATTERNS = [
+    ("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+]
 BASE_COLUMNS = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256"]
 
 
@@ -31,7 +35,9 @@ def test_base_spans_equal_a_plain_search(spark, corpus, texts):
 
 def test_spans_are_right_in_any_jumble_of_fragments(spark, tmp_path):
     rng = random.Random(3)
-    fragments = ["token", "API_KEY", "PassWd", "ſecret", "secret", "=", ": ", '"', "'", " ", "\n", "😀"]
+    fragments = [
+        "token", "API_KEY", "PassWd", "ſecret", "secret", "=", ": ", '"', "'", " ", "\n", "😀"
+    ]
     fragments += ["AKIA", "Q7Q7Q7Q", "0123abcd", "f", "token=", "é", "x.y-z"]
     texts = ["".join(rng.choices(fragments, k=size)) for size in [*range(200), 60_000]]
     folder = write_corpus(tmp_path, [(n, text, None, "s", 0) for n, text in enumerate(texts)])

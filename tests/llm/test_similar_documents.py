@@ -28,7 +28,9 @@ def compare_all(texts, width, percent):
     links = []
     for row, own in enumerate(sets):
         shared = Counter(other for shingle in own for other in holders[shingle] if other != row)
-        links.append([o for o, n in shared.items() if 100 * n >= percent * (len(own) + len(sets[o]) - n)])
+        links.append(
+            [o for o, n in shared.items() if 100 * n >= percent * (len(own) + len(sets[o]) - n)]
+        )
     for row, (doc_id, _) in enumerate(texts):
         reached = [row]
         for node in reached:
@@ -56,9 +58,17 @@ def test_sliced_groups_and_chains_keep_every_link(spark, as_if_large, width, per
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     eight, nine = "a b c d e f g h", "a b c d e f g h i"
-    rows = [(5, nine, "x"), (2, eight, "y"), (2, eight, "y"), (None, nine, "z"), (7, "a b c d e f g", "")]
+    rows = [
+        (5, nine, "x"),
+        (2, eight, "y"),
+        (2, eight, "y"),
+        (None, nine, "z"),
+        (7, "a b c d e f g", ""),
+    ]
     rows += [(8, None, "x"), (8, None, "x"), (9, " ", "x")]
-    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    kept = drop_near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")
+    )
     assert_same_rows(kept, [rows[1], *rows[4:]])
 
 
@@ -73,6 +83,8 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
 )
 def test_the_search_finds_the_sets_with_enough_overlap(sets, query, needed, start, stop, mu):
     among = range(min(start, stop, len(sets)), min(stop, len(sets)))
-    index = InvertedLists(np.concatenate([list(s) for s in sets]), np.array(list(map(len, sets))), mu)
+    index = InvertedLists(
+        np.concatenate([list(s) for s in sets]), np.array(list(map(len, sets))), mu
+    )
     found = dict(zip(*index.search(np.array(sorted(query)), needed, among)))
     assert found == {n: len(sets[n] & query) for n in among if len(sets[n] & query) >= needed}

@@ -59,7 +59,9 @@ def test_generated_hosts_and_tracking_links_are_learned_from_their_spelling(spar
         parameters = "&".join(f"{name}=1" for name in prose(rng, rng.randint(5, 9)))
         rows.append((f"http://{host}.example/{path}" + rng.choice(["", "?page=2"]), False))
         rows.append((f"http://{rng.getrandbits(48):x}.example/{path}", True))
-        rows.append((rng.choice([f"http://{host}.example/?{parameters}", f"http://{host}.invalid/"]), True))
+        rows.append(
+            (rng.choice([f"http://{host}.example/?{parameters}", f"http://{host}.invalid/"]), True)
+        )
     accuracy = held_out_accuracy(spark, spark.createDataFrame(rows, "url string, blocked boolean"))
     assert accuracy[True] > 0.95 and accuracy[False] > 0.95
 
@@ -74,4 +76,6 @@ def test_labels_that_are_all_alike_decide_and_a_block_wins_a_tie(spark):
 
 def test_entropy_is_in_bits_per_character(spark):
     texts = spark.createDataFrame([("",), ("aaa",), ("a😀a😀",), ("abca",)], "text string")
-    assert [row[0] for row in texts.select(entropy("text")).collect()] == pytest.approx([0, 0, 1, 1.5])
+    assert [
+        row[0] for row in texts.select(entropy("text")).collect()
+    ] == pytest.approx([0, 0, 1, 1.5])
