@@ -38,6 +38,11 @@ class WordLists:
         lines = read_dataset(spark, data_dir, "lexicon_lines")
         return cls(lambda name: lines.where(F.col("file_name") == name))
 
+    @staticmethod
+    def from_table(terms: DataFrame) -> "WordLists":
+        """The lists as `load_terms` stored them for all jobs to share."""
+        return _StoredLists(lambda name: terms.where(F.col("file_name") == name))
+
     def plain(self) -> DataFrame:
         """One `term` per line, lowercased. Single characters would hit too much and are skipped."""
         line = strip("raw_line")
@@ -93,6 +98,23 @@ class WordLists:
         return keywords.where(F.col("term") != "")
 
 
+class _StoredLists(WordLists):
+    """Lists whose rows are already distinct terms with their tiers."""
+
+    def plain(self) -> DataFrame:
+        return self._lines_of("plain").select("term")
+
+    def delimited(self) -> DataFrame:
+        return self._lines_of("delimited").select("term")
+
+    def tiered(self) -> DataFrame:
+        return self._lines_of("delimited").select("term", "tier")
+
+    def graded_lines(self) -> DataFrame:
+        line_id = F.col("list_position").alias("line_id")
+        return self._lines_of("graded").select(line_id, "term", "label", "tier")
+
+
 def terms_by_tier(spark: SparkSession, tiers: Mapping[str, Sequence[str]]) -> DataFrame:
     """A word list given in code. A term listed twice takes the more serious tier."""
     tier_of = {term: tier for tier in sorted(tiers, reverse=True) for term in tiers[tier] if term}

@@ -4,22 +4,21 @@ A term hits if it is a literal substring: there are no word boundaries or wildca
 overlapping terms all hit, and each counts once however often it occurs.
 """
 
+from collections.abc import Callable, Iterator
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from shopwarden.functions.text import as_column, comma_joined, grams
-from shopwarden.operators.joins import skew_join
+from shopwarden.functions.text import as_column, comma_joined
 from shopwarden.operators.parsing import with_column_once
 
 MASK = "***"
-# Up to this many terms, one substring search per term beats a trip to Python.
-MAX_SEARCHED_TERMS = 12
-# A word list is sent to every executor only within both of these bounds.
-MAX_SHIPPED_TERMS = 100_000
-MAX_SHIPPED_TERM_BYTES = 1024
+# An automaton takes up some tens of times the bytes of its terms.
+MAX_SHARD_BYTES = 4 << 20
 
 
 class Matcher:
@@ -28,86 +27,59 @@ class Matcher:
     `terms` has one row per distinct, non-empty `term`; its other columns come along with each hit.
     With `ignore_case`, the text is lowercased and the terms are expected to be.
 
-    A short list becomes plain substring searches. A longer one becomes an automaton (Aho and
-    Corasick, 1975) that reads each text once. Neither shuffles, and both work on streams. A list
-    too large to send to every executor is joined with the texts instead.
+    The terms become an automaton (Aho and Corasick, 1975) that reads each text once, without a
+    shuffle and on streams too. A list is cut into shards of at most `max_shard_bytes`, or of one
+    longer term. Each is fetched and shipped by itself and gets its own pass over the texts.
     """
 
     def __init__(
-        self, terms: DataFrame, ignore_case: bool = False, max_shipped: int = MAX_SHIPPED_TERMS
+        self, terms: DataFrame, ignore_case: bool = False, max_shard_bytes: int = MAX_SHARD_BYTES
     ):
         self.terms = terms.select("term", *(name for name in terms.columns if name != "term"))
         self.ignore_case = ignore_case
-        self._hits_type = ArrayType(self.terms.schema).simpleString()
-        self._shipped = self._fetch_within(max_shipped)
+        self._scans = [self._scan(shard) for shard in self._shards(max_shard_bytes)]
 
     def with_hits(self, rows: DataFrame, text: Column | str, name: str = "hits") -> DataFrame:
         """Add the rows of `terms` that hit, as an array in term order; empty for null text."""
-        searched = rows.withColumn("_text", F.lower(text) if self.ignore_case else as_column(text))
-        if self._shipped is None:
-            found = self._join(searched, name)
-        elif len(self._shipped) <= MAX_SEARCHED_TERMS:
-            found = with_column_once(searched, name, self._search(F.col("_text")))
-        else:
-            found = with_column_once(searched, name, self._scan(F.col("_text")))
-        return found.drop("_text")
-
-    def _fetch_within(self, limit: int) -> pa.StructArray | None:
+        searched = F.lower(text) if self.ignore_case else as_column(text)
+        first, *others = self._scans
+        found = with_column_once(rows, name, first(searched))
+        for scan in others:
+            found = with_column_once(found, name, F.sort_array(F.concat(name, scan(searched))))
+        return found
+
+    def _shards(self, max_bytes: int) -> Iterator[list[dict]]:
         entry = F.struct(*self.terms.columns)
-        small = F.when(F.octet_length(F.to_json(entry)) <= MAX_SHIPPED_TERM_BYTES, entry)
-        entries = self.terms.select(small.alias("entry")).limit(limit + 1).toArrow()["entry"]
-        if len(entries) > limit or entries.null_count:
-            return None
-        return entries.combine_chunks().sort(by="term")
-
-    def _search(self, text: Column) -> Column:
-        listed = F.array(*map(_literal, self._shipped.to_pylist())).cast(self._hits_type)
-        return F.filter(listed, lambda entry: F.contains(text, entry["term"]))
-
-    def _scan(self, text: Column) -> Column:
-        entries = self._shipped
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for index, term in enumerate(entries.field("term").to_pylist()):
-            automaton.add_word(term, index)
-        automaton.make_automaton()
-
-        @F.arrow_udf(self._hits_type)
-        def listed_terms(texts: pa.Array) -> pa.Array:
-            found, ends = [], [0]
-            for value in texts.to_numpy(zero_copy_only=False):
-                if value:
-                    found += sorted({index for _, index in automaton.iter(value)})
-                ends.append(len(found))
-            return pa.ListArray.from_arrays(ends, entries.take(pa.array(found, pa.int32())))
-
-        return listed_terms(text)
-
-    def _join(self, searched: DataFrame, name: str) -> DataFrame:
-        """Equi-join the terms with the texts' substrings of the lengths that terms have."""
-        lengths = self.terms.agg(F.collect_set(F.length("term"))).first()[0]
-        keyed = searched.withColumn("_digest", F.sha2("_text", 256))
-        pieces = (
-            keyed.select("_digest", "_text")
-            .distinct()
-            .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-            .select(
-                "_digest",
-                F.explode(F.array_distinct(grams("_text", F.col("length")))).alias("term"),
-            )
-        )
-        found = (
-            skew_join(pieces, self.terms, "term")
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(F.struct(*self.terms.columns))).alias(name))
-        )
-        hits = F.coalesce(name, F.array().cast(self._hits_type))
-        return skew_join(keyed, found, "_digest", how="left").withColumn(name, hits).drop("_digest")
-
-
-def _literal(value) -> Column:
-    if isinstance(value, dict):
-        return F.struct(*(_literal(item).alias(name) for name, item in value.items()))
-    return F.lit(value)
+        shard, filled = [], 0
+        for row, size in self.terms.select(
+            entry, F.octet_length(F.to_json(entry))
+        ).toLocalIterator():
+            if shard and filled + size > max_bytes:
+                yield shard
+                shard, filled = [], 0
+            shard.append(row.asDict(recursive=True))
+            filled += size
+        yield shard
+
+    def _scan(self, shard: list[dict]) -> Callable[[Column], Column]:
+        listed = pa.array(shard, to_arrow_type(self.terms.schema)).sort(by="term")
+        shipped = self.terms.sparkSession.sparkContext.broadcast(listed)
+
+        @F.arrow_udf(ArrayType(self.terms.schema).simpleString())
+        def listed_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            entries, automaton = shipped.value, ahocorasick.Automaton(ahocorasick.STORE_INTS)
+            for index, term in enumerate(entries.field("term").to_pylist()):
+                automaton.add_word(term, index)
+            automaton.make_automaton()
+            for texts in batches:
+                found, ends = [], [0]
+                for value in texts.to_numpy(zero_copy_only=False):
+                    if value and automaton:
+                        found += sorted({index for _, index in automaton.iter(value)})
+                    ends.append(len(found))
+                yield pa.ListArray.from_arrays(ends, entries.take(pa.array(found, pa.int32())))
+
+        return listed_terms
 
 
 def any_hit(hits: str = "hits") -> Column:

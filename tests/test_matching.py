@@ -4,13 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shopwarden.operators.lexicons import WordLists, terms_by_tier
-from shopwarden.operators.matching import (
-    MAX_SEARCHED_TERMS,
-    MAX_SHIPPED_TERM_BYTES,
-    Matcher,
-    hit_terms,
-    masked,
-)
+from shopwarden.operators.matching import Matcher, hit_terms, masked
 from shopwarden.operators.violations import with_grade
 from shopwarden.plans.lexicons import TERMS, load_terms
 from tests.support import assert_same_rows, executed_plan
@@ -19,15 +13,9 @@ LETTERS = "ab*.\\\n好😀ｚ"
 
 
 @pytest.mark.parametrize(
-    ("term_count", "max_shipped", "operator"),
-    [
-        (0, 10, "Project"),
-        (MAX_SEARCHED_TERMS, 1000, "Contains"),
-        (200, 1000, "ArrowEvalPython"),
-        (200, 10, "Join"),
-    ],
+    ("term_count", "shard_bytes"), [(0, 10), (12, 9000), (200, 9000), (200, 900)]
 )
-def test_every_strategy_finds_and_masks_all_substrings(spark, term_count, max_shipped, operator):
+def test_all_substrings_are_found_and_masked_without_a_shuffle(spark, term_count, shard_bytes):
     draw = random.Random(term_count)
     drawn = ("".join(draw.choices(LETTERS, k=draw.randint(1, 4))) for _ in range(term_count))
     terms = sorted(set(drawn))
@@ -35,7 +23,7 @@ def test_every_strategy_finds_and_masks_all_substrings(spark, term_count, max_sh
     listed = spark.createDataFrame([(t, len(t)) for t in terms], "term string, size int")
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
 
-    found = Matcher(listed, max_shipped=max_shipped).with_hits(rows, "text")
+    found = Matcher(listed, max_shard_bytes=shard_bytes).with_hits(rows, "text")
 
     def expected(text):
         hits, shown = [term for term in terms if term in (text or "")], text
@@ -44,14 +32,16 @@ def test_every_strategy_finds_and_masks_all_substrings(spark, term_count, max_sh
         return text, [(term, len(term)) for term in hits], shown
 
     assert_same_rows(found.select("text", "hits", masked("text")), map(expected, texts))
-    assert operator in executed_plan(found)
+    plan = executed_plan(found)
+    assert "Exchange" not in plan and (plan.count("ArrowEvalPython") > 1) == (shard_bytes == 900)
 
 
-def test_a_term_too_long_to_ship_is_joined_rather_than_lost(spark):
-    term = "ab" * MAX_SHIPPED_TERM_BYTES
+def test_a_very_long_term_changes_nothing_about_the_search(spark):
+    term = "ab" * 1024
     rows = spark.createDataFrame([(f"x{term.upper()}",), ("AB",)], "text string")
     found = Matcher(terms_by_tier(spark, {"p0": [term]}), ignore_case=True).with_hits(rows, "text")
     assert_same_rows(found.select(hit_terms()), [([term],), ([],)])
+    assert "Exchange" not in executed_plan(found)
 
 
 def test_levels_follow_the_counts_per_tier(spark):
@@ -85,6 +75,10 @@ def test_word_lists_are_read_from_text_files_in_line_order(spark, tmp_path, ware
         ("graded", "ab", "p2", "p0", 2),
     ]
     assert_same_rows(warehouse.folder_table(TERMS).read(), expected)
+    shared = WordLists.from_table(warehouse.folder_table(TERMS).read())
+    assert_same_rows(shared.plain(), [("blorp",)])
+    assert_same_rows(shared.tiered(), [row[1:3] for row in expected[1:5]])
+    assert_same_rows(shared.graded(), [("quux", "P1", "p1", 1), ("ab", "p0", "p2", 2)])
 
 
 def test_a_missing_word_list_is_an_error(spark, tmp_path):
