@@ -4,7 +4,6 @@ Progress is written to shared storage as they go, which keeps plans short and me
 executor costs a few steps at most. Hubs are reduced by aggregation or split by `skew_join`.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.numbers import or_zero
 from shopwarden.operators.joins import skew_join
-from shopwarden.sources.scratch import cached, materialize, materialize_measuring, scratch_table
+from shopwarden.sources.scratch import cached, materialize_measuring, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -84,81 +83,69 @@ def _contraction(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def nearest_sources(
-    memberships: DataFrame,
-    sources: DataFrame,
-    steps_per_split: int = 10,
-    max_piece_size: int = 100_000,
-) -> DataFrame:
-    """Breadth-first search from all `sources` (`node`) at once.
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """Shortest paths from all `sources` (`node`) at once.
 
     Nodes are one hop apart if `memberships` (`node`, `hub`) has them on the same hub. The search
     goes through the hub, so a hub's members are never paired. Each reachable `node` gets its
     `hops` and the least `source` at that distance.
 
-    Each hop is a pair of joins, which would make a long chain very slow. So every `steps_per_split`
-    hops, the unvisited rest is split into connected pieces, and those of up to `max_piece_size`
-    memberships are searched to their end, each in one task.
+    In each step, the nodes that have just got nearer pass that on: to their neighbours, and along
+    chains by jumps of 2, 4, 8 and more hops, of which one length is added per step. A chain thus
+    takes a logarithmic number of steps, and no graph takes more than one per hop.
     """
+    hops, route = F.col("hops"), F.struct("hops", "source")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    frontier, waiting = scratch_table(start.distinct())
-    levels, finished = [frontier], []
-    while waiting:
-        if len(levels) % (steps_per_split + 1) == 0:
-            visited = _union(levels[:-1]).select("node")
-            rest = skew_join(memberships, visited, "node", how="left_anti")
-            found, memberships = _search_small_pieces(rest, frontier, max_piece_size)
-            finished.append(found)
+    best = frontier = scratch_table(start.distinct()).rows
+    jumps = chain_links = scratch_table(_chain_links(memberships))
+    shortcuts, length = [], 1
+    while not frontier.isEmpty():
         hubs = skew_join(memberships, frontier, "node").groupBy("hub")
-        reached = skew_join(memberships, hubs.agg(F.min("source").alias("source")), "hub")
-        candidates = reached.select("node", F.lit(len(levels)).alias("hops"), "source")
-        # A neighbour of the frontier is new unless it is in one of the last two levels.
-        nearest = (
-            _union([*levels[-2:], candidates])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        )
-        frontier, waiting = scratch_table(nearest.where(F.col("hops") == len(levels)))
-        levels.append(frontier)
-    return _union(levels + finished)
-
-
-def _search_small_pieces(
-    memberships: DataFrame, frontier: DataFrame, max_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """What lies beyond the frontier in small pieces, and the memberships of the large pieces."""
-
-    def search(piece: pa.Table) -> pa.Table:
-        hubs_of, nodes_of, level = defaultdict(list), defaultdict(list), {}
-        for row in piece.to_pylist():
-            hubs_of[row["node"]].append(row["hub"])
-            nodes_of[row["hub"]].append(row["node"])
-            if row["hops"] is not None:
-                level[row["node"]] = row
-        # Starting from the least source keeps every later level in that order too.
-        queue, seen = sorted(level.values(), key=lambda row: row["source"]), set(level)
-        for row in queue:
-            for hub in hubs_of[row["node"]]:
-                new = set(nodes_of.pop(hub, ())) - seen
-                seen |= new
-                queue += [{**row, "node": node, "hops": row["hops"] + 1} for node in new]
-        found = pa.Table.from_pylist(queue[len(level) :], piece.schema)
-        return found.select(["node", "hops", "source"])
-
-    leaders = memberships.groupBy("hub").agg(F.min("node").alias("leader"))
-    memberships = scratch_table(skew_join(memberships, leaders, "hub")).rows
-    components = connected_components(memberships.select("node", "leader").toDF("a", "b"))
-    nodes = components.join(frontier, "node", "left")
-    labelled = materialize(skew_join(memberships.drop("leader"), nodes, "node"))
-    reachable = (
-        labelled.groupBy("component")
-        .agg(F.count("*").alias("size"), F.count("hops").alias("starts"))
-        .where("starts > 0")
+        reached = hubs.agg(F.min(route).alias("route")).select("hub", "route.*")
+        neighbours = skew_join(memberships, reached, "hub")
+        offers = neighbours.select("node", (hops + 1).alias("hops"), "source")
+        # Jumps around a ring never run out, but none needs to be longer than all chains together.
+        if jumps.size and length < chain_links.size:
+            jumps, length = scratch_table(_doubled(jumps.rows)), 2 * length
+            shortcuts.append(jumps.rows.select("node", "end", F.lit(length).alias("length")))
+        if shortcuts:
+            landed = _union(shortcuts).join(frontier, "node")
+            offers = offers.union(landed.select("end", hops + F.col("length"), "source"))
+
+        known = best.select("node", "hops", "source", F.lit(False).alias("is_new"))
+        least = F.min(F.struct("hops", "source", "is_new")).alias("least")
+        nearest = known.union(offers.withColumn("is_new", F.lit(True))).groupBy("node").agg(least)
+        best = scratch_table(nearest.select("node", "least.*")).rows
+        frontier = best.where("is_new").drop("is_new")
+    return best.drop("is_new")
+
+
+def _chain_links(memberships: DataFrame) -> DataFrame:
+    """Jumps of one hop: from a `node`, by way of `first`, to an `end` with only one way `onward`.
+
+    They cross the hubs that join just two nodes, not counting those that are on no other hub.
+    """
+    passing = memberships.groupBy("node").count().where("count > 1").select("node")
+    pairs = (
+        skew_join(memberships, passing, "node", how="left_semi")
+        .groupBy("hub")
+        .agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members"))
+        .where("members = 2")
+    )
+    links = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "end")).distinct()
+    sides = links.groupBy("end").agg(
+        F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("links")
     )
-    pieces = skew_join(labelled, reachable, "component")
-    small = pieces.where(F.col("size") <= max_size).groupBy("component")
-    large = scratch_table(pieces.where(F.col("size") > max_size).select("node", "hub")).rows
-    return small.applyInArrow(search, frontier.schema), large
+    onward = F.when(F.col("node") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("onward")
+    linked = skew_join(links, sides.where("links = 2"), "end", how="left")
+    return linked.select("node", F.col("end").alias("first"), "end", onward)
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Each jump, followed by the one that carries on from its end."""
+    following = jumps.toDF("end", "onward", "far_end", "far_onward")
+    joined = jumps.join(following, ["end", "onward"])
+    return joined.select("node", "first", "far_end", "far_onward").toDF(*jumps.columns)
 
 
 def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:

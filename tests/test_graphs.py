@@ -38,18 +38,17 @@ def test_components_of_a_long_chain_and_a_hub_when_tasks_see_few_edges(spark, as
     assert_same_rows(members.select("nodes"), zip([sorted(nodes), list(range(2000, 2100)), [3000]]))
 
 
-@pytest.mark.parametrize(("steps_per_split", "max_piece_size"), [(1, 10_000), (2, 24)])
-def test_nearest_sources_in_small_and_large_pieces(spark, steps_per_split, max_piece_size):
+def test_nearest_sources_in_tangles_chains_and_rings(spark, as_if_large):
     draw = random.Random(1)
     tangle = {(draw.randrange(60), f"hub {draw.randrange(40)}") for _ in range(110)}
     chains = chain(range(100, 118)) + chain(range(200, 211)) + chain(range(300, 304))
-    memberships = sorted(tangle) + chains
-    sources = [3, 40, 100, 200, 210, 999]
+    rings = chain([*range(400, 413), 400]) + chain([*range(500, 505), 500])
+    branches = [(600, "link 105"), (117, "hub 7"), (207, "hub 8")]
+    memberships = sorted(tangle) + chains + rings + branches
+    sources = [3, 40, 100, 200, 210, 400, 999]
     found = nearest_sources(
         spark.createDataFrame(memberships, "node int, hub string"),
         spark.createDataFrame(zip(sources), "node int"),
-        steps_per_split,
-        max_piece_size,
     )
     assert_same_rows(found, search_by_hand(memberships, sources))
 
