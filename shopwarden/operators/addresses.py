@@ -11,9 +11,9 @@ from shopwarden.sources.folders import write_parquet
 from shopwarden.sources.scratch import scratch_folder
 
 LAST_ADDRESS = 2**32 - 1
-# Ranges are cut into aligned blocks of 2**bits addresses: /32, /24, /16 and /8 networks.
-BLOCK_BITS = (0, 8, 16, 24)
-_SIBLINGS = 256
+# Ranges are cut into aligned blocks of 2**bits addresses: /32, /28 and so on up to /4 networks.
+_STEP_BITS = 4
+BLOCK_BITS = range(0, 32, _STEP_BITS)
 MAX_BROADCAST_BYTES = 64 << 20
 # The size of a block in memory, without its province.
 _BLOCK_BYTES = 96
@@ -23,8 +23,8 @@ class AddressBook:
     """Finds the narrowest range around an address, ties going to the least `range_id`.
 
     Each range is stored as the few aligned blocks that tile it, and each block keeps only its best
-    range. An address lies in exactly one block of each size, so a lookup is four equi-joins on
-    unique keys. They can't multiply rows, however the ranges overlap. The blocks of a size are
+    range. An address lies in exactly one block of each size, so a lookup is one equi-join on a
+    unique key per size in use. They can't multiply rows, however the ranges overlap. The blocks are
     broadcast if they are measured to fit `MAX_BROADCAST_BYTES`, and shuffled otherwise.
     """
 
@@ -40,46 +40,50 @@ class AddressBook:
             (F.least("ip_to", F.lit(LAST_ADDRESS)) + 1).alias("end"),
             rank.alias("rank"),
         ).where(F.col("start") < F.col("end"))
+        tiles = clipped.withColumn("bits", F.explode(F.lit(list(BLOCK_BITS))))
         blocks = (
-            clipped.select(F.inline(F.concat(*map(_tiles, BLOCK_BITS))), "rank")
-            .groupBy("bits", "block")
+            tiles.select("bits", F.explode(_tiles()).alias("number"), "rank")
+            .groupBy("bits", _block(F.col("number"), F.col("bits")).alias("block"))
             .agg(F.min("rank").alias("rank"))
         )
         path = f"{scratch_folder(spark, 'addresses').path}/blocks"
-        size = or_zero(F.octet_length("rank.province")) + _BLOCK_BYTES
-        totals = {str(bits): F.sum(F.when(F.col("bits") == bits, size)) for bits in BLOCK_BITS}
-        sizes = write_parquet(blocks, path, "bits", **totals)
-        stored = spark.read.schema(blocks.schema).parquet(path)
-        self._blocks = {}
-        for bits in BLOCK_BITS:
-            of_size = stored.where(F.col("bits") == bits).select("block", "rank")
-            fits = (sizes[str(bits)] or 0) <= max_broadcast_bytes
-            self._blocks[bits] = F.broadcast(of_size) if fits else of_size
+        size = F.sum(or_zero(F.octet_length("rank.province")) + _BLOCK_BYTES)
+        used = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("bits")))
+        measured = write_parquet(blocks, path, size=or_zero(size), used=or_zero(used))
+        stored = spark.read.schema(blocks.schema).parquet(path).select("block", "rank")
+        self._blocks = F.broadcast(stored) if measured["size"] <= max_broadcast_bytes else stored
+        self._sizes = [bits for bits in BLOCK_BITS if measured["used"] >> bits & 1]
 
     def with_province(self, rows: DataFrame, address: Column) -> DataFrame:
         """Add the `province` of a dotted address, or `unknown`."""
-        located = rows.withColumn("_address", ipv4_number(address))
-        for bits, blocks in self._blocks.items():
-            probes = located.withColumn("_block", F.shiftright("_address", bits))
-            located = skew_join(probes, blocks.toDF("_block", f"_rank{bits}"), "_block", how="left")
-        best = F.least(*(f"_rank{bits}" for bits in BLOCK_BITS))
-        return located.select(*rows.columns, or_unknown(best["province"]).alias("province"))
+        nothing = F.lit(None).cast(self._blocks.schema["rank"].dataType)
+        located = rows.withColumns({"_address": ipv4_number(address), "_best": nothing})
+        for bits in self._sizes:
+            probes = located.withColumn("_block", _block(F.shiftright("_address", bits), bits))
+            found = skew_join(probes, self._blocks.toDF("_block", "_rank"), "_block", how="left")
+            located = found.withColumn("_best", F.least("_best", "_rank")).drop("_rank")
+        return located.select(*rows.columns, or_unknown(F.col("_best.province")).alias("province"))
 
 
-def _tiles(bits: int) -> Column:
-    """The blocks of one size within `[start, end)` that no larger block within it covers."""
+def _block(number: Column, bits: Column | int) -> Column:
+    """One key for a block's size and its number among the blocks of that size."""
+    return number * 32 + bits
 
-    def whole_blocks(size_bits: int) -> tuple[Column, Column]:
-        first = F.shiftright(F.col("start") + (2**size_bits - 1), size_bits)
-        return first, F.shiftright("end", size_bits)
+
+def _tiles() -> Column:
+    """The blocks of size `bits` within `[start, end)` that no larger block within it covers."""
+
+    def whole_blocks(bits: Column) -> tuple[Column, Column]:
+        first = -F.call_function("shiftright", -F.col("start"), bits)
+        return first, F.call_function("shiftright", F.col("end"), bits)
 
     def between(first: Column, end: Column) -> Column:
         return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
 
+    bits = F.col("bits")
     first, end = whole_blocks(bits)
-    covered_from, covered_to = (edge * _SIBLINGS for edge in whole_blocks(bits + 8))
-    blocks = F.when(
-        (covered_from < covered_to) & F.lit(bits != BLOCK_BITS[-1]),
+    covered_from, covered_to = (edge * 2**_STEP_BITS for edge in whole_blocks(bits + _STEP_BITS))
+    return F.when(
+        (covered_from < covered_to) & (bits != BLOCK_BITS[-1]),
         F.concat(between(first, covered_from), between(covered_to, end)),
     ).otherwise(between(first, end))
-    return F.transform(blocks, lambda n: F.struct(F.lit(bits).alias("bits"), n.alias("block")))

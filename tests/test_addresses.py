@@ -4,7 +4,8 @@ from ipaddress import IPv4Address
 import pytest
 from pyspark.sql import functions as F
 
-from shopwarden.operators.addresses import LAST_ADDRESS, AddressBook
+from shopwarden.operators.addresses import BLOCK_BITS, LAST_ADDRESS, AddressBook
+from shopwarden.sources.datasets import SCHEMAS
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -31,4 +32,14 @@ def test_the_narrowest_range_wins_at_every_edge(spark, as_if_large, room, join):
     located = book.with_province(addresses, F.col("ip"))
 
     assert_same_rows(located, expected)
-    assert executed_plan(located).count(join) == 4
+    assert executed_plan(located).count(join) == len(BLOCK_BITS)
+
+
+def test_only_the_block_sizes_in_use_are_joined(spark):
+    ranges = spark.createDataFrame(
+        [(1, 256, 1023, "here")], SCHEMAS["ip_ranges"].rpartition(",")[0]
+    )
+    addresses = spark.createDataFrame([("0.0.3.7",), ("0.0.4.0",)], "ip string")
+    located = AddressBook(ranges).with_province(addresses, F.col("ip"))
+    assert_same_rows(located.select("province"), [("here",), ("unknown",)])
+    assert executed_plan(located).count("Join") == 1
