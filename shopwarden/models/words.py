@@ -1,5 +1,6 @@
 """Cutting reviews into words without a dictionary, and finding the words that mark abuse."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,10 @@ from shopwarden.sources.scratch import materialize
 
 # Two neighbours belong together if either is predicted at least this often.
 MIN_BOND = 0.25
+# Chinese words have up to four ideographs. What holds together beyond that is a stock phrase.
+MAX_WORD_LENGTH = 4
+# The log odds of a word's length within such a phrase, against the commonest length.
+LENGTH_PRIOR = {1: -1.5, 2: 0.0, 3: -1.0}
 _IDEOGRAPH = r"\p{IsHan}"
 _SPACED_WORD = r"[\p{L}&&\P{IsHan}][\p{L}\p{M}&&\P{IsHan}]*+"
 # What can be put between the letters of a word without making it unreadable.
@@ -25,15 +30,16 @@ def with_words(rows: DataFrame, text: str, set_phrases: bool = False) -> DataFra
 
     Where Chinese words end is learned from the texts themselves. Inside a word, an ideograph
     follows from the two before it or from the two after it. Between words it follows from neither,
-    because many others occur there too. With `set_phrases`, the words of scripts that have spaces
+    because many others occur there too. A sentence that many repeat holds together like that too,
+    and is cut again. With `set_phrases`, it stays whole, and the words of scripts that have spaces
     are joined in the same way. Equal texts count once, so pasting one teaches nothing.
     """
     spaced = f"{_SPACED_WORD}(?: {_SPACED_WORD})*+" if set_phrases else _SPACED_WORD
     found = F.regexp_extract_all(F.lower(text), F.lit(f"{_IDEOGRAPH}+|{spaced}"), 0)
     runs = rows.withColumn("_text", F.xxhash64(text)).withColumn("run", F.explode(found))
     counted = materialize(runs.groupBy("run").agg(F.count_distinct("_text").alias("texts")))
-    cut = skew_join(runs, _cut_runs(counted), "run")
-    return cut.select(*rows.columns, F.explode("words").alias("word"))
+    cut = _cut_runs(counted) if set_phrases else _cut_phrases(materialize(_cut_runs(counted)))
+    return skew_join(runs, cut, "run").select(*rows.columns, F.explode("words").alias("word"))
 
 
 def propose_terms(reviews: DataFrame, lists: WordLists, min_confidence: float = 0.5) -> DataFrame:
@@ -143,6 +149,70 @@ def _cut_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def _cut_phrases(runs: DataFrame) -> DataFrame:
+    """Cut those of each `run`'s `words` again that are too long to be one.
+
+    Here each different word counts once, so that repetition is no evidence. A place is the more
+    likely a boundary, the more often the two ideographs around it occur without each other.
+    """
+    chinese = runs.select(F.explode("words").alias("word")).where(F.col("word").rlike(_IDEOGRAPH))
+    known = chinese.distinct().withColumn("digest", F.unhex(F.md5("word")))
+    parts = F.explode(F.concat(grams("word", 1), grams("word", 2))).alias("part")
+    counts = known.select(parts).groupBy("part").count()
+
+    phrases, pair = known.where(F.length("word") > MAX_WORD_LENGTH), F.col("pair")
+    # Looseness is log(count of left × count of right / count of pair²).
+    left, right = pair.substr(1, 1), pair.substr(2, 1)
+    terms = F.stack(F.lit(3), left, F.lit(1), right, F.lit(1), pair, F.lit(-2))
+    places = phrases.select("digest", F.posexplode(grams("word", 2)).alias("place", "pair"))
+    looseness = (
+        skew_join(places.select("digest", "place", terms.alias("part", "power")), counts, "part")
+        .groupBy("digest", "place")
+        .agg(F.round(F.sum(F.col("power") * F.log("count")), 6).alias("loose"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "loose")))["loose"].alias("loose"))
+    )
+    cut = _likeliest_words(F.col("word"), F.col("loose")).alias("cut")
+    cuts = phrases.join(looseness, "digest").select("word", cut)
+
+    digest = F.unhex(F.md5("run")).alias("digest")
+    recut = (
+        skew_join(runs.select(digest, F.explode("words").alias("word")), cuts, "word", how="left")
+        .groupBy("digest")
+        .agg(F.flatten(F.collect_list(F.coalesce("cut", F.array("word")))).alias("words"))
+    )
+    return runs.select("run", digest).join(recut, "digest").drop("digest")
+
+
+def _likeliest_words(phrase: Column, looseness: Column) -> Column:
+    """The cutting of a phrase that best combines loose places with likely word lengths."""
+
+    def cut(text: str, loose: list[float]) -> list[str]:
+        mean = sum(loose) / len(loose)
+        gain = [0, *(value - mean for value in loose), 0]
+        # For each prefix: the score of its best cutting, and where the last word of that starts.
+        best = [(0.0, 0)]
+        for end in range(1, len(text) + 1):
+            options = []
+            for start in range(max(end - max(LENGTH_PRIOR), 0), end):
+                # Other things being equal, a word of unusual length lies inside the phrase.
+                weight = 1.1 if start == 0 or end == len(text) else 1
+                prior = weight * LENGTH_PRIOR[end - start]
+                options.append((best[start][0] + prior + gain[end], start))
+            best.append(max(options))
+        words, end = [], len(text)
+        while end:
+            words.append(text[best[end][1] : end])
+            end = best[end][1]
+        return words[::-1]
+
+    @F.arrow_udf("array<string>")
+    def words(phrases: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array(map(cut, phrases.to_pylist(), places.to_pylist()), pa.list_(pa.string()))
+
+    return words(phrase, looseness)
+
+
 def _disguises(judged: DataFrame, known: DataFrame) -> DataFrame:
     """Each stretch of the `rest` of a text that, without its fillers, spells a listed term."""
     bare = (

@@ -121,6 +121,17 @@ def test_words_are_learned_from_the_reviews(spark, tmp_path):
     assert_same_rows(counts, [(MIDNIGHT.date(), *row) for row in expected])
 
 
+def test_sentences_that_everybody_repeats_are_cut_into_words_too(spark, tmp_path):
+    sentences = ("本来想买另一个颜色", "下次还会再来光顾", "朋友推荐过来购买")
+    reviews = [
+        {"review_id": n, "ai_review": f"{sentences[n % 3]}，{n}", "posted_at": MIDNIGHT}
+        for n in range(900)
+    ]
+    counts = review_word_counts(spark, write_shop(tmp_path, order_reviews=reviews)).collect()
+    assert {"本来", "颜色", "下次", "光顾", "朋友", "推荐", "购买"} <= {row.word for row in counts}
+    assert sum(len(row.word) * row.occurrences for row in counts) == 300 * len("".join(sentences))
+
+
 def test_cutting_loses_no_letter(spark, shop):
     counted = Counter()
     for row in review_word_counts(spark, shop).collect():
