@@ -25,13 +25,19 @@ from shopwarden.plans import (
     orders,
     violations,
 )
+from shopwarden.plans.archives import compact_archive
+from shopwarden.plans.keyed import USER_CELLS
 from shopwarden.session import build_session
 from shopwarden.sources.databases import Database
 from shopwarden.sources.datasets import dataset_path, read_dataset, stream_dataset
+from shopwarden.sources.folders import Folder
+from shopwarden.sources.keyed_tables import KeyedTable
+from shopwarden.sources.line_archives import MAX_FILE_BYTES, LineArchive
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import KafkaBroker, dataset_broker
 from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming import archives, keyed, logs, moderation, monitoring, sync, visits
+from shopwarden.streaming.replica import start_replica
 from shopwarden.streaming.runner import finish
 
 
@@ -41,7 +47,7 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self._spark = spark
         self._data = options.data
-        self._batch = None if options.run is None else Batch(options.command, options.run)
+        self._batch = None if options.run is None else Batch(f"{options.command}-{options.run}", 0)
         database = target = None
         if options.jdbc_url:
             login, assigns_ids = options.jdbc_options, options.jdbc_identity
@@ -55,6 +61,8 @@ class Jobs:
             self._source = dataset_broker(spark, options.data)
         if options.word_lists:
             self._lists = WordLists.from_files(spark, options.word_lists)
+        elif options.stored_terms:
+            self._lists = WordLists.from_table(self._warehouse.stored(lexicons.TERMS.name).read())
         else:
             self._lists = WordLists.from_dataset(spark, options.data)
 
@@ -84,6 +92,11 @@ class Jobs:
         """Store the page events as JSON and publish them."""
         return ingest.publish_logs(self._read("behavior_logs"), self._warehouse, batch=self._batch)
 
+    def publish_reviews(self, topic: str):
+        """Publish the reviews as comment messages, setting aside those that are too large."""
+        reviews = self._read("order_reviews")
+        return ingest.publish_reviews(reviews, topic, self._warehouse, self._batch)
+
     def enrich(self):
         """Add title parts and a masked review to the orders; record and handle violations."""
         inputs = self._read("order_details"), self._read("order_reviews"), self._lists
@@ -115,14 +128,29 @@ class Jobs:
     def compact(self, table: str):
         """Merge a table's small files, and list the folders that it no longer reads."""
         stored = self._warehouse.stored(table)
-        stored.compact()
+        if table == USER_CELLS.name:
+            KeyedTable(stored).drop_superseded()
+        else:
+            stored.compact()
         return stored.unused_paths()
 
-    def sync(self, polls: int | None = None):
+    def compact_archive(self, topic: str, target: str, max_file_bytes: int = MAX_FILE_BYTES):
+        """Copy a topic's archive to another folder, in files that are filled to a size limit."""
+        new = LineArchive(Folder(self._spark, target))
+        return compact_archive(self._warehouse.archive(topic), new, max_file_bytes)
+
+    def sync(self, topic: str = sync.ORDER_TOPIC, polls: int | None = None):
         """Publish newly inserted enriched orders, poll after poll."""
+
+        def rows_after(cursor: int) -> DataFrame:
+            return self._warehouse.table(enriched_table.ENRICHED_ORDERS).rows_after(cursor)
+
+        return sync.TableSync(rows_after, self._warehouse, topic).run(polls)
+
+    def replicate(self, topic: str, every: str | None = None):
+        """Keep a typed copy of the enriched table from the topic that it is synced to."""
         spec = enriched_table.ENRICHED_ORDERS
-        job = sync.TableSync(lambda: self._warehouse.table(spec).read(), self._warehouse)
-        return job.run(polls)
+        finish(start_replica(self._warehouse.broker, topic, spec, self._warehouse, every))
 
     def moderate(
         self,
@@ -145,16 +173,24 @@ class Jobs:
             moderation.start_dead_letters(self._source, self._warehouse, every=every),
         )
 
-    def archive(self, topic: str, time_field: str | None = None, once: bool = False):
+    def archive(
+        self,
+        topic: str,
+        time_field: str | None = None,
+        max_file_bytes: int = MAX_FILE_BYTES,
+        once: bool = False,
+    ):
         """Archive a topic as text files, in a folder per day if given a time field."""
         every = None if once else archives.ROLL_INTERVAL
         inputs = self._source, topic, self._warehouse
-        finish(archives.start_archive(*inputs, time_field, every=every))
+        finish(archives.start_archive(*inputs, time_field, max_file_bytes, every))
 
     def relay(self, topics: str, since: str | None = None, every: str | None = None):
-        """Republish comma-separated topics, from their start or from a UTC time."""
+        """Republish topics, given like `logs,alerts=old_alerts`, optionally from a UTC time on."""
         start = datetime.fromisoformat(since).replace(tzinfo=UTC) if since else None
-        finish(archives.start_relay(self._source, self._warehouse, topics.split(","), start, every))
+        routes = (route.partition("=") for route in topics.split(","))
+        targets = {topic: target or topic for topic, _, target in routes}
+        finish(archives.start_relay(self._source, self._warehouse, targets, start, every))
 
     def clean_logs(self, every: str | None = None):
         """Keep a typed table with one row per event of the log topic."""
@@ -178,6 +214,11 @@ class Jobs:
         """Apply puts and deletes to the keyed table, and count its rows."""
         return keyed.apply_keyed_writes(self._stream("keyed_writes"), self._warehouse, every)
 
+    def widen_orders(self, every: str | None = None):
+        """Store each order with its buyer's keyed row as it stood at the time."""
+        inputs = self._stream("order_details"), self._read("keyed_writes")
+        finish(keyed.start_order_lookup(*inputs, self._warehouse, every=every))
+
     def _read(self, dataset: str) -> DataFrame:
         return read_dataset(self._spark, self._data, dataset)
 
@@ -202,8 +243,9 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", default=".", help="folder of the input datasets")
     shared = argparse.ArgumentParser(add_help=False, parents=[inputs])
     shared.add_argument("--warehouse", required=True, help="shared folder for tables and progress")
-    shared.add_argument("--run", type=int, help="growing number that makes a load safe to repeat")
+    shared.add_argument("--run", type=int, help="any number; a load that repeats it adds nothing")
     shared.add_argument("--word-lists", help="folder of word-list files, in place of the dataset")
+    shared.add_argument("--stored-terms", action="store_true", help="use the terms of load-terms")
     shared.add_argument("--consume-from", help="Kafka servers to read, in place of the dataset")
     shared.add_argument("--publish-to", help="Kafka servers to write, in place of the warehouse")
     shared.add_argument("--kafka-options", type=_json_file, help="JSON file of connector options")
@@ -258,7 +300,7 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     if parameter.default is parameter.empty:
         return {"required": True}
-    is_number = parameter.annotation == int | None
+    is_number = parameter.annotation in (int, int | None)
     return {"default": parameter.default, "type": int if is_number else str}
 
 

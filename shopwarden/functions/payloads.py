@@ -6,6 +6,8 @@ these apart; `operators.parsing.with_json` does the parsing.
 """
 
 import json
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -71,6 +73,15 @@ class JsonValue:
         """An object's members, as a map of variants."""
         return self._as("map<string,variant>")
 
+    def member_texts(self) -> Column:
+        """An object's members, as a map of their `text`."""
+        return self._as("map<string,string>")
+
+    def has_plain_members(self) -> Column:
+        """Whether no member of an object `loses_spelling`."""
+        values = F.map_values(self.members())
+        return ~F.exists(values, lambda v: F.schema_of_variant(v).rlike(_CONTAINER_OR_FRACTION))
+
     def read(self, declared: DataType) -> Column:
         """The value as a declared string, list of strings or struct of those."""
         if isinstance(declared, StructType):
@@ -146,6 +157,41 @@ def members_as_written(payload: Column) -> Column:
     return members(payload)
 
 
+def without_members(payload: Column, names: Collection[str]) -> Column:
+    """A valid JSON object less its top-level members of these names. The others stay as written."""
+
+    @F.arrow_udf("string")
+    def remaining(payloads: pa.Array) -> pa.Array:
+        read_value = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+        punctuation = re.compile(r"[ \t\r\n:,]*").match
+
+        def cut(text: str) -> str:
+            kept, end = [], text.index("{") + 1
+            while text[start := punctuation(text, end).end()] != "}":
+                name, end = read_value(text, start)
+                _, end = read_value(text, punctuation(text, end).end())
+                if name not in names:
+                    kept.append(text[start:end])
+            return "{" + ",".join(kept) + "}"
+
+        return pa.array([text and cut(text) for text in payloads.to_pylist()], pa.string())
+
+    return remaining(payload)
+
+
+def as_one_readable_line(payload: Column) -> Column:
+    """Valid JSON without line breaks, and with the characters beyond ASCII in place of escapes."""
+    # An escaped backslash, a surrogate pair, any other escape beyond ASCII, or the text between.
+    escape = r"\\u(?i:d[89ab]..\\ud[c-f]..|(?!00[0-7]|d[89a-f])....)"
+    parts = F.regexp_extract_all(payload, F.lit(rf"{escape}|\\.|[^\\]+"), 0)
+
+    def unescaped(part: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(part, F.lit("\\u"))), "UTF-16BE")
+        return F.when(part.startswith("\\u") & (F.length(part) > 2), character).otherwise(part)
+
+    return F.regexp_replace(F.concat_ws("", F.transform(parts, unescaped)), "[\r\n]", " ")
+
+
 def json_object(*fields: Column | str) -> Column:
     """Compact JSON of the fields in their order, with nulls written and non-ASCII unescaped."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -6,18 +6,19 @@ or cells is spread like any other data. An entry is `row_key`, `qualifier`, `cel
 which arrives after it stays deleted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions.payloads import members_as_written
 from shopwarden.operators.joins import skew_join
-from shopwarden.operators.parsing import with_column_once
+from shopwarden.operators.ordering import as_of, running_max
+from shopwarden.operators.parsing import with_all_members
 
 
 def decode_writes(writes: DataFrame) -> DataFrame:
     """Add `cells`, the fields of a put's JSON object; null for any other write."""
-    cells = members_as_written(F.when(F.col("op") == "put", F.col("payload")))
-    return with_column_once(writes, "cells", cells)
+    return with_all_members(writes, "cells", F.when(F.col("op") == "put", F.col("payload")))
 
 
 def is_usable() -> Column:
@@ -51,3 +52,33 @@ def newest_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("row_key", "qualifier").agg(
         F.max_by("cell_value", "seq").alias("cell_value"), F.max("seq").alias("seq")
     )
+
+
+def with_cells_as_of(rows: DataFrame, writes: DataFrame, qualifiers: Sequence[str]) -> DataFrame:
+    """Add the named cells of each `row_key`, by the writes that had arrived by its `arrived_at`.
+
+    `found` says whether the keyed row had any cell at all then.
+    """
+    seq, cells = F.col("seq"), F.col("cells")
+
+    def written(name: str) -> Column:
+        entry = F.struct(seq, F.coalesce(cells[name], F.lit("null")).alias("value"))
+        return F.when(F.map_contains_key(cells, name), entry)
+
+    def stands(put: Column) -> Column:
+        return put.isNotNull() & F.coalesce(put > F.col("_deleted"), F.lit(True))
+
+    newest = {f"_cell{number}": name for number, name in enumerate(qualifiers)}
+    seen = as_of(
+        rows,
+        decode_writes(writes),
+        key="row_key",
+        time="arrived_at",
+        _put=running_max(F.when(F.size(cells) > 0, seq)),
+        _deleted=running_max(F.when(F.col("op") == "delete", seq)),
+        **{entry: running_max(written(name)) for entry, name in newest.items()},
+    )
+    values = [
+        F.when(stands(F.col(e)["seq"]), F.col(e)["value"]).alias(n) for e, n in newest.items()
+    ]
+    return seen.select(*rows.columns, stands(F.col("_put")).alias("found"), *values)

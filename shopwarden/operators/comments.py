@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions.identifiers import is_real_user
-from shopwarden.functions.payloads import json_object, opens_object
+from shopwarden.functions.payloads import json_object, opens_object, without_members
 from shopwarden.functions.text import preview
 from shopwarden.operators.matching import Matcher, any_hit, hit_terms
 from shopwarden.operators.parsing import (
@@ -23,6 +23,13 @@ COMMENT_FIELD = "user_comment"
 PREVIEW_LENGTH = 100
 ALERT_TYPE = "SENSITIVE_COMMENT"
 ALERT_SEVERITY = "HIGH"
+VERDICT_KEYS = (
+    "is_sensitive",
+    "sensitive_words",
+    "sensitive_word_count",
+    "action_taken",
+    "process_timestamp",
+)
 
 
 def decode_comments(messages: DataFrame, field: str = COMMENT_FIELD) -> DataFrame:
@@ -67,26 +74,23 @@ def action_taken() -> Column:
 
 def verdict(clock: Column) -> dict[str, Column]:
     """The keys that moderation adds to a comment."""
-    return {
-        "is_sensitive": any_hit(),
-        "sensitive_words": hit_terms(),
-        "sensitive_word_count": F.size("hits"),
-        "action_taken": action_taken(),
-        "process_timestamp": F.unix_millis(clock),
-    }
+    values = any_hit(), hit_terms(), F.size("hits"), action_taken(), F.unix_millis(clock)
+    return dict(zip(VERDICT_KEYS, values))
+
+
+def without_preset_verdict() -> Column:
+    """`cleared`: a decoded comment's payload less the `VERDICT_KEYS`, or null if it has none."""
+    is_preset = F.array_contains(F.array(*(DOCUMENT[key].exists() for key in VERDICT_KEYS)), True)
+    return without_members(F.when(is_preset, F.col("payload")), VERDICT_KEYS).alias("cleared")
 
 
 def annotated_json(clock: Column) -> Column:
-    """A moderated comment's JSON object with the `verdict` added, in place of any preset one.
+    """A moderated comment's JSON object, `cleared` if need be, with the `verdict` added.
 
-    The verdict is spliced into the text, so other keys pass through just as they were written. Only
-    an object that has keys to lose is written out anew.
+    The verdict is spliced into the text, so other keys pass through just as they were written.
     """
     added = verdict(clock)
-    is_preset = F.array_contains(F.array(*(DOCUMENT[key].exists() for key in added)), True)
-    cleared = F.to_json(F.map_filter(DOCUMENT.members(), lambda key, _: ~key.isin(*added)))
-    own = F.when(is_preset, cleared).otherwise(F.col("payload"))
-    own_members = F.regexp_replace(own, r"\A\s*\{\s*", "")
+    own_members = F.regexp_replace(F.coalesce("cleared", "payload"), r"\A\s*\{\s*", "")
     opening = F.rtrim(json_object(*(value.alias(key) for key, value in added.items())), F.lit("}"))
     return F.concat(opening, F.when(own_members.startswith("}"), "").otherwise(","), own_members)
 

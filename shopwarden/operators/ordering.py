@@ -16,6 +16,9 @@ from shopwarden.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+Order = Sequence[Column | str] | None
+# The order of materialized rows, perhaps filtered or projected since. Every reader sees it alike.
+AS_STORED = None
 
 
 @dataclass(frozen=True)
@@ -122,9 +125,7 @@ def as_of(
     return timeline.where("_asks").select(*rows.columns, *folds)
 
 
-def with_row_numbers(
-    rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 1
-) -> DataFrame:
+def with_row_numbers(rows: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
     """Number all rows consecutively from `start`. Without an `order`, nothing is shuffled."""
     sliced = _slice(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
@@ -140,7 +141,7 @@ def top_rows(rows: DataFrame, name: str, order: Sequence[Column | str], limit: i
     return rows.orderBy(*order).limit(limit).withColumn(name, place)
 
 
-def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Store the rows with `_slice` and, counting from 0 within it, `_row`.
 
     Spark draws the cuts from a sample, so they are stored to be the same for every reader. Rows
@@ -155,4 +156,5 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
             .drop("_origin")
         )
     row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_row": row}))
+    sliced = rows.withColumns({"_slice": F.spark_partition_id(), "_row": row})
+    return sliced if order is AS_STORED else materialize(sliced)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions.payloads import JsonValue, members_as_written
+from shopwarden.functions.payloads import JsonValue, members_as_written, opens_object
 from shopwarden.functions.text import as_column
 
 # The payload that `with_json` parsed.
@@ -53,3 +53,16 @@ def with_members_as_text(
         .withColumns({n: F.coalesce(F.col("_written")[n], DOCUMENT[n].text()) for n in names})
         .drop("_written")
     )
+
+
+def with_all_members(rows: DataFrame, name: str, payload: Column) -> DataFrame:
+    """Add a payload's `members_as_written`, sending only those payloads to Python that need it.
+
+    Those are the ones with a fraction, a container or a negative zero, and objects that exceed what
+    Spark's parser takes.
+    """
+    is_plain = F.coalesce(DOCUMENT.has_plain_members() & ~payload.rlike(r":\s*-0"), F.lit(False))
+    written = members_as_written(F.when(~F.col("_plain") & opens_object(payload), payload))
+    members = F.when(F.col("_plain"), DOCUMENT.member_texts()).otherwise(written)
+    parsed = with_json(rows, payload).withColumn("_plain", is_plain)
+    return with_column_once(parsed, name, members).drop(DOCUMENT.column, "_plain")

@@ -27,7 +27,7 @@ def with_grade(rows: DataFrame) -> DataFrame:
     return rows.withColumns(counts).withColumn("violation_level", level)
 
 
-def violation_records(reviews: DataFrame, *kept: str) -> DataFrame:
+def violation_records(reviews: DataFrame, *kept: Column | str) -> DataFrame:
     """One violation for each row whose `ai_review` has `hits`, led by the `kept` columns."""
     return with_grade(reviews.where(any_hit())).select(
         *kept,

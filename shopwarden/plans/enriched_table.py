@@ -7,6 +7,7 @@ from shopwarden.functions.numbers import percent
 from shopwarden.functions.text import comma_joined, or_empty
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import Matcher, any_hit, hit_terms, joined_terms
+from shopwarden.operators.ordering import with_row_numbers
 from shopwarden.sources.databases import SparkTables
 from shopwarden.sources.datasets import dataset_path, read_dataset
 from shopwarden.sources.scratch import materialize
@@ -52,20 +53,25 @@ def flagged_share(enriched: DataFrame) -> DataFrame:
 
 
 def rescan_reviews(lists: WordLists, warehouse: Warehouse) -> DataFrame:
-    """Moderate the stored reviews again and update the stale verdicts. Returns what changed."""
+    """Moderate the stored reviews again and update the stale verdicts. Returns what changed.
 
-    def only_in(terms: Column, others: Column) -> Column:
-        return comma_joined(F.sort_array(F.array_except(terms, others)))
+    Terms are stored joined by commas and may hold commas, so they are compared piece by piece.
+    """
+
+    def pieces(text: Column) -> Column:
+        return F.array_remove(F.split(text, ","), "")
 
     table = warehouse.table(ENRICHED_ORDERS)
-    old_terms = F.array_remove(F.split(or_empty("sensitive_words"), ","), "")
+    old = pieces(or_empty("sensitive_words"))
+    added = F.filter(hit_terms(), lambda term: F.size(F.array_except(pieces(term), old)) > 0)
+    removed = F.sort_array(F.array_except(old, pieces(joined_terms())))
     rescanned = Matcher(lists.delimited()).with_hits(table.read(), "ai_review")
     verdicts = rescanned.select(
         "id",
         F.col("has_sensitive_content").alias("was_flagged"),
         any_hit().alias("now_flagged"),
-        only_in(hit_terms(), old_terms).alias("added_terms"),
-        only_in(old_terms, hit_terms()).alias("removed_terms"),
+        comma_joined(added).alias("added_terms"),
+        comma_joined(removed).alias("removed_terms"),
         joined_terms().alias("sensitive_words"),
     )
     flag_differs = ~F.col("was_flagged").eqNullSafe(F.col("now_flagged"))
@@ -90,9 +96,10 @@ def append_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the orders to the enriched history with gap-free ids in order of time."""
     table = _with_history(spark, data_dir).table(ENRICHED_ORDERS)
     supplied = ["order_id", "user_id", "total_amount"]
-    appended = F.col("id") > table.last_id()
+    last_id, by_time = table.last_id(), [F.asc_nulls_last("ds"), "order_id"]
     orders = read_dataset(spark, data_dir, "order_details").select(*supplied, "ds")
-    table.append(orders, id_order=[F.asc_nulls_last("ds"), "order_id"])
+    table.append(with_row_numbers(orders, "id", by_time, start=last_id + 1).drop("ds"))
+    appended = F.col("id") > last_id
     return table.read().select("id", *supplied, "violation_handled", appended.alias("appended"))
 
 

@@ -1,28 +1,29 @@
 """The two batch jobs that enrich orders with title parts and a moderated review."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopwarden.functions.text import comma_joined, cut
 from shopwarden.operators.joins import salted_join
 from shopwarden.operators.lexicons import WordLists, tier_counts
 from shopwarden.operators.matching import Matcher, any_hit, in_list_order, joined_terms, masked
+from shopwarden.operators.ordering import AS_STORED
 from shopwarden.operators.titles import TITLE_PARTS, with_lenient_title_parts, with_title_parts
-from shopwarden.operators.violations import violation_records, with_grade
+from shopwarden.operators.violations import QUOTED_REVIEW_LENGTH, violation_records, with_grade
 from shopwarden.plans.enriched_table import BOOKKEEPING_COLUMNS, ENRICHED_ORDERS, flagged_share
 from shopwarden.plans.order_reports import ORDER_SUMMARY, commonest_order_times
-from shopwarden.plans.violations import VIOLATIONS, handle_pending, with_first_user_name
+from shopwarden.plans.violations import VIOLATIONS, record_and_handle, with_first_user_name
 from shopwarden.running import concurrently, reported
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, TableSpec
 from shopwarden.sources.tables import Batch
-from shopwarden.sources.warehouse import Warehouse
+from shopwarden.sources.warehouse import AppendReport, Warehouse
 
 GRADED_ORDERS = TableSpec(
     "graded_orders",
@@ -80,19 +81,19 @@ def run_enrichment(
     """Split titles, mask reviews, store and back up the orders, record and handle violations."""
     terms = lists.tiered()
     titled = with_title_parts(orders.select(*ORDER_SUMMARY)).drop("full_text")
-    moderated = materialize(_with_moderated_review(titled, reviews, terms))
-    enriched = moderated.withColumns(
+    enriched = _with_moderated_review(titled, reviews, terms).withColumns(
         {"ai_review": masked("ai_review"), "sensitive_words": joined_terms()}
     )
-    violations = violation_records(moderated, "user_id", "order_id")
-    rows = _cut(enriched, TEXT_WIDTHS)
-    report = _store(warehouse, ENRICHED_ORDERS, rows, violations, terms, batch)
-    times, handled = concurrently(
+    rows = materialize(_cut(enriched, TEXT_WIDTHS))
+    (term_counts, appended, state), (recorded, handled), times = concurrently(
         warehouse.spark,
-        commonest_order_times(orders).select("ds", "order_rows").collect,
-        lambda: handle_pending(warehouse),
+        lambda: _store(warehouse, ENRICHED_ORDERS, rows, terms, batch),
+        lambda: record_and_handle(_violations(rows, "user_id", "order_id"), warehouse, batch),
+        lambda: commonest_order_times(orders).select("ds", "order_rows").collect(),
+    )
+    return EnrichmentReport(
+        term_counts, *appended, recorded, *state, list(map(tuple, times)), handled
     )
-    return replace(report, commonest_times=list(map(tuple, times)), handled_violations=handled)
 
 
 @reported
@@ -106,13 +107,19 @@ def run_graded_enrichment(
     """Enrich orders for moderators: graded by hand-given levels, named, and left unmasked."""
     named = with_first_user_name(orders.select(*ORDER_SUMMARY).drop("user_name"), orders)
     titled = with_lenient_title_parts(named)
-    moderated = materialize(_with_moderated_review(titled, reviews, lists.graded()))
-    enriched = with_grade(moderated).withColumn(
+    enriched = with_grade(_with_moderated_review(titled, reviews, lists.graded())).withColumn(
         "sensitive_words", comma_joined(in_list_order()["term"])
     )
-    violations = violation_records(moderated, "user_id", "user_name", "order_id")
-    rows = _cut(enriched, GRADED_TEXT_WIDTHS)
-    return _store(warehouse, GRADED_ORDERS, rows, violations, lists.graded_lines(), batch)
+    rows = materialize(
+        _cut(enriched.withColumn("whole_name", F.col("user_name")), GRADED_TEXT_WIDTHS)
+    )
+    violations = _violations(rows, "user_id", F.col("whole_name").alias("user_name"), "order_id")
+    (term_counts, appended, state), recorded = concurrently(
+        warehouse.spark,
+        lambda: _store(warehouse, GRADED_ORDERS, rows, lists.graded_lines(), batch),
+        lambda: warehouse.table(VIOLATIONS).append(violations, batch, AS_STORED),
+    )
+    return EnrichmentReport(term_counts, *appended, recorded, *state)
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +143,12 @@ def _with_moderated_review(orders: DataFrame, reviews: DataFrame, terms: DataFra
     latest = reviews.groupBy("order_id").agg(F.max_by("ai_review", "review_id").alias("ai_review"))
     reviewed = salted_join(orders, latest, "order_id", how="left")
     moderated = Matcher(terms).with_hits(reviewed, "ai_review")
-    return moderated.withColumn("has_sensitive_content", any_hit())
+    evidence = F.when(any_hit(), cut("ai_review", QUOTED_REVIEW_LENGTH))
+    return moderated.withColumns({"has_sensitive_content": any_hit(), "evidence": evidence})
+
+
+def _violations(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    return violation_records(rows.withColumn("ai_review", F.col("evidence")), *kept)
 
 
 def _cut(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
@@ -147,17 +159,16 @@ def _store(
     warehouse: Warehouse,
     spec: TableSpec,
     enriched: DataFrame,
-    violations: DataFrame,
     terms: DataFrame,
     batch: Batch | None,
-) -> EnrichmentReport:
+) -> tuple[dict[str, int], AppendReport, Row]:
+    """Append and back up materialized rows, and report on the terms and the table."""
     rows = enriched.select([name for name in spec.fields if name not in BOOKKEEPING_COLUMNS])
-    appended, recorded, term_counts, _ = concurrently(
+    limited = spec.with_widths(IDENTIFIER_WIDTHS)
+    term_counts, appended, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.append_accepted(spec.with_widths(IDENTIFIER_WIDTHS), rows, batch),
-        lambda: warehouse.table(VIOLATIONS).append(violations, batch),
         lambda: tier_counts(terms).first().asDict(),
+        lambda: warehouse.append_accepted(limited, rows, batch, AS_STORED),
         lambda: warehouse.backup(spec.name).overwrite(rows),
     )
-    stored = flagged_share(warehouse.table(spec).read()).first()
-    return EnrichmentReport(term_counts, *appended, violations=recorded, **stored.asDict())
+    return term_counts, appended, flagged_share(warehouse.table(spec).read()).first()

@@ -1,4 +1,4 @@
-"""Bringing device records in from files, and sending page events out to a table and a topic."""
+"""Bringing device records in from files, and sending page events and reviews out to topics."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from shopwarden.functions.payloads import json_object, opens_object
 from shopwarden.functions.text import strip
+from shopwarden.operators.comments import COMMENT_FIELD, COMMENT_TOPIC
 from shopwarden.operators.events import LOG_TOPIC
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_json, with_members_as_text
 from shopwarden.operators.rejects import accepted, as_reject, rejected
 from shopwarden.running import reported
 from shopwarden.sources.datasets import SCHEMAS, read_dataset
-from shopwarden.sources.scratch import materialize
+from shopwarden.sources.file_trees import read_tree
+from shopwarden.sources.scratch import materialize, materialize_measuring, scratch_folder
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
-from shopwarden.sources.text_files import read_lines
-from shopwarden.sources.warehouse import Warehouse
+from shopwarden.sources.topics import FolderBroker
+from shopwarden.sources.warehouse import UNSENT, DeliveryReport, Warehouse
 
 # The keys that a device record must have.
 DEVICE_KEYS = (
@@ -64,11 +66,11 @@ class PublishReport(NamedTuple):
 
 @reported
 def ingest_devices(folder: str, warehouse: Warehouse, batch: Batch | None = None) -> IngestReport:
-    """Append the JSON lines of a folder tree to the device table.
+    """Append the JSON lines of every file in a folder tree, whatever its name, to the device table.
 
     A line that is malformed or lacks a key is set aside with its file and the reason.
     """
-    lines = read_lines(warehouse.spark, folder)
+    lines, files = read_tree(warehouse.spark, folder)
     parsed = with_json(lines.withColumn("payload", strip("raw_line")))
     missing = F.array_except(F.lit(list(DEVICE_KEYS)), F.map_keys(DOCUMENT.members()))
     reason = (
@@ -80,7 +82,7 @@ def ingest_devices(folder: str, warehouse: Warehouse, batch: Batch | None = None
     checked = materialize(records.select(*DEVICE_KEYS, as_reject("file", "raw_line")))
     skipped = warehouse.set_aside(DEVICES.name, rejected(checked), batch)
     inserted = warehouse.table(DEVICES).append(accepted(checked), batch)
-    return IngestReport(len(lines.inputFiles()), inserted, skipped)
+    return IngestReport(files, inserted, skipped)
 
 
 def log_json() -> Column:
@@ -101,15 +103,47 @@ def publish_logs(
     """Append the events' `fields` to the log table, then publish each event.
 
     Raises `ValueError`, with nothing written, if there are no events or the table lacks a field.
+    Events that the broker refuses are set aside, and counted as `failed`.
     """
-    if logs.isEmpty():
-        raise ValueError("there are no events to publish")
     wrapped = logs.withColumn("log", log_json())
-    stored = warehouse.table(LOGS).append(wrapped.select(*fields), batch)
-    broker = warehouse.broker
+    table = warehouse.table(LOGS)
+    table.spec.check_columns(wrapped.select(*fields))
+    wrapped, measured = materialize_measuring(wrapped.select(*dict.fromkeys([*fields, "log"])))
+    if not measured["rows"]:
+        raise ValueError("there are no events to publish")
+    stored = table.append(wrapped.select(*fields), batch)
     messages = wrapped.select(F.lit(topic).alias("topic"), F.col("log").alias("payload"))
-    sent = broker.publish(messages.where(broker.accepts(F.col("payload"))), batch)
-    return PublishReport(stored, sent, failed=max(stored - sent, 0))
+    _, sent, failed = warehouse.publish(messages, batch)
+    return PublishReport(stored, sent, failed)
+
+
+def publish_reviews(
+    reviews: DataFrame, topic: str, warehouse: Warehouse, batch: Batch | None = None
+) -> DeliveryReport:
+    """Publish each review as a comment message. One that is refused stops none of the others."""
+    if not (topic or "").strip():
+        raise ValueError("the reviews need a topic to go to")
+    comment = F.col("ai_review").alias(COMMENT_FIELD)
+    payload = json_object("review_id", "order_id", "user_id", comment).alias("payload")
+    return warehouse.publish(reviews.select(F.lit(topic).alias("topic"), payload), batch)
+
+
+def tolerant_publish(
+    spark: SparkSession, data_dir: str, topic: str = COMMENT_TOPIC, max_message_bytes: int = 4096
+) -> DataFrame:
+    """Publish the reviews to a topic with a size limit; each message as sent or as failed."""
+    broker = FolderBroker(spark, scratch_folder(spark, "topics").path, max_message_bytes)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path, broker=broker)
+    report = publish_reviews(read_dataset(spark, data_dir, "order_reviews"), topic, warehouse)
+    messages = broker.read(topic).select(F.lit("sent").alias("outcome"), "payload")
+    if report.failed:
+        messages = messages.union(warehouse.rejects(UNSENT).select(F.lit("failed"), "payload"))
+    return messages.select(
+        F.regexp_extract("payload", "-?[0-9]+", 0).cast("bigint").alias("review_id"),
+        "outcome",
+        F.col("payload").alias("message"),
+        F.octet_length("payload").cast("bigint").alias("message_bytes"),
+    )
 
 
 def log_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from shopwarden.operators.violations import TIER_COUNTS, is_pending, violation_r
 from shopwarden.plans.reviews import reviews_with_hits
 from shopwarden.running import reported
 from shopwarden.sources.datasets import dataset_path, read_dataset
-from shopwarden.sources.scratch import materialize
+from shopwarden.sources.scratch import materialize, scratch_table
 from shopwarden.sources.specs import UNSET_FLAG, WRITE_TIME, Field, TableSpec
+from shopwarden.sources.tables import Batch, Table
 from shopwarden.sources.topics import dataset_broker
 from shopwarden.sources.warehouse import Warehouse
 
@@ -58,12 +59,34 @@ def handle_pending(warehouse: Warehouse) -> int:
     pending = stored.where(is_pending())
     processed = pending.count()
     if processed:
-        open_rows = stored.where(~F.col("handled")).select("id", "user_id")
-        due = skew_join(open_rows, pending.select("user_id").distinct(), "user_id")
-        table.update(due.select("id", F.lit(True).alias("handled")), key="id")
+        _close_open_rows(table, pending.select("user_id").distinct())
     return processed
 
 
+def record_and_handle(new: DataFrame, warehouse: Warehouse, batch: Batch | None) -> tuple[int, int]:
+    """Append open violations, then `handle_pending`; count the appended and the pending ones.
+
+    The new rows are written as handled from the start, so only older ones are ever updated.
+    """
+    table = warehouse.table(VIOLATIONS)
+    had_rows = not table.read().isEmpty()
+    both = table.read().unionByName(
+        new.withColumn("handled", F.lit(False)), allowMissingColumns=True
+    )
+    pending, processed = scratch_table(both.where(is_pending()).select("user_id"))
+    users = pending.distinct()
+    marked = skew_join(new, users.withColumn("handled", F.lit(True)), "user_id", how="left")
+    recorded = table.append(marked.fillna({"handled": False}), batch)
+    if had_rows and processed:
+        _close_open_rows(table, users)
+    return recorded, processed
+
+
+def _close_open_rows(table: Table, users: DataFrame) -> None:
+    due = skew_join(table.read().where(~F.col("handled")).select("id", "user_id"), users, "user_id")
+    table.update(due.select("id", F.lit(True).alias("handled")), key="id")
+
+
 def grade_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a graded violation for every review with a hit; the records as stored."""
     matcher = Matcher(WordLists.from_dataset(spark, data_dir).tiered())

@@ -3,16 +3,17 @@
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopwarden.functions.text import lower_camel, quoted
+from shopwarden.operators.ordering import Order
 from shopwarden.session import configure
 from shopwarden.sources.scratch import materialize_measuring
 from shopwarden.sources.specs import TableSpec
@@ -172,23 +173,24 @@ class DatabaseTable(Table):
         return self
 
     def read(self) -> DataFrame:
-        sql = f"SELECT * FROM {self.database.quote(self.spec.name)}"
-        return self.database.query_as(sql, self.spec.ddl, split_by=self.spec.identity)
+        return self._select()
+
+    def rows_after(self, last_id: int) -> DataFrame:
+        """The read is divided by the ids of these rows, not by those of the whole table."""
+        return self._select(f"WHERE {self.database.quote(self.spec.identity)} > {last_id:d}")
 
     def holds(self, batch: Batch | None) -> bool:
         if batch is None:
             return False
-        written = (F.col("writer") == self._ledger_key(batch)) & (F.col("number") >= batch.number)
-        return not self.database.table(_LEDGER).read().where(written).isEmpty()
+        own = self.database.table(_LEDGER).read().where(F.col("writer") == self._ledger_key(batch))
+        return batch.repeats(own.agg(F.max("number")).first()[0])
 
     def last_id(self) -> int:
         quote = self.database.quote
         sql = f"SELECT MAX({quote(self.spec.identity)}) AS last_id FROM {quote(self.spec.name)}"
         return self.database.query(sql).first()[0] or 0
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, id_order: Sequence[Column | str] = ()
-    ) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None, id_order: Order = ()) -> int:
         if self.holds(batch):
             return 0
         if self._needs_ids(rows) and not self.database.assigns_ids:
@@ -214,6 +216,10 @@ class DatabaseTable(Table):
             )
         return count
 
+    def _select(self, condition: str = "") -> DataFrame:
+        sql = f"SELECT * FROM {self.database.quote(self.spec.name)} {condition}"
+        return self.database.query_as(sql, self.spec.ddl, split_by=self.spec.identity)
+
     def _write(self, rows: DataFrame, batch: Batch | None, *first: str) -> int:
         quote = self.database.quote
         conformed = self.spec.conform(rows)

@@ -66,6 +66,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
         configure(spark)
         .readStream.schema(schema)
         .option("recursiveFileLookup", True)
+        # By default, a file is skipped if its time is a week before that of the newest one.
+        .option("maxFileAge", "1000000d")
         .option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism << 30)
         # A file stream accepts the path of a single file only as a glob pattern.
         .parquet(f"{parent}{slash}{{{name}}}")

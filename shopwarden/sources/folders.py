@@ -1,6 +1,7 @@
 """Folders on any Hadoop file system."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -49,6 +50,22 @@ class Folder:
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().getName() if len(found) else None
 
+    def paths(self, pattern: str) -> list[str]:
+        """Like `names`, for a pattern that goes through subfolders."""
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in found]
+
+    def next_number(self, template: str) -> int:
+        """How many entries are named by `template` and the numbers from 0, without listing them."""
+        limit = 1
+        while self.exists(template.format(limit - 1)):
+            limit *= 2
+        numbers = range(limit - 1)
+        return bisect_left(
+            numbers, True, limit // 2, key=lambda n: not self.exists(template.format(n))
+        )
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -23,11 +23,7 @@ class DeleteReport(NamedTuple):
 
 
 class KeyedTable:
-    """A stored keyed table.
-
-    Writes are appended as entries, at a cost that follows the batch and not the table. Superseded
-    entries are cleared out whenever the table has doubled since that was last done.
-    """
+    """A stored keyed table. Writes are appended as entries, and reads pick the newest."""
 
     def __init__(self, table: FolderTable):
         self.table = table
@@ -38,25 +34,23 @@ class KeyedTable:
 
     def merge(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Apply entries in any order; the greatest `seq` wins each cell."""
-        added = self.table.append(newest_entries(entries), batch)
-        merged = self.table.notes.get("merged_entries", 0)
-        appended = self.table.notes.get("appended_entries", 0) + added
-        if merged == 0:
-            merged, appended = appended, 0
-        elif appended >= merged:
-            merged, appended = self.table.overwrite(self._current_entries()), 0
-        self.table.note(merged_entries=merged, appended_entries=appended)
+        self.table.append(newest_entries(entries).sortWithinPartitions("row_key"), batch)
+
+    def drop_superseded(self) -> int:
+        """Rewrite the table in key order, without the entries that no read can see."""
+        return self.table.overwrite(self._current(self.table.read()).orderBy("row_key"))
 
     def cells(self) -> DataFrame:
         """Every cell that exists now."""
-        return self._current_entries().where(F.col("qualifier").isNotNull())
+        return self._cells(self.table.read())
 
     def row_count(self) -> int:
-        return self.cells().select("row_key").distinct().count()
+        return self._rows().count()
 
     def get(self, keys: DataFrame) -> DataFrame:
         """The cells of the rows whose key is in the one-column table `keys`."""
-        return skew_join(self.cells(), keys.toDF("row_key").distinct(), "row_key", how="left_semi")
+        wanted = keys.toDF("row_key").distinct()
+        return self._cells(skew_join(self.table.read(), wanted, "row_key", how="left_semi"))
 
     def scan(self, limit: int, qualifiers: Sequence[str]) -> DataFrame:
         """The first rows in byte order of their key, with the named cells as columns."""
@@ -65,22 +59,33 @@ class KeyedTable:
             for name in qualifiers
         ]
         cell_count = F.count("*").cast("int").alias("cell_count")
-        rows = self.cells().groupBy("row_key").agg(cell_count, *named)
+        last_key = self._rows().orderBy("row_key").limit(limit).agg(F.max("row_key")).first()[0]
+        chosen = self.table.read().where(F.col("row_key") <= last_key)
+        rows = self._cells(chosen).groupBy("row_key").agg(cell_count, *named)
         return top_rows(rows, "scan_position", ["row_key"], limit)
 
     @reported
     def delete(self, keys: DataFrame) -> DeleteReport:
         """Delete what is stored under the keys; writes newer than that start a row afresh."""
         listed = keys.toDF("row_key").distinct().withColumn("listed", F.lit(True))
-        rows = self.cells().groupBy("row_key").agg(F.max("seq").alias("seq"))
         rows, counted = materialize_measuring(
-            rows.join(listed, "row_key", "left"), deleted=F.count("listed")
+            self._rows().join(listed, "row_key", "left"), deleted=F.count("listed")
         )
         if counted["deleted"]:
             self.merge(self.table.spec.conform(rows.where("listed").drop("listed")))
         return DeleteReport(counted["rows"], counted["rows"] - counted["deleted"])
 
-    def _current_entries(self) -> DataFrame:
-        entries = self.table.read()
+    def _rows(self) -> DataFrame:
+        """The `row_key` and last `seq` of each row that exists, found without reading any value."""
+        last = F.max("seq")
+        last_delete = F.max(F.when(F.col("qualifier").isNull(), F.col("seq")))
+        writes = self.table.read().groupBy("row_key")
+        rows = writes.agg(last.alias("seq"), last_delete.eqNullSafe(last).alias("deleted"))
+        return rows.where("not deleted").drop("deleted")
+
+    def _cells(self, entries: DataFrame) -> DataFrame:
+        return self._current(entries).where(F.col("qualifier").isNotNull())
+
+    def _current(self, entries: DataFrame) -> DataFrame:
         # One write never has two entries for a cell.
         return without_deleted(entries if self.table.part_count <= 1 else newest_entries(entries))

@@ -3,16 +3,16 @@
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.functions.text import quoted
-from shopwarden.operators.ordering import with_row_numbers
+from shopwarden.operators.ordering import Order, with_row_numbers
 from shopwarden.sources.folders import Folder, write_parquet
 from shopwarden.sources.scratch import scratch_table
 from shopwarden.sources.specs import Field, TableSpec
@@ -22,6 +22,7 @@ Days = Collection[date | None]
 _WRITE = "write"
 _ADOPTED = f"{_WRITE}=adopted"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_VERSION_FILE = "{:012d}.json"
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +33,15 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
+    def repeats(self, last_number: int | None) -> bool:
+        """Whether this is the writer's last batch again. Raises `ValueError` for a lower number.
+
+        Only the last number is kept, so nobody can tell whether a lower one has been written.
+        """
+        if last_number is not None and self.number < last_number:
+            raise ValueError(f"{self.writer} is at batch {last_number}, past {self.number}")
+        return self.number == last_number
+
 
 class TableNotFoundError(LookupError):
     """A table was used before it was created."""
@@ -53,6 +63,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The stored rows."""
 
+    def rows_after(self, last_id: int) -> DataFrame:
+        """The stored rows whose identity is greater than `last_id`."""
+        return self.read().where(F.col(self.spec.identity) > last_id)
+
     @abstractmethod
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been written."""
@@ -62,9 +76,7 @@ class Table(ABC):
         """The greatest value of the identity column, 0 in an empty table."""
 
     @abstractmethod
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, id_order: Sequence[Column | str] = ()
-    ) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None, id_order: Order = ()) -> int:
         """Add rows and count them. Columns left out get defaults, and ids follow `id_order`."""
 
     @abstractmethod
@@ -78,7 +90,7 @@ class Table(ABC):
     def _needs_ids(self, rows: DataFrame) -> bool:
         return self.spec.identity is not None and self.spec.identity not in rows.columns
 
-    def _with_ids(self, rows: DataFrame, order: Sequence[Column | str], after: int) -> DataFrame:
+    def _with_ids(self, rows: DataFrame, order: Order, after: int) -> DataFrame:
         self.spec.check_columns(rows)
         return with_row_numbers(rows, self.spec.identity, order, start=after + 1)
 
@@ -91,10 +103,8 @@ class _Version:
     spec: TableSpec
     parts: list[str] = field(default_factory=list)
     adopted: str | None = None
-    changed_parts: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     last_id: int | None = None
-    notes: dict = field(default_factory=dict)
 
     @classmethod
     def parse(cls, text: str) -> "_Version":
@@ -119,24 +129,15 @@ class FolderTable(Table):
 
     def refresh(self) -> "FolderTable":
         """Move on to the newest version."""
-        name = self._versions.last_name("*.json")
-        self._known = _Version.parse(self._versions.read_text(name)) if name else None
+        count = self._versions.next_number(_VERSION_FILE)
+        newest = _VERSION_FILE.format(count - 1)
+        self._known = _Version.parse(self._versions.read_text(newest)) if count else None
         return self
 
     @property
     def spec(self) -> TableSpec:
         return self._version.spec
 
-    @property
-    def notes(self) -> dict:
-        """Small values that writers stored together with their rows."""
-        return self._version.notes
-
-    @property
-    def changed_days(self) -> Days:
-        """The days of a daily table that the last write touched."""
-        return {_day_of(part) for part in self._version.changed_parts}
-
     @property
     def part_count(self) -> int:
         """The number of folders that a read has to open."""
@@ -166,16 +167,14 @@ class FolderTable(Table):
         return self._read_parts(parts).drop(_WRITE)
 
     def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self._version.batches.get(batch.writer, -1) >= batch.number
+        return batch is not None and batch.repeats(self._version.batches.get(batch.writer))
 
     def last_id(self) -> int:
         if self._version.last_id is not None:
             return self._version.last_id
         return self.read().agg(F.max(self.spec.identity)).first()[0] or 0
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, id_order: Sequence[Column | str] = ()
-    ) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None, id_order: Order = ()) -> int:
         if self.holds(batch):
             return 0
         if not self._needs_ids(rows):
@@ -214,21 +213,13 @@ class FolderTable(Table):
         self._swap_parts(parts, self._write(updated.drop("_new", _WRITE))[0])
         return count
 
-    def replace_days(
-        self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None
-    ) -> int:
-        """Drop the stored rows of `days` and add `rows`; by default, the days that they fall on."""
-        if self.holds(batch):
-            return 0
+    def replace_days(self, rows: DataFrame) -> int:
+        """Replace the days of a daily table on which `rows` fall."""
         parts, count = self._write(rows)
-        days = {_day_of(part) for part in parts} if days is None else days
-        self._swap_parts([p for p in self._version.parts if _day_of(p) in days], parts, batch)
+        days = {_day_of(part) for part in parts}
+        self._swap_parts([part for part in self._version.parts if _day_of(part) in days], parts)
         return count
 
-    def note(self, **values) -> None:
-        """Store JSON values in `notes`."""
-        self._commit(notes={**self.notes, **values})
-
     def compact(self) -> None:
         """Rewrite the many small files that a stream of appends leaves as a few large ones."""
         self.overwrite(self.read().hint("rebalance"))
@@ -280,7 +271,6 @@ class FolderTable(Table):
         stored = self._version
         self._commit(
             parts=sorted(set(stored.parts) - set(dropped)) + added,
-            changed_parts=dropped + added,
             batches={**stored.batches, batch.writer: batch.number} if batch else stored.batches,
             **changes,
         )
@@ -289,7 +279,8 @@ class FolderTable(Table):
         self._publish(replace(self._version, number=self._version.number + 1, **changes))
 
     def _publish(self, version: _Version) -> None:
-        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        name = _VERSION_FILE.format(version.number)
+        self._versions.publish_text(name, json.dumps(asdict(version)))
         self._known = version
 
 

@@ -9,6 +9,7 @@ from shopwarden.session import configure
 from shopwarden.sources.folders import Folder
 
 BYTE_ORDER_MARK = "\ufeff"
+_CURRENT, _SUPERSEDED = "current", "superseded-{:06d}"
 # RFC 4180 quoting, with nothing trimmed and no line ending rewritten inside a field.
 _CSV_OPTIONS = {
     "header": True,
@@ -39,20 +40,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 class CsvBackup:
     """A CSV copy of a table, each file with the byte-order mark and header that spreadsheets need.
 
-    An export takes the place of the one before as soon as it is complete. It gets a numbered
-    folder of its own, so an export that fails halfway never costs the last good backup.
+    The export is always at `path`, and replaces the one before only once it is complete. That one
+    is kept beside it as `superseded-<number>`, so nothing ever costs the last good backup.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
-
-    @property
-    def path(self) -> str:
-        """The folder of the current export."""
-        name = self._current()
-        if name is None:
-            raise FileNotFoundError(f"there is no export in {self.folder.path}")
-        return f"{self.folder.path}/{name}"
+        self.path = f"{folder.path}/{_CURRENT}"
 
     def overwrite(self, rows: DataFrame) -> "CsvBackup":
         """Export the rows, with flags as 1 and 0."""
@@ -60,11 +54,12 @@ class CsvBackup:
         numbers = rows.withColumns({name: F.col(quoted(name)).cast("int") for name in flags})
         text = numbers.select([F.col(quoted(name)).cast("string") for name in rows.columns])
         marked = text.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
-        current = self._current()
-        number = int(current.removeprefix("export-")) + 1 if current else 1
         with self.folder.draft("_") as draft:
             marked.write.options(**_CSV_OPTIONS, emptyValue="").csv(draft.path)
-            self.folder.rename(draft.name, f"export-{number:06d}")
+            if self.folder.exists(_CURRENT):
+                number = self.folder.next_number(_SUPERSEDED)
+                self.folder.rename(_CURRENT, _SUPERSEDED.format(number))
+            self.folder.rename(draft.name, _CURRENT)
         return self
 
     def read(self) -> DataFrame:
@@ -73,6 +68,3 @@ class CsvBackup:
         rows = reader.csv(self.path)
         first, *others = rows.columns
         return rows.toDF(first.removeprefix(BYTE_ORDER_MARK), *others).fillna("")
-
-    def _current(self) -> str | None:
-        return self.folder.last_name("export-*")

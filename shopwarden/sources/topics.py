@@ -11,20 +11,35 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwarden.functions.numbers import or_zero
 from shopwarden.session import configure
 from shopwarden.sources.datasets import dataset_path, stream_parquet
 from shopwarden.sources.folders import Folder, measuring, write_parquet
 from shopwarden.sources.tables import Batch
 
 MESSAGE_SCHEMA = "msg_id bigint, topic string, arrived_at timestamp, key string, payload string"
+# Where a message lies: the ordered part of its topic, a partition or a file, and its place there.
+PLACE_FIELDS = {"topic_part": "string", "part_position": "bigint"}
 
 
 class Broker(ABC):
-    """A set of topics. Naming no topic means all of them."""
+    """A set of topics. Naming no topic means all of them.
+
+    Brokers with the same `address` hold the same topics. Jobs send through `Warehouse.publish`,
+    which sets aside the messages of more than `max_message_bytes`.
+    """
+
+    address: str
+    max_message_bytes: int | None
 
     @abstractmethod
-    def stream(self, *topics: str, since: datetime | None = None) -> DataFrame:
-        """The messages as a stream, from the earliest or from those that arrived at `since`."""
+    def stream(
+        self, *topics: str, since: datetime | None = None, places: bool = False
+    ) -> DataFrame:
+        """The messages as a stream, from the earliest or from those that arrived at `since`.
+
+        With `places`, they also have the `PLACE_FIELDS`.
+        """
 
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:
@@ -34,9 +49,15 @@ class Broker(ABC):
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
         """Send messages as UTF-8 and count them."""
 
-    def accepts(self, payload: Column) -> Column:
-        """Whether a payload is small enough to be published."""
-        return F.lit(True)
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch is known to have been delivered."""
+        return False
+
+    def refusal(self, messages: DataFrame) -> Column:
+        """Why a message can't be published; null if it can."""
+        parts = [name for name in ("key", "payload") if name in messages.columns]
+        size = sum(or_zero(F.octet_length(name)) for name in parts)
+        return F.when(size > F.lit(self.max_message_bytes), "too_large")
 
 
 class FolderBroker(Broker):
@@ -46,11 +67,17 @@ class FolderBroker(Broker):
     once. That takes one publisher at a time and a file system with atomic renames.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_message_bytes: int | None = None):
         self.folder = Folder(configure(spark), path)
+        self.address = self.folder.uri
+        self.max_message_bytes = max_message_bytes
 
-    def stream(self, *topics: str, since: datetime | None = None) -> DataFrame:
+    def stream(
+        self, *topics: str, since: datetime | None = None, places: bool = False
+    ) -> DataFrame:
         messages = stream_parquet(self.folder.spark, self.folder.path, MESSAGE_SCHEMA)
+        if places:
+            messages = messages.select("*", *_place("_metadata.file_name", "_metadata.row_index"))
         if since is not None:
             messages = messages.where(F.col("arrived_at") >= since)
         return _of_topics(messages, topics)
@@ -59,11 +86,14 @@ class FolderBroker(Broker):
         reader = self.folder.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         return _of_topics(reader.parquet(self.folder.path), topics)
 
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and bool(self.folder.names(f"[0-9]*@{_label(batch)}"))
+
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
         """Send messages. They keep a `msg_id` and `arrived_at` that they bring along."""
-        label = f"{batch.writer}.{batch.number}" if batch else None
-        if label and self.folder.names(f"[0-9]*@{label}"):
+        if self.holds(batch):
             return 0
+        label = _label(batch) if batch else None
         newest = self.folder.last_name("[0-9]*@*")
         next_id = int(newest.partition("@")[0]) + 1 if newest else 1
         filled = {
@@ -94,6 +124,7 @@ class KafkaBroker(Broker):
     ):
         self.spark = configure(spark)
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.address = ",".join(sorted(servers.split(",")))
         self.max_message_bytes = max_message_bytes
 
     def source_options(self, *topics: str, since: datetime | None = None) -> dict[str, str]:
@@ -107,9 +138,11 @@ class KafkaBroker(Broker):
             }
         return {**subscription, **start, **self.options}
 
-    def stream(self, *topics: str, since: datetime | None = None) -> DataFrame:
+    def stream(
+        self, *topics: str, since: datetime | None = None, places: bool = False
+    ) -> DataFrame:
         options = self.source_options(*topics, since=since)
-        return self.decode(self.spark.readStream.format("kafka").options(**options).load())
+        return self.decode(self.spark.readStream.format("kafka").options(**options).load(), places)
 
     def read(self, *topics: str) -> DataFrame:
         options = self.source_options(*topics)
@@ -121,11 +154,8 @@ class KafkaBroker(Broker):
         records.write.format("kafka").options(**options).mode("append").save()
         return sent.get["rows"]
 
-    def accepts(self, payload: Column) -> Column:
-        return F.octet_length(payload) <= self.max_message_bytes
-
     @classmethod
-    def decode(cls, records: DataFrame) -> DataFrame:
+    def decode(cls, records: DataFrame, places: bool = False) -> DataFrame:
         """Kafka records as messages. Bytes that aren't UTF-8 become replacement characters."""
         return records.select(
             (F.shiftleft("offset", cls.PARTITION_BITS) + F.col("partition")).alias("msg_id"),
@@ -133,6 +163,7 @@ class KafkaBroker(Broker):
             F.col("timestamp").alias("arrived_at"),
             F.col("key").cast("string"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
+            *(_place("partition", "offset") if places else []),
         )
 
     @staticmethod
@@ -159,5 +190,14 @@ def payload_digest() -> Column:
     return F.unhex(F.sha2("payload", 256)).alias("digest")
 
 
+def _label(batch: Batch) -> str:
+    return f"{batch.writer}.{batch.number}"
+
+
+def _place(part: str, position: str) -> list[Column]:
+    sources = zip((part, position), PLACE_FIELDS.items())
+    return [F.col(source).cast(kind).alias(name) for source, (name, kind) in sources]
+
+
 def _of_topics(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics)) if topics else messages

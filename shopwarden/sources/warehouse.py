@@ -3,23 +3,35 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopwarden.operators.ordering import Order
 from shopwarden.running import reported
 from shopwarden.session import configure
 from shopwarden.sources.databases import Database
-from shopwarden.sources.folders import Folder
+from shopwarden.sources.folders import Folder, measuring
+from shopwarden.sources.line_archives import LineArchive
 from shopwarden.sources.scratch import scratch_folder
 from shopwarden.sources.specs import WRITE_TIME, TableSpec
 from shopwarden.sources.tables import Batch, FolderTable, Table
 from shopwarden.sources.text_files import CsvBackup
 from shopwarden.sources.topics import Broker, FolderBroker
 
+# The name under which messages are set aside that the broker refuses.
+UNSENT = "messages"
+
 
 class AppendReport(NamedTuple):
     inserted: int
     skipped: int
 
 
+class DeliveryReport(NamedTuple):
+    total: int
+    sent: int
+    failed: int
+
+
 class Warehouse:
     """A shared folder, with optionally a database for the business tables and a broker."""
 
@@ -65,8 +77,8 @@ class Warehouse:
     def backup(self, name: str) -> CsvBackup:
         return CsvBackup(self.folder / f"backups/{name}")
 
-    def archive(self, name: str) -> str:
-        return f"{self.folder.path}/archives/{name}"
+    def archive(self, name: str) -> LineArchive:
+        return LineArchive(self.folder / f"archives/{name}")
 
     def checkpoint(self, job: str) -> str:
         return f"{self.folder.path}/checkpoints/{job}"
@@ -80,9 +92,27 @@ class Warehouse:
         """The rows that were set aside under `name`."""
         return self.stored(f"{name}_rejects").read()
 
+    @reported
+    def publish(self, messages: DataFrame, batch: Batch | None = None) -> DeliveryReport:
+        """Send the messages that the broker accepts, and set the others aside with a `reason`.
+
+        The counts are those of the whole batch, also when an earlier try has done part of it.
+        """
+        broker, failed = self.broker, F.count("reason")
+        checked = messages.withColumn("reason", broker.refusal(messages))
+        if broker.holds(batch):
+            counts = checked.agg(F.count("*").alias("rows"), failed.alias("failed")).first()
+        else:
+            observed, observation = measuring(checked, failed=failed)
+            broker.publish(observed.where("reason is null").drop("reason"), batch)
+            counts = observation.get
+        if counts["failed"]:
+            self.set_aside(UNSENT, checked.where("reason is not null"), batch)
+        return DeliveryReport(counts["rows"], counts["rows"] - counts["failed"], counts["failed"])
+
     @reported
     def append_accepted(
-        self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None
+        self, spec: TableSpec, rows: DataFrame, batch: Batch | None = None, id_order: Order = ()
     ) -> AppendReport:
         """Append the rows that the table accepts; set the others aside with `refused_column`.
 
@@ -91,4 +121,5 @@ class Warehouse:
         refused = spec.refused_column(rows)
         rejects = rows.where(refused.isNotNull()).withColumn("refused_column", refused)
         skipped = self.set_aside(spec.name, rejects, batch)
-        return AppendReport(self.table(spec).append(rows.where(refused.isNull()), batch), skipped)
+        inserted = self.table(spec).append(rows.where(refused.isNull()), batch, id_order)
+        return AppendReport(inserted, skipped)

@@ -1,9 +1,9 @@
 """Copying raw topics to text files or to another broker, without touching their content."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,17 +13,18 @@ from shopwarden.functions.times import from_either_unit, utc_day
 from shopwarden.operators.comments import COMMENT_TOPIC
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_json
 from shopwarden.running import concurrently
+from shopwarden.sources.line_archives import MAX_FILE_BYTES
+from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import Broker, dataset_broker, payload_digest, with_payload
 from shopwarden.sources.warehouse import Warehouse
-from shopwarden.streaming.runner import finish, start, start_batches
+from shopwarden.streaming.runner import finish, start_batches
 from shopwarden.streaming.state import add_counts
 
 ERROR_DAY = "error_bucket"
 # Every trigger closes its files, so at this interval none is open or idle for over five minutes.
 ROLL_INTERVAL = "5 minutes"
-MAX_FILE_BYTES = 128 << 20
 RELAY_COUNTS = TableSpec(
     "relay_counts", {"topic": "string", "received": "bigint", "skipped": "bigint"}
 )
@@ -47,53 +48,56 @@ def start_archive(
     topic: str,
     warehouse: Warehouse,
     time_field: str | None = None,
-    line_bytes: int = 512,
+    max_file_bytes: int = MAX_FILE_BYTES,
     every: str | None = ROLL_INTERVAL,
 ) -> StreamingQuery:
     """Archive a topic as lines of text, exactly once; in a folder per day if given a `time_field`.
 
-    Files roll at every trigger, and once they hold `MAX_FILE_BYTES` of lines that are typically
-    `line_bytes` long.
+    Files roll at every trigger, and with the line that takes them beyond `max_file_bytes`.
     """
+
+    def handle(lines: DataFrame, batch: Batch) -> None:
+        label = f"{batch.writer}-{batch.number}"
+        warehouse.archive(topic).add(materialize(lines), label, max_file_bytes)
+
     messages = with_payload(source.stream(topic))
+    line = F.regexp_replace("payload", "[\r\n]", " ").alias("raw_line")
     if time_field is None:
-        writer = messages.select(_one_line()).writeStream
+        stream = messages.select(line)
     else:
-        lines = with_archive_day(messages, time_field).select(_one_line(), "day")
-        writer = lines.writeStream.partitionBy("day")
-    files = writer.format("text").options(
-        path=warehouse.archive(topic), maxRecordsPerFile=max(MAX_FILE_BYTES // line_bytes, 1)
-    )
-    return start(files, warehouse.checkpoint(f"archive-{topic}"), every)
-
-
-def read_archive(warehouse: Warehouse, topic: str) -> DataFrame:
-    """Each `day`, if there are day folders, and `raw_line` of the archive's finished files."""
-    lines = warehouse.spark.read.text(warehouse.archive(topic))
-    day = F.col("day") if "day" in lines.columns else F.lit(None)
-    return lines.select(day.cast("string").alias("day"), F.col("value").alias("raw_line"))
+        stream = with_archive_day(messages, time_field).select(line, "day")
+    return start_batches(stream, handle, warehouse.checkpoint(f"archive-{topic}"), every)
 
 
 def start_relay(
     source: Broker,
     warehouse: Warehouse,
-    topics: Sequence[str] = (),
+    targets: Mapping[str, str] | None = None,
     since: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Republish topics, unkeyed, on the warehouse's broker, and keep count of every message."""
+    """Republish topics, unkeyed, on the warehouse's broker, and keep count of every message.
+
+    `targets` maps the topics to read to those to write; without it, all keep their names. Raises
+    `ValueError` if the relay would read its own output.
+    """
+    targets = targets or {}
+    reads_targets = not targets or not targets.keys().isdisjoint(targets.values())
+    if reads_targets and source.address == warehouse.broker.address:
+        raise ValueError("on one broker, a relay needs target topics that it doesn't read")
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         counts = messages.groupBy("topic").agg(
             F.count("*").alias("received"), F.count_if(F.col("payload").isNull()).alias("skipped")
         )
+        renamed = messages.replace(dict(targets), subset="topic")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.broker.publish(with_payload(messages), batch),
+            lambda: warehouse.publish(with_payload(renamed), batch),
             lambda: add_counts(warehouse.folder_table(RELAY_COUNTS), counts, ["topic"], batch),
         )
 
-    stream = source.stream(*topics, since=since).select("topic", "payload")
+    stream = source.stream(*targets, since=since).select("topic", "payload")
     return start_batches(stream, handle, warehouse.checkpoint("relay"), every)
 
 
@@ -101,7 +105,7 @@ def rolling_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the comment topic in one folder; each stored line with its number of copies."""
     warehouse = Warehouse.scratch(spark)
     finish(start_archive(dataset_broker(spark, data_dir), COMMENT_TOPIC, warehouse, every=None))
-    lines = read_archive(warehouse, COMMENT_TOPIC)
+    lines = warehouse.archive(COMMENT_TOPIC).read()
     return lines.groupBy("raw_line").agg(F.count("*").alias("copies"))
 
 
@@ -121,7 +125,3 @@ def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(target.agg(*(value.alias(name) for name, value in measures.items())), "topic", "left")
         .withColumns({name: or_zero(name) for name in measures})
     )
-
-
-def _one_line() -> Column:
-    return F.regexp_replace("payload", "[\r\n]", " ").alias("value")

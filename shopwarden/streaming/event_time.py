@@ -19,12 +19,12 @@ from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import dataset_broker, with_payload
 from shopwarden.sources.warehouse import Warehouse
-from shopwarden.streaming.runner import finish, start_batches, state_partitions
+from shopwarden.streaming.runner import finish, start_batches, with_settings
 
 WARNING_TOPIC = "warnings"
 WINDOW_TOPIC = "windows"
 # Tasks send one partial count per hour, so a few state stores serve a cluster of any size.
-_HOUR_STORES = 4
+_FEW_STORES = {"spark.sql.shuffle.partitions": "4"}
 _MILLISECOND = timedelta(milliseconds=1)
 
 
@@ -95,8 +95,8 @@ def start_hourly_counts(
             warehouse.stored(table).overwrite(rows, batch)
 
     warehouse.folder_table(TableSpec.like(table, stored(hours, 0)))
-    with state_partitions(timed.sparkSession, _HOUR_STORES):
-        return start_batches(hours, handle, warehouse.checkpoint(table), every, "complete")
+    stream = with_settings(hours, _FEW_STORES)
+    return start_batches(stream, handle, warehouse.checkpoint(table), every, "complete")
 
 
 def start_untimed_rejects(

@@ -1,17 +1,23 @@
-"""Keeping a keyed table current from a stream of puts and deletes."""
+"""Keeping a keyed table current from a stream of puts and deletes, and looking rows up in it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwarden.operators.cells import decode_writes, entries_of, is_usable
-from shopwarden.plans.keyed import USER_CELLS
+from shopwarden.operators.cells import decode_writes, entries_of, is_usable, with_cells_as_of
+from shopwarden.operators.events import with_time
+from shopwarden.plans.keyed import PROFILE_CELLS, USER_CELLS
 from shopwarden.running import concurrently, reported
-from shopwarden.sources.datasets import stream_dataset
+from shopwarden.sources.datasets import read_dataset, stream_dataset
 from shopwarden.sources.keyed_tables import KeyedTable
 from shopwarden.sources.scratch import materialize
+from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
+from shopwarden.streaming.state import of_keys, start_firsts
 
 
 def start_keyed_upserts(
@@ -39,6 +45,40 @@ def apply_keyed_writes(writes: DataFrame, warehouse: Warehouse, every: str | Non
     return KeyedTable(warehouse.folder_table(USER_CELLS)).row_count()
 
 
+def widened_orders(qualifiers: Sequence[str] = PROFILE_CELLS) -> TableSpec:
+    fields = {"order_id": "string", "user_id": "string", "found": "boolean"}
+    return TableSpec("widened_orders", fields | dict.fromkeys(qualifiers, "string"))
+
+
+def start_order_lookup(
+    orders: DataFrame,
+    writes: DataFrame,
+    warehouse: Warehouse,
+    qualifiers: Sequence[str] = PROFILE_CELLS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Store each order once, with its buyer's cells as they stood when it was placed.
+
+    `writes` is the keyed table's whole history. A batch decodes only the writes of its own buyers.
+    """
+
+    def handle(new: DataFrame, batch: Batch) -> None:
+        widened = with_cells_as_of(new, of_keys(writes, new.select("row_key")), qualifiers)
+        rows = widened.withColumnRenamed("row_key", "user_id").drop("arrived_at")
+        warehouse.table(widened_orders(qualifiers)).append(rows, batch)
+
+    placed_at = F.timestamp_millis("at_ms").alias("arrived_at")
+    stream = with_time(orders).select("order_id", F.col("user_id").alias("row_key"), placed_at)
+    return start_firsts(stream, ["order_id"], handle, warehouse.checkpoint("order_lookup"), every)
+
+
+def order_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its buyer's profile cells at the time of the order."""
+    warehouse, writes = Warehouse.scratch(spark), read_dataset(spark, data_dir, "keyed_writes")
+    finish(start_order_lookup(stream_dataset(spark, data_dir, "order_details"), writes, warehouse))
+    return warehouse.table(widened_orders()).read()
+
+
 def keyed_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that survive all keyed writes."""
     warehouse = Warehouse.scratch(spark)

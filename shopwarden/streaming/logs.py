@@ -12,16 +12,17 @@ from shopwarden.operators.events import LOG_TOPIC, decode_logs, log_fields, sear
 from shopwarden.operators.rejects import accepted, as_reject, rejected
 from shopwarden.running import concurrently
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import Broker, dataset_broker, payload_digest
 from shopwarden.sources.warehouse import Warehouse
-from shopwarden.streaming.runner import finish, start_batches
-from shopwarden.streaming.state import add_counts, keep_first, unseen
+from shopwarden.streaming.runner import finish
+from shopwarden.streaming.state import RevisedTable, start_firsts
 
 EVENT_TABLE = "page_events"
-# What each daily table counts events by.
+# A rejected message is a key of its own, and so never taken for a copy.
+_REJECTED_ID = "_reject.msg_id"
+# What each daily table counts events by. Every batch appends its own counts.
 METRIC_KEYS = {
     "device": ("plat", "brand"),
     "region": ("province",),
@@ -38,20 +39,24 @@ METRIC_TABLES = {
 }
 
 
+def page_events() -> RevisedTable:
+    """The typed event table."""
+    declared = {field.name: field.dataType.simpleString() for field in log_fields()}
+    times = {"ts": "bigint", "event_time": "timestamp", "day": "date"}
+    spec = TableSpec(EVENT_TABLE, {"msg_id": "bigint", **declared, **times}, daily=True)
+    return RevisedTable(spec, ["log_id"])
+
+
 def start_log_cleaning(
     source: Broker, warehouse: Warehouse, topic: str = LOG_TOPIC, every: str | None = None
 ) -> StreamingQuery:
     """Keep a daily table with one typed row per `log_id`, from its earliest valid message."""
-    declared = {field.name: field.dataType.simpleString() for field in log_fields()}
-    times = {"ts": "bigint", "event_time": "timestamp", "day": "date"}
-    columns = {"msg_id": "bigint", **declared, **times}
-    spec = TableSpec(EVENT_TABLE, columns, daily=True)
+    table = page_events()
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
-        table, decoded = warehouse.folder_table(spec), materialize(decoded)
         concurrently(
             warehouse.spark,
-            lambda: keep_first(table, accepted(decoded), "log_id", ["msg_id"], batch),
+            lambda: table.keep_firsts(warehouse, accepted(decoded), batch),
             lambda: warehouse.set_aside(EVENT_TABLE, rejected(decoded), batch),
         )
 
@@ -59,10 +64,9 @@ def start_log_cleaning(
     stream = decode_logs(source.stream(topic)).withColumns(
         {"reason": reason, "event_time": F.timestamp_millis("at_ms")}
     )
-    warehouse.folder_table(spec)
     checkpoint = warehouse.checkpoint(f"log_cleaning-{topic}")
-    checked = stream.select(*columns, as_reject("msg_id", "payload"))
-    return start_batches(checked, handle, checkpoint, every)
+    checked = stream.select(*table.spec.fields, as_reject("msg_id", "payload"))
+    return start_firsts(checked, ["log_id", _REJECTED_ID], handle, checkpoint, every, ["msg_id"])
 
 
 def start_log_metrics(
@@ -76,24 +80,22 @@ def start_log_metrics(
     addresses = AddressBook(ip_ranges)
 
     def count(metric: str, events: DataFrame, batch: Batch) -> None:
-        keys = ["day", *METRIC_KEYS[metric]]
-        counts = events.groupBy(keys).agg(F.count("*").alias("events"))
-        add_counts(warehouse.folder_table(METRIC_TABLES[metric]), counts, keys, batch)
+        counts = events.groupBy("day", *METRIC_KEYS[metric]).agg(F.count("*").alias("events"))
+        warehouse.folder_table(METRIC_TABLES[metric]).append(counts, batch)
 
     def handle(decoded: DataFrame, batch: Batch) -> None:
-        decoded = materialize(decoded)
-        with unseen(warehouse, "counted_logs", accepted(decoded), "digest", batch) as events:
-            counted = {
-                "device": events,
-                "region": addresses.with_province(events, F.col("ip")),
-                "search": events.withColumn("keyword", F.explode("keywords")),
-                "page": events,
-            }
-            concurrently(
-                warehouse.spark,
-                *(partial(count, metric, rows, batch) for metric, rows in counted.items()),
-                lambda: warehouse.set_aside("log_metrics", rejected(decoded), batch),
-            )
+        events = accepted(decoded)
+        counted = {
+            "device": events,
+            "region": addresses.with_province(events, F.col("ip")),
+            "search": events.withColumn("keyword", F.explode("keywords")),
+            "page": events,
+        }
+        concurrently(
+            warehouse.spark,
+            *(partial(count, metric, rows, batch) for metric, rows in counted.items()),
+            lambda: warehouse.set_aside("log_metrics", rejected(decoded), batch),
+        )
 
     stream = decode_logs(source.stream(topic)).select(
         payload_digest(),
@@ -104,15 +106,20 @@ def start_log_metrics(
         or_unknown(F.col("log_type")).alias("log_type"),
         as_reject("msg_id", "payload"),
     )
-    return start_batches(stream, handle, warehouse.checkpoint(f"log_metrics-{topic}"), every)
+    checkpoint = warehouse.checkpoint(f"log_metrics-{topic}")
+    return start_firsts(stream, ["digest", _REJECTED_ID], handle, checkpoint, every)
+
+
+def read_metric(warehouse: Warehouse, metric: str) -> DataFrame:
+    """The totals of one of the `METRIC_TABLES`."""
+    counts = warehouse.folder_table(METRIC_TABLES[metric]).read()
+    return counts.groupBy("day", *METRIC_KEYS[metric]).agg(F.sum("events").alias("events"))
 
 
 def read_log_metrics(warehouse: Warehouse) -> DataFrame:
     """The four `METRIC_TABLES` as one, with their keys as `name` and `detail`."""
     parts = [
-        warehouse.folder_table(METRIC_TABLES[metric])
-        .read()
-        .select(
+        read_metric(warehouse, metric).select(
             F.lit(metric).alias("metric"),
             "day",
             F.col(name).alias("name"),
@@ -126,7 +133,7 @@ def read_log_metrics(warehouse: Warehouse) -> DataFrame:
 
 def event_summaries(warehouse: Warehouse) -> DataFrame:
     """The typed event table, flattened to its identifying columns."""
-    events = warehouse.stored(EVENT_TABLE).read()
+    events = page_events().read(warehouse)
     return events.select(
         "log_id",
         "msg_id",

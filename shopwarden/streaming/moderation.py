@@ -1,6 +1,6 @@
 """Moderating the comment topic as it comes in."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwarden.functions.payloads import json_object
-from shopwarden.functions.text import comma_joined, cut, preview
+from shopwarden.functions.payloads import as_one_readable_line, json_object
+from shopwarden.functions.text import comma_joined, cut, or_empty, preview
 from shopwarden.operators.comments import (
     COMMENT_FIELD,
     COMMENT_TOPIC,
@@ -22,10 +22,12 @@ from shopwarden.operators.comments import (
     moderate_comments,
     verdict,
     with_text_fields,
+    without_preset_verdict,
 )
 from shopwarden.operators.lexicons import WordLists
-from shopwarden.operators.matching import any_hit, joined_terms
-from shopwarden.operators.parsing import DOCUMENT
+from shopwarden.operators.matching import Matcher, any_hit, joined_terms
+from shopwarden.operators.ordering import AS_STORED
+from shopwarden.operators.parsing import DOCUMENT, with_json
 from shopwarden.running import concurrently
 from shopwarden.sources.scratch import materialize
 from shopwarden.sources.specs import WRITE_TIME, Field, TableSpec
@@ -59,6 +61,7 @@ DEAD_LETTERS = TableSpec(
     {"msg_id": "bigint", "error": "string", "raw_data": "string", "processed_at": WRITE_TIME},
 )
 MODERATION_LOG = "moderation_log"
+TRANSCRIPT = "console"
 # The topic on which each kind of record is published.
 OUTPUT_TOPICS = {
     "comment": "moderated_comments",
@@ -66,10 +69,24 @@ OUTPUT_TOPICS = {
     "error": "comment_errors",
 }
 
-# Takes a batch of moderated messages, which have the time of processing as `processed_at`.
+# Takes a materialized batch of `moderated_messages`.
 Output = Callable[[DataFrame, Warehouse, Batch], object]
 
 
+def moderated_messages(messages: DataFrame, matcher: Matcher, field: str) -> DataFrame:
+    """What the outputs need to know of messages that have their time of processing, `processed_at`.
+
+    Beside the payload, only a blocked message keeps the start of its `comment`.
+    """
+    texts, ts = ("user_id", "order_id", "ds"), DOCUMENT["ts"]
+    return with_text_fields(moderate_comments(messages, matcher, field), texts).select(
+        *("msg_id", "key", "payload", "processed_at", "error", "hits", *texts),
+        F.when(any_hit(), cut("comment", BLACKLISTED_COMMENT_LENGTH)).alias("comment"),
+        F.when(any_hit(), F.when(ts.exists(), ts.integer()).otherwise(0)).alias("ts"),
+        without_preset_verdict(),
+    )
+
+
 def moderation_records(moderated: DataFrame) -> DataFrame:
     """The records that messages give, each of one `kind` and with its JSON as `payload`.
 
@@ -106,25 +123,29 @@ def moderation_records(moderated: DataFrame) -> DataFrame:
 
 def blacklist_entries(moderated: DataFrame) -> DataFrame:
     """One entry per blocked message, unmasked, as evidence against its user."""
-    ts = DOCUMENT["ts"]
     return moderated.where(any_hit()).select(
         "msg_id",
         F.col("key").alias("message_key"),
         "user_id",
         "order_id",
-        cut("comment", BLACKLISTED_COMMENT_LENGTH).alias("sensitive_comment"),
+        F.col("comment").alias("sensitive_comment"),
         joined_terms().alias("sensitive_words"),
         F.unix_millis("processed_at").alias("detected_time"),
         "ds",
-        F.when(ts.exists(), ts.integer()).otherwise(0).alias("ts"),
+        "ts",
     )
 
 
-def publish_records(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Output: annotated comments, alerts and errors, each kind on its own topic."""
-    topics = F.create_map(*(F.lit(text) for route in OUTPUT_TOPICS.items() for text in route))
-    messages = moderation_records(moderated).select(topics[F.col("kind")].alias("topic"), "payload")
-    warehouse.broker.publish(messages, batch)
+def publish_records(
+    moderated: DataFrame, warehouse: Warehouse, batch: Batch, topics: Mapping[
+        str, str
+    ] = OUTPUT_TOPICS
+) -> None:
+    """Output: annotated comments, alerts and errors, each kind on the topic named for it."""
+    topic = F.create_map(
+        *(F.lit(text) for route in topics.items() for text in route)
+    )[F.col("kind")]
+    warehouse.publish(moderation_records(moderated).select(topic.alias("topic"), "payload"), batch)
 
 
 def log_records(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
@@ -132,30 +153,43 @@ def log_records(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
     _append(warehouse, MODERATION_LOG, moderation_records(moderated).drop("payload"), batch)
 
 
-def print_records(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Output: the first records of each batch on the console, to watch a job by eye."""
-    moderation_records(moderated).select("kind", "payload").show(truncate=False)
+def print_records(
+    moderated: DataFrame, warehouse: Warehouse, batch: Batch, transcript: str | None = None
+) -> None:
+    """Output: every record, whole, as one line of JSON.
+
+    Lines go to standard output, fetched one evenly sized partition at a time. If `transcript` names
+    an archive, the executors print them to its files instead.
+    """
+    line = as_one_readable_line(F.col("payload")).alias("raw_line")
+    lines = moderation_records(moderated).select(line)
+    if transcript is not None:
+        warehouse.archive(transcript).add(lines, f"{batch.writer}-{batch.number}")
+        return
+    for row in lines.hint("rebalance").toLocalIterator():
+        print(row.raw_line)
 
 
 def blacklist_users(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Output: the blacklist. Entries with a null or over-long id are set aside."""
-    warehouse.append_accepted(BLACKLIST, materialize(blacklist_entries(moderated)), batch)
+    warehouse.append_accepted(BLACKLIST, blacklist_entries(moderated), batch, AS_STORED)
 
 
 def blacklist_reviews(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Output: a blacklist of keyed messages. Their key says whose they are, so none is refused."""
+    """Output: a blacklist of keyed messages. Their key says whose they are, so ids may be empty."""
     entries = blacklist_entries(moderated).fillna("", ["user_id", "order_id"])
-    warehouse.table(REVIEW_BLACKLIST).append(entries, batch)
+    warehouse.append_accepted(REVIEW_BLACKLIST, entries, batch, AS_STORED)
 
 
 def store_annotated(moderated: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Output: a table of the annotated comments, with their keys and verdicts as columns."""
     clock = F.col("processed_at")
     columns = {**verdict(clock), "sensitive_words": joined_terms()}
-    keys = F.array_union(F.map_keys(DOCUMENT.members()), F.lit(list(columns)))
-    rows = moderated.where(F.col("error").isNull()).select(
+    keys = F.array_distinct(F.json_object_keys("record"))
+    records = moderated.where(F.col("error").isNull()).withColumn("record", annotated_json(clock))
+    rows = records.select(
         "msg_id",
-        annotated_json(clock).alias("record"),
+        "record",
         comma_joined(F.sort_array(keys)).alias("field_names"),
         *(value.alias(name) for name, value in columns.items()),
     )
@@ -190,10 +224,7 @@ def start_moderation(
     matcher = lists.plain_matcher()
 
     def handle(messages: DataFrame, batch: Batch) -> None:
-        moderated = moderate_comments(messages, matcher, field)
-        moderated = with_text_fields(moderated, ("user_id", "order_id", "ds"))
-        if len(outputs) > 1:
-            moderated = materialize(moderated)
+        moderated = materialize(moderated_messages(messages, matcher, field))
         writes = [partial(output, moderated, warehouse, batch) for output in outputs]
         concurrently(warehouse.spark, *writes)
 
@@ -225,6 +256,21 @@ def comment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, store_alerts).stored("alerts").read()
 
 
+def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print all moderated records; how many of the printed lines have each kind and content."""
+    printed = _replay(spark, data_dir, partial(print_records, transcript=TRANSCRIPT))
+    is_comment, is_alert = DOCUMENT["action_taken"].exists(), DOCUMENT["alert_type"].exists()
+    kind = F.when(is_comment, "comment").when(is_alert, "alert").otherwise("error")
+    content = (
+        F.when(is_comment, or_empty(DOCUMENT[COMMENT_FIELD].string()))
+        .when(is_alert, DOCUMENT["comment_preview"].string())
+        .otherwise(DOCUMENT["raw_data"].string())
+    )
+    records = with_json(printed.archive(TRANSCRIPT).read(), "raw_line")
+    kinds = records.groupBy(kind.alias("kind"), content.alias("content"))
+    return kinds.agg(F.count("*").alias("line_count"))
+
+
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment messages that can't be moderated, each with the reason."""
     warehouse = Warehouse.scratch(spark)

@@ -12,16 +12,22 @@ from shopwarden.operators.lexicons import WordLists
 from shopwarden.operators.matching import any_hit
 from shopwarden.operators.ordering import as_of, running_sum
 from shopwarden.sources.specs import TableSpec
-from shopwarden.sources.tables import Batch
+from shopwarden.sources.tables import Batch, days_of
 from shopwarden.sources.topics import Broker, dataset_broker, payload_digest
 from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
-from shopwarden.streaming.state import add_counts, keep_first, with_neighbours
+from shopwarden.streaming.state import RevisedTable, add_counts, start_firsts, with_neighbours
 
 STRIKE_LIFETIME = timedelta(days=1)
 _STRIKE = {"msg_id": "bigint", "user_id": "string", "arrived_at": "timestamp"}
-STRIKES = TableSpec("strikes", {**_STRIKE, "digest": "binary", "day": "date"}, daily=True)
-ESCALATIONS = TableSpec("escalations", {**_STRIKE, "strikes": "bigint", "day": "date"}, daily=True)
+STRIKES = RevisedTable(
+    TableSpec("strikes", {**_STRIKE, "digest": "binary", "day": "date"}, daily=True), ["digest"]
+)
+ESCALATIONS = RevisedTable(
+    TableSpec(
+        "escalations", {**_STRIKE, "strikes": "bigint", "day": "date"}, daily=True
+    ), ["msg_id"]
+)
 COMMENT_WINDOWS = TableSpec(
     "comment_windows",
     {"window_start": "timestamp", "comments": "bigint", "blocked": "bigint", "errors": "bigint"},
@@ -50,21 +56,23 @@ def start_escalations(
 
     A redelivered payload is no new strike. A late strike corrects the counts of those after it.
     """
-    matcher = lists.plain_matcher()
 
-    def handle(messages: DataFrame, batch: Batch) -> None:
-        flagged = flagged_by_user(moderate_comments(messages, matcher))
-        new = flagged.select(*_STRIKE, payload_digest(), F.to_date("arrived_at").alias("day"))
-        strikes = warehouse.folder_table(STRIKES)
-        keep_first(strikes, new, "digest", ["arrived_at", "msg_id"], batch)
-        # A strike bears on its own day and the next.
-        days = with_neighbours(strikes.changed_days, 1)
-        counted = with_recent_strikes(strikes.read(with_neighbours(days, -1)).drop("digest"))
+    def handle(new: DataFrame, batch: Batch) -> None:
+        STRIKES.keep_firsts(warehouse, new, batch)
+        # A new or displaced strike bears on its user, on its own day and the next.
+        touched = new.select(F.explode(F.coalesce("rival_days", F.array("day"))).alias("day"))
+        users, days = new.select("user_id"), with_neighbours(days_of(touched), 1)
+        nearby = STRIKES.held(warehouse, users, with_neighbours(days, -1))
+        counted = with_recent_strikes(nearby.drop("digest", "revision"))
         due = counted.where(F.col("day").isin(list(days)) & (F.col("strikes") >= min_strikes))
-        warehouse.folder_table(ESCALATIONS).replace_days(due, days, batch)
+        ESCALATIONS.revise(warehouse, ESCALATIONS.held(warehouse, users, days), due, batch)
 
+    flagged = flagged_by_user(
+        moderate_comments(source.stream(COMMENT_TOPIC), lists.plain_matcher())
+    )
+    strikes = flagged.select(*_STRIKE, payload_digest(), F.to_date("arrived_at").alias("day"))
     checkpoint = warehouse.checkpoint("escalations")
-    return start_batches(source.stream(COMMENT_TOPIC), handle, checkpoint, every)
+    return start_firsts(strikes, ["digest"], handle, checkpoint, every, ["arrived_at", "msg_id"])
 
 
 def start_comment_rates(
@@ -100,7 +108,7 @@ def repeat_offender_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source, lists = dataset_broker(spark, data_dir), WordLists.from_dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     finish(start_escalations(source, lists, warehouse))
-    return warehouse.folder_table(ESCALATIONS).read().drop("day")
+    return ESCALATIONS.read(warehouse).drop("day")
 
 
 def sensitive_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,24 +4,15 @@ Every `start_*` function takes `every`, a trigger interval such as `"30 seconds"
 stream works off what has arrived and ends. Either way, the next start carries on from there.
 """
 
-import threading
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from shopwarden.sources.tables import Batch
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHANGING_PARTITIONS = threading.Lock()
-
-
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
 
 def start_batches(
     stream: DataFrame,
@@ -41,22 +32,24 @@ def start_batches(
         handle(rows, Batch(stream_id, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return start(writer, checkpoint, every)
-
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams that are first started in this block their own number of state stores.
 
-    Spark otherwise opens and commits one per shuffle partition in every batch, even if it is empty.
-    """
-    with _CHANGING_PARTITIONS:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+def with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a session of its own, so that these settings reach no other query."""
+    shared = stream.sparkSession
+    own = shared.newSession()
+    defaults = own.conf.getAll
+    for name, value in {**shared.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            own.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 def finish(*queries: StreamingQuery) -> None:

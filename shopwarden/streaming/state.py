@@ -1,82 +1,120 @@
-"""Stream state that is kept in daily tables.
+"""State for streams that count data however late it is.
 
-These jobs count data however late it is, so no watermark may ever retire their state, and it
-grows with the data. In Spark's state store all of it would stay on the executors, with each hot
-key in one task. In a table, a batch reads and rewrites only the days it touches, with partial
-aggregation and skew handling, and quiet days cost nothing.
+No watermark may retire such state, so a micro-batch must not pay for its size. Keys are remembered
+in Spark's RocksDB state store, which is asked only for the batch's keys. Results are appended to
+tables as changes, worked out from the stored rows of those keys on the days within their reach.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shopwarden.sources.scratch import materialize, temporary_table
+from shopwarden.operators.joins import skew_join
+from shopwarden.sources.scratch import temporary_table
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch, Days, FolderTable, days_of
 from shopwarden.sources.warehouse import Warehouse
+from shopwarden.streaming.runner import start_batches, with_settings
+
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_firsts(
+    stream: DataFrame,
+    key: Sequence[Column | str],
+    handle: Callable[[DataFrame, Batch], object],
+    checkpoint: str,
+    every: str | None = None,
+    order: Sequence[str] = (),
+) -> StreamingQuery:
+    """Hand `handle` each key's first row, and again whenever one arrives that is less by `order`.
+
+    With an `order`, rows need a `day`, and get `rival_days`: the days on which the row that they
+    displace may lie, none for a new key. Unlike `dropDuplicates`, this merges a crowd of copies
+    before the shuffle.
+    """
+    # The clock stands still during a micro-batch, and reads the same when one is repeated.
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    first = F.min_by(F.struct(*stamped.columns), F.struct(*order, "_batch")).alias("first")
+    remembered, added = [first, F.max("_batch").alias("latest")], []
+    if order:
+        remembered += [F.min("_batch").alias("earliest"), F.collect_set("day").alias("days")]
+        added = [F.when(F.col("earliest") != F.col("latest"), F.col("days")).alias("rival_days")]
+    changed = stamped.groupBy(*key).agg(*remembered)
 
+    def on_batch(states: DataFrame, batch: Batch) -> None:
+        firsts = states.where("first._batch = latest").select("first.*", *added).drop("_batch")
+        # Knowing the batch's true size, Spark broadcasts a small one and shuffles no history.
+        with temporary_table(firsts) as rows:
+            handle(rows, batch)
 
-@contextmanager
-def unseen(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: str, batch: Batch
-) -> Iterator[DataFrame]:
-    """Yield one row for each `key` that no earlier batch had; rows with equal keys are copies.
+    return start_batches(with_settings(changed, _ROCKSDB), on_batch, checkpoint, every, "update")
 
-    The keys are remembered by `day` in the table `name`, but only once the block has succeeded, so
-    a batch that is repeated after a failure gets the same rows again.
-    """
-    seen = warehouse.folder_table(TableSpec.like(name, rows.select(key, "day"), daily=True))
-    fresh = rows.distinct()
-    if not seen.is_blank():
-        fresh = fresh.join(seen.read(days_of(rows)), key, "left_anti")
-    fresh = materialize(fresh)
-    yield fresh
-    seen.append(fresh.select(key, "day"), batch)
 
+def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all its columns."""
+    return skew_join(rows, keys.distinct(), *keys.columns, how="left_semi")
 
-def add_counts(table: FolderTable, counts: DataFrame, keys: Sequence[str], batch: Batch) -> None:
-    """Add a batch's counts, one row per `keys`, to the stored ones."""
 
-    def added_to(stored: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-        return stored.unionByName(counts).groupBy(*keys).agg(*totals)
+@dataclass(frozen=True)
+class RevisedTable:
+    """A table whose rows are corrected by appending: a withdrawal of the old row, and the new one.
 
-    if table.is_blank():
-        table.append(counts, batch)
-    elif table.spec.daily:
-        table.replace_days(added_to(table.read(days_of(counts))), batch=batch)
-    else:
-        table.overwrite(added_to(table.read()), batch)
+    Each stored row names the batch that added it, its `revision`. `key` is unique within one.
+    """
 
+    spec: TableSpec
+    key: Sequence[str]
+
+    def read(self, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+        """The rows that hold now."""
+        return self._standing(self._table(warehouse).read(days)).select(*self.spec.fields)
+
+    def held(self, warehouse: Warehouse, keys: DataFrame, days: Days | None = None) -> DataFrame:
+        """Those of the rows that match `keys`, with their `revision`."""
+        return self._standing(of_keys(self._table(warehouse).read(days), keys))
+
+    def revise(self, warehouse: Warehouse, held: DataFrame, rows: DataFrame, batch: Batch) -> int:
+        """Put `rows` in the place of some `held` ones, and count the changes that this writes."""
+        stored = F.max("revision")
+        revision = F.coalesce(stored, F.lit(f"{batch.writer}/{batch.number}")).alias("revision")
+        changes = (
+            held.unionByName(self.spec.conform(rows), allowMissingColumns=True)
+            .groupBy(*self.spec.fields)
+            .agg(revision, stored.isNotNull().alias("withdrawn"), F.count("*").alias("_sides"))
+        )
+        return self._table(warehouse).append(changes.where("_sides = 1").drop("_sides"), batch)
+
+    def keep_firsts(self, warehouse: Warehouse, firsts: DataFrame, batch: Batch) -> None:
+        """Store the rows that `start_firsts` hands on, and withdraw those that they displace."""
+        rivals = firsts.select(*self.key, F.explode("rival_days").alias("day"))
+        displaced = self.held(warehouse, rivals.drop("day"), days_of(rivals))
+        self.revise(warehouse, displaced, firsts.drop("rival_days"), batch)
+
+    def _table(self, warehouse: Warehouse) -> FolderTable:
+        bookkeeping = {"revision": "string", "withdrawn": "boolean"}
+        return warehouse.folder_table(self.spec.with_fields(bookkeeping))
+
+    def _standing(self, changes: DataFrame) -> DataFrame:
+        identity = [*self.key, "revision"]
+        withdrawals = changes.where("withdrawn").select(identity)
+        additions = changes.where("not withdrawn").drop("withdrawn")
+        return additions.join(withdrawals, identity, "left_anti")
 
-def keep_first(
-    table: FolderTable, rows: DataFrame, key: str, order: Sequence[str], batch: Batch
-) -> None:
-    """Keep each key's least row by `order` in a daily table, whichever arrives first.
 
-    Rows of one key may fall on different days, so the key and order columns of all days are looked
-    at. New keys are appended. A day is rewritten only if one of its rows is displaced.
-    """
-    if table.holds(batch):
-        return
-    rank = F.struct(*order)
-    first = F.min_by(F.struct(*rows.columns), rank)
-    firsts = rows.groupBy(key).agg(first.alias("first")).select("first.*")
-    if table.is_blank():
-        table.append(firsts, batch)
-        return
-    stored = table.read().select(key, rank.alias("held_rank"), "day")
-    # Knowing the batch's true size, Spark broadcasts a small one and shuffles no history.
-    with temporary_table(firsts) as new:
-        contested = materialize(stored.join(new.select(key, rank.alias("new_rank")), key))
-        displaced = contested.where("new_rank < held_rank")
-        winners = new.join(contested.where("new_rank >= held_rank"), key, "left_anti")
-        days = days_of(displaced)
-        survivors = table.read(days).join(displaced, key, "left_anti")
-        table.replace_days(survivors.unionByName(winners), days, batch)
+def add_counts(table: FolderTable, counts: DataFrame, keys: Sequence[str], batch: Batch) -> None:
+    """Add a batch's counts, one row per `keys`, to a small table, as of topics or hours."""
+    totals = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+    table.overwrite(table.read().unionByName(counts).groupBy(*keys).agg(*totals), batch)
 
 
 def with_neighbours(days: Days, offset: int) -> set[date | None]:

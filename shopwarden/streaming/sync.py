@@ -1,8 +1,10 @@
 """Publishing the new rows of a table by polling it, for sources that offer no change feed."""
 
 import itertools
+import json
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from shopwarden.functions.payloads import json_object
 from shopwarden.functions.text import quoted
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.sources.datasets import read_dataset
-from shopwarden.sources.specs import TableSpec
+from shopwarden.sources.folders import Folder
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.moderation import REVIEW_BLACKLIST, blacklist_reviews, start_moderation
@@ -21,6 +23,7 @@ from shopwarden.streaming.runner import finish
 
 ORDER_TOPIC = "enriched_orders"
 POLL_PAUSE_SECONDS = 3.0
+_PROGRESS_FILE = "{:012d}.json"
 
 logger = logging.getLogger(__name__)
 
@@ -38,43 +41,52 @@ def row_messages(rows: DataFrame, topic: str, id_column: str = "id") -> DataFram
 class TableSync:
     """Publishes the rows whose id is above a stored cursor. Updates to older rows aren't seen.
 
-    `read_table` gives the table as it is now. A poll notes how far it will go, publishes, and only
-    then moves the cursor. After a failure, the next poll repeats just that range, which lets the
-    broker recognise a delivery that it already has.
+    `rows_after` gives the table's present rows from above an id on, as `Table.rows_after` does.
+    Each task sends its share in id order. A poll notes how far it will go, publishes, and only then
+    moves the cursor. After a failure, the next poll repeats just that range, which lets the broker
+    recognise a delivery that it already has.
     """
 
     def __init__(
         self,
-        read_table: Callable[[], DataFrame],
+        rows_after: Callable[[int], DataFrame],
         warehouse: Warehouse,
         topic: str = ORDER_TOPIC,
         id_column: str = "id",
     ):
-        self.read_table = read_table
-        self.broker = warehouse.broker
+        self.rows_after = rows_after
+        self.warehouse = warehouse
         self.topic = topic
         self.id_column = id_column
-        self._progress = warehouse.folder_table(TableSpec(f"sync_cursor_{topic}", {}))
+        self._folder = Folder(warehouse.spark, warehouse.checkpoint(f"sync-{topic}"))
+        self._saves = self._folder.next_number(_PROGRESS_FILE)
+        # A sync that has lost its cursor is a new writer, whose deliveries are no repeats.
+        self._progress = {"writer": uuid.uuid4().hex, "cursor": 0, "goal": 0}
+        if self._saves:
+            self._progress = json.loads(
+                self._folder.read_text(_PROGRESS_FILE.format(self._saves - 1))
+            )
 
     @property
     def cursor(self) -> int:
         """The last id that was delivered."""
-        return self._progress.notes.get("cursor", 0)
+        return self._progress["cursor"]
 
     def poll(self) -> int:
         """Publish the new rows and count them."""
         ids = F.col(self.id_column)
-        new_rows = self.read_table().where(ids > self.cursor)
-        goal = self._progress.notes.get("goal", 0)
+        new_rows = self.rows_after(self.cursor).where(ids > self.cursor)
+        goal = self._progress["goal"]
         if goal <= self.cursor:
             goal = new_rows.agg(F.max(ids)).first()[0]
             if goal is None:
                 return 0
-            self._progress.note(goal=goal)
-        messages = row_messages(new_rows.where(ids <= goal), self.topic, self.id_column)
-        sent = self.broker.publish(messages, Batch(f"sync-{self.topic}", goal))
-        self._progress.note(cursor=goal)
-        return sent
+            self._save(goal=goal)
+        due = new_rows.where(ids <= goal).sortWithinPartitions(ids)
+        messages = row_messages(due, self.topic, self.id_column)
+        delivery = self.warehouse.publish(messages, Batch(self._progress["writer"], goal))
+        self._save(cursor=goal)
+        return delivery.sent
 
     def run(self, polls: int | None = None, pause_seconds: float = POLL_PAUSE_SECONDS) -> int:
         """Poll `polls` times, or for ever, and count the rows published.
@@ -93,16 +105,21 @@ class TableSync:
                 logger.exception("polling for %s failed after id %d", self.topic, self.cursor)
         return sent
 
+    def _save(self, **changes: int) -> None:
+        progress = self._progress | changes
+        self._folder.publish_text(_PROGRESS_FILE.format(self._saves), json.dumps(progress))
+        self._progress, self._saves = progress, self._saves + 1
+
 
 def moderate_synced_reviews(
-    read_orders: Callable[[], DataFrame],
+    orders_after: Callable[[int], DataFrame],
     lists: WordLists,
     warehouse: Warehouse,
     topic: str = ORDER_TOPIC,
     field: str = "ai_review",
 ) -> None:
     """Publish the new enriched orders, then blacklist the abusive reviews among them."""
-    TableSync(read_orders, warehouse, topic).poll()
+    TableSync(orders_after, warehouse, topic).poll()
     finish(start_moderation(warehouse.broker, lists, warehouse, [blacklist_reviews], topic, field))
 
 
@@ -110,7 +127,7 @@ def synced_review_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist that results from syncing the enriched history and moderating its topic."""
     warehouse, lists = Warehouse.scratch(spark), WordLists.from_dataset(spark, data_dir)
     history = read_dataset(spark, data_dir, "enriched_history")
-    moderate_synced_reviews(lambda: history, lists, warehouse)
+    moderate_synced_reviews(lambda _: history, lists, warehouse)
     entries = warehouse.table(REVIEW_BLACKLIST).read()
     return entries.select(
         F.col("message_key").cast("bigint").alias("id"),

@@ -10,15 +10,16 @@ from shopwarden.operators.events import of_real_users, timed, with_time
 from shopwarden.operators.joins import skew_join
 from shopwarden.operators.sessions import merge_sessions, session_pieces
 from shopwarden.sources.datasets import stream_dataset
+from shopwarden.sources.scratch import temporary_table
 from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch, Days, days_of
 from shopwarden.sources.warehouse import Warehouse
 from shopwarden.streaming.runner import finish, start_batches
-from shopwarden.streaming.state import unseen, with_neighbours
+from shopwarden.streaming.state import RevisedTable, of_keys, start_firsts, with_neighbours
 
 # A session is stored under the day on which it starts, or under no day if it lasts longer than a
 # day. The sessions that an event can touch are then all under a few known days.
-SESSIONS = TableSpec(
+_SESSIONS = TableSpec(
     "sessions",
     {
         "user_id": "string",
@@ -36,7 +37,7 @@ ORDER_EVENTS = TableSpec(
     {"order_id": "string", "log_id": "string", "at_ms": "bigint", "day": "date"},
     daily=True,
 )
-ORDER_PAYMENTS = TableSpec(
+_ORDER_PAYMENTS = TableSpec(
     "order_payments",
     {
         "order_id": "string",
@@ -47,6 +48,8 @@ ORDER_PAYMENTS = TableSpec(
     },
     daily=True,
 )
+SESSIONS = RevisedTable(_SESSIONS, ["user_id", "session_start"])
+ORDER_PAYMENTS = RevisedTable(_ORDER_PAYMENTS, ["order_id"])
 
 
 def start_sessions(
@@ -55,16 +58,16 @@ def start_sessions(
     """Keep the session table current. A late event extends or bridges the sessions around it."""
 
     def handle(events: DataFrame, batch: Batch) -> None:
-        table = warehouse.folder_table(SESSIONS)
-        with unseen(warehouse, "session_events", events, "log_id", batch) as fresh:
-            days = set() if table.is_blank() else _days_within_reach(fresh, gap_ms)
-            spans = table.read(days).drop("day").unionByName(session_pieces(fresh, gap_ms))
-            merged = merge_sessions(spans, gap_ms).withColumn("day", _session_day())
-            table.replace_days(merged, days, batch)
+        held = SESSIONS.held(
+            warehouse, events.select("user_id"), _days_within_reach(events, gap_ms)
+        )
+        spans = held.drop("day", "revision").unionByName(session_pieces(events, gap_ms))
+        merged = merge_sessions(spans, gap_ms).withColumn("day", _session_day())
+        SESSIONS.revise(warehouse, held, merged, batch)
 
     is_payment = (F.col("log_type") == "payment").alias("is_payment")
     stream = timed(of_real_users(logs)).select("log_id", "user_id", "at_ms", "day", is_payment)
-    return start_batches(stream, handle, warehouse.checkpoint("sessions"), every)
+    return start_firsts(stream, ["log_id"], handle, warehouse.checkpoint("sessions"), every)
 
 
 def payment_status(orders: DataFrame, payments: DataFrame, within_ms: int) -> DataFrame:
@@ -100,14 +103,16 @@ def start_payment_matching(
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
         events = warehouse.folder_table(ORDER_EVENTS)
-        events.append(arrived.distinct(), batch)
-        # A payment can belong to an order of the next day.
-        days = with_neighbours(events.changed_days, 1)
-        nearby = events.read(with_neighbours(days, -1)).distinct()
-        is_order = F.col("log_id").isNull()
-        due = nearby.where(is_order & (F.col("day").isin(list(days)) | F.col("day").isNull()))
-        statuses = payment_status(due, nearby.where(~is_order), within_ms)
-        warehouse.folder_table(ORDER_PAYMENTS).replace_days(statuses, days, batch)
+        with temporary_table(arrived.distinct()) as new:
+            events.append(new, batch)
+            # A payment can belong to an order of the next day.
+            order_ids, days = new.select("order_id"), with_neighbours(days_of(new), 1) | {None}
+            nearby = of_keys(events.read(with_neighbours(days, -1)), order_ids).distinct()
+            is_order = F.col("log_id").isNull()
+            due = nearby.where(is_order & (F.col("day").isin(list(days)) | F.col("day").isNull()))
+            statuses = payment_status(due, nearby.where(~is_order), within_ms)
+            held = ORDER_PAYMENTS.held(warehouse, order_ids, days)
+            ORDER_PAYMENTS.revise(warehouse, held, statuses, batch)
 
     pays = (F.col("log_type") == "payment") & F.col("order_id").isNotNull()
     payments = timed(logs.where(pays)).select(*ORDER_EVENTS.fields)
@@ -120,7 +125,7 @@ def session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, those that are still open included."""
     warehouse = Warehouse.scratch(spark)
     finish(start_sessions(stream_dataset(spark, data_dir, "behavior_logs"), warehouse))
-    return warehouse.folder_table(SESSIONS).read().drop("day")
+    return SESSIONS.read(warehouse).drop("day")
 
 
 def order_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +133,7 @@ def order_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     orders, logs = (stream_dataset(spark, data_dir, n) for n in ("order_details", "behavior_logs"))
     finish(start_payment_matching(orders, logs, warehouse))
-    return warehouse.folder_table(ORDER_PAYMENTS).read().drop("day")
+    return ORDER_PAYMENTS.read(warehouse).drop("day")
 
 
 def _session_day() -> Column:

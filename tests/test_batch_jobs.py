@@ -1,5 +1,6 @@
 """What the batch jobs write and report. Broken lines and listed terms are made up for the tests."""
 
+import gzip
 import json
 from collections import Counter
 from decimal import Decimal
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwarden.definitions import definition, expand
+from shopwarden.functions.payloads import members_as_written
+from shopwarden.operators import parsing
 from shopwarden.operators.cells import decode_writes, entries_of
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.plans.accounts import USERS, merge_contacts
-from shopwarden.plans.enriched_table import ENRICHED_ORDERS, rescan_reviews
+from shopwarden.plans.enriched_table import ENRICHED_ORDERS, append_with_identity, rescan_reviews
 from shopwarden.plans.enrichment import enrich_orders, run_enrichment, run_graded_enrichment
 from shopwarden.plans.ingest import (
     DEVICES,
@@ -20,16 +23,19 @@ from shopwarden.plans.ingest import (
     ingest_devices,
     log_publish,
     publish_logs,
+    publish_reviews,
 )
 from shopwarden.plans.keyed import USER_CELLS
 from shopwarden.plans.log_metrics import daily_pages, store_days
 from shopwarden.plans.violations import VIOLATIONS, handle_pending
 from shopwarden.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from shopwarden.sources.keyed_tables import KeyedTable
-from shopwarden.sources.tables import TableNotFoundError
+from shopwarden.sources.tables import Batch, TableNotFoundError
+from shopwarden.sources.topics import FolderBroker
+from shopwarden.sources.warehouse import UNSENT, Warehouse
 from tests import by_hand
 from tests.awkward_shop import MIDNIGHT, write_shop
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, executed_plan, records, run_sql
 
 
 @pytest.fixture
@@ -99,6 +105,21 @@ def test_enrichment_records_handles_backs_up_and_reports(small_shop, store):
     assert_same_rows(backup.select("ai_review"), zip(["***!", "a ***", "***", ""]))
 
 
+def test_enrichment_handles_old_and_new_violations_of_a_user_together(spark, small_shop, warehouse):
+    older = [("ann", "LOW"), ("bo", "HIGH"), ("cy", "LOW")]
+    warehouse.table(VIOLATIONS).append(spark.createDataFrame(older, ["user_id", "violation_level"]))
+    assert run_enrichment(*small_shop, warehouse).handled_violations == 2
+    still_open = warehouse.table(VIOLATIONS).read().where("not handled")
+    assert_same_rows(still_open.select("user_id"), [("cy",)])
+
+
+def test_orders_appended_with_ids_do_not_store_the_time_they_are_sorted_by(spark, awkward_shop):
+    files = [
+        file for file in append_with_identity(spark, awkward_shop).inputFiles() if "write=" in file
+    ]
+    assert_same_rows(spark.read.parquet(*files).select("ds").distinct(), [(None,)])
+
+
 def test_graded_enrichment_records_violations_under_the_first_name(small_shop, warehouse):
     report = run_graded_enrichment(*small_shop, warehouse)
     assert (report.terms["p1_count"], report.sensitive_percent) == (1, Decimal("66.7"))
@@ -122,9 +143,7 @@ def test_updating_jobs_change_nothing_the_second_time(spark, awkward_shop, wareh
 
     assert not rescan_reviews(lists, warehouse).isEmpty()
     rescanned = warehouse.table(ENRICHED_ORDERS).read()
-    # A term that holds a comma reads back from the comma-joined column as two other terms.
-    still_stale = rescan_reviews(lists, warehouse).drop("id").distinct()
-    assert_same_rows(still_stale, [(True, True, "x,y", "x,y")])
+    assert rescan_reviews(lists, warehouse).isEmpty()
     assert_same_rows(warehouse.table(ENRICHED_ORDERS).read(), rescanned)
     verdict = ("has_sensitive_content", "sensitive_words")
     history = read_dataset(spark, awkward_shop, "enriched_history")
@@ -152,6 +171,15 @@ def test_device_ingest_reads_every_file_and_explains_skipped_lines(tmp_path, war
     assert_same_rows(skipped, reasons + [("web.log", "missing_key")] * 2)
 
 
+def test_device_ingest_goes_by_a_files_content_and_not_its_name(tmp_path, warehouse):
+    lines = f"{json.dumps(dict.fromkeys(DEVICE_KEYS))}\nbroken\n".encode()
+    (tmp_path / "bucket/_old").mkdir(parents=True)
+    for name in ("_a.json", ".b.json", "_old/c.json", "plain.gz", "d [1]%20:*.json"):
+        (tmp_path / "bucket" / name).write_bytes(lines)
+    (tmp_path / "bucket/packed.json").write_bytes(gzip.compress(lines))
+    assert ingest_devices(str(tmp_path / "bucket"), warehouse) == (6, 6, 6)
+
+
 def test_bytes_that_are_not_utf8_do_not_stop_the_ingest(tmp_path, warehouse):
     line = json.dumps({**dict.fromkeys(DEVICE_KEYS, 1.5), "brand": "é"}, ensure_ascii=False)
     (tmp_path / "devices.json").write_bytes(line.encode("latin-1"))
@@ -192,6 +220,34 @@ def test_publishing_checks_first_and_sends_what_it_stores(spark, awkward_shop, w
     assert_same_rows(sent, warehouse.table(LOGS).read().select("log"))
 
 
+def test_refused_messages_are_kept_and_counted_also_after_a_retry(spark, awkward_shop, tmp_path):
+    def break_off(*arguments):
+        raise ConnectionError("the job is brought down on purpose")
+
+    logs = read_dataset(spark, awkward_shop, "behavior_logs")
+    sizes = sorted(len(row.log.encode()) for row in log_publish(spark, awkward_shop).collect())
+    limit = sizes[len(sizes) // 2]
+    sent = sum(size <= limit for size in sizes)
+    warehouse = Warehouse(spark, str(tmp_path), broker=FolderBroker(spark, f"{tmp_path}/t", limit))
+    for owner, step in ((warehouse.broker, "publish"), (warehouse, "set_aside")):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(owner, step, break_off)
+            publish_logs(logs, warehouse, batch=Batch("logs", 1))
+    for _ in range(2):
+        assert publish_logs(logs, warehouse, batch=Batch("logs", 1)) == (0, sent, len(sizes) - sent)
+    assert warehouse.broker.read().count() == sent
+    assert_same_rows(
+        warehouse.rejects(UNSENT).select("reason"), [("too_large",)] * (len(sizes) - sent)
+    )
+
+
+def test_reviews_need_a_topic(spark, awkward_shop, warehouse):
+    reviews = read_dataset(spark, awkward_shop, "order_reviews")
+    with pytest.raises(ValueError, match="need a topic"):
+        publish_reviews(reviews, " ", warehouse)
+    assert publish_reviews(reviews.limit(0), "reviews", warehouse) == (0, 0, 0)
+
+
 def test_recomputing_one_day_keeps_the_other_days(spark, warehouse):
     schema = "log_id string, user_id string, log_type string, ts bigint"
     two_days = [("a", "u", "home", 0), ("b", "u", "home", 86_400)]
@@ -216,3 +272,22 @@ def test_bulk_deletes_report_counts_and_hold_against_older_writes(spark, warehou
     put(4, "a", '{"y": "late"}')
     put(7, "a", '{"z": "new"}')
     assert_same_rows(table.cells(), [("b", "x", "null", 6), ("a", "z", "new", 7)])
+    assert "LessThanOrEqual(row_key,a)" in executed_plan(table.scan(1, ["z"]))
+    assert table.drop_superseded() == 3
+    assert_same_rows(table.get(keys), [("a", "z", "new", 7)])
+
+
+def test_only_puts_that_the_jvm_would_respell_are_decoded_in_python(spark, monkeypatch):
+    plain = ['{"a": "x\\n", "b": -12, "c": true, "d": null, "a": "\\u597d"}', "{}", "[1.50]", None]
+    special = [
+        '{"a": 1.50}', '{"a": {"z": 1, "y": 2}}', '{"a": -0}', f'{{"a": {"9" * 2000}}}', '{"a"'
+    ]
+    rows = [(n, None, "key", "put", payload) for n, payload in enumerate(plain + special)]
+    writes = spark.createDataFrame(rows, SCHEMAS["keyed_writes"])
+    in_python = writes.withColumn("cells", members_as_written(F.col("payload")))
+    assert sorted(decode_writes(writes).collect()) == sorted(in_python.collect())
+
+    monkeypatch.setattr(
+        parsing, "members_as_written", lambda sent: F.create_map(F.lit("sent"), sent)
+    )
+    assert_same_rows(decode_writes(writes).select("cells.sent").dropna(), zip(special))

@@ -2,7 +2,6 @@ import pytest
 
 from shopwarden.cli import main
 from shopwarden.sources.warehouse import Warehouse
-from shopwarden.streaming.archives import read_archive
 from tests.support import sample_dir
 
 # Commands in an order in which each has something to do, with a table that it fills.
@@ -14,17 +13,19 @@ COMMANDS = {
     "enrich": "enriched_orders",
     "enrich-graded": "graded_orders",
     "handle-violations": "violations",
-    "rescan": "enriched_orders",
+    "rescan --stored-terms": "enriched_orders",
     "compact --table violations": "violations",
     "merge-contacts": "users",
     "daily-metrics": "daily_regions",
     "watch-comments": "comment_windows",
-    "relay --topics logs,warnings --since 2024-03-01": "relay_counts",
+    "relay --topics logs,warnings=old_warnings --since 2024-03-01": "relay_counts",
     "clean-logs": "page_events",
     "count-logs": "search_counts",
     "sessions": "sessions",
     "match-payments": "order_payments",
     "upsert-cells": "user_cells",
+    "compact --table user_cells": "user_cells",
+    "widen-orders": "widened_orders",
 }
 
 
@@ -45,11 +46,14 @@ def test_jobs_fill_their_tables(run):
     warehouse = run("sync --polls 1")
     stored = warehouse.stored("enriched_orders").read().count()
     assert warehouse.broker.read("enriched_orders").count() == stored
+    replica = run("replicate --topic enriched_orders").stored("enriched_orders_replica")
+    assert replica.read().count() == stored
+    assert not run("publish-reviews --topic reviews").broker.read("reviews").isEmpty()
 
 
-def test_a_numbered_run_can_be_repeated(run):
-    sizes = [run(f"load-orders --run {n}").stored("orders").read().count() for n in (7, 7, 8)]
-    assert sizes[0] == sizes[1] < sizes[2]
+def test_numbered_runs_can_be_repeated_and_come_in_any_order(run):
+    sizes = [run(f"load-orders --run {n}").stored("orders").read().count() for n in (8, 8, 7, 8)]
+    assert sizes[0] == sizes[1] < sizes[2] == sizes[3]
 
 
 def test_moderation_can_show_its_records(run, capsys):
@@ -57,10 +61,11 @@ def test_moderation_can_show_its_records(run, capsys):
     assert '"action_taken":"blocked"' in capsys.readouterr().out
 
 
-def test_files_go_out_and_come_in(run):
+def test_files_go_out_and_come_in(run, tmp_path):
     archive = run("archive --topic logs --time-field ts --once").archive("logs")
-    warehouse = run(f"ingest-devices --folder {archive}/day=error_bucket")
-    unreadable = read_archive(warehouse, "logs").where("day = 'error_bucket'")
+    run(f"compact-archive --topic logs --target {tmp_path} --max-file-bytes 5000")
+    warehouse = run(f"ingest-devices --folder {tmp_path}/day=error_bucket")
+    unreadable = archive.read().where("day = 'error_bucket'")
     assert warehouse.rejects("devices").count() == unreadable.count() > 0
 
 

@@ -5,9 +5,11 @@ each. During the last one, the job is brought down after every single write that
 """
 
 import json
+import os
 import shutil
-from datetime import date, timedelta
+from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,6 +20,7 @@ from shopwarden.definitions import definition, expand
 from shopwarden.operators.lexicons import WordLists
 from shopwarden.plans.keyed import USER_CELLS
 from shopwarden.sources.datasets import read_dataset, stream_dataset, stream_parquet
+from shopwarden.sources.folders import Folder
 from shopwarden.sources.keyed_tables import KeyedTable
 from shopwarden.sources.tables import FolderTable
 from shopwarden.sources.topics import dataset_broker
@@ -115,16 +118,47 @@ def test_annotated_comments_keep_all_other_keys(spark, shop):
         assert row[3:] == tuple({**verdict, "sensitive_words": ",".join(terms)}.values())
 
 
-def test_annotating_keeps_numbers_of_any_size(spark, tmp_path):
-    payloads = [" { } ", '{"is_sensitive": 1}', f'{{"big": {"7" * 50}, "far": 0, "far": 1e999}}']
+def comment_shop(folder, payloads):
     messages = [
         {"msg_id": n, "topic": "comments", "arrived_at": MIDNIGHT, "payload": payload}
         for n, payload in enumerate(payloads)
     ]
-    annotated = moderation.annotate_comments(spark, write_shop(tmp_path, topic_messages=messages))
-    empty, preset, numbers = (json.loads(row.record) for row in sorted(annotated.collect()))
+    return write_shop(folder, topic_messages=messages)
+
+
+def test_annotating_keeps_numbers_of_any_size_beside_a_preset_verdict(spark, tmp_path):
+    own = f'"big": {"7" * 50}, "far": 0, "far": 1e999, "in": {{"is_sensitive": "}},"}}'
+    payloads = [" { } ", '{"is_sensitive": 1}', f"{{{own}}}"]
+    payloads.append(f'{{"is_\\u0073ensitive" : [{{}}],\n{own}, "action_taken": "\\"" }}')
+    annotated = sorted(
+        moderation.annotate_comments(spark, comment_shop(tmp_path, payloads)).collect()
+    )
+    empty, preset, numbers, both = (json.loads(row.record) for row in annotated)
     assert len(empty) == 5 and preset == empty and empty["is_sensitive"] is False
-    assert numbers == empty | json.loads(payloads[2])
+    assert numbers == both == empty | json.loads(payloads[2])
+
+
+def test_the_console_gets_every_record_whole_on_one_line(spark, tmp_path, warehouse, capsys):
+    comments = [f"{n} 好😀\u2028\n\\u597d\x01" + "x" * 500 for n in range(100)]
+    shop = comment_shop(tmp_path, [json.dumps({"user_comment": c}, indent=1) for c in comments])
+    outputs = [moderation.print_records, partial(moderation.print_records, transcript="copy")]
+    inputs = dataset_broker(spark, shop), WordLists.from_dataset(spark, shop), warehouse
+    finish(moderation.start_moderation(*inputs, outputs))
+
+    lines = capsys.readouterr().out.split("\n")[:-1]
+    assert sorted(json.loads(line)["user_comment"] for line in lines) == sorted(comments)
+    assert all("好😀" in line for line in lines)
+    assert_same_rows(warehouse.archive("copy").read().select("raw_line"), zip(lines))
+
+
+def test_a_late_file_is_read_however_old_it_looks(spark, tmp_path, warehouse):
+    shop = comment_shop(tmp_path, ["cut off {"])
+    finish(moderation.start_dead_letters(dataset_broker(spark, shop), warehouse))
+    for file in list(Path(shop).glob("topic_messages.parquet/*")):
+        backfill = shutil.copy(file, file.with_stem(f"old-{file.stem}"))
+        os.utime(backfill, (0, 86_400))
+    finish(moderation.start_dead_letters(dataset_broker(spark, shop), warehouse))
+    assert warehouse.folder_table(moderation.DEAD_LETTERS).read().count() == 2
 
 
 def test_dead_letters(feed, warehouse):
@@ -136,7 +170,7 @@ def test_dead_letters(feed, warehouse):
 
 def test_escalations(feed, warehouse):
     assert feed.run(lambda: monitoring.start_escalations(feed.broker, feed.lists, warehouse))
-    escalations = warehouse.folder_table(monitoring.ESCALATIONS).read().drop("day")
+    escalations = monitoring.ESCALATIONS.read(warehouse).drop("day")
     assert_same_rows(escalations, feed.expected("repeat_offender_stream"))
 
 
@@ -166,24 +200,23 @@ def test_log_metrics(spark, feed, warehouse):
 
 def test_sessions(feed, warehouse):
     assert feed.run(lambda: visits.start_sessions(feed.stream("behavior_logs"), warehouse))
-    sessions = warehouse.folder_table(visits.SESSIONS).read().drop("day")
+    sessions = visits.SESSIONS.read(warehouse).drop("day")
     assert_same_rows(sessions, feed.expected("session_stream"))
 
 
-def test_late_events_bridge_long_sessions_and_leave_far_days_alone(spark, tmp_path, warehouse):
+def test_late_events_bridge_long_sessions(spark, tmp_path, warehouse):
     def arrive(*half_hours):
         events = [(str(n), "ann", "home", Decimal(1800 * n)) for n in half_hours]
         schema = "log_id string, user_id string, log_type string, ts decimal(20,3)"
         folder = str(tmp_path / "events")
         spark.createDataFrame(events, schema).write.mode("append").parquet(folder)
         finish(visits.start_sessions(stream_parquet(spark, folder, schema), warehouse))
-        return warehouse.folder_table(visits.SESSIONS)
+        return visits.SESSIONS.read(warehouse).select("events")
 
     arrive(*range(0, 150), *range(151, 200), *range(201, 210), 1000)
-    table = arrive(200, 2000)
-    assert_same_rows(table.read().select("events"), zip([150, 59, 1, 1]))
-    assert date(1970, 1, 21) not in table.changed_days
-    assert_same_rows(arrive(150, 200).read().select("events"), zip([210, 1, 1]))
+    assert_same_rows(arrive(200, 2000), zip([150, 59, 1, 1]))
+    assert_same_rows(arrive(150, 200), zip([210, 1, 1]))
+    assert warehouse.stored("sessions").read().where("day = '1970-01-21'").count() == 1
 
 
 def test_payment_matching(feed, warehouse):
@@ -192,7 +225,7 @@ def test_payment_matching(feed, warehouse):
         return visits.start_payment_matching(orders, events, warehouse)
 
     assert feed.run(start)
-    statuses = warehouse.folder_table(visits.ORDER_PAYMENTS).read().drop("day")
+    statuses = visits.ORDER_PAYMENTS.read(warehouse).drop("day")
     assert_same_rows(statuses, feed.expected("order_payment_stream"))
 
 
@@ -207,6 +240,15 @@ def test_keyed_upserts(feed, warehouse):
     assert_same_rows(warehouse.rejects(USER_CELLS.name).select("seq"), unusable)
 
 
+def test_order_lookup(spark, feed, warehouse):
+    writes = read_dataset(spark, feed.shop, "keyed_writes")
+    assert feed.run(
+        lambda: keyed.start_order_lookup(feed.stream("order_details"), writes, warehouse)
+    )
+    widened = warehouse.table(keyed.widened_orders()).read()
+    assert_same_rows(widened, feed.expected("order_lookup_stream"))
+
+
 def test_hourly_counts_take_in_stragglers_and_set_untimed_messages_aside(feed, warehouse):
     def timed():
         return event_time.time_from_either_field(feed.broker.stream("warnings"))
@@ -223,22 +265,45 @@ def test_hourly_counts_take_in_stragglers_and_set_untimed_messages_aside(feed, w
     assert counted == feed.broker.read("warnings").count()
 
 
-def test_archive_by_day_rolls_files_and_stores_each_line_once(feed, warehouse):
-    line_bytes = archives.MAX_FILE_BYTES // 20
-    feed.run(lambda: archives.start_archive(feed.broker, "logs", warehouse, "ts", line_bytes, None))
-    files = list(Path(warehouse.archive("logs")).glob("day=*/*.txt"))
-    assert max(file.read_bytes().count(b"\n") for file in files) == 20
-    shutil.copy(files[0], files[0].with_name("unfinished.txt"))
+def test_the_archive_has_each_line_once_after_failing_between_two_files(
+    feed, warehouse, monkeypatch
+):
+    rename, moves = Folder.rename, []
+
+    def fail_at_the_third(folder, old, new):
+        moves.append(new)
+        if len(moves) == 3:
+            raise RuntimeError(CRASH)
+        rename(folder, old, new)
 
-    lines = archives.read_archive(warehouse, "logs")
+    def start():
+        try:
+            finish(archives.start_archive(feed.broker, "logs", warehouse, "ts", 4000, None))
+        except StreamingQueryException as error:
+            assert CRASH in str(error)
+        return archives.start_archive(feed.broker, "logs", warehouse, "ts", 4000, None)
+
+    monkeypatch.setattr(Folder, "rename", fail_at_the_third)
+    feed.run(start)
+    lines = warehouse.archive("logs").read().drop("file")
     assert_same_rows(lines, feed.expected("archived_log_lines"))
 
 
 def test_relay_starts_where_asked_and_republishes_once(feed, warehouse):
-    feed.run(lambda: archives.start_relay(feed.broker, warehouse, ["warnings"], since=MIDNIGHT))
+    feed.run(lambda: archives.start_relay(feed.broker, warehouse, {"warnings": "new"}, MIDNIGHT))
     messages = [m for m in records(feed.shop, "topic_messages") if m["topic"] == "warnings"]
     due = [m["payload"] for m in messages if m["arrived_at"] >= MIDNIGHT]
-    sent = [(None, payload) for payload in due if payload is not None]
-    assert_same_rows(warehouse.broker.read().select("key", "payload"), sent)
+    sent = [("new", None, payload) for payload in due if payload is not None]
+    assert_same_rows(warehouse.broker.read().select("topic", "key", "payload"), sent)
     counts = warehouse.folder_table(archives.RELAY_COUNTS).read()
     assert_same_rows(counts, [("warnings", len(due), len(due) - len(sent))])
+
+
+def test_a_relay_within_one_broker_never_feeds_itself(spark, warehouse):
+    warehouse.publish(spark.createDataFrame([("a", "x")], "topic string, payload string"))
+    for loop in (None, {"a": "a"}, {"a": "b", "b": "a"}):
+        with pytest.raises(ValueError, match="doesn't read"):
+            archives.start_relay(warehouse.broker, warehouse, loop)
+    for _ in range(2):
+        finish(archives.start_relay(warehouse.broker, warehouse, {"a": "b"}))
+    assert_same_rows(warehouse.broker.read().select("topic"), zip("ab"))

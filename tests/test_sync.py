@@ -4,18 +4,24 @@ from pyspark.sql import functions as F
 from shopwarden.definitions import definition
 from shopwarden.plans.enriched_table import ENRICHED_ORDERS
 from shopwarden.sources.datasets import read_dataset
+from shopwarden.sources.specs import TableSpec
+from shopwarden.sources.warehouse import Warehouse
+from shopwarden.streaming.replica import replica_of, start_replica
+from shopwarden.streaming.runner import finish
 from shopwarden.streaming.sync import TableSync
 from tests.support import assert_same_rows, run_sql
 
 
-def test_rows_are_published_once_across_restarts_and_failures(spark, awkward_shop, store, caplog):
+def test_rows_are_published_once_across_restarts_and_failures(
+    spark, awkward_shop, store, caplog, monkeypatch
+):
     history = read_dataset(spark, awkward_shop, "enriched_history")
 
     def insert(low, high):
         store.table(ENRICHED_ORDERS).append(history.where(F.col("id").between(low, high)))
 
     def restart():
-        return TableSync(lambda: store.table(ENRICHED_ORDERS).read(), store)
+        return TableSync(lambda cursor: store.table(ENRICHED_ORDERS).rows_after(cursor), store)
 
     def deliver_then_fail(messages, batch):
         store.broker.publish(messages, batch)
@@ -26,13 +32,34 @@ def test_rows_are_published_once_across_restarts_and_failures(spark, awkward_sho
     assert restart().run(polls=2, pause_seconds=0) == 10
 
     insert(31, 60)
-    failing = restart()
-    failing.broker.publish = deliver_then_fail
-    with pytest.raises(ConnectionError):
-        failing.run(polls=2, pause_seconds=0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(store, "publish", deliver_then_fail)
+        restart().run(polls=2, pause_seconds=0)
     assert restart().cursor == 30 and "failed after id 30" in caplog.text
 
     insert(61, 1000)
     restart().run(polls=2, pause_seconds=0)
     published = store.broker.read().select("key", "payload")
     assert_same_rows(published, run_sql(definition("order_messages"), awkward_shop))
+
+
+def test_the_new_rows_of_a_database_are_spread_over_its_connections(spark, database):
+    table = database.table(TableSpec("numbers", {"id": "bigint"}, identity="id"))
+    table.append(spark.range(1, 1001))
+    sizes = table.rows_after(970).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 3 and max(size for _, size in sizes) <= 12
+
+
+def test_a_replica_follows_changes_and_ignores_redelivery(spark, awkward_shop, warehouse, tmp_path):
+    history = read_dataset(spark, awkward_shop, "enriched_history").where("id > 0")
+    renamed = F.when(F.col("id") == 30, "new name").otherwise(F.col("user_name"))
+    replica = replica_of(ENRICHED_ORDERS)
+    for number, table in enumerate([history, history.withColumn("user_name", renamed)]):
+        without_cursor = Warehouse(spark, str(tmp_path / str(number)), broker=warehouse.broker)
+        TableSync(lambda _: table, without_cursor, "orders").poll()
+        finish(start_replica(warehouse.broker, "orders", ENRICHED_ORDERS, warehouse))
+        assert_same_rows(replica.read(warehouse).select(table.columns), table)
+
+    assert warehouse.stored(replica.spec.name).read().count() == history.count() + 2
+    places = replica.read(warehouse).select("topic_part", "part_position", "id").collect()
+    assert sorted(places) == sorted(places, key=lambda row: (row.topic_part, row.id))

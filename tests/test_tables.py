@@ -28,9 +28,11 @@ def test_ids_continue_across_appends(store, texts):
     assert_same_rows(store.table(NOTES).read(), [(1, None), (2, "a"), (3, "b"), (4, "好😀")])
 
 
-def test_a_repeated_batch_adds_nothing(store, texts):
-    batches = [Batch("one", 0), Batch("one", 0), Batch("two", 0), Batch("one", 1), Batch("one", 0)]
+def test_a_repeated_batch_adds_nothing_and_an_older_one_is_an_error(store, texts):
+    batches = [Batch("one", 0), Batch("one", 0), Batch("two", 0), Batch("one", 5), Batch("one", 5)]
     assert [store.table(NOTES).append(texts("a"), batch) for batch in batches] == [1, 0, 1, 1, 0]
+    with pytest.raises(ValueError, match="at batch 5, past 4"):
+        store.table(NOTES).append(texts("a"), Batch("one", 4))
     assert store.table(NOTES).read().count() == 3
 
 
@@ -93,11 +95,8 @@ def test_replacing_days_leaves_the_others(spark, warehouse):
     table = warehouse.folder_table(DAILY)
     table.append(spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2), (None, 3)], DAILY.ddl))
     table.replace_days(spark.createDataFrame([(TUESDAY, 4)], DAILY.ddl))
-    assert table.changed_days == {TUESDAY}
     assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 4), (None, 3)])
     assert_same_rows(table.read({None}), [(None, 3)])
-    table.replace_days(table.read(set()), days={MONDAY, None})
-    assert_same_rows(warehouse.folder_table(DAILY).read(), [(TUESDAY, 4)])
 
 
 def test_compaction_keeps_rows_and_progress_and_names_the_old_folders(warehouse, texts):
