@@ -83,20 +83,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length") > 0, F.col("length")).alias("length")
-    rows = stored(pieces.select(length, F.struct("*").alias("piece"))).rows
+    packed = pieces.select(length, F.struct("*").alias("piece"))
+    rows = stored(packed.withColumn("draw", F.xxhash64("piece"))).rows
+    rows = rows.withColumn("row", F.struct("_metadata.row_index", "_metadata.file_name"))
     counts = dict(rows.groupBy("length").count().collect())
     unplaced = counts.pop(None, 0)
     slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(counts, capacity), counts))
 
-    ranked = with_row_numbers(rows, "rank", ["length", F.xxhash64("piece")], start=-unplaced)
+    # Only the pieces' lengths are sorted. Their ids join the places afterwards.
+    ranked = with_row_numbers(rows.drop("piece"), "rank", ["length", "draw"], start=-unplaced)
     place = F.col("rank") - F.col("first_rank")
     in_slot = (F.col("length") == F.col("size")) & (place >= 0) & (place < F.col("places"))
     # The plan has a few kinds of bin per length, and so a size that depends on the capacity alone.
-    return ranked.join(F.broadcast(slots), in_slot, "left").select(
-        "piece.*",
+    places = ranked.join(F.broadcast(slots), in_slot).select(
+        "row",
         (F.col("first_sequence") + quotient(place, F.col("each"))).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("each") * F.col("size")).alias("offset"),
     )
+    return rows.join(places, "row", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
