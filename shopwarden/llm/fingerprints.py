@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwarden.functions.text import or_empty
+from shopwarden.functions.text import or_empty, quoted
 from shopwarden.llm.expressions import bind, matches
 from shopwarden.llm.lookup import look_up
 from shopwarden.llm.storage import stored
@@ -50,14 +50,17 @@ def fingerprint_documents(
     copies. Null text counts as empty. Repeated rows each get a row, other columns are ignored, and
     an empty table gives no rows.
     """
-    text_hash = F.xxhash64(or_empty("text")).alias("text_hash")
-    identity = F.struct(F.struct(*keep).alias("kept"), text_hash)
+    kept = {f"kept{number}": name for number, name in enumerate(keep) if name != "fingerprint"}
+    rows = docs.select(
+        F.xxhash64(or_empty("text")).alias("text_hash"),
+        *(F.col(quoted(name)).alias(alias) for alias, name in kept.items()),
+        _term_hashes().alias("keys"),
+    )
     codes = F.col("found")
     signatures = F.array_prepend(_subset_signatures(codes), F.xxhash64(codes))
-    fingerprint = F.when(F.size(codes) > 0, signatures).otherwise(F.array("identity.text_hash"))
-    kept = [F.col("identity.kept")[name].alias(name) for name in keep if name != "fingerprint"]
-    found = look_up(docs, identity, _term_hashes(), lexicon)
-    return found.select(*kept, fingerprint.alias("fingerprint"))
+    fingerprint = F.when(F.size(codes) > 0, signatures).otherwise(F.array("text_hash"))
+    found = look_up(rows, ["text_hash", *kept], lexicon)
+    return found.select(*kept, fingerprint).toDF(*kept.values(), "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

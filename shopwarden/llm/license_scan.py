@@ -61,15 +61,14 @@ def scan_licenses(docs: DataFrame, more_licenses: DataFrame | None = None) -> Da
         of_parts = F.transform(parts, lambda part: _key(part, F.lit(False)))
         return F.array_append(of_parts, _key(_unbroken(text), F.lit(True)))
 
-    found = look_up(
-        keyed_texts(docs), F.col("document"), bind(canonical("text"), keys), stored(digests)
-    )
+    rows = keyed_texts(docs).select("document.*", bind(canonical("text"), keys).alias("keys"))
+    found = look_up(rows, ["text_hash", "doc_id"], stored(digests))
     kinds = _literal_map({name: KINDS.index(kind) for name, (kind, _) in known.LICENSES.items()})
     other = F.lit(KINDS.index("other"))
     strictness = F.transform("found.license", lambda name: F.coalesce(kinds[name], other))
     of_whole_text = F.filter("found", lambda hit: hit["whole"])["license"]
     return found.select(
-        "identity.doc_id",
+        "doc_id",
         F.array_distinct("found.license").alias("licenses"),
         F.get(of_whole_text, 0).alias("whole_text_license"),
         F.get(F.lit(KINDS), F.array_max(strictness)).alias("license_kind"),

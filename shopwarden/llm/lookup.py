@@ -1,25 +1,27 @@
 """Looking up all the keys of a row in a table, without moving the keys that aren't in it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwarden.llm.storage import broadcast_if_small
 from shopwarden.sources.scratch import CountedRows
 
 
-def look_up(rows: DataFrame, identity: Column, keys: Column, table: CountedRows) -> DataFrame:
-    """Each row's `identity`, with the sorted distinct values `found` for its array of `keys`.
+def look_up(rows: DataFrame, identity: Sequence[str], table: CountedRows) -> DataFrame:
+    """Each row's `identity` columns, and the sorted distinct values `found` for its array `keys`.
 
     `table` has the columns `key` and `value`. Rows of equal identity must have equal keys. With a
-    small table, only one record per row is shuffled.
+    small table, one record per row is shuffled, and none if the rows are partitioned by identity.
     """
-    listed = rows.select(identity.alias("identity"), F.posexplode_outer(keys).alias("place", "key"))
+    listed = rows.select(*identity, F.posexplode_outer("keys").alias("place", "key"))
     opens_row = F.coalesce(F.col("place") == 0, F.lit(True))
     return (
         listed.join(broadcast_if_small(table), "key", "left")
         .where(opens_row | F.col("value").isNotNull())
-        .groupBy(F.xxhash64("identity"), "identity")
+        .groupBy(*identity)
         .agg(F.sort_array(F.collect_set("value")).alias("found"), F.count_if(opens_row).alias("n"))
-        .select("identity", "found", F.explode(F.sequence(F.lit(1), "n")))
-        .select("identity", "found")
+        .withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+        .drop("n")
     )
