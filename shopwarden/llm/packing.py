@@ -7,6 +7,7 @@ Each piece then finds its place from its rank among the pieces of its length.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -51,6 +52,8 @@ def cut_pieces(
     unbroken = [token["content"] for token in settings["added_tokens"]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The library's own threads would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
