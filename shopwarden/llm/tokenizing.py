@@ -15,8 +15,8 @@ from shopwarden.llm.arrays import slice_bounds, sliced
 
 # How byte-level tokenizers of the GPT-2 family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SHARD_BYTES = 16 << 20
-MAX_REMEMBERED_BYTES = 48 << 20
+SHARD_BYTES = 6 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,15 +45,19 @@ def encode_by_words(
     for shard in sliced(batches, SHARD_BYTES):
         words, first_words = _cut_words(shard["text"].cast(pa.string()), unbroken)
         words = words.dictionary_encode()
-        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, known)))
-        listed, listed_ids = known, known_ids
-        if len(new):
-            listed = pa.concat_arrays([known, new])
-            listed_ids = pa.concat_arrays([known_ids, encode(new)])
-        if listed.nbytes + listed_ids.nbytes <= MAX_REMEMBERED_BYTES:
-            known, known_ids = listed, listed_ids
-
-        word_ids = listed_ids.take(pc.index_in(words.dictionary, listed))
+        # Where each of the shard's distinct words is among the known ones, or will be.
+        found = pc.index_in(known, words.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(words.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
+        listed_ids = pa.concat_arrays([known_ids, encode(new)]) if len(new) else known_ids
+        if known.nbytes + new.nbytes + listed_ids.nbytes <= MAX_REMEMBERED_BYTES:
+            known, known_ids = pa.concat_arrays([known, new]), listed_ids
+        word_ids = listed_ids.take(places)
+        pa.default_memory_pool().release_unused()
+
         for rows in slice_bounds(shard["text"]):
             bounds = first_words[rows.start : rows.stop + 1]
             ids = word_ids.take(words.indices[bounds[0] : bounds[-1]])
