@@ -33,15 +33,10 @@ def merged_spans(spans: Column) -> Column:
     return bind(F.struct(starts.alias("starts"), ends.alias("ends")), merge)
 
 
-def between_spans(items: Column, spans: Column) -> Column:
-    """The runs of items before, between and after merged spans: one more than there are spans."""
-
-    def runs(bound: Column) -> Column:
-        starts = F.array_prepend(spans["end"], 0)
-        ends = F.array_append(spans["start"], F.size(bound))
-        return F.zip_with(starts, ends, lambda start, end: F.slice(bound, start + 1, end - start))
-
-    return bind(items, runs)
+def between_spans(spans: Column, size: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """`cut(start, length)` before, between and after the merged spans of something this long."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], size)
+    return F.zip_with(starts, ends, lambda start, end: cut(start, end - start))
 
 
 def running_totals(numbers: Column) -> Column:

@@ -59,7 +59,12 @@ def remove_repeated_passages(
 
     def cut(result: Column) -> dict[str, Column]:
         spans = F.coalesce(result["spans"], F.array())
-        kept = F.flatten(between_spans(matches("text", f"{WORD}{SPACE}*"), spans))
+
+        def others(words: Column) -> Column:
+            runs = between_spans(spans, F.size(words), lambda at, n: F.slice(words, at + 1, n))
+            return F.flatten(runs)
+
+        kept = bind(matches("text", f"{WORD}{SPACE}*"), others)
         total = F.aggregate(spans, F.lit(0), lambda so_far, span: so_far + span.end - span.start)
         return {
             "text": F.when(result.isNotNull(), F.concat_ws("", kept)).otherwise(F.col("text")),

@@ -6,6 +6,7 @@ random-looking value that one owner holds is likely live. That lets the scan use
 whose matches are reported only if they are judged live.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -112,18 +113,24 @@ def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     Filter that array first to spare some, such as the examples.
     """
 
-    def without(spans: Column) -> Column:
-        pieces = between_spans(F.split("text", ""), spans)
-        return F.concat_ws(mask, F.transform(pieces, lambda piece: F.concat_ws("", piece)))
+    # In UTF-32, a piece is found without reading the text up to it. Decoding takes off one mark.
+    def masked(encoded: Column) -> Column:
+        def piece(start: Column, length: Column) -> Column:
+            marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(encoded, 4 * start + 1, 4 * length))
+            return F.decode(marked, "UTF-32")
 
-    redacted = bind(merged_spans(F.col("secrets")), without)
+        spans = merged_spans(F.col("secrets"))
+        return F.concat_ws(mask, between_spans(spans, F.length("text"), piece))
+
+    redacted = bind(F.encode("text", "UTF-32"), masked)
     return docs.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text")))
 
 
 def _judged_secrets(
     docs: DataFrame, owner: str, repository: str, example_owners: int, example_repositories: int
 ) -> DataFrame:
-    texts = keyed_texts(docs, F.col(owner).alias("owner"), F.col(repository).alias("repository"))
+    holders = {"owner": owner, "repository": repository}
+    texts = keyed_texts(docs, *(F.col(c).cast("string").alias(name) for name, c in holders.items()))
     proposed = F.concat(
         *(_candidates(k, order) for order, k in enumerate(BASE_KINDS + LOOSE_KINDS))
     )

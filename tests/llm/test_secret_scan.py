@@ -62,6 +62,6 @@ def test_ownership_tells_examples_from_live_values(spark):
 
 
 def test_overlapping_secrets_are_masked_as_one(spark):
-    texts = ['😀 token = "00112233445566778899aabb" é\n0123456789abcdef', "clean", "", None]
+    texts = ['\ufeff😀 token = "00112233445566778899aabb" é\n0123456789abcdef', "clean", "", None]
     masked = redact_secrets(find_secrets(documents(spark, texts, source=["s"] * 4)), "*")
-    assert [row.text for row in masked.sort("doc_id").collect()] == ['😀 *" é\n*', *texts[1:]]
+    assert [row.text for row in masked.sort("doc_id").collect()] == ['\ufeff😀 *" é\n*', *texts[1:]]
