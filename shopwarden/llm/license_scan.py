@@ -44,22 +44,19 @@ def scan_licenses(docs: DataFrame, more_licenses: DataFrame | None = None) -> Da
     A null, empty or unknown text has no licences and two nulls. Texts are read whole. Null ids and
     repeated rows each get their row, other columns are ignored, and an empty table gives no rows.
     """
-    catalog = built_in_licenses(docs.sparkSession)
+    catalog = _built_in_digests(docs.sparkSession)
     if more_licenses is not None:
-        catalog = catalog.unionByName(more_licenses.select("license", "text").dropna())
-    whole = F.explode(F.lit([True, False])).alias("whole")
-    digests = catalog.select("license", _unbroken(canonical("text")).alias("text"), whole)
-    digests = digests.where("text != ''").select(
-        _key(
-            F.col("text"), F.col("whole")
-        ).alias("key"), F.struct("license", "whole").alias("value")
+        catalog = catalog.union(_digests(more_licenses))
+    digests = catalog.withColumn("whole", F.explode(F.lit([True, False]))).select(
+        _key(F.col("digest"), F.col("whole")).alias("key"),
+        F.struct("license", "whole").alias("value"),
     )
 
     def keys(text: Column) -> Column:
         paragraphs = F.transform(F.split(text, "\n\n"), _unbroken)
         parts = F.array_distinct(F.concat(paragraphs, F.split(text, "\n")))
-        of_parts = F.transform(parts, lambda part: _key(part, F.lit(False)))
-        return F.array_append(of_parts, _key(_unbroken(text), F.lit(True)))
+        of_parts = F.transform(parts, lambda part: _key(F.sha2(part, 256), F.lit(False)))
+        return F.array_append(of_parts, _key(F.sha2(_unbroken(text), 256), F.lit(True)))
 
     rows = keyed_texts(docs).select("document.*", bind(canonical("text"), keys).alias("keys"))
     found = look_up(rows, ["text_hash", "doc_id"], stored(digests))
@@ -86,29 +83,37 @@ def canonical(text: Column | str) -> Column:
     return F.concat_ws("", F.transform(words, respell))
 
 
-def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """The `license` and `text` of the standard headers and one-line notices."""
-    entries = list(known.TEXTS)
+def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of full licence texts, such as SPDX's, each named after its file without `.txt`."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
+
+
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    """Whole licences with and without a title, standard headers and one-line notices."""
+    entries = known.TEXTS + [(name, f"{name} License\n{text}") for name, text in known.TEXTS]
     for name, (_, aliases) in known.LICENSES.items():
         parts = known.NOTICE_SUBJECTS, known.NOTICE_VERBS, known.NOTICE_LINKS
         notices = map(" ".join, product(*parts, [name, *aliases], ["", "license"]))
         tags = (f"SPDX-License-Identifier: {name}{end}" for end in ("", "-only", "-or-later"))
         entries += [(name, text) for text in chain(notices, tags)]
-    return spark.createDataFrame(pa.table(list(zip(*entries)), names=["license", "text"]))
+    texts = spark.createDataFrame(pa.table(list(zip(*entries)), names=["license", "text"]))
+    long = spark.createDataFrame(pa.table(list(zip(*known.DIGESTS)), names=["license", "digest"]))
+    return _digests(texts).union(long)
 
 
-def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of full licence texts, such as SPDX's, each named after its file without `.txt`."""
-    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
-    return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
+def _digests(licenses: DataFrame) -> DataFrame:
+    texts = licenses.select("license", _unbroken(canonical("text")).alias("text"))
+    named = texts.where("license is not null and text != ''")
+    return named.select("license", F.sha2("text", 256).alias("digest"))
 
 
 def _unbroken(text: Column) -> Column:
     return F.concat_ws("", F.split(text, "\n"))
 
 
-def _key(text: Column, whole: Column) -> Column:
-    return F.concat(F.sha2(text, 256), whole.cast("int").cast("string"))
+def _key(digest: Column, whole: Column) -> Column:
+    return F.concat(digest, whole.cast("int").cast("string"))
 
 
 def _literal_map(entries: dict) -> Column:

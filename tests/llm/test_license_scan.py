@@ -1,12 +1,16 @@
 import textwrap
+from pathlib import Path
 
-from shopwarden.llm.known_licenses import TEXTS
+import pytest
+
+from shopwarden.llm.known_licenses import DIGESTS, TEXTS
 from shopwarden.llm.license_scan import license_scan, read_license_texts, scan_licenses
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows
 
 MIT = max((text for name, text in TEXTS if name == "MIT"), key=len)
 APACHE = max((text for name, text in TEXTS if name == "Apache-2.0"), key=len)
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "All rights reserved.": "LicenseRef-Proprietary",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -32,14 +36,13 @@ def test_every_notice_in_the_corpus_is_found_and_nothing_else(spark, corpus, tex
 
 
 def test_case_layout_copyright_lines_and_spelling_make_no_difference(spark):
-    body = MIT.removeprefix("MIT License")
     # The copyright holders are made up.
     variants = [
         MIT.upper(),
-        f"MIT Licence\r\n\r\nCopyright (c) 2031 Quill Ltd\r\nAll rights reserved.\r\n{body}",
-        "© Someone Else\n" + textwrap.indent(textwrap.fill(body, 30), " * "),
-        body.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace('"', "”"),
-        body.replace(" and ", " & "),
+        f"MIT Licence\r\n\r\nCopyright (c) 2031 Quill Ltd\r\nAll rights reserved.\r\n{MIT}",
+        "© Someone Else\n" + textwrap.indent(textwrap.fill(MIT, 30), " * "),
+        MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace('"', "”"),
+        MIT.replace(" and ", " & "),
     ]
     assert scanned(spark, variants) == [(["MIT"], "MIT", "permissive")] * len(variants)
 
@@ -60,6 +63,12 @@ def test_headers_and_notices_are_found_anywhere_in_a_long_text(spark):
     assert scanned(spark, [text]) == [(["Apache-2.0", "GPL-2.0"], None, "copyleft")]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.exists(), reason="needs Debian's licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    found = scanned(spark, [path.read_text() for path in SYSTEM_LICENSES.iterdir()])
+    assert {whole for _, whole, _ in found if whole} == {name for name, _ in DIGESTS}
+
+
 def test_a_folder_adds_licences(spark, tmp_path):
     (tmp_path / "Tea-1.0.txt").write_text("Copyright <year> <name>\n\nUse it.\n\nBring tea.")
     more = read_license_texts(spark, str(tmp_path))
