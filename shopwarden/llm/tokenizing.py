@@ -83,7 +83,8 @@ def _cut_words(texts: pa.StringArray, unbroken: Sequence[str]) -> tuple[pa.Strin
         find = re.compile(re.escape(token)).search
         start = 0
         while found := find(data, start):
-            cut[found.start() : found.end()] = False
+            # White space before such a string is split as at the end of a text.
+            cut[max(found.start() - 1, 0) : found.end()] = False
             start = found.start() + 1
     cut[offsets] = True
     cuts = np.flatnonzero(cut).astype(np.int32)
