@@ -15,7 +15,7 @@ from shopwarden.sources.folders import write_parquet
 from shopwarden.sources.scratch import CountedRows, scratch_folder, shared_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stored(rows: DataFrame) -> CountedRows:

@@ -74,7 +74,7 @@ def train_url_model(labelled: DataFrame, max_training_urls: int = MAX_TRAINING_U
     labelled = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
     urls = stored(labelled.distinct().select(_parts(F.col("url")).alias("parts"), "label")).rows
     counts = F.count("*").alias("suffix_urls"), F.sum("label").alias("suffix_blocked")
-    suffixes = stored(urls.groupBy(F.col("parts.suffix").alias("suffix")).agg(*counts))
+    suffixes = stored(urls.groupBy(F.xxhash64("parts.suffix").alias("suffix")).agg(*counts))
     totals = suffixes.rows.agg(F.sum("suffix_blocked") / F.sum("suffix_urls"))
     untrained = UrlModel(None, suffixes, totals.first()[0] or 0.0)
     if untrained.block_rate in (0, 1):
@@ -176,7 +176,8 @@ def _with_features(rows: DataFrame, model: UrlModel) -> DataFrame:
         F.log1p(known),
         (blocked + PRIOR_URLS * model.block_rate) / (known + PRIOR_URLS),
     ]
-    rows = rows.join(broadcast_if_small(model.suffixes), suffix == F.col("suffix"), "left")
+    same_suffix = F.xxhash64(suffix) == F.col("suffix")
+    rows = rows.join(broadcast_if_small(model.suffixes), same_suffix, "left")
     return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
