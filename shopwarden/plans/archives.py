@@ -43,7 +43,8 @@ def archive_sizes(archive: LineArchive) -> DataFrame:
         F.max("size").alias("largest_file_bytes"),
     )
     different = F.count_distinct(F.unhex(F.sha2("raw_line", 256))).alias("distinct_lines")
-    both = sizes.join(lines.groupBy("day").agg(different), "day")
+    distinct = lines.groupBy(F.col("day").alias("same_day")).agg(different)
+    both = sizes.join(distinct, F.col("day").eqNullSafe(F.col("same_day")))
     return both.select("day", "line_count", "distinct_lines", *sizes.columns[2:])
 
 

@@ -141,8 +141,12 @@ def _run_once(spark: SparkSession, data_dir: str, job: Callable, spec: TableSpec
 
 def _with_moderated_review(orders: DataFrame, reviews: DataFrame, terms: DataFrame) -> DataFrame:
     latest = reviews.groupBy("order_id").agg(F.max_by("ai_review", "review_id").alias("ai_review"))
-    reviewed = salted_join(orders, latest, "order_id", how="left")
-    moderated = Matcher(terms).with_hits(reviewed, "ai_review")
+    reviewed, matcher = concurrently(
+        orders.sparkSession,
+        lambda: salted_join(orders, latest, "order_id", how="left"),
+        lambda: Matcher(terms),
+    )
+    moderated = matcher.with_hits(reviewed, "ai_review")
     evidence = F.when(any_hit(), cut("ai_review", QUOTED_REVIEW_LENGTH))
     return moderated.withColumns({"has_sensitive_content": any_hit(), "evidence": evidence})
 

@@ -51,17 +51,20 @@ def _in_files(lines: DataFrame, days: list[str], max_file_bytes: int) -> DataFra
     """Name each line's `file`. A day gets a task for every few files' worth of its bytes."""
     task_bytes = min(4 * max_file_bytes, max(max_file_bytes, 2 * MAX_FILE_BYTES))
     day = F.col("day") if days else F.lit("")
-    # There is a row per day, so the calendar bounds this table.
-    sizes = lines.groupBy(day).agg(F.ceil(F.sum(line_bytes()) / task_bytes).alias("tasks"))
-    large = [F.lit(value) for row in sizes.where("tasks > 1").collect() for value in row]
+    # The calendar bounds the number of days.
+    tasks_of = dict(lines.groupBy(day).agg(F.ceil(F.sum(line_bytes()) / task_bytes)).collect())
+    large = [F.lit(value) for entry in tasks_of.items() if entry[1] > 1 for value in entry]
     tasks = F.coalesce(F.create_map(*large).cast("map<string,bigint>")[day], F.lit(1))
     # Going by position spreads copies of a line too.
     task = F.pmod(F.xxhash64(F.monotonically_increasing_id()), tasks)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    partitions = min(len(tasks_of) or 1, cores) + sum(tasks_of.values()) - len(tasks_of)
 
     in_task = Window.partitionBy(*days, "task").orderBy("task")
     so_far = F.sum(line_bytes()).over(in_task.rowsBetween(Window.unboundedPreceding, 0))
     return (
         lines.select(*days, "raw_line", task.alias("task"))
+        .repartition(partitions, *days, "task")
         .withColumn("before", so_far - line_bytes())
         .withColumn("file", F.concat_ws("-", "task", quotient(F.col("before"), max_file_bytes)))
         .sortWithinPartitions(*days, "file", "before")

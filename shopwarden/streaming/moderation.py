@@ -79,11 +79,11 @@ def moderated_messages(messages: DataFrame, matcher: Matcher, field: str) -> Dat
     Beside the payload, only a blocked message keeps the start of its `comment`.
     """
     texts, ts = ("user_id", "order_id", "ds"), DOCUMENT["ts"]
-    return with_text_fields(moderate_comments(messages, matcher, field), texts).select(
-        *("msg_id", "key", "payload", "processed_at", "error", "hits", *texts),
+    moderated = moderate_comments(messages, matcher, field).select("*", without_preset_verdict())
+    return with_text_fields(moderated, texts).select(
+        *("msg_id", "key", "payload", "cleared", "processed_at", "error", "hits", *texts),
         F.when(any_hit(), cut("comment", BLACKLISTED_COMMENT_LENGTH)).alias("comment"),
         F.when(any_hit(), F.when(ts.exists(), ts.integer()).otherwise(0)).alias("ts"),
-        without_preset_verdict(),
     )
 
 

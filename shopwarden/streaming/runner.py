@@ -7,7 +7,9 @@ stream works off what has arrived and ends. Either way, the next start carries o
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,7 +45,9 @@ def with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     defaults = own.conf.getAll
     for name, value in {**shared.conf.getAll, **settings}.items():
         if defaults.get(name) != value:
-            own.conf.set(name, value)
+            # A setting of the whole application is refused, and needs no copy.
+            with suppress(AnalysisException):
+                own.conf.set(name, value)
     view = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(view)
     try:
