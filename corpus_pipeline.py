@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so a
-failure costs one stage at most. All stages but the last return the columns they were given.
+failure costs one stage at most. All stages but the last return the columns they were given,
+whatever their names, with `n_chars` following the text. Every stage reads texts whole, carries null
+ids and other nulls along, and gives no rows for an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -24,29 +26,48 @@ from shopwarden.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules, or a model trained on the labelled documents, reject."""
+    """Drop what the quality rules, or a model trained on the labelled documents, reject.
+
+    Null and empty texts go. Repeated rows are judged alike.
+    """
     model = train_quality_model(docs, read_corpus(spark, sf_dir, "labels"))
     return keeping_columns(docs, lambda rows: judge_quality(rows, model).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and documents that this leaves wordless."""
+    """Remove lines within one edit of an earlier line, and documents that this leaves wordless.
+
+    Texts that came null or empty stay. Lesser ids are earlier, with nulls first and ties ordered by
+    a hash of the text. Repeated rows are one document and get the same result.
+    """
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(WORD)
     return keeping_columns(docs, lambda rows: remove_repeated_lines(rows).where(has_content))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 on five-word shingles, keep the least id."""
+    """Of documents linked by a similarity of 0.8 on five-word shingles, keep the least id.
+
+    A null id comes last, and a hash of the text breaks a tie. Of repeated rows one stays, except
+    that rows without words link to nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask what has the form of a credential, and the loose candidates that are judged live."""
+    """Mask what has the form of a credential, and the loose candidates that are judged live.
+
+    No row goes, and null and empty texts stay as they are. A null `source` is one owner, and
+    repeated rows count once.
+    """
     return keeping_columns(docs, lambda rows: redact_secrets(find_secrets(rows)), "source")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of at most 2048 tokens, one row each."""
+    """Tokenize and pack into sequences of at most 2048 tokens, one row each.
+
+    A null or empty text is just its end token, and a long one is cut into pieces. Repeated rows are
+    each packed. Columns other than `doc_id` and `text` are ignored.
+    """
     return assemble_sequences(pack_pieces(cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"))))
 
 
