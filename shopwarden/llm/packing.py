@@ -81,13 +81,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a `sequence_id` and an `offset` in it, by its `length` of at most `capacity`.
 
     Sequences are numbered from 0 and have no gaps. Pieces of equal length take their places in the
-    order of a hash of their columns, and repeated rows get a place each. A piece of null or no
-    length gets nulls. Other columns pass through unless they have an added one's name.
+    order of a hash of their integer columns, and repeated rows get a place each. A piece of null or
+    no length gets nulls. Other columns pass through unless they have an added one's name.
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length") > 0, F.col("length")).alias("length")
     packed = pieces.select(length, F.struct("*").alias("piece"))
-    rows = stored(packed.withColumn("draw", F.xxhash64("piece"))).rows
+    numbers = [F.col("piece")[name] for name, kind in pieces.dtypes if kind in ("int", "bigint")]
+    rows = stored(packed.withColumn("draw", F.xxhash64("length", *numbers))).rows
     rows = rows.withColumn("row", F.struct("_metadata.row_index", "_metadata.file_name"))
     counts = dict(rows.groupBy("length").count().collect())
     unplaced = counts.pop(None, 0)
