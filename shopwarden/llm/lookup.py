@@ -13,7 +13,7 @@ def look_up(rows: DataFrame, identity: Sequence[str], table: CountedRows) -> Dat
     """Each row's `identity` columns, and the sorted distinct values `found` for its array `keys`.
 
     `table` has the columns `key` and `value`. Rows of equal identity must have equal keys. With a
-    small table, one record per row is shuffled, and none if the rows are partitioned by identity.
+    small table, at most one record per row is shuffled.
     """
     listed = rows.select(*identity, F.posexplode_outer("keys").alias("place", "key"))
     opens_row = F.coalesce(F.col("place") == 0, F.lit(True))
