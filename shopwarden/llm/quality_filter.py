@@ -6,6 +6,7 @@ probabilities. All documents are then counted and scored in Arrow batches, witho
 """
 
 import math
+import random
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,6 +42,15 @@ class QualityModel(NamedTuple):
         return _sigmoid(features.times(self.weights) + self.intercept)
 
 
+class _Example(NamedTuple):
+    """A labelled text's features, and a number drawn from the text."""
+
+    draw: int
+    label: float
+    columns: np.ndarray
+    values: np.ndarray
+
+
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, the verdict of the rules and of the model, and its probability."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
@@ -78,13 +88,12 @@ def train_quality_model(
     schema = "draw bigint, label double, columns array<int>, values array<float>"
     rows = sample.select(F.xxhash64("text").alias("draw"), "label", "text")
     rows = stored(rows.orderBy("draw", "label").limit(max_training_rows)).rows
-    table = rows.mapInArrow(featurise, schema).toArrow().sort_by([("draw", "ascending")])
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    features = Features(
-        *(part.to_numpy() for part in (columns.offsets, columns.values, values.values))
-    )
-    held_out = table["draw"].to_numpy() % CALIBRATION_FOLDS == 0
-    return _fit(features, table["label"].to_numpy(), held_out)
+    table = rows.mapInArrow(featurise, schema).toArrow()
+    examples = [
+        _Example(draw.as_py(), label.as_py(), columns.values.to_numpy(), values.values.to_numpy())
+        for draw, label, columns, values in zip(*table.columns)
+    ]
+    return _fit(sorted(examples, key=lambda example: (example.draw, example.label)))
 
 
 def judge_quality(
@@ -130,21 +139,25 @@ def _describe(texts: pa.Array) -> tuple[dict[str, np.ndarray], Features]:
     return counts | {"base_failed": failed}, hashed_grams(texts, words, hashes)
 
 
-def _fit(features: Features, labels: np.ndarray, held_out: np.ndarray) -> QualityModel:
-    """Stochastic gradient descent on the log loss, then calibration on the held-out rows."""
+def _fit(examples: list[_Example]) -> QualityModel:
+    """Stochastic gradient descent on the log loss, then calibration on the held-out examples."""
+    held_out = [example for example in examples if example.draw % CALIBRATION_FOLDS == 0]
+    training = [example for example in examples if example.draw % CALIBRATION_FOLDS != 0]
     weights, intercept = np.zeros(1 << FEATURE_BITS), 0.0
-    shuffle = np.random.default_rng(0).permutation
+
+    def score(example: _Example) -> float:
+        return weights[example.columns] @ example.values + intercept
+
     for epoch in range(EPOCHS):
-        rate = LEARNING_RATE / math.sqrt(1 + epoch)
-        for row in shuffle(np.flatnonzero(~held_out)):
-            own = slice(features.offsets[row], features.offsets[row + 1])
-            columns, values = features.columns[own], features.values[own]
-            step = rate * (labels[row] - _sigmoid(weights[columns] @ values + intercept))
-            weights[columns] += step * values
+        random.Random(epoch).shuffle(training)
+        for example in training:
+            step = LEARNING_RATE / math.sqrt(1 + epoch) * (example.label - _sigmoid(score(example)))
+            weights[example.columns] += step * example.values
             intercept += step / 10
-    if not held_out.any():
+    if not held_out:
         return QualityModel(weights, intercept)
-    slope, shift = _platt_scaling(features.times(weights)[held_out] + intercept, labels[held_out])
+    labels = np.array([example.label for example in held_out])
+    slope, shift = _platt_scaling(np.array(list(map(score, held_out))), labels)
     return QualityModel(slope * weights, slope * intercept + shift)
 
 
