@@ -6,9 +6,8 @@ licences. The same is done for each whole paragraph and line, which finds notice
 A changed word makes a different licence, and so gives no match.
 """
 
-from itertools import chain, product
+from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,15 +90,20 @@ def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _built_in_digests(spark: SparkSession) -> DataFrame:
     """Whole licences with and without a title, standard headers and one-line notices."""
-    entries = known.TEXTS + [(name, f"{name} License\n{text}") for name, text in known.TEXTS]
-    for name, (_, aliases) in known.LICENSES.items():
-        parts = known.NOTICE_SUBJECTS, known.NOTICE_VERBS, known.NOTICE_LINKS
-        notices = map(" ".join, product(*parts, [name, *aliases], ["", "license"]))
-        tags = (f"SPDX-License-Identifier: {name}{end}" for end in ("", "-only", "-or-later"))
-        entries += [(name, text) for text in chain(notices, tags)]
-    texts = spark.createDataFrame(pa.table(list(zip(*entries)), names=["license", "text"]))
-    long = spark.createDataFrame(pa.table(list(zip(*known.DIGESTS)), names=["license", "digest"]))
-    return _digests(texts).union(long)
+
+    def table(pairs: list[tuple[str, str]], column: str) -> DataFrame:
+        zipped = F.arrays_zip(*(F.lit(list(values)) for values in zip(*pairs)))
+        return spark.range(1, numPartitions=1).select(F.inline(zipped).alias("license", column))
+
+    titled = [(name, f"{name} License\n{text}") for name, text in known.TEXTS]
+    names = [(spdx, name) for spdx, (_, more) in known.LICENSES.items() for name in [spdx, *more]]
+    wordings = known.NOTICE_SUBJECTS, known.NOTICE_VERBS, known.NOTICE_LINKS, ["%s", "%s license"]
+    forms = [" ".join(parts) for parts in product(*wordings)]
+    forms += [f"SPDX-License-Identifier: %s{end}" for end in ("", "-only", "-or-later")]
+    notices = F.transform(F.lit(forms), lambda form: F.printf(form, "name"))
+    stated = table(names, "name").select("license", F.explode(notices))
+    texts = table(known.TEXTS + titled, "text").union(stated)
+    return _digests(texts).union(table(known.DIGESTS, "digest"))
 
 
 def _digests(licenses: DataFrame) -> DataFrame:
