@@ -7,11 +7,12 @@ over inverted lists. Spark shards the lists and sends each search to the shards
 2. A class with too many shingles that no other class has is out.
 3. Linked sets share one of their rarest shingles, their *prefix*. Each class is indexed in the home
    group of those it shares a prefix shingle with, and searches all groups that list one.
-4. A large group is cut into slices, and each pair of slices is one task's tile. A tile reports link
+4. A large group is cut into slices, and a pair of slices is one task's *tile*. A tile reports link
    counts and a spanning forest, never its pairs.
+5. To find components, all slices first meet the one around the group's most typical class. That
+   joins a crowd of near copies in linear time, and only the strays are searched among the rest.
 
-Each step is exact. Time is quadratic only within a group of different near copies, whose links are
-all counted.
+Each step is exact. Counting every link takes all tiles, which is quadratic in such a crowd.
 """
 
 import math
@@ -36,26 +37,28 @@ from shopwarden.sources.scratch import CountedRows
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-SLICE_SHINGLES = 40_000
+SLICE_SHINGLES = 10_000
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a similarity of 0.85 on shingles of four words."""
-    linked = link_documents(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    docs = read_corpus(spark, data_dir)
+    linked = link_documents(docs, shingle_words=4, threshold=0.85, count_links=False)
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def link_documents(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = True,
     slice_shingles: int = SLICE_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
-    Returns for each row its `doc_id`, `n_shingles`, `n_links` (the other rows it links to) and
-    `component_id` (the least id it reaches by links), and also its `document` key and the key
-    `first` of the row that has that id.
+    Returns for each row its `doc_id`, `n_shingles`, `component_id` (the least id it reaches by
+    links), its `document` key and the key `first` of the row that has that id. With `count_links`,
+    it also gets `n_links`, the number of other rows that it links to.
 
     Words are compared with A to Z lowercased, and texts are read whole. A text shorter than a
     shingle is one shingle. A null or blank text has none and links to nothing. Repeated rows link
@@ -72,21 +75,30 @@ def link_documents(
         chosen = classes.where("may_link").select("first.document", "node", "copies")
         chosen = skew_join(texts, chosen, "document").dropDuplicates(["node"])
         sets = store(_with_shingles(chosen, shingle_words)).rows
-        tiles = _tiles(sets, _routes(store(_prefixes(sets, share)).rows, store), slice_shingles)
-        forest = store(_search(tiles, share)).rows
-        linked = _linked_classes(classes, forest, store)
-
+        routes = _routes(store(_prefixes(sets, share)).rows, store)
+        placed = store(_in_slices(routes, slice_shingles)).rows
+
+        leading = F.col("slices") if count_links else F.lit(1)
+        forest = store(_search(sets, placed.withColumn("leading", leading), share)).rows
+        components = _components(forest)
+        if not count_links:
+            rest = _strays_first(store(_with_strays(placed, components)).rows, slice_shingles)
+            more = store(_search(sets, rest, share))
+            if more.size:
+                forest = forest.union(more.rows)
+                components = _components(forest)
+
+        linked = _linked_classes(classes, components, forest, store)
         first = F.coalesce("first.document", "document")
-        return stored(
-            skew_join(summaries, linked, "high", "low", how="left").select(
-                "document.doc_id",
-                "n_shingles",
-                first["doc_id"].alias("component_id"),
-                or_zero("n_links").alias("n_links"),
-                "document",
-                first.alias("first"),
-            )
-        ).rows
+        result = skew_join(summaries, linked, "high", "low", how="left").select(
+            "document.doc_id",
+            "n_shingles",
+            first["doc_id"].alias("component_id"),
+            "document",
+            first.alias("first"),
+            or_zero("n_links").alias("n_links"),
+        )
+        return stored(result if count_links else result.drop("n_links")).rows
 
 
 def drop_near_duplicates(
@@ -97,9 +109,9 @@ def drop_near_duplicates(
     Rows that link to nothing, such as those without words, all stay. Among rows with the same id
     and text, a hash of the other columns decides. See `link_documents` for the other cases.
     """
-    firsts = link_documents(docs, shingle_words, threshold).where("document = first")
-    repeated = (F.count("*") > 1) & (F.max("n_links") > 0)
-    firsts = stored(firsts.groupBy("document").agg(repeated.alias("repeated"))).rows
+    linked = link_documents(docs, shingle_words, threshold, count_links=False)
+    repeated = ((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("repeated")
+    firsts = stored(linked.where("document = first").groupBy("document").agg(repeated)).rows
 
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     kept = skew_join(rows, firsts.where("not repeated"), "document", how="left_semi")
@@ -188,15 +200,21 @@ def _with_shingles(chosen: DataFrame, width: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Each set's rarest shingles, so many that a linked set has one of them among its own."""
+    """Each set's rarest shingles, so many that a linked set has one of them among its own.
+
+    A set is the more `typical`, the more sets its shingles are in on average.
+    """
     size = F.size("shingles").alias("size")
     postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where("count > 1")
     shared = skew_join(postings, frequencies, "shingle").groupBy("node", "size")
-    shared = shared.agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
+    shared = shared.agg(
+        F.collect_list(F.struct("count", "shingle")).alias("shared"),
+        (F.sum("count") / F.col("size")).alias("typical"),
+    )
     length = (F.size("shared") - _needed(F.col("size"), share) + 1).cast("int")
     rarest = F.slice(F.sort_array("shared")["shingle"], 1, length)
-    return shared.where(length > 0).select("node", "size", F.explode(rarest).alias("shingle"))
+    return shared.where(length > 0).withColumn("shingle", F.explode(rarest)).drop("shared")
 
 
 def _routes(prefixes: DataFrame, store: Callable[[DataFrame], CountedRows]) -> DataFrame:
@@ -210,34 +228,52 @@ def _routes(prefixes: DataFrame, store: Callable[[DataFrame], CountedRows]) -> D
     )
     homes = (
         skew_join(prefixes, labels.where("nodes > 1"), "shingle")
-        .groupBy("node", "size")
+        .groupBy("node", "size", "typical")
         .agg(F.min("label").alias("home"), F.collect_list("shingle").alias("prefix"))
     )
-    listed = store(homes).rows.select("node", "size", "home", F.explode("prefix").alias("shingle"))
+    listed = store(homes).rows.withColumn("shingle", F.explode("prefix")).drop("prefix")
     directory = listed.select("shingle", F.col("home").alias("group")).distinct()
     routes = listed.join(directory, "shingle").where(F.col("group") <= F.col("home"))
-    return store(routes.select("node", "size", "home", "group").distinct()).rows
-
-
-def _tiles(sets: DataFrame, routes: DataFrame, slice_shingles: int) -> DataFrame:
-    """Each set once for every pair of its `slice` with a slice of the same group."""
-    slices = F.least(F.ceil(F.sum("size") / slice_shingles), F.count("*")).alias("slices")
-    placed = skew_join(routes, routes.groupBy("group").agg(slices), "group").select(
-        "node",
-        "group",
-        "slices",
-        (F.col("group") == F.col("home")).alias("indexed"),
-        F.pmod(F.xxhash64("group", "node"), "slices").alias("slice"),
-    )
-    return (
-        sets.join(placed, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"left": F.least("slice", "other"), "right": F.greatest("slice", "other")})
+    return routes.drop("shingle").distinct()
+
+
+def _slice_count(slice_shingles: int) -> Column:
+    return F.least(F.ceil(F.sum("size") / slice_shingles), F.count("*"))
+
+
+def _in_slices(routes: DataFrame, slice_shingles: int) -> DataFrame:
+    """Give each node a `slice` among its group's `slices`. The first has the group's `centre`."""
+    centre = F.max_by("node", F.struct("typical", "node")).alias("centre")
+    groups = routes.groupBy("group").agg(_slice_count(slice_shingles).alias("slices"), centre)
+    drawn = F.pmod(F.xxhash64("group", "node"), "slices")
+    own_slice = F.when(F.col("node") == F.col("centre"), 0).otherwise(drawn)
+    return skew_join(routes, groups, "group").withColumn("slice", own_slice)
+
+
+def _with_strays(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes beyond the first slice; each is a `stray` unless it is connected to the centre."""
+    rest = placed.where("slice > 0").join(components, "node", "left")
+    rest = skew_join(rest, components.toDF("centre", "central"), "centre", how="left")
+    stray = F.coalesce(F.col("component") != F.col("central"), F.lit(True))
+    return rest.select(*placed.columns, stray.alias("stray"))
+
+
+def _strays_first(rest: DataFrame, slice_shingles: int) -> DataFrame:
+    """The groups that have strays, with those moved into new `leading` slices."""
+    strays = rest.where("stray").groupBy("group").agg(_slice_count(slice_shingles).alias("leading"))
+    leading = F.col("leading")
+    drawn = F.pmod(F.xxhash64("node", "group"), leading)
+    own_slice = F.when(F.col("stray"), drawn).otherwise(F.col("slice") - 1 + leading)
+    return skew_join(rest, strays, "group").withColumns(
+        {"slice": own_slice, "slices": F.col("slices") - 1 + leading}
     )
 
 
-def _search(tiles: DataFrame, share: Fraction) -> DataFrame:
-    """For each `node` with links in a tile, the number of `linked_rows` and a `root` it reaches."""
+def _search(sets: DataFrame, placed: DataFrame, share: Fraction) -> DataFrame:
+    """Search the tiles that pair one of a group's `leading` slices with any of its slices.
+
+    Each `node` with links in a tile gets the number of `linked_rows` and a `root` it reaches.
+    """
     above, below = share.as_integer_ratio()
 
     def search(tile: pa.Table) -> pa.Table:
@@ -269,22 +305,37 @@ def _search(tiles: DataFrame, share: Fraction) -> DataFrame:
         result = pa.table({"node": node, "root": node[root], "linked_rows": linked_rows})
         return result.filter(linked_rows > 0)
 
+    leading = F.col("leading")
+    partners = F.when(F.col("slice") < leading, F.col("slices")).otherwise(leading)
+    tiles = (
+        sets.join(placed, "node")
+        .withColumn("indexed", F.col("group") == F.col("home"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select("node", "copies", "shingles", "group", "indexed", "slice", "other")
+        .withColumns({"left": F.least("slice", "other"), "right": F.greatest("slice", "other")})
+    )
     schema = "node bigint, root bigint, linked_rows bigint"
     return tiles.groupBy("group", "left", "right").applyInArrow(search, schema)
 
 
+def _components(forest: DataFrame) -> DataFrame:
+    return connected_components(forest.select("node", "root").toDF("a", "b"))
+
+
 def _linked_classes(
-    classes: DataFrame, forest: DataFrame, store: Callable[[DataFrame], CountedRows]
+    classes: DataFrame,
+    components: DataFrame,
+    forest: DataFrame,
+    store: Callable[[DataFrame], CountedRows],
 ) -> DataFrame:
     """The classes whose rows have links, with their number and the component's `first` row."""
-    components = connected_components(forest.select("node", "root").toDF("a", "b"))
     links = forest.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
-    linked = classes.join(components, "node", "left").join(links, "node", "left").select(
-        "high",
-        "low",
-        "first",
-        F.coalesce("component", "node").alias("component"),
-        (or_zero("linked_rows") + F.col("copies") - 1).alias("n_links"),
+    component = F.coalesce("component", "node").alias("component")
+    n_links = (or_zero("linked_rows") + F.col("copies") - 1).alias("n_links")
+    linked = (
+        classes.join(components, "node", "left")
+        .join(links, "node", "left")
+        .select("high", "low", "first", component, n_links)
     )
     linked = store(linked.where("n_links > 0")).rows
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))

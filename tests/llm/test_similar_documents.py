@@ -7,6 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shopwarden.llm import similar_documents
+from shopwarden.llm.corpus import read_corpus
 from shopwarden.llm.divide_skip import InvertedLists
 from shopwarden.llm.similar_documents import (
     drop_near_duplicates,
@@ -40,20 +42,51 @@ def compare_all(texts, width, percent):
 
 
 def test_the_result_equals_comparing_all_pairs(spark, corpus, texts):
-    assert_same_rows(jaccard_components(spark, corpus), compare_all(texts, 4, 85))
+    expected = [row[:3] for row in compare_all(texts, 4, 85)]
+    assert_same_rows(jaccard_components(spark, corpus), expected)
+
+
+def test_links_are_counted_between_odd_rows(spark, odd_corpus):
+    docs = read_corpus(spark, odd_corpus).select("doc_id", "text")
+    linked = link_documents(docs, 4, 0.85).drop("document", "first")
+    assert_same_rows(linked, compare_all(docs.collect(), 4, 85))
 
 
 @pytest.mark.parametrize("width, percent", [(1, 60), (2, 80)])
-def test_sliced_groups_and_chains_keep_every_link(spark, as_if_large, width, percent):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_sliced_groups_and_chains_keep_every_link(spark, as_if_large, width, percent, count_links):
     rng = random.Random(width)
     versions = [prose(rng, size) for size in (3, 10, 30, 60)]
     for _ in range(150):
         versions.append(with_edits(rng, rng.choice(versions[-12:]) + prose(rng, 1), 1))
     versions += [rng.choices("abcdefgh", k=6) for _ in range(80)]
     texts = [" ".join(words) for words in versions]
-    linked = link_documents(documents(spark, texts), width, percent / 100, slice_shingles=150)
-    expected = compare_all(list(enumerate(texts)), width, percent)
-    assert_same_rows(linked.select("doc_id", "n_shingles", "component_id", "n_links"), expected)
+    linked = link_documents(documents(spark, texts), width, percent / 100, count_links, 150)
+    expected = [
+        row[: 3 + count_links] for row in compare_all(list(enumerate(texts)), width, percent)
+    ]
+    assert_same_rows(linked.drop("document", "first"), expected)
+
+
+def test_a_crowd_of_near_copies_is_joined_without_pairing_its_slices(spark, monkeypatch):
+    search, tiles = similar_documents._search, []
+
+    def counting(sets, placed, share):
+        groups = placed.select("group", "leading", "slices").distinct().collect()
+        tiles.append(sum(group.leading * group.slices for group in groups))
+        return search(sets, placed, share)
+
+    # Each copy links to the original, but hardly ever to another copy.
+    rng = random.Random(3)
+    words = prose(rng, 60)
+    texts = [" ".join(words)]
+    for number in range(1500):
+        place = rng.randrange(5, 55)
+        texts.append(" ".join([*words[:place], f"x{number}", *words[place + 1 :]]))
+    monkeypatch.setattr(similar_documents, "_search", counting)
+    linked = link_documents(documents(spark, texts), 4, 0.85, False, slice_shingles=1000)
+    assert_same_rows(linked.groupBy("component_id").count(), [(0, len(texts))])
+    assert sum(tiles) < 100
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
