@@ -88,7 +88,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length = F.when(F.col("length") > 0, F.col("length")).alias("length")
     packed = pieces.select(length, F.struct("*").alias("piece"))
     numbers = [F.col("piece")[name] for name, kind in pieces.dtypes if kind in ("int", "bigint")]
-    rows = stored(packed.withColumn("draw", F.xxhash64("length", *numbers))).rows
+    rows = stored(packed.withColumn("draw", F.xxhash64("length", *numbers)), "zstd").rows
     rows = rows.withColumn("row", F.struct("_metadata.row_index", "_metadata.file_name"))
     counts = dict(rows.groupBy("length").count().collect())
     unplaced = counts.pop(None, 0)

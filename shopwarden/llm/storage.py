@@ -11,16 +11,16 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarden.sources.folders import write_parquet
+from shopwarden.sources.folders import measuring
 from shopwarden.sources.scratch import CountedRows, scratch_folder, shared_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def stored(rows: DataFrame) -> CountedRows:
+def stored(rows: DataFrame, compression: str | None = None) -> CountedRows:
     """Write rows to a table that lasts as long as the application."""
-    return _write(rows, f"{scratch_folder(rows.sparkSession, 'corpus').path}/rows")
+    return _write(rows, f"{scratch_folder(rows.sparkSession, 'corpus').path}/rows", compression)
 
 
 @contextmanager
@@ -36,12 +36,13 @@ def broadcast_if_small(table: CountedRows) -> DataFrame:
     return F.broadcast(table.rows) if table.size <= MAX_BROADCAST_ROWS else table.rows
 
 
-def _write(rows: DataFrame, path: str) -> CountedRows:
+def _write(rows: DataFrame, path: str, compression: str | None = None) -> CountedRows:
     spark = rows.sparkSession
+    observed, measured = measuring(rows)
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        size = write_parquet(rows, path)["rows"]
+        observed.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
-    return CountedRows(spark.read.schema(rows.schema).parquet(path), size)
+    return CountedRows(spark.read.schema(rows.schema).parquet(path), measured.get["rows"])
