@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from shopwarden.llm.arrays import lists, offsets_of
 
+_INDEXED_AT_ONCE = 1 << 18
+
 
 class Vocabulary:
     """Tokens by rank. Neighbours merge if together they are a token, least rank first."""
@@ -66,7 +68,8 @@ class MergeReplay:
         self._rank = np.full_like(self._token, none)
         self._index: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        self._enter(positions[:-1])
+        for start in range(0, len(positions) - 1, _INDEXED_AT_ONCE):
+            self._enter(positions[:-1][start : start + _INDEXED_AT_ONCE])
 
     def run(self) -> pa.ListArray:
         """The token ids of each word."""
