@@ -19,12 +19,11 @@ from shopwarden.sources.specs import TableSpec
 from shopwarden.sources.tables import Batch
 from shopwarden.sources.topics import dataset_broker, with_payload
 from shopwarden.sources.warehouse import Warehouse
-from shopwarden.streaming.runner import finish, start_batches, with_settings
+from shopwarden.streaming.runner import finish, start_batches
 
 WARNING_TOPIC = "warnings"
 WINDOW_TOPIC = "windows"
-# Tasks send one partial count per hour, so a few state stores serve a cluster of any size.
-_FEW_STORES = {"spark.sql.shuffle.partitions": "4"}
+_HOUR = timedelta(hours=1)
 _MILLISECOND = timedelta(milliseconds=1)
 
 
@@ -57,9 +56,8 @@ def time_or_clock(rows: DataFrame, millis: Column, clock: Column) -> DataFrame:
 
 
 def watermarked(timed: DataFrame, allowance: timedelta) -> DataFrame:
-    """The messages that have a time, with an `event_time` that may lag by up to `allowance`."""
-    accepted = timed.where(F.col("at_ms").isNotNull())
-    return accepted.withColumn("event_time", F.timestamp_millis("at_ms")).withWatermark(
+    """Add an `event_time` that may lag by up to `allowance`; it is null for a rejected message."""
+    return timed.withColumn("event_time", F.timestamp_millis("at_ms")).withWatermark(
         "event_time", f"{allowance // _MILLISECOND} milliseconds"
     )
 
@@ -71,44 +69,43 @@ def start_hourly_counts(
     warehouse: Warehouse,
     table: str,
     every: str | None = None,
+    id_column: str = "msg_id",
 ) -> StreamingQuery:
-    """Keep a table of `measures` per hour of event time.
+    """Keep a table of `measures`, which are counts or sums, per hour of event time.
 
     An hour is `settled` once the watermark has passed its end, and can be acted on from then.
-    Stragglers still correct it afterwards: the state is only one row per hour, so it is kept.
+    Stragglers still correct it afterwards. Messages without a time are set aside with their
+    `id_column` and payload, in the same pass.
     """
-    hours = (
-        watermarked(timed, allowance)
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.max("at_ms").alias("newest_ms"), *(m.alias(name) for name, m in measures.items()))
-    )
-
-    def stored(counts: DataFrame, watermark_ms: int) -> DataFrame:
-        settled = F.unix_millis("window.end") <= watermark_ms
-        start = F.col("window.start").alias("window_start")
-        return counts.select(start, *measures, settled.alias("settled"))
-
-    def handle(counts: DataFrame, batch: Batch) -> None:
-        with cached(counts):
-            newest_ms = counts.agg(F.max("newest_ms")).first()[0] or 0
-            rows = stored(counts, newest_ms - allowance // _MILLISECOND)
-            warehouse.stored(table).overwrite(rows, batch)
-
-    warehouse.folder_table(TableSpec.like(table, stored(hours, 0)))
-    stream = with_settings(hours, _FEW_STORES)
-    return start_batches(stream, handle, warehouse.checkpoint(table), every, "complete")
-
-
-def start_untimed_rejects(
-    timed: DataFrame, warehouse: Warehouse, table: str, every: str | None = None
-) -> StreamingQuery:
-    """Set aside the messages that a rule found no time in."""
-    return start_batches(
-        timed.where(F.col("at_ms").isNull()).select("msg_id", "payload"),
-        lambda rejects, batch: warehouse.set_aside(table, rejects, batch),
-        warehouse.checkpoint(f"{table}_rejects"),
-        every,
-    )
+    hour = F.date_trunc("hour", "event_time").alias("window_start")
+    reject = F.when(F.col("at_ms").isNull(), F.struct(id_column, "payload")).alias("reject")
+
+    def grouped(messages: DataFrame) -> DataFrame:
+        named = (measure.alias(name) for name, measure in measures.items())
+        return messages.groupBy(hour, reject).agg(*named, F.max("at_ms").alias("newest_ms"))
+
+    def totals(groups: DataFrame, watermark_ms: int) -> DataFrame:
+        end_ms = F.unix_millis("window_start") + _HOUR // _MILLISECOND
+        return (
+            groups.where(F.col("window_start").isNotNull())
+            .groupBy("window_start")
+            .agg(*(F.sum(n).alias(n) for n in measures), F.max("newest_ms").alias("newest_ms"))
+            .withColumn("settled", end_ms <= watermark_ms)
+        )
+
+    def handle(messages: DataFrame, batch: Batch) -> None:
+        hours = warehouse.stored(table)
+        with cached(grouped(messages)) as new:
+            groups = new.unionByName(hours.read(), allowMissingColumns=True)
+            newest_ms, rejected = groups.agg(F.max("newest_ms"), F.count("reject")).first()
+            if rejected:
+                rejects = new.where(F.col("reject").isNotNull()).select("reject.*")
+                warehouse.set_aside(table, rejects, batch)
+            hours.overwrite(totals(groups, (newest_ms or 0) - allowance // _MILLISECOND), batch)
+
+    stream = watermarked(timed, allowance)
+    warehouse.folder_table(TableSpec.like(table, totals(grouped(stream), 0)))
+    return start_batches(stream, handle, warehouse.checkpoint(table), every)
 
 
 def event_time_fallback_field(
@@ -117,7 +114,7 @@ def event_time_fallback_field(
     """Warnings per hour, and how many of them were timed by the fallback key."""
     timed = time_from_either_field(dataset_broker(spark, data_dir).stream(WARNING_TOPIC))
     measures = {"messages": F.count("*"), "from_fallback": F.count_if("from_fallback")}
-    return _count_all(timed, measures, timedelta(seconds=allowance_seconds), rejects=True)
+    return _count_all(timed, measures, timedelta(seconds=allowance_seconds))
 
 
 def event_time_first_element(
@@ -126,7 +123,7 @@ def event_time_first_element(
     """List-shaped messages per hour, and the number of their elements."""
     timed = time_from_first_element(dataset_broker(spark, data_dir).stream(WINDOW_TOPIC))
     measures = {"messages": F.count("*"), "elements": F.sum("elements")}
-    return _count_all(timed, measures, timedelta(seconds=allowance_seconds), rejects=True)
+    return _count_all(timed, measures, timedelta(seconds=allowance_seconds))
 
 
 def event_time_json_field(
@@ -145,7 +142,7 @@ def event_time_or_arrival(
     writes = with_json(stream_dataset(spark, data_dir, "keyed_writes"))
     timed = time_or_clock(writes, DOCUMENT["ts_ms"].epoch(), F.col("arrived_at"))
     measures = {"writes": F.count("*"), "from_clock": F.count_if("from_clock")}
-    return _count_all(timed, measures, timedelta(milliseconds=allowance_ms))
+    return _count_all(timed, measures, timedelta(milliseconds=allowance_ms), id_column="seq")
 
 
 def _time_or_else(rows: DataFrame, millis: Column, substitute: Column, flag: str) -> DataFrame:
@@ -156,11 +153,11 @@ def _time_or_else(rows: DataFrame, millis: Column, substitute: Column, flag: str
 
 
 def _count_all(
-    timed: DataFrame, measures: Mapping[str, Column], allowance: timedelta, rejects: bool = False
+    timed: DataFrame,
+    measures: Mapping[str, Column],
+    allowance: timedelta,
+    id_column: str = "msg_id",
 ) -> DataFrame:
-    warehouse = Warehouse.scratch(timed.sparkSession)
-    streams = [start_hourly_counts(timed, measures, allowance, warehouse, "hourly_counts")]
-    if rejects:
-        streams.append(start_untimed_rejects(timed, warehouse, "hourly_counts"))
-    finish(*streams)
-    return warehouse.stored("hourly_counts").read().drop("settled")
+    warehouse, table = Warehouse.scratch(timed.sparkSession), "hourly_counts"
+    finish(start_hourly_counts(timed, measures, allowance, warehouse, table, id_column=id_column))
+    return warehouse.stored(table).read().select("window_start", *measures)

@@ -255,16 +255,29 @@ def test_hourly_counts_take_in_stragglers_and_set_untimed_messages_aside(feed, w
 
     measures = {"messages": F.count("*"), "from_fallback": F.count_if("from_fallback")}
     options = measures, timedelta(seconds=5), warehouse, "hours"
-    feed.run(lambda: event_time.start_hourly_counts(timed(), *options))
-    finish(event_time.start_untimed_rejects(timed(), warehouse, "hours"))
+    assert feed.run(lambda: event_time.start_hourly_counts(timed(), *options))
 
-    hours = warehouse.stored("hours").read()
+    hours = warehouse.stored("hours").read().drop("newest_ms")
     assert_same_rows(hours.drop("settled"), feed.expected("event_time_fallback_field"))
     assert hours.where("not settled").count() == 1
     counted = hours.agg(F.sum("messages")).first()[0] + warehouse.rejects("hours").count()
     assert counted == feed.broker.read("warnings").count()
 
 
+def test_counting_and_setting_aside_read_each_message_once(spark, tmp_path, warehouse):
+    payloads = ['{"timestamp": 10}', '{"timestamp": 3605}', "{}", "{}", None]
+    broker = dataset_broker(spark, comment_shop(tmp_path, payloads))
+    timed = event_time.time_from_either_field(broker.stream())
+    measures = {"messages": F.count("*")}
+    query = event_time.start_hourly_counts(timed, measures, timedelta(seconds=5), warehouse, "h")
+    finish(query)
+
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(payloads)
+    hours = warehouse.stored("h").read().drop("window_start")
+    assert_same_rows(hours, [(1, 10_000, True), (1, 3_605_000, False)])
+    assert_same_rows(warehouse.rejects("h").drop("rejected_at"), list(enumerate(payloads))[2:])
+
+
 def test_the_archive_has_each_line_once_after_failing_between_two_files(
     feed, warehouse, monkeypatch
 ):
