@@ -1,5 +1,8 @@
 """Archives of text lines, in files of a limited size and optionally in a folder per day."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,25 +51,44 @@ class LineArchive:
 
 
 def _in_files(lines: DataFrame, days: list[str], max_file_bytes: int) -> DataFrame:
-    """Name each line's `file`. A day gets a task for every few files' worth of its bytes."""
-    task_bytes = min(4 * max_file_bytes, max(max_file_bytes, 2 * MAX_FILE_BYTES))
-    day = F.col("day") if days else F.lit("")
-    # The calendar bounds the number of days.
-    tasks_of = dict(lines.groupBy(day).agg(F.ceil(F.sum(line_bytes()) / task_bytes)).collect())
-    large = [F.lit(value) for entry in tasks_of.items() if entry[1] > 1 for value in entry]
-    tasks = F.coalesce(F.create_map(*large).cast("map<string,bigint>")[day], F.lit(1))
-    # Going by position spreads copies of a line too.
-    task = F.pmod(F.xxhash64(F.monotonically_increasing_id()), tasks)
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    partitions = min(len(tasks_of) or 1, cores) + sum(tasks_of.values()) - len(tasks_of)
-
+    """Name each line's `file`. A task sorts its lines, so it gets one large file or a few small."""
+    task_bytes = min(4 * max_file_bytes, max(max_file_bytes, MAX_FILE_BYTES))
     in_task = Window.partitionBy(*days, "task").orderBy("task")
     so_far = F.sum(line_bytes()).over(in_task.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        lines.select(*days, "raw_line", task.alias("task"))
-        .repartition(partitions, *days, "task")
+        _in_tasks(lines.select(*days, "raw_line"), days, task_bytes)
         .withColumn("before", so_far - line_bytes())
         .withColumn("file", F.concat_ws("-", "task", quotient(F.col("before"), max_file_bytes)))
         .sortWithinPartitions(*days, "file", "before")
         .select(*days, "file", "raw_line")
     )
+
+
+def _in_tasks(lines: DataFrame, days: list[str], task_bytes: int) -> DataFrame:
+    """Deal the lines to partitions, numbered by `task`, of about `task_bytes` at most.
+
+    A large day gets tasks of its own, and small days share one while they fit. The number is the
+    partition itself, since hashing it would let several tasks' lines meet in one.
+    """
+    spark = lines.sparkSession
+    day = F.col("day").cast("string") if days else F.lit("")
+    # The calendar bounds the number of days.
+    sizes = dict(lines.groupBy(day).agg(F.sum(line_bytes())).collect())
+    per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism
+    shares, count, room = [], 0, 0
+    for name, size in sizes.items():
+        tasks = math.ceil(size / task_bytes)
+        if size > room:
+            count, room = count + tasks, min(per_core, task_bytes)
+        room -= size
+        shares.append({"same_day": name, "first": count - tasks, "tasks": tasks})
+
+    first, tasks = F.lit(0), F.lit(count or 1)
+    if len(shares) > 1:
+        schema = "same_day string, first int, tasks int"
+        listed = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shares), schema))
+        lines = lines.join(listed, day.eqNullSafe(F.col("same_day")), "left")
+        first, tasks = F.coalesce("first", first), F.coalesce("tasks", tasks)
+    # Going by position spreads copies of a line too.
+    task = (first + F.pmod(F.xxhash64(F.monotonically_increasing_id()), tasks)).cast("int")
+    return lines.select(*days, "raw_line", task.alias("task")).repartitionById(count or 1, "task")

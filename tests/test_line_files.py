@@ -6,8 +6,10 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopwarden.plans.archives import compact_archive
+from shopwarden.sources import line_archives
 from shopwarden.sources.file_trees import read_tree
 from tests.support import assert_same_rows
 
@@ -46,6 +48,25 @@ def test_files_follow_days_and_measured_bytes_and_not_tasks(spark, warehouse, as
         assert len(files) <= 1 + 1.3 * sum(map(len, files)) / limit
 
 
+@pytest.mark.parametrize(
+    "day",
+    [None, "id % 2", "id % 300", "if(id % 2 = 0, null, id % 100)"],
+    ids=["no days", "large days", "many small days", "half without a day"],
+)
+def test_a_task_holds_about_one_full_file_however_many_lines_there_are(spark, monkeypatch, day):
+    limit, count = 100_000, 40_000
+    monkeypatch.setattr(line_archives, "MAX_FILE_BYTES", limit)
+    days = {"day": F.expr(day).cast("string")} if day else {}
+    lines = spark.range(count, numPartitions=3).withColumns({"raw_line": F.lit("x" * 99), **days})
+
+    placed = line_archives._in_files(lines, list(days), limit)
+
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.sum(line_archives.line_bytes()))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 100 * count
+    assert max(sizes) < 1.2 * limit
+
+
 def test_compaction_merges_files_leaves_the_old_ones_and_checks_the_counts(spark, warehouse):
     old, new = warehouse.archive("old"), warehouse.archive("new")
     for label in "abc":
