@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "catalog"),
+            # Cost tests look up their stages. Past this many, Spark forgets even recent ones.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
