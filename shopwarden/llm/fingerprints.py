@@ -40,7 +40,7 @@ def build_lexicon(
 
 
 def fingerprint_documents(
-    docs: DataFrame, lexicon: CountedRows, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, lexicon: CountedRows, keep: Sequence[str] = ("doc_id",), distinct: bool = False
 ) -> DataFrame:
     """The columns `keep` of each row, and the `fingerprint` of its `text`: an array of signatures.
 
@@ -49,6 +49,9 @@ def fingerprint_documents(
     without any lexicon term has a hash of itself as its only signature, so it resembles only its
     copies. Null text counts as empty. Repeated rows each get a row, other columns are ignored, and
     an empty table gives no rows.
+
+    With `distinct`, rows that agree in `keep` must have the same text, and get one row together.
+    The result is then partitioned by `keep`, so a join on these columns doesn't shuffle it again.
     """
     kept = {f"kept{number}": name for number, name in enumerate(keep) if name != "fingerprint"}
     rows = docs.select(
@@ -59,7 +62,8 @@ def fingerprint_documents(
     codes = F.col("found")
     signatures = F.array_prepend(_subset_signatures(codes), F.xxhash64(codes))
     fingerprint = F.when(F.size(codes) > 0, signatures).otherwise(F.array("text_hash"))
-    found = look_up(rows, ["text_hash", *kept], lexicon)
+    identity = [*kept] if distinct else ["text_hash", *kept]
+    found = look_up(rows, identity, lexicon, distinct)
     return found.select(*kept, fingerprint).toDF(*kept.values(), "fingerprint")
 
 

@@ -9,19 +9,28 @@ from shopwarden.llm.storage import broadcast_if_small
 from shopwarden.sources.scratch import CountedRows
 
 
-def look_up(rows: DataFrame, identity: Sequence[str], table: CountedRows) -> DataFrame:
-    """Each row's `identity` columns, and the sorted distinct values `found` for its array `keys`.
+def look_up(
+    rows: DataFrame, identity: Sequence[str], table: CountedRows, distinct: bool = False
+) -> DataFrame:
+    """Each row with the sorted distinct values `found` in place of its array `keys`.
 
-    `table` has the columns `key` and `value`. Rows of equal identity must have equal keys. With a
-    small table, at most one record per row is shuffled.
+    `table` has the columns `key` and `value`. Rows of equal `identity` must be copies; with
+    `distinct`, they give one row. The result is partitioned by `identity`. With a small table, at
+    most one record per row is shuffled.
     """
-    listed = rows.select(*identity, F.posexplode_outer("keys").alias("place", "key"))
+    others = [name for name in rows.columns if name not in (*identity, "keys")]
+    listed = rows.select(*identity, *others, F.posexplode_outer("keys").alias("place", "key"))
     opens_row = F.coalesce(F.col("place") == 0, F.lit(True))
-    return (
+    found = (
         listed.join(broadcast_if_small(table), "key", "left")
         .where(opens_row | F.col("value").isNotNull())
         .groupBy(*identity)
-        .agg(F.sort_array(F.collect_set("value")).alias("found"), F.count_if(opens_row).alias("n"))
-        .withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
-        .drop("n")
+        .agg(
+            *(F.first(name).alias(name) for name in others),
+            F.sort_array(F.collect_set("value")).alias("found"),
+            F.count_if(opens_row).alias("n"),
+        )
     )
+    if not distinct:
+        found = found.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    return found.drop("n")

@@ -6,7 +6,7 @@ import regex
 from pyspark.sql import functions as F
 
 from shopwarden.llm import storage
-from shopwarden.llm.corpus import read_corpus
+from shopwarden.llm.corpus import keyed_texts, read_corpus
 from shopwarden.llm.fingerprints import TERM, build_lexicon, fingerprint_documents, likeness
 from tests.llm.corpora import documents, prose, with_edits
 from tests.support import assert_same_rows, bag, executed_plan
@@ -59,3 +59,19 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(
     shuffled = fingerprint_documents(docs, lexicon)
     assert "Broadcast" in executed_plan(sent) and "Broadcast" not in executed_plan(shuffled)
     assert_same_rows(sent, shuffled)
+
+
+def test_distinct_fingerprints_are_the_same_without_the_repeats(spark, corpus):
+    docs = keyed_texts(read_corpus(spark, corpus))
+    lexicon = build_lexicon(docs)
+    assert_same_rows(
+        fingerprint_documents(docs, lexicon, ["document"], distinct=True),
+        fingerprint_documents(docs, lexicon, ["document"]).distinct(),
+    )
+
+
+def test_distinct_fingerprints_join_without_another_shuffle(spark, sample_corpus, as_if_large):
+    docs = read_corpus(spark, sample_corpus)
+    fingerprints = fingerprint_documents(docs, build_lexicon(docs), distinct=True)
+    plan = executed_plan(fingerprints.join(docs.select("doc_id", "source"), "doc_id"))
+    assert plan.count("Exchange hashpartitioning") == 2
