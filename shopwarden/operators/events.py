device_history: drop copies in the shuffle that sorts the events

Symptom: device_history shuffled several times as many bytes as its input holds.
Evidence: On 0.05 GB it wrote 197 MB and read 295 MB. Whole events were shuffled to drop copies (78 MB) and again to be sorted (79 MB), and each sort read its input shuffle twice to choose its cuts.
Fix: without_copies takes an order and drops copies within that sort, merging only crowds of copies beforehand. with_running numbers the events as they are stored, and the ends of periods come from the same stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 378 -> 401 s, shuffle 2.01 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.18 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1264 -> 882 s, shuffle 12.43 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 7.11 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 412 -> 450 s, shuffle 2.05 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -1,6 +1,8 @@
 """Page events and orders: their times, their copies and their keywords."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -8,6 +10,7 @@ from shopwarden.functions.identifiers import is_real_user
 from shopwarden.functions.payloads import opens_object
 from shopwarden.functions.text import fold
 from shopwarden.functions.times import from_either_unit, is_readable, utc_day
+from shopwarden.operators.joins import has_hot_key
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_column_once, with_json
 from shopwarden.sources.datasets import SCHEMAS
 
@@ -31,12 +34,32 @@ def of_real_users(rows: DataFrame) -> DataFrame:
     return rows.where(is_real_user(F.col("user_id")))
 
 
-def without_copies(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+def without_copies(
+    rows: DataFrame, key: str, *columns: Column | str, order: Sequence[str] = ()
+) -> DataFrame:
     """One row of `key` and `columns` per key, given that rows with equal keys are copies.
 
     Projecting first keeps the shuffle narrow, and copies are already merged before it.
+
+    An `order` sorts the result by these of its columns, and then by `key`. Copies then meet in the
+    sort's shuffle. Only crowds of them, which would overload one task, are merged beforehand.
     """
-    return rows.select(key, *columns).distinct()
+    narrow = rows.select(key, *columns)
+    if not order:
+        return narrow.distinct()
+    in_crowd = has_hot_key(narrow, key)
+    ranking = [*order, *narrow.drop(*order).columns]
+    # Similar rows compress well, so adaptive execution would give a task too many of them.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        narrow.where(~in_crowd)
+        .union(narrow.where(in_crowd).distinct())
+        .repartitionByRange(tasks, *ranking)
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(*ranking).orderBy(key)))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+        .sortWithinPartitions(*ranking)
+    )
 
 
 def search_keywords() -> Column:

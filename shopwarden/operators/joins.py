@@ -25,6 +25,13 @@ def skew_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner")
     return rows.join(rekeyed, condition, how).drop(*copies.values())
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key is among the commonest of `rows`, going by a sketch of all their keys."""
+    sketch = F.call_function("approx_top_k", F.xxhash64(key), F.lit(MAX_SALTED_KEYS))
+    commonest, total = rows.agg(sketch, F.count("*")).first()
+    return F.xxhash64(key).isin([k for k, count in commonest if count * MAX_SALTED_KEYS > total])
+
+
 def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """A `skew_join` for rows that may hold crowds of copies, at the cost of a pass over their keys.
 
@@ -32,9 +39,7 @@ def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner")
     Here the commonest keys are found with a sketch. Their rows stay as spread out as they come, and
     their partners in `other` are repeated to meet them.
     """
-    sketch = F.call_function("approx_top_k", F.xxhash64(key), F.lit(MAX_SALTED_KEYS))
-    commonest, total = rows.agg(sketch, F.count("*")).first()
-    hot = F.xxhash64(key).isin([k for k, count in commonest if count * MAX_SALTED_KEYS > total])
+    hot = has_hot_key(rows, key)
     salts = rows.sparkSession.sparkContext.defaultParallelism
     own_salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))

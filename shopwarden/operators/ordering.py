@@ -61,11 +61,12 @@ def running_last(value: Column) -> Running:
     )
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Running
-) -> DataFrame:
-    """Add one column per fold, taken in `order` within each key, or over all rows without keys."""
-    sliced = _slice(rows, [*keys, *order])
+def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **folds: Running) -> DataFrame:
+    """Add one column per fold, taken in `order` within each key, or over all rows without keys.
+
+    Rows that are taken `AS_STORED` must have been sorted by `keys` first of all.
+    """
+    sliced = _slice(rows, AS_STORED if order is AS_STORED else [*keys, *order])
     summaries = sliced.groupBy("_slice", *keys).agg(
         *(fold.over_slice(fold.value).alias(name) for name, fold in folds.items())
     )

@@ -12,7 +12,7 @@ from shopwarden.functions.text import UNKNOWN
 from shopwarden.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS
 from shopwarden.operators.events import of_real_users, search_keywords, timed, without_copies
 from shopwarden.operators.joins import skew_join
-from shopwarden.operators.ordering import running_count, running_last, with_running
+from shopwarden.operators.ordering import AS_STORED, running_count, running_last, with_running
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.sources.scratch import materialize, scratch_table
 
@@ -91,19 +91,23 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's periods of use of one device, from one change of device to the next."""
     known = _user_events(spark, data_dir).where(is_real_device(F.col("device.userkey")))
-    events = without_copies(known, "log_id", "user_id", "at_ms", "device.userkey")
-    # A last row per user, with no time and no device, ends the period that is still open.
-    ends = known.select("user_id").distinct()
+    timeline = ["user_id", "at_ms"]
+    in_order = without_copies(known, "log_id", *timeline, "device.userkey", order=timeline)
+    events = materialize(in_order.drop("log_id"))
     numbered = with_running(
-        events.unionByName(ends, allowMissingColumns=True),
+        events,
         ["user_id"],
-        [F.asc_nulls_last("at_ms"), "log_id"],
+        AS_STORED,
         position=running_count(),
         previous_key=running_last(F.col("userkey")).before(),
     )
-    changes = numbered.where(~F.col("userkey").eqNullSafe(F.col("previous_key")))
+    is_change = ~F.col("userkey").eqNullSafe(F.col("previous_key"))
+    # A sort reads its input twice, which would number all the events twice.
+    changes = materialize(numbered.where(is_change).drop("previous_key"))
+    # A last row per user, with no time and no device, ends the period that is still open.
+    ends = events.groupBy("user_id").agg((F.count("*") + 1).alias("position"))
     periods = with_running(
-        changes.select("user_id", "userkey", "at_ms", "position"),
+        changes.unionByName(ends, allowMissingColumns=True),
         ["user_id"],
         ["position"],
         run_no=running_count().before(),
