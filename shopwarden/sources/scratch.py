@@ -62,9 +62,12 @@ def scratch_table(rows: DataFrame) -> CountedRows:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """A `scratch_table` that is removed after the block, for streams that never end."""
-    spark = rows.sparkSession
+def temporary_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A `scratch_table` that is removed after the block, for streams that never end.
+
+    It is read in the session `reader`, by default that of the rows.
+    """
+    spark = reader or rows.sparkSession
     with shared_folder(spark).draft("table-") as draft:
         rows.write.parquet(draft.path)
         yield spark.read.schema(rows.schema).parquet(draft.path)

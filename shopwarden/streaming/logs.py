@@ -107,7 +107,8 @@ def start_log_metrics(
         as_reject("msg_id", "payload"),
     )
     checkpoint = warehouse.checkpoint(f"log_metrics-{topic}")
-    return start_firsts(stream, ["digest", _REJECTED_ID], handle, checkpoint, every)
+    key = ["digest", _REJECTED_ID]
+    return start_firsts(stream, key, handle, checkpoint, every, session=warehouse.spark)
 
 
 def read_metric(warehouse: Warehouse, metric: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,12 +35,16 @@ def start_firsts(
     checkpoint: str,
     every: str | None = None,
     order: Sequence[str] = (),
+    session: SparkSession | None = None,
 ) -> StreamingQuery:
     """Hand `handle` each key's first row, and again whenever one arrives that is less by `order`.
 
     With an `order`, rows need a `day`, and get `rival_days`: the days on which the row that they
     displace may lie, none for a new key. Unlike `dropDuplicates`, this merges a crowd of copies
     before the shuffle.
+
+    Spark turns adaptive execution off in the session of a stateful stream, and then ignores
+    `rebalance` hints. A `handle` that needs them names another `session` to get its rows in.
     """
     # The clock stands still during a micro-batch, and reads the same when one is repeated.
     stamped = stream.withColumn("_batch", F.current_timestamp())
@@ -54,7 +58,7 @@ def start_firsts(
     def on_batch(states: DataFrame, batch: Batch) -> None:
         firsts = states.where("first._batch = latest").select("first.*", *added).drop("_batch")
         # Knowing the batch's true size, Spark broadcasts a small one and shuffles no history.
-        with temporary_table(firsts) as rows:
+        with temporary_table(firsts, session) as rows:
             handle(rows, batch)
 
     return start_batches(with_settings(changed, _ROCKSDB), on_batch, checkpoint, every, "update")
