@@ -50,7 +50,7 @@ class JsonValue:
 
     def string(self) -> Column:
         """A string's content."""
-        return F.when(self._kind() == "STRING", self.text())
+        return _string_at(self.column, self.path)
 
     def text(self) -> Column:
         """A string's content, or the compact JSON of any other value but null."""
@@ -88,10 +88,7 @@ class JsonValue:
             fields = [self[field.name].read(field.dataType).alias(field.name) for field in declared]
             return F.when(self._as("struct<>").isNotNull(), F.struct(*fields))
         if declared == ArrayType(StringType()):
-            return F.transform(
-                self.elements(),
-                lambda item: F.when(F.schema_of_variant(item) == "STRING", item.cast("string")),
-            )
+            return F.transform(self.elements(), lambda item: _string_at(item, "$"))
         if declared == StringType():
             return self.string()
         raise TypeError(f"can't read a JSON value as {declared.simpleString()}")
@@ -195,3 +192,8 @@ def as_one_readable_line(payload: Column) -> Column:
 def json_object(*fields: Column | str) -> Column:
     """Compact JSON of the fields in their order, with nulls written and non-ASCII unescaped."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _string_at(variant: Column | str, path: str) -> Column:
+    # Of all JSON values only strings cast to binary, so one lookup both tests and reads.
+    return F.try_variant_get(variant, path, "binary").cast("string")

@@ -79,12 +79,14 @@ def log_fields() -> list[StructField]:
     return [field for field in StructType.fromDDL(SCHEMAS["behavior_logs"]) if field.name != "ts"]
 
 
-def decode_logs(messages: DataFrame) -> DataFrame:
+def decode_logs(messages: DataFrame, schema: str | None = None) -> DataFrame:
     """Add the fields of the declared log schema to raw messages; a wrongly typed one is null.
 
     The time is `at_ms` and `day`. `reason` says why a message is no event, and is null if it is.
+    Spark decodes a whole struct for any one of its fields; a narrower `schema` spares it the rest.
     """
-    fields = {field.name: DOCUMENT[field.name].read(field.dataType) for field in log_fields()}
+    declared = StructType.fromDDL(schema) if schema else log_fields()
+    fields = {field.name: DOCUMENT[field.name].read(field.dataType) for field in declared}
     reason = (
         F.when(F.col("payload").isNull(), "no_payload")
         .when(~is_json(), "invalid_json")

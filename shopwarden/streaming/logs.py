@@ -22,6 +22,10 @@ from shopwarden.streaming.state import RevisedTable, start_firsts
 EVENT_TABLE = "page_events"
 # A rejected message is a key of its own, and so never taken for a copy.
 _REJECTED_ID = "_reject.msg_id"
+# The part of the log schema that the daily tables need.
+METRIC_SCHEMA = """
+    device struct<plat: string, brand: string>, gis struct<ip: string>, log_type string,
+    keywords array<string>"""
 # What each daily table counts events by. Every batch appends its own counts.
 METRIC_KEYS = {
     "device": ("plat", "brand"),
@@ -97,7 +101,7 @@ def start_log_metrics(
             lambda: warehouse.set_aside("log_metrics", rejected(decoded), batch),
         )
 
-    stream = decode_logs(source.stream(topic)).select(
+    stream = decode_logs(source.stream(topic), METRIC_SCHEMA).select(
         payload_digest(),
         "day",
         *(or_unknown(fold(f"device.{name}")).alias(name) for name in METRIC_KEYS["device"]),

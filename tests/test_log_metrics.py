@@ -9,6 +9,7 @@ import pytest
 from shopwarden.sources.datasets import read_dataset
 from shopwarden.streaming import logs
 from shopwarden.streaming.runner import finish
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -33,3 +34,20 @@ def test_a_small_batch_adds_one_file_per_table_and_day(warehouse, count):
     for spec in logs.METRIC_TABLES.values():
         files = warehouse.folder_table(spec).read().inputFiles()
         assert list(Counter(PurePosixPath(file).parent for file in files).values()) == [1, 1, 1]
+
+
+def test_only_the_counted_fields_are_decoded_and_each_once(warehouse, count):
+    device, keywords = {"plat": " iOS ", "brand": 5, "userkey": "k"}, ["A ", "a", 7, None, ""]
+    search = {"ts": "1", "device": device, "log_type": "search", "keywords": keywords}
+    mistyped = {"ts": 2.5, "device": "ios", "gis": {"ip": 1}, "log_type": ["home"], "keywords": "a"}
+    query = count([*map(json.dumps, [search, search, mistyped]), None, None, "", "[]", "{}"])
+
+    counts = [("device", "ios", "unknown", 1), ("device", "unknown", "unknown", 1)]
+    counts += [("page", "search", "", 1), ("page", "unknown", "", 1)]
+    counts += [("region", "unknown", "", 2), ("search", "a", "", 1)]
+    assert_same_rows(logs.read_log_metrics(warehouse).drop("day"), counts)
+    reasons = ["no_payload", "no_payload", "invalid_json", "not_object", "bad_ts"]
+    assert_same_rows(warehouse.rejects("log_metrics").select("reason"), zip(reasons))
+
+    plan = query._jsq.explainInternal(False)
+    assert [plan.count(f'["{name}"]') for name in ("plat", "ip", "userkey")] == [1, 1, 0]

@@ -3,6 +3,7 @@
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from shopwarden.functions.payloads import members_as_written
 from shopwarden.operators.parsing import DOCUMENT, is_json, with_json, with_members_as_text
@@ -34,6 +35,14 @@ def test_keys_are_decoded_case_sensitive_and_the_last_one_counts(spark):
     assert_reads(spark, DOCUMENT["a"].string(), cases)
 
 
+def test_only_strings_are_read_as_strings(spark):
+    values = dict.fromkeys(["5", "-1.5", "1e300", "9" * 30, "true", "null", '["x"]', '{"a":"x"}'])
+    values |= {'"5"': "5", '""': "", '"null"': "null", '" 😀\\n"': " 😀\n", '"\\ud800"': "?"}
+    assert_reads(spark, DOCUMENT["a"].string(), {f'{{"a":{v}}}': s for v, s in values.items()})
+    strings = DOCUMENT.read(ArrayType(StringType()))
+    assert_reads(spark, strings, {f"[{v}]": [s] for v, s in values.items()} | {'"x"': None})
+
+
 def test_an_epoch_is_a_number_or_a_string_of_digits(spark):
     values = {
         "12.9": 12,
